@@ -1,0 +1,57 @@
+"""What happened to a set of resolved loans: class sizes and the empirical loss given default (LGD)."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lossrank.config import FALLBACK_LGD
+from lossrank.sources.tables import read_document, write_document
+
+
+@dataclass(frozen=True)
+class Outcomes:
+    n_rows: int
+    n_defaults: int
+    lgd: float
+
+    @property
+    def class_sizes(self) -> tuple[int, int]:
+        return self.n_rows - self.n_defaults, self.n_defaults
+
+    @property
+    def default_rate(self) -> float:
+        """The share of defaults. A model can only be learned if it is neither 0 nor 1."""
+        if 0 in self.class_sizes:
+            raise ValueError(
+                f"Training needs both classes, but {self.n_defaults} of its {self.n_rows} rows are defaults."
+            )
+        return self.n_defaults / self.n_rows
+
+
+def mean_lgd(condition: str = "true") -> str:
+    """An aggregate: the unweighted mean ``y_lgd`` of the defaults; null if there are none."""
+    return f"avg(y_lgd) FILTER (WHERE y_pd = 1 AND ({condition}))"
+
+
+def outcomes_by_subset(rows: DataFrame, subsets: Sequence[str]) -> list[Outcomes]:
+    """Outcomes of several subsets in one pass. One default is enough; only with none is the fallback used."""
+    summaries = (
+        f"struct(count_if({subset}), count_if(y_pd = 1 AND ({subset})), coalesce({mean_lgd(subset)}, {FALLBACK_LGD}D))"
+        for subset in subsets
+    )
+    return [Outcomes(*summary) for summary in rows.selectExpr(*summaries).first()]
+
+
+def outcomes_of(rows: DataFrame) -> Outcomes:
+    return outcomes_by_subset(rows, ["true"])[0]
+
+
+def save_lgd(spark: SparkSession, lgd: float, model_dir: str) -> None:
+    write_document(spark, {"lgd": lgd}, f"{model_dir}/lgd")
+
+
+def load_lgd(spark: SparkSession, model_dir: str) -> float:
+    return read_document(spark, f"{model_dir}/lgd")["lgd"]
