@@ -9,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from importlib.resources import files
 
+_COMMON_STEPS = ("text_steps.sql", "loan_steps.sql")
+
 
 def sql_definition(query: Callable) -> str | None:
     """One DuckDB statement that gives the query's result from views named like the tables."""
     package = query.__module__.rpartition(".")[0]
     definition = files(package) / "sql" / f"{query.__name__}.sql"
-    if not definition.is_file():
-        return None
-    common_steps = (files(__package__) / "sql" / "common_steps.sql").read_text(encoding="utf-8")
-    return f"{common_steps}\nSELECT * FROM (\n{definition.read_text(encoding='utf-8')})"
+    return with_common_steps(definition.read_text(encoding="utf-8")) if definition.is_file() else None
+
+
+def with_common_steps(statement: str) -> str:
+    """Let a statement read the common steps, such as ``cohort`` and ``split``, as if they were tables."""
+    steps = ",\n".join((files(__package__) / "sql" / name).read_text(encoding="utf-8") for name in _COMMON_STEPS)
+    return f"WITH\n{steps}SELECT * FROM (\n{statement}\n)"
