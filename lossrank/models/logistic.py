@@ -34,7 +34,7 @@ MAX_NEWTON_SLOTS = 2_500
 MAX_NEWTON_PASSES = 200
 MAX_LBFGS_ITERATIONS = 20_000
 
-# A fit ends when one more step would lower the objective by less than this share of it.
+# A fit ends with the first step that lowers the objective by less than this share of it.
 TOLERANCE = 1e-9
 
 # Partial sums that could exceed this many cells are added up on the cluster before they are fetched.
@@ -138,7 +138,11 @@ class _NewtonSearch:
         self.problem = problem
         self.ridge = np.r_[0.0, np.full(problem.encoder.n_slots, problem.penalty)]
         self.trial = np.r_[math.log(problem.base_rate / (1 - problem.base_rate)), np.zeros(problem.encoder.n_slots)]
-        self.best, self.objective, self.converged = self.trial, math.inf, False
+        self.best, self.objective, self.gain = self.trial, math.inf, math.inf
+
+    @property
+    def converged(self) -> bool:
+        return self.gain < TOLERANCE * self.objective
 
     def advance(self, cells: np.ndarray, values: np.ndarray) -> None:
         width = len(self.trial) + 1
@@ -158,12 +162,13 @@ class _NewtonSearch:
         scale = diagonal**-0.5
         step = scale * np.linalg.solve(curvature * scale * scale[:, None], gradient * scale)
         self.best, self.objective, self.trial = self.trial, float(objective), self.trial - step
-        self.converged = gradient @ step / 2 <= TOLERANCE * objective
+        self.gain = float(gradient @ step / 2)
 
     def model(self) -> LogisticModel:
+        """The model after the last step, which is so short that its gain is known without another pass."""
         medians = np.array(list(self.problem.encoder.medians.values()))
-        intercept = self.best[0] - self.best[1 : len(medians) + 1] @ medians
-        return LogisticModel(self.problem.encoder, float(intercept), self.best[1:].tolist(), self.objective)
+        intercept = self.trial[0] - self.trial[1 : len(medians) + 1] @ medians
+        return LogisticModel(self.problem.encoder, float(intercept), self.trial[1:].tolist(), self.objective - self.gain)
 
 
 def _fit_by_newton(design: _Design, problems: Sequence[Problem]) -> list[LogisticModel]:

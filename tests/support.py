@@ -3,6 +3,8 @@
 import math
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 TABLES = ("loan_book", "loan_updates", "export_lines", "legacy_files", "region_economy")
 
@@ -20,6 +22,23 @@ def records(table):
     return table if isinstance(table, list) else [row.asDict() for row in table.collect()]
 
 
+def to_frame(table):
+    return pd.DataFrame(records(table), columns=table.columns)
+
+
+def assert_worklist_matches(worklist, scored, k=500):
+    """The worklist holds, in order, the ``k`` rows of ``scored`` with the most expected loss."""
+    worklist = worklist.sort_values("rank")
+    assert list(worklist["rank"]) == list(range(1, min(k, len(scored)) + 1))
+    assert worklist.el_pred.is_monotonic_decreasing
+    np.testing.assert_allclose(worklist.el_pred, scored.el_pred.nlargest(k), rtol=2e-3)
+    paired = worklist.merge(scored, on=["row_id", "listing_key", "loan_status"], suffixes=("", "_expected"))
+    assert len(paired) == len(worklist)
+    for name in {"lgd_pred", "ead", "y_pd", "y_lgd", "y_el"} & set(worklist.columns):
+        np.testing.assert_allclose(paired[name], paired[f"{name}_expected"])
+    assert (paired.pd_pred - paired.pd_pred_expected).abs().mean() < 1e-4
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both tables hold the same rows in any order, with floats equal up to summation noise."""
     actual, expected = (sorted(records(table), key=_sort_key) for table in (actual, expected))
