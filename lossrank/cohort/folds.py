@@ -8,32 +8,34 @@ from lossrank.cohort.splits import Split
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.operators.running_totals import running_totals
+from lossrank.runtime import cached
 
 N_FOLDS = 3
 
 
-def assign_folds(split: Split, sizes: tuple[int, int], layout: LoanLayout = LAYOUT) -> DataFrame:
-    """``class_position`` and ``fold`` of every training row, given the sizes of the two training classes."""
-    keys = split.train.select(*named(row_id=quoted(layout.row_id), sequence=split.sequence), "y_pd")
-    return (
-        running_totals(keys, ["sequence", "row_id"], {"class_rank": "1L"}, by=["y_pd"])
-        .withColumns(assigned(class_position="class_rank - 1", class_size=f"if(y_pd = 0, {sizes[0]}L, {sizes[1]}L)"))
-        .withColumns(assigned(fold=f"{N_FOLDS} * class_position div class_size"))
-    )
+def assign_folds(split: Split, layout: LoanLayout = LAYOUT) -> DataFrame:
+    """``row_id``, ``sequence``, ``y_pd``, ``class_position`` and ``fold`` of every training row."""
+    train = split.rows.where("side = 'train'")
+    n_others, n_defaults = split.outcomes.class_sizes
+    with cached(train.select(*named(row_id=quoted(layout.row_id), sequence=split.sequence), "y_pd")) as keys:
+        ranked = running_totals(keys, ["sequence", "row_id"], {"class_rank": "1L"}, by=["y_pd"])
+    places = assigned(class_position="class_rank - 1", class_size=f"if(y_pd = 0, {n_others}L, {n_defaults}L)")
+    return ranked.withColumns(places).withColumns(assigned(fold=f"{N_FOLDS} * class_position div class_size"))
 
 
-def fold_rule(split: Split, sizes: tuple[int, int], layout: LoanLayout = LAYOUT) -> str:
-    """An expression for the fold of a training row.
+def training_rows_with_folds(split: Split, layout: LoanLayout = LAYOUT) -> DataFrame:
+    """The training side with the column ``calibration_fold``.
 
-    It compares the row with the first rows of the later folds of its class. Only narrow keys are ranked
-    to find those four rows; the wide feature rows never move.
+    A row is compared with the first rows of the later folds of its class. Only narrow keys are ranked to
+    find those four rows; the wide feature rows never move.
     """
+    sizes = split.outcomes.class_sizes
     if min(sizes) < N_FOLDS:
         raise ValueError(f"Calibration needs {N_FOLDS} training rows of each class, but there are {sizes}.")
     opens_fold = f"fold > 0 AND fold > {N_FOLDS} * (class_position - 1) div class_size"
     reached = [
         f"int(y_pd = {first.y_pd} AND ({split.sequence} > {literal(first.sequence)} OR "
         f"{split.sequence} = {literal(first.sequence)} AND {quoted(layout.row_id)} >= {literal(first.row_id)}))"
-        for first in assign_folds(split, sizes, layout).where(opens_fold).collect()
+        for first in sorted(assign_folds(split, layout).where(opens_fold).collect())
     ]
-    return " + ".join(sorted(reached))
+    return split.rows.where("side = 'train'").withColumns(assigned(calibration_fold=" + ".join(reached)))

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lossrank.config import FALLBACK_LGD
-from lossrank.sources.tables import read_document, write_document
+from lossrank.functions.text import named
+
+# The aggregates of labelled rows that make up their outcomes.
+OUTCOME_SUMS = {"n_rows": "count(*)", "n_defaults": "count_if(y_pd = 1)", "lgd_sum": "coalesce(sum(y_lgd), 0D)"}
 
 
 @dataclass(frozen=True)
 class Outcomes:
-    n_rows: int
-    n_defaults: int
-    lgd: float
+    n_rows: int = 0
+    n_defaults: int = 0
+    lgd_sum: float = 0.0
+
+    def __add__(self, other: Outcomes) -> Outcomes:
+        return Outcomes(self.n_rows + other.n_rows, self.n_defaults + other.n_defaults, self.lgd_sum + other.lgd_sum)
+
+    @property
+    def lgd(self) -> float:
+        """The unweighted mean ``y_lgd`` of the defaults. One is enough; only with none is the fallback used."""
+        return self.lgd_sum / self.n_defaults if self.n_defaults else FALLBACK_LGD
 
     @property
     def class_sizes(self) -> tuple[int, int]:
@@ -36,22 +46,5 @@ def mean_lgd(condition: str = "true") -> str:
     return f"avg(y_lgd) FILTER (WHERE y_pd = 1 AND ({condition}))"
 
 
-def outcomes_by_subset(rows: DataFrame, subsets: Sequence[str]) -> list[Outcomes]:
-    """Outcomes of several subsets in one pass. One default is enough; only with none is the fallback used."""
-    summaries = (
-        f"struct(count_if({subset}), count_if(y_pd = 1 AND ({subset})), coalesce({mean_lgd(subset)}, {FALLBACK_LGD}D))"
-        for subset in subsets
-    )
-    return [Outcomes(*summary) for summary in rows.selectExpr(*summaries).first()]
-
-
 def outcomes_of(rows: DataFrame) -> Outcomes:
-    return outcomes_by_subset(rows, ["true"])[0]
-
-
-def save_lgd(spark: SparkSession, lgd: float, model_dir: str) -> None:
-    write_document(spark, {"lgd": lgd}, f"{model_dir}/lgd")
-
-
-def load_lgd(spark: SparkSession, model_dir: str) -> float:
-    return read_document(spark, f"{model_dir}/lgd")["lgd"]
+    return Outcomes(*rows.agg(*named(**OUTCOME_SUMS)).first())

@@ -9,7 +9,7 @@ from lossrank.cohort.branch_cohort import label_branch_files, refused_files
 from lossrank.cohort.folds import assign_folds
 from lossrank.cohort.labels import label_cohort
 from lossrank.cohort.split_reports import compare_cutoffs, plan_splits, sketched_cutoff
-from lossrank.cohort.splits import Split, class_sizes, stratified_split, temporal_split
+from lossrank.cohort.splits import Split, stratified_split, temporal_split
 from lossrank.runtime import concurrently, new_folder
 from lossrank.sources.queries import opened_branch_files
 from lossrank.sources.tables import loan_book, write_table
@@ -82,5 +82,4 @@ def split_guarded(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def calibration_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The calibration fold of every training row: three runs in time within each class."""
-    split = book_split(spark, sf_dir)
-    return assign_folds(split, class_sizes(split.train)).select("row_id", "y_pd", "class_position", "fold")
+    return assign_folds(book_split(spark, sf_dir)).select("row_id", "y_pd", "class_position", "fold")

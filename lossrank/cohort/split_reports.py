@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from lossrank.cohort.splits import MIN_DATED_ROWS, MIN_SIDE_ROWS, cutoff_position, find_cutoffs
 from lossrank.config import TEST_SHARE
 from lossrank.functions.dates import epoch_micros, time_from_micros
-from lossrank.functions.text import as_rows, assigned, literal, named, quoted
+from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.operators.lookup import lookup_join, measured_bytes
+from lossrank.operators.order_statistics import Pick
 from lossrank.operators.running_totals import running_totals
-from lossrank.runtime import materialize
+from lossrank.runtime import materialize, small_table
 
 # A sketched position is off by at most the number of rows over this.
 SKETCH_ACCURACY = 10_000
@@ -21,29 +22,18 @@ SKETCH_ACCURACY = 10_000
 
 def compare_cutoffs(cohort: DataFrame, test_percents: Sequence[int] = (10, 20, 30)) -> DataFrame:
     """The exact cutoff and the resulting sides for each test share; no rows below two dated loans."""
-    found = find_cutoffs(cohort, [percent / 100 for percent in test_percents])
-    cutoffs = [time_from_micros(micros) for micros in found.values] or [None] * len(test_percents)
-    choices = as_rows(
-        {
-            "test_percent": literal(percent),
-            "n_dated": literal(found.n),
-            "position": literal(cutoff_position(found.n, percent / 100)),
-            "cutoff": f"cast({literal(cutoff)} AS timestamp_ntz)",
-        }
-        for percent, cutoff in zip(test_percents, cutoffs, strict=True)
-    )
-    return (
-        cohort.selectExpr(choices, "listed_at", "y_pd")
-        .where("cutoff IS NOT NULL")
-        .groupBy("test_percent", "n_dated", "position", "cutoff")
-        .agg(
-            *named(
-                n_train="count_if(listed_at < cutoff)",
-                n_test="count_if(listed_at >= cutoff)",
-                train_defaults="count_if(listed_at < cutoff AND y_pd = 1)",
-                test_defaults="count_if(listed_at >= cutoff AND y_pd = 1)",
-            )
-        )
+    dated = find_cutoffs(cohort, [percent / 100 for percent in test_percents])
+
+    def describe(percent: int, first_test: Pick) -> tuple:
+        n_train, train_defaults = first_test.n_below, int(first_test.amounts_below[0])
+        sides = (n_train, dated.n - n_train, train_defaults, int(dated.amounts[0]) - train_defaults)
+        return percent, dated.n, cutoff_position(dated.n, percent / 100), time_from_micros(first_test.value), *sides
+
+    return small_table(
+        cohort.sparkSession,
+        map(describe, test_percents, dated.picks),
+        "test_percent bigint, n_dated bigint, position bigint, cutoff timestamp_ntz, "
+        "n_train bigint, n_test bigint, train_defaults bigint, test_defaults bigint",
     )
 
 

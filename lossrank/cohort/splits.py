@@ -15,10 +15,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossrank.cohort.outcomes import Outcomes, outcomes_of
 from lossrank.config import LAYOUT, SEED, TEST_SHARE, LoanLayout
 from lossrank.functions.dates import epoch_micros, time_from_micros
-from lossrank.functions.text import literal, quoted
+from lossrank.functions.text import assigned, literal, quoted
+from lossrank.operators.barrier import computed_once
 from lossrank.operators.order_statistics import OrderStatistics, high_bits_cell, order_statistics
+from lossrank.runtime import cached
 
 # A time split needs this many dated rows, and must leave this many on each side.
 MIN_DATED_ROWS = 200
@@ -31,20 +34,24 @@ _HASH_CELL = high_bits_cell(52)
 
 @dataclass(frozen=True)
 class Split:
-    """A cohort and the rule that divides it.
+    """A cohort, the rule that divides it, and the ``outcomes`` of its training side.
 
-    ``is_test`` is true for test rows, false for training rows and null for rows on neither side.
-    ``sequence`` is the bigint that the rows were ordered by.
+    ``is_test`` is true for test rows, false for training rows and null for rows on neither side. It
+    reads the cohort's column ``sequence``, which is what the rows were ordered by.
     """
 
     cohort: DataFrame
     method: str
-    is_test: str
     sequence: str
-    n_train: int
+    is_test: str
+    outcomes: Outcomes
     n_test: int
     cutoff: datetime | None = None
 
+    @property
+    def n_train(self) -> int:
+        return self.outcomes.n_rows
+
     @property
     def train(self) -> DataFrame:
         return self.cohort.where(f"NOT ({self.is_test})")
@@ -56,8 +63,9 @@ class Split:
     @property
     def rows(self) -> DataFrame:
         """The rows of both sides, with ``side`` as ``train`` or ``test``."""
-        side = f"get(array('train', 'test'), int({self.is_test}))"
-        return self.cohort.withColumn("side", F.expr(side)).where("side IS NOT NULL")
+        ordered = computed_once(self.cohort, **{self.sequence: self.sequence})
+        side = F.expr(f"if({self.is_test}, 'test', 'train')")
+        return ordered.where(f"({self.is_test}) IS NOT NULL").withColumn("side", side)
 
 
 def cutoff_position(n_dated: int, test_share: float) -> int:
@@ -66,27 +74,28 @@ def cutoff_position(n_dated: int, test_share: float) -> int:
 
 
 def find_cutoffs(cohort: DataFrame, test_shares: Sequence[float]) -> OrderStatistics:
-    """The exact cutoff of each test share, in microseconds; none with fewer than two dated rows."""
+    """The exact cutoff of each test share, in microseconds; none with fewer than two dated rows.
+
+    The amounts are ``y_pd`` and ``y_lgd``. The cohort is scanned, and its dates parsed, only once.
+    """
 
     def positions(_: int, n_dated: int) -> list[int]:
         return [cutoff_position(n_dated, share) for share in test_shares] if n_dated > 1 else []
 
-    return order_statistics(cohort, [epoch_micros("listed_at")], positions, coarse_cell=_TIME_CELL)[0][0]
+    with cached(cohort.selectExpr(f"{epoch_micros('listed_at')} AS micros", "y_pd", "y_lgd")) as times:
+        return order_statistics(times, ["micros"], positions, amounts=["y_pd", "y_lgd"], coarse_cell=_TIME_CELL)[0][0]
 
 
 def temporal_split(cohort: DataFrame, test_share: float = TEST_SHARE) -> Split:
     """Train on the past and test on the future. Ties with the cutoff are test; undated rows are neither."""
-    found = find_cutoffs(cohort, [test_share])
-    sequence = epoch_micros("listed_at")
-    if not found.values:
-        return Split(cohort, "temporal", "boolean(NULL)", sequence, 0, 0)
-    cutoff, n_train = time_from_micros(found.values[0]), found.n_below[0]
-    return Split(cohort, "temporal", f"listed_at >= {literal(cutoff)}", sequence, n_train, found.n - n_train, cutoff)
-
-
-def class_sizes(rows: DataFrame) -> tuple[int, int]:
-    """The numbers of non-defaults and of defaults."""
-    return tuple(rows.selectExpr("count_if(y_pd = 0)", "count_if(y_pd = 1)").first())
+    dated = find_cutoffs(cohort, [test_share])
+    if not dated.picks:
+        return Split(cohort, "temporal", "listed_at", "boolean(NULL)", Outcomes(), n_test=0)
+    [first_test] = dated.picks
+    cutoff, (n_defaults, lgd_sum) = time_from_micros(first_test.value), first_test.amounts_below
+    earlier = Outcomes(first_test.n_below, int(n_defaults), lgd_sum)
+    is_test = f"listed_at >= {literal(cutoff)}"
+    return Split(cohort, "temporal", "listed_at", is_test, earlier, dated.n - earlier.n_rows, cutoff)
 
 
 def class_quotas(sizes: tuple[int, int], test_share: float) -> tuple[int, int]:
@@ -109,20 +118,27 @@ def stratified_split(
 
     The rows with the lowest seeded hash of their id are drawn, so the draw does not depend on how the
     table is stored. The hash maps distinct bigints to distinct values, which keeps the quotas exact.
-    The cohort gains the column ``class_quota``.
+    The cohort gains the columns ``class_quota`` and ``draw_order``.
     """
-    sizes = class_sizes(cohort)
-    quotas = class_quotas(sizes, test_share)
-    draw = f"xxhash64({literal(seed)}, {quoted(layout.row_id)})"
-    [last_drawn] = order_statistics(
-        cohort,
-        [f"if(y_pd = {label}, {draw}, NULL)" for label in (0, 1)],
-        lambda label, _: [quotas[label] - 1] if quotas[label] else [],
+    whole = outcomes_of(cohort)
+    quotas = class_quotas(whole.class_sizes, test_share)
+    drawn = cohort.withColumns(
+        assigned(
+            class_quota=f"if(y_pd = 0, {quotas[0]}L, {quotas[1]}L)",
+            draw_order=f"xxhash64({literal(seed)}, {quoted(layout.row_id)})",
+        )
+    )
+    [classes] = order_statistics(
+        drawn,
+        [f"if(y_pd = {label}, draw_order, NULL)" for label in (0, 1)],
+        lambda label, n: [quotas[label]] if quotas[label] < n else [],
+        amounts=["y_lgd"],
         coarse_cell=_HASH_CELL,
     )
-    good, bad = (f"{draw} <= {literal(last.values[0])}" if last.values else "false" for last in last_drawn)
-    with_quota = cohort.withColumn("class_quota", F.expr(f"if(y_pd = 0, {quotas[0]}L, {quotas[1]}L)"))
-    return Split(with_quota, "stratified", f"if(y_pd = 0, {good}, {bad})", draw, sum(sizes) - sum(quotas), sum(quotas))
+    good, bad = (f"draw_order < {literal(each.picks[0].value)}" if each.picks else "true" for each in classes)
+    lgd_sum = sum(classes[1].amounts[0] - first_kept.amounts_below[0] for first_kept in classes[1].picks)
+    kept = Outcomes(whole.n_rows - sum(quotas), whole.n_defaults - quotas[1], lgd_sum)
+    return Split(drawn, "stratified", "draw_order", f"if(y_pd = 0, {good}, {bad})", kept, sum(quotas))
 
 
 def guarded_split(

@@ -10,7 +10,7 @@ from lossrank.config import DAILY_CAPACITY
 from lossrank.evaluation.capture import stacked
 from lossrank.evaluation.curves import curve_metrics
 from lossrank.functions.text import as_rows, literal, named, quoted
-from lossrank.models.outcomes import mean_lgd
+from lossrank.cohort.outcomes import mean_lgd
 from lossrank.operators.top_k import Order
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrank.functions.text import assigned, literal, named, quoted
+from lossrank.functions.text import assigned, is_in, named, quoted
 from lossrank.operators.running_totals import running_totals
 from lossrank.runtime import materialize
 
@@ -84,7 +84,7 @@ def yearly_curve_estimates(scored: DataFrame) -> DataFrame:
         )
     )
     result = estimates.where("certain").select("listing_year", *_AREAS)
-    if doubtful := estimates.where("NOT certain").collect():
-        in_doubt = " OR ".join(f"listing_year <=> {literal(row.listing_year)}" for row in doubtful)
+    if doubtful := estimates.where("NOT certain").select("listing_year").collect():
+        in_doubt = is_in("coalesce(listing_year, -1)", (-1 if year is None else year for [year] in doubtful))
         result = result.union(curve_metrics(yearly.where(in_doubt), ["listing_year"]).select(*result.columns))
     return result

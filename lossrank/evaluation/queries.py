@@ -18,7 +18,6 @@ from lossrank.evaluation.capture import (
 )
 from lossrank.evaluation.curves import full_curves, yearly_curve_estimates
 from lossrank.models.loss_model import with_expected_loss, with_given_pd
-from lossrank.models.outcomes import outcomes_of
 from lossrank.models.queries import portfolio_lgd
 from lossrank.outreach.worklists import AMOUNT_AT_RISK, contact_order
 from lossrank.runtime import materialize
@@ -41,7 +40,7 @@ def _held_out(spark: SparkSession, sf_dir: str, *also: str) -> DataFrame:
 def held_out_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out loans that have a valid probability, with their expected loss under the training LGD."""
     split = book_split(spark, sf_dir)
-    return with_expected_loss(_with_valid_pd(split.test), outcomes_of(split.train).lgd)
+    return with_expected_loss(_with_valid_pd(split.test), split.outcomes.lgd)
 
 
 def evaluate_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:

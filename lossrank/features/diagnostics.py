@@ -12,8 +12,8 @@ from lossrank.cohort.splits import Split
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.evaluation.curves import curve_metrics
 from lossrank.features.roles import Features, column_roles
-from lossrank.functions.numbers import counts_as_number, finite
-from lossrank.functions.text import array_of, as_rows, literal, name_at, named, quoted
+from lossrank.functions.numbers import counts_as_number, finite_column
+from lossrank.functions.text import array_of, as_rows, literal, name_at, named, number_array, quoted
 from lossrank.operators.order_statistics import order_statistics
 from lossrank.runtime import small_table
 
@@ -34,24 +34,22 @@ def population_stability(split: Split, features: Features) -> DataFrame:
     """
     cohort = split.cohort
     numbers = [name for name in features.numeric if not isinstance(cohort.schema[name].dataType, BooleanType)]
+    others = [name for name in features.names if name not in numbers]
+    values = [finite_column(cohort, name) for name in numbers]
     [deciles] = order_statistics(
-        split.train,
-        [finite(quoted(name)) for name in numbers],
-        lambda _, n: [(n * step - 1) // N_DRIFT_BINS for step in range(1, N_DRIFT_BINS)],
+        split.train, values, lambda _, n: [(n * step - 1) // N_DRIFT_BINS for step in range(1, N_DRIFT_BINS)]
     )
-    bins = {name: f"string({quoted(name)})" for name in features.names}
-    for name, edges in zip(numbers, deciles, strict=True):
-        steps = "".join(
-            f" WHEN double({quoted(name)}) <= {literal(edge)} THEN '{index}'" for index, edge in enumerate(edges.values)
-        )
-        bins[name] = f"CASE WHEN {finite(quoted(name))} IS NULL THEN NULL{steps} ELSE 'top' END"
+    n_edges = N_DRIFT_BINS - 1
+    edges = number_array(edge for each in deciles for edge in [pick.value for pick in each.picks] or [0] * n_edges)
+    decile = " + ".join(f"int(get({edges}, feature * {n_edges} + {edge}) < number)" for edge in range(n_edges))
+    texts = array_of((f"string({quoted(name)})" for name in others), "string")
 
     before = f"greatest(try_divide(n_train, {split.n_train}), {MIN_BIN_SHARE}D)"
     after = f"greatest(try_divide(n_test, {split.n_test}), {MIN_BIN_SHARE}D)"
     return (
-        cohort.select(*named(is_test=split.is_test, bins=array_of(bins.values(), "string")))
-        .selectExpr("is_test", "posexplode(bins) AS (feature, bin)")
-        .groupBy("feature", "bin")
+        cohort.select(*named(is_test=split.is_test, numbers=array_of(values + ["NULL"] * len(others), "double"), texts=texts))
+        .selectExpr("is_test", "texts", "posexplode_outer(numbers) AS (feature, number)")
+        .groupBy("feature", *named(decile=decile, text=f"get(texts, feature - {len(numbers)})"))
         .agg(*named(n_train="count_if(NOT is_test)", n_test="count_if(is_test)"))
         .where("n_train + n_test > 0")
         .groupBy("feature")
@@ -59,11 +57,11 @@ def population_stability(split: Split, features: Features) -> DataFrame:
             *named(
                 n_bins="count(*)",
                 psi=f"sum(({before} - {after}) * ln({before} / {after}))",
-                usable="bool_or(bin IS NOT NULL AND n_train > 0)",
+                usable="bool_or((decile IS NOT NULL OR text IS NOT NULL) AND n_train > 0)",
             )
         )
         .where("usable")
-        .select(*named(column_name=name_at("feature", bins)), "n_bins", "psi")
+        .select(*named(column_name=name_at("feature", numbers + others)), "n_bins", "psi")
     )
 
 
@@ -77,7 +75,7 @@ def single_column_auc(train: DataFrame, layout: LoanLayout = LAYOUT) -> DataFram
         for name, role in column_roles(train, layout).items()
         if role != "id" and counts_as_number(train.schema[name].dataType)
     }
-    values = array_of((finite(quoted(name)) for name in roles), "double")
+    values = array_of((finite_column(train, name) for name in roles), "double")
     points = train.selectExpr("y_pd", f"posexplode({values}) AS (feature, value)").where("value IS NOT NULL")
     columns = small_table(
         train.sparkSession,
@@ -98,8 +96,8 @@ def sketched_quantiles(
     sketches = as_rows(
         {
             "column_name": literal(name),
-            "n_values": f"count({finite(quoted(name))})",
-            "estimates": f"approx_percentile({finite(quoted(name))}, {fractions}, {SKETCH_ACCURACY})",
+            "n_values": f"count({finite_column(train, name)})",
+            "estimates": f"approx_percentile({finite_column(train, name)}, {fractions}, {SKETCH_ACCURACY})",
         }
         for name in names
     )

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from lossrank.features.roles import Features
-from lossrank.functions.numbers import finite, finite_column
+from lossrank.functions.numbers import finite_column
 from lossrank.functions.text import array_of, assigned, literal, name_at, named, quoted
 from lossrank.operators.lookup import lookup_join, measured_bytes
 from lossrank.operators.order_statistics import order_statistics
@@ -87,19 +87,20 @@ class Encoder:
 
     def sparse_vectors(self, rows: DataFrame) -> DataFrame:
         """Add each row's vector as ``n_slots``, its non-zero ``slots`` and their ``slot_values``."""
-        indicators = [f"{block.start} + {at}" for block, at in zip(self.blocks.values(), self.positions())]
-        dense = assigned(
-            _slots=array_of([*map(str, range(len(self.medians))), *indicators], "int"),
-            _values=array_of([*self.numbers(rows), *["1D"] * len(indicators)], "double"),
-        )
-        entries = "filter(arrays_zip(_slots, _values), entry -> entry._slots IS NOT NULL AND entry._values != 0)"
+        numbers = {f"_number_{slot}": number for slot, number in enumerate(self.numbers(rows))}
+        indicators = [f"{block.start} + {at}" for block, at in zip(self.blocks.values(), self.positions(), strict=True)]
+        slots = [f"if({number} = 0, -1, {slot})" for slot, number in enumerate(numbers)]
+        slots += [f"coalesce({slot}, -1)" for slot in indicators]
+        non_zero = f"array_remove({array_of(numbers, 'double')}, 0D)"
         return (
             self.vocabulary.look_up(rows)
-            .withColumns(dense)
-            .withColumns(assigned(_entries=entries))
-            .select(
+            .withColumns(assigned(**numbers))
+            .withColumns(assigned(slots=f"array_remove({array_of(slots, 'int')}, -1)", _non_zero=non_zero))
+            .selectExpr(
                 *map(quoted, rows.columns),
-                *named(n_slots=literal(self.n_slots), slots="_entries._slots", slot_values="_entries._values"),
+                f"{literal(self.n_slots)} AS n_slots",
+                "slots",
+                "concat(_non_zero, array_repeat(1D, size(slots) - size(_non_zero))) AS slot_values",
             )
         )
 
@@ -128,10 +129,10 @@ def learn_medians(
     rows: DataFrame, names: Sequence[str], subsets: Sequence[str] = ("true",)
 ) -> list[dict[str, float]]:
     """For each subset, the exact median of every column that has a finite value in it."""
-    values = [finite(quoted(name)) for name in names]
+    values = [finite_column(rows, name) for name in names]
     middles = order_statistics(rows, values, lambda _, n: [(n - 1) // 2, n // 2], subsets)
     return [
-        {name: pair.values[0] / 2 + pair.values[1] / 2 for name, pair in zip(names, pairs, strict=True) if pair.n}
+        {name: sum(pick.value / 2 for pick in pair.picks) for name, pair in zip(names, pairs, strict=True) if pair.n}
         for pairs in middles
     ]
 
@@ -141,7 +142,8 @@ def category_counts(rows: DataFrame, names: Sequence[str], **subsets: str) -> Da
     categories = array_of((f"string({quoted(name)})" for name in names), "string")
     return (
         rows.select(*named(**subsets, categories=categories))
-        .selectExpr(*subsets, "posexplode(categories) AS (feature, category)")
+        .selectExpr(*subsets, "posexplode_outer(categories) AS (feature, category)")
+        .where("feature IS NOT NULL")
         .groupBy("feature", "category")
         .agg(*named(**{subset: f"count_if({subset})" for subset in subsets}))
         .select(*named(column_name=name_at("feature", names)), "category", *subsets)

@@ -17,7 +17,7 @@ from lossrank.sources.tables import write_table
 DERIVED_COLUMNS = frozenset(
     {
         "listed_at", "y_pd", "ead", "loss", "y_lgd", "y_el",
-        "side", "class_quota",
+        "side", "class_quota", "draw_order", "calibration_fold",
         "pd_pred", "lgd_pred", "el_pred",
         "update_id", "updated_at", "sent_at",
     }

@@ -29,6 +29,11 @@ def split_records(text: str) -> str:
     return f"array_remove(regexp_extract_all({text}, r'{_RECORD}', 1), '')"
 
 
+def first_record(text: str) -> str:
+    """The first non-empty record of a whole file, without scanning the rest; empty text if there is none."""
+    return rf"regexp_extract({text}, r'\A(?:\r?\n)*+{_RECORD}', 1)"
+
+
 def split_fields(record: str) -> str:
     """The fields of a record, unquoted but not trimmed."""
     inside = f"""replace(regexp_extract(field, r'{_QUOTED_PART}', 1), '""', '"')"""

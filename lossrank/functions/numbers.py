@@ -53,8 +53,10 @@ def parse_as(text: str, data_type: str) -> str:
 
 def finite_column(table: DataFrame, name: str) -> str:
     """A column of ``table`` as a finite double, whether it is stored as a number or as text."""
-    is_text = isinstance(table.schema[name].dataType, StringType)
-    return finite(parse_number(quoted(name)) if is_text else quoted(name))
+    data_type = table.schema[name].dataType
+    if isinstance(data_type, StringType):
+        return finite(parse_number(quoted(name)))
+    return finite(quoted(name)) if is_floating(data_type) else f"double({quoted(name)})"
 
 
 def probability(value: str) -> str:

@@ -14,7 +14,7 @@ from lossrank.features.encoder import category_counts, learn_medians
 from lossrank.features.roles import Features
 from lossrank.functions.numbers import finite
 from lossrank.functions.text import array_of, literal, quoted
-from lossrank.models.outcomes import Outcomes
+from lossrank.cohort.outcomes import Outcomes
 from lossrank.operators.lookup import lookup_join, measured_bytes
 from lossrank.runtime import cached, concurrently, materialize, sized_for_passes
 

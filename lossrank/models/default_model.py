@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from lossrank.cohort.folds import N_FOLDS
 from lossrank.features.encoder import Encoder
 from lossrank.functions.numbers import sigmoid
-from lossrank.functions.text import assigned, named, quoted
+from lossrank.functions.text import named, quoted
 from lossrank.models.isotonic import IsotonicCurve, fit_isotonic
-from lossrank.models.logistic import LogisticModel, Problem, fit_logistic
-from lossrank.models.outcomes import Outcomes
+from lossrank.models.logistic import Design, LogisticModel, Problem
+from lossrank.cohort.outcomes import Outcomes
 from lossrank.runtime import concurrently, materialize
 
 
@@ -47,55 +47,55 @@ def predict(rows: DataFrame, models: Mapping[str, DefaultModel]) -> DataFrame:
     if absent := sorted(needed - set(rows.columns)):
         raise ValueError(f"The loans lack feature columns that the model needs: {', '.join(absent)}.")
 
+    inputs: dict[str, str] = {}
+
+    def shared(expressions: Sequence[str]) -> list[str]:
+        return [inputs.setdefault(expression, f"_input_{len(inputs)}") for expression in expressions]
+
     log_odds, probabilities = {}, {}
     for name, model in models.items():
-        votes = []
+        numbers, positions, votes = shared(model.encoder.numbers(rows)), shared(model.encoder.positions()), []
         for member in model.members:
             column = f"_log_odds_{len(log_odds)}"
-            log_odds[column] = member.logistic.log_odds(rows)
+            log_odds[column] = member.logistic.log_odds(numbers, positions)
             votes.append(member.curve.at(column) if member.curve else sigmoid(column))
         probabilities[name] = f"({' + '.join(votes)}) / {len(votes)}"
+
     kept = [quoted(name) for name in rows.columns if name not in models]
-    return vocabulary.look_up(rows).withColumns(assigned(**log_odds)).select(*kept, *named(**probabilities))
+    return (
+        vocabulary.look_up(rows)
+        .selectExpr(*kept, *(f"{expression} AS {alias}" for expression, alias in inputs.items()))
+        .select(*kept, *named(**log_odds))
+        .select(*kept, *named(**probabilities))
+    )
 
 
 def fit_default_models(
-    train: DataFrame, outcomes: Outcomes, variants: Sequence[tuple[Encoder, bool]], fold: str | None = None
+    train: DataFrame, outcomes: Outcomes, variants: Sequence[tuple[Encoder, bool]]
 ) -> list[DefaultModel]:
     """Fit one model per ``(encoder, calibrated)`` variant, all in the same passes over ``train``.
 
-    A calibrated variant has one member per value of the ``fold`` expression: a logistic model fitted on
-    the other folds, and a curve fitted on the fold itself, which that model has not seen.
+    A calibrated variant has one member per value of the rows' ``calibration_fold``: a logistic model
+    fitted on the other folds, and a curve fitted on the fold itself, which that model has not seen.
     """
-    plan = [
-        (variant, held_out)
-        for variant, (_, calibrated) in enumerate(variants)
-        for held_out in (range(N_FOLDS) if calibrated else [None])
-    ]
-    train = train.withColumns(assigned(_fold=fold or "0"))
-    problems = [
-        Problem(variants[variant][0], outcomes.default_rate, weight="1" if held_out is None else f"_fold != {held_out}")
-        for variant, held_out in plan
-    ]
-    fits = dict(zip(plan, fit_logistic(train, problems, outcomes.n_rows), strict=True))
-    curves = _calibrate(train, {key: fit for key, fit in fits.items() if key[1] is not None})
+    owners, problems, to_calibrate = [], [], []
+    for variant, (encoder, calibrated) in enumerate(variants):
+        plain = Problem(encoder, outcomes.default_rate)
+        folds = [f"calibration_fold = {fold}" for fold in range(N_FOLDS)] if calibrated else []
+        to_calibrate += range(len(problems), len(problems) + len(folds))
+        problems += [replace(plain, weight=f"NOT {fold}", held_out=fold) for fold in folds] or [plain]
+        owners += [variant] * (len(folds) or 1)
+
+    with Design(train, problems, outcomes.n_rows, kept=["y_pd"]) as design:
+        models = design.fit()
+        curves = _calibrate(design.held_out_scores(models), to_calibrate) if to_calibrate else {}
     return [
-        DefaultModel([Member(fit, curves.get(key)) for key, fit in fits.items() if key[0] == variant])
+        DefaultModel([Member(models[fit], curves.get(fit)) for fit, owner in enumerate(owners) if owner == variant])
         for variant in range(len(variants))
     ]
 
 
-def _calibrate(
-    train: DataFrame, fits: Mapping[tuple[int, int], LogisticModel]
-) -> dict[tuple[int, int], IsotonicCurve]:
-    """The curve of each ``(variant, held-out fold)``. One scan scores every row by the models that left it out."""
-    if not fits:
-        return {}
-    out_of_fold = {
-        f"score_{variant}_{fold}": f"if(_fold = {fold}, {fit.log_odds(train)}, NULL)"
-        for (variant, fold), fit in fits.items()
-    }
-    vocabulary = next(iter(fits.values())).encoder.vocabulary
-    scores = materialize(vocabulary.look_up(train).select("y_pd", *named(**out_of_fold)))
-    jobs = [partial(fit_isotonic, scores.where(f"{score} IS NOT NULL"), score) for score in out_of_fold]
-    return dict(zip(fits, concurrently(train.sparkSession, jobs), strict=True))
+def _calibrate(held_out: DataFrame, fits: Sequence[int]) -> dict[int, IsotonicCurve]:
+    scores = materialize(held_out)
+    jobs = [partial(fit_isotonic, scores.where(f"fit = {fit}"), "log_odds") for fit in fits]
+    return dict(zip(fits, concurrently(scores.sparkSession, jobs), strict=True))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +11,11 @@ from lossrank.cohort.splits import Split
 from lossrank.config import LAYOUT, SEED, LoanLayout
 from lossrank.features.encoder import learn_encoder
 from lossrank.features.roles import select_features
+from lossrank.functions.numbers import sigmoid
 from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.models.default_model import DefaultModel, Member, predict
-from lossrank.models.logistic import Problem, fit_logistic
-from lossrank.models.outcomes import mean_lgd, outcomes_of
-from lossrank.runtime import concurrently
+from lossrank.models.logistic import Design, Problem
+from lossrank.cohort.outcomes import Outcomes, mean_lgd
 
 # A segment needs this many training defaults to have an LGD of its own.
 MIN_SEGMENT_DEFAULTS = 200
@@ -26,7 +27,6 @@ VALIDATE_ONE_IN = 4
 
 def lgd_by_segment(split: Split, segment: Sequence[str], min_defaults: int = MIN_SEGMENT_DEFAULTS) -> DataFrame:
     """Each segment's training LGD, or the portfolio's where defaults are sparse, next to its test LGD."""
-    portfolio_lgd = outcomes_of(split.train).lgd
     keys = [quoted(name) for name in segment]
     sparse = f"train_defaults < {min_defaults}"
     return (
@@ -39,40 +39,31 @@ def lgd_by_segment(split: Split, segment: Sequence[str], min_defaults: int = MIN
                 test_lgd=mean_lgd("side = 'test'"),
             )
         )
-        .withColumns(assigned(lgd_pred=f"if({sparse}, {literal(portfolio_lgd)}, train_lgd)", used_fallback=sparse))
+        .withColumns(assigned(lgd_pred=f"if({sparse}, {literal(split.outcomes.lgd)}, train_lgd)", used_fallback=sparse))
         .select(*keys, "train_defaults", "train_lgd", "lgd_pred", "used_fallback", "test_defaults", "test_lgd")
     )
 
 
-def with_loan_lgd(train: DataFrame, loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
+def with_loan_lgd(train: DataFrame, outcomes: Outcomes, loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
     """Add ``portfolio_lgd`` and a loan-specific ``lgd_pred``, both learned from the defaults of ``train``.
 
     The model is a fractional logit, so its predictions lie in 0..1 by construction. Defaults are few and
     their losses noisy, so the penalty is chosen on held-out defaults. Every candidate is fitted twice in
     the same passes, without and with those, and the winner's second fit is used.
     """
-    defaults = train.where("y_pd = 1")
-    outcomes, encoder = concurrently(
-        train.sparkSession,
-        [lambda: outcomes_of(defaults), lambda: learn_encoder(defaults, select_features(train, layout=layout))],
-    )
     loans = loans.withColumns(assigned(portfolio_lgd=literal(outcomes.lgd)))
     if outcomes.n_defaults == 0 or outcomes.lgd in (0, 1):
         return loans.withColumns(assigned(lgd_pred="portfolio_lgd"))
 
+    defaults = train.where("y_pd = 1")
+    encoder = learn_encoder(defaults, select_features(train, layout=layout))
     held_out = f"pmod(xxhash64({SEED}, {quoted(layout.row_id)}), {VALIDATE_ONE_IN}) = 0"
-    # A trace of weight on the held-out rows keeps a trial fit solvable however few the others are.
-    problems = [
-        Problem(encoder, outcomes.lgd, "y_lgd", weight, penalty)
-        for weight in (f"if({held_out}, 1e-6, 1)", "1")
-        for penalty in PENALTIES
-    ]
-    models = [DefaultModel([Member(fit)]) for fit in fit_logistic(defaults, problems, outcomes.n_rows)]
-    trials = {f"_trial_{index}": model for index, model in enumerate(models[: len(PENALTIES)])}
-    errors = (
-        predict(defaults.where(held_out), trials)
-        .selectExpr(*(f"coalesce(sum(pow({trial} - y_lgd, 2)), 0D)" for trial in trials))
-        .first()
-    )
-    best = min(range(len(PENALTIES)), key=lambda index: (errors[index], -PENALTIES[index]))
-    return predict(loans, {"lgd_pred": models[len(PENALTIES) + best]})
+    finals = [Problem(encoder, outcomes.lgd, "y_lgd", penalty=penalty) for penalty in PENALTIES]
+    # A trace of weight on the held-out rows keeps a trial solvable however few the others are.
+    trials = [replace(final, weight=f"if({held_out}, 1e-6, 1)", held_out=held_out) for final in finals]
+    with Design(defaults, trials + finals, outcomes.n_defaults, kept=["y_lgd"]) as design:
+        models = design.fit()
+        squared_error = named(error=f"sum(pow({sigmoid('log_odds')} - y_lgd, 2))")
+        errors = dict(design.held_out_scores(models).groupBy("fit").agg(*squared_error).collect())
+    best = min(range(len(PENALTIES)), key=lambda trial: (errors.get(trial, 0), -PENALTIES[trial]))
+    return predict(loans, {"lgd_pred": DefaultModel([Member(models[len(trials) + best])])})

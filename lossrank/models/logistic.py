@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrank.features.encoder import Encoder
-from lossrank.functions.numbers import finite
+from lossrank.functions.numbers import finite_column
 from lossrank.functions.text import literal, named, number_array, quoted
 from lossrank.models import partial_sums
-from lossrank.models.partial_sums import GAP, SUMS_SCHEMA, Point, sum_partition
+from lossrank.models.partial_sums import BLOCKS_SCHEMA, GAP, SUMS_SCHEMA, Point, pack, score_held_out, sum_partition
 from lossrank.runtime import cached, sized_for_passes, small_table
 
 # The task code travels with each job, so executors do not need this package installed.
@@ -46,6 +46,7 @@ class Problem:
     """One fit. ``label`` lies in 0..1, and rows whose ``weight`` is 0, false or null take no part.
 
     ``base_rate`` is roughly the mean label, where the search starts; it lies strictly between 0 and 1.
+    ``held_out`` marks the rows on which the fit is to be judged or calibrated.
     """
 
     encoder: Encoder
@@ -53,6 +54,7 @@ class Problem:
     label: str = "y_pd"
     weight: str = "1"
     penalty: float = 1.0
+    held_out: str = "false"
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,14 @@ class LogisticModel:
     weights: list[float]
     objective: float
 
-    def log_odds(self, rows: DataFrame) -> str:
-        """The log-odds of rows that the vocabulary has looked up. An unknown category adds nothing."""
-        numbers = (f"{value} * {literal(weight)}" for value, weight in zip(self.encoder.numbers(rows), self.weights))
-        categories = (
+    def log_odds(self, numbers: Sequence[str], positions: Sequence[str]) -> str:
+        """The log-odds from the encoder's filled numbers and positions. An unknown category adds nothing."""
+        terms = [f"{number} * {literal(weight)}" for number, weight in zip(numbers, self.weights)]
+        terms += [
             f"coalesce(get({number_array(self.weights[block.start : block.stop])}, {position}), 0D)"
-            for block, position in zip(self.encoder.blocks.values(), self.encoder.positions(), strict=True)
-        )
-        return f"({' + '.join([literal(self.intercept), *numbers, *categories])})"
+            for block, position in zip(self.encoder.blocks.values(), positions, strict=True)
+        ]
+        return f"({' + '.join([literal(self.intercept), *terms])})"
 
     def weight_table(self) -> DataFrame:
         """``slot``, ``column_name``, ``category`` and ``weight`` for review; the intercept is slot -1."""
@@ -90,47 +92,70 @@ class LogisticModel:
 
 def fit_logistic(rows: DataFrame, problems: Sequence[Problem], n_rows: int) -> list[LogisticModel]:
     """Solve problems whose encoders share a vocabulary learned from ``rows``, of which there are ``n_rows``."""
-    design = _Design.of(rows, problems, n_rows)
-    with cached(design.table):
-        if max(problem.encoder.n_slots for problem in problems) <= MAX_NEWTON_SLOTS:
-            return _fit_by_newton(design, problems)
-        return [_fit_by_lbfgs(design, problem) for problem in problems]
+    with Design(rows, problems, n_rows) as design:
+        return design.fit()
 
 
-@dataclass(frozen=True)
-class _Design:
-    """The compact table that all problems read. Gaps are left open, since each problem has its own fills."""
+class Design:
+    """The compact table that a set of problems reads, cached for the length of a ``with`` block.
 
-    table: DataFrame
-    n_tasks: int
-    features: dict[str, str]
-    targets: dict[str, str]
+    Gaps are left open in it, since each problem has its own fills. It also carries the ``kept``
+    columns, so that held-out rows can be scored and judged without reading the source again.
+    """
 
-    @classmethod
-    def of(cls, rows: DataFrame, problems: Sequence[Problem], n_rows: int) -> _Design:
+    def __init__(self, rows: DataFrame, problems: Sequence[Problem], n_rows: int, kept: Sequence[str] = ()) -> None:
         vocabulary = problems[0].encoder.vocabulary
-        values = {name: finite(quoted(name)) for problem in problems for name in problem.encoder.medians}
+        values = {name: finite_column(rows, name) for problem in problems for name in problem.encoder.medians}
         values |= {name: vocabulary.position(name, GAP) for problem in problems for name in problem.encoder.modes}
-        features = {name: f"feature_{index}" for index, name in enumerate(values)}
-        distinct = dict.fromkeys(target for problem in problems for target in (problem.label, problem.weight))
-        targets = {target: f"target_{index}" for index, target in enumerate(distinct)}
-        table = vocabulary.look_up(rows).selectExpr(
-            *(f"{values[name]} AS {alias}" for name, alias in features.items()),
-            *(f"double({target}) AS {alias}" for target, alias in targets.items()),
+        targets = dict.fromkeys(target for each in problems for target in (each.label, each.weight, each.held_out))
+        self.problems, self._kept = problems, list(kept)
+        self._features = {name: f"_feature_{index}" for index, name in enumerate(values)}
+        self._targets = {target: f"_target_{index}" for index, target in enumerate(targets)}
+        self.table = vocabulary.look_up(rows).selectExpr(
+            *(f"{values[name]} AS {alias}" for name, alias in self._features.items()),
+            *(f"double({target}) AS {alias}" for target, alias in self._targets.items()),
+            *map(quoted, kept),
         )
-        return cls(*sized_for_passes(table, n_rows, len(problems)), features, targets)
+        self.blocks, self.n_tasks = sized_for_passes(self.table.mapInArrow(pack, BLOCKS_SCHEMA), n_rows)
+
+    def __enter__(self) -> Design:
+        self.blocks.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.blocks.unpersist()
+
+    def fit(self) -> list[LogisticModel]:
+        if max(problem.encoder.n_slots for problem in self.problems) <= MAX_NEWTON_SLOTS:
+            return _fit_by_newton(self)
+        with cached(self.table):
+            return [_fit_by_lbfgs(self, problem) for problem in self.problems]
+
+    def held_out_scores(self, models: Sequence[LogisticModel]) -> DataFrame:
+        """The kept columns and ``log_odds`` of each problem's held-out rows; ``fit`` is the problem's index."""
+        points = {}
+        for fit, (problem, model) in enumerate(zip(self.problems, models, strict=True)):
+            centred_intercept = model.intercept + _log_odds_at_medians(model.encoder, model.weights)
+            points[fit] = self.point(problem, np.r_[centred_intercept, model.weights])
+        schema = self.table.selectExpr(*map(quoted, self._kept), "0S AS fit", "0D AS log_odds").schema
+        return self.blocks.mapInArrow(partial(score_held_out, points, self._kept), schema)
 
     def point(self, problem: Problem, coefficients: np.ndarray) -> Point:
         encoder = problem.encoder
         return Point(
-            self.targets[problem.label],
-            self.targets[problem.weight],
-            {self.features[name]: median for name, median in encoder.medians.items()},
-            {self.features[name]: (block, encoder.modes[name]) for name, block in encoder.blocks.items()},
+            self._targets[problem.label],
+            self._targets[problem.weight],
+            self._targets[problem.held_out],
+            {self._features[name]: median for name, median in encoder.medians.items()},
+            {self._features[name]: (block, encoder.modes[name]) for name, block in encoder.blocks.items()},
             coefficients,
         )
 
 
+def _log_odds_at_medians(encoder: Encoder, weights: Sequence[float]) -> float:
+    return float(sum(median * weight for median, weight in zip(encoder.medians.values(), weights)))
+
+
 class _NewtonSearch:
     """Damped Newton steps for one problem: ``trial`` is where the next pass has to sum."""
 
@@ -166,20 +191,20 @@ class _NewtonSearch:
 
     def model(self) -> LogisticModel:
         """The model after the last step, which is so short that its gain is known without another pass."""
-        medians = np.array(list(self.problem.encoder.medians.values()))
-        intercept = self.trial[0] - self.trial[1 : len(medians) + 1] @ medians
-        return LogisticModel(self.problem.encoder, float(intercept), self.trial[1:].tolist(), self.objective - self.gain)
+        encoder, (centred_intercept, *weights) = self.problem.encoder, self.trial.tolist()
+        intercept = centred_intercept - _log_odds_at_medians(encoder, weights)
+        return LogisticModel(encoder, intercept, weights, self.objective - self.gain)
 
 
-def _fit_by_newton(design: _Design, problems: Sequence[Problem]) -> list[LogisticModel]:
-    searches = [_NewtonSearch(problem) for problem in problems]
+def _fit_by_newton(design: Design) -> list[LogisticModel]:
+    searches = [_NewtonSearch(problem) for problem in design.problems]
     for _ in range(MAX_NEWTON_PASSES):
         points = {
             fit: design.point(search.problem, search.trial) for fit, search in enumerate(searches) if not search.converged
         }
         if not points:
             return [search.model() for search in searches]
-        sums = design.table.mapInArrow(partial(sum_partition, points), SUMS_SCHEMA)
+        sums = design.blocks.mapInArrow(partial(sum_partition, points), SUMS_SCHEMA)
         if design.n_tasks * sum(len(point.coefficients) ** 2 // 2 for point in points.values()) > MAX_FETCHED_CELLS:
             sums = sums.groupBy("fit", "cell").agg(F.sum("value"))
         fits, cells, values = (column.to_numpy() for column in sums.toArrow().columns)
@@ -197,14 +222,14 @@ def _fit_by_lbfgs(design: _Design, problem: Problem) -> LogisticModel:
         F.expr(f"if({name} = {GAP}, {mode}, {name})").alias(
             name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
         )
-        for name, (block, mode) in point.blocks.items()
+        for name, (block, mode) in point.categories.items()
     ]
     # MLlib wants labels of 0 or 1, so a fractional label becomes two weighted rows.
     outcomes = f"stack(2, 1D, {point.weight} * {point.label}, 0D, {point.weight} * (1 - {point.label}))"
     examples = design.table.select(*numbers, *categories, F.expr(f"{outcomes} AS (label, weight)")).where("weight > 0")
-    indicators = [f"{name}_indicators" for name in point.blocks]
+    indicators = [f"{name}_indicators" for name in point.categories]
     if indicators:
-        examples = OneHotEncoder(inputCols=list(point.blocks), outputCols=indicators).fit(examples).transform(examples)
+        examples = OneHotEncoder(inputCols=list(point.categories), outputCols=indicators).fit(examples).transform(examples)
     vectors = VectorAssembler(inputCols=[*point.medians, *indicators], outputCol="features").transform(examples)
 
     total_weight = examples.agg(F.sum("weight")).first()[0]

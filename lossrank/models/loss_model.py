@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrank.cohort.folds import fold_rule
+from lossrank.cohort.folds import training_rows_with_folds
 from lossrank.cohort.labels import exposure
 from lossrank.cohort.splits import Split
 from lossrank.config import LAYOUT, OPTIONS, LoanLayout, RunOptions
@@ -20,7 +20,6 @@ from lossrank.functions.text import assigned, literal
 from lossrank.models.default_model import DefaultModel, Member, fit_default_models, predict
 from lossrank.models.isotonic import IsotonicCurve
 from lossrank.models.logistic import LogisticModel
-from lossrank.models.outcomes import Outcomes, outcomes_of, save_lgd
 from lossrank.runtime import concurrently
 from lossrank.sources.tables import read_document, write_document, write_table
 
@@ -36,8 +35,19 @@ def with_given_pd(loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
     return loans.withColumns(assigned(pd_pred=given, ead=exposure(loans, layout)))
 
 
+def save_lgd(spark: SparkSession, lgd: float, model_dir: str) -> None:
+    """Store the LGD on its own, for scoring runs that bring their own probabilities."""
+    write_document(spark, {"lgd": lgd}, f"{model_dir}/lgd")
+
+
+def load_lgd(spark: SparkSession, model_dir: str) -> float:
+    return read_document(spark, f"{model_dir}/lgd")["lgd"]
+
+
 @dataclass(frozen=True)
 class LossModel:
+    """A default model with its preprocessing, and one LGD for the whole portfolio."""
+
     default_model: DefaultModel
     lgd: float
 
@@ -103,16 +113,14 @@ def train_loss_model(split: Split, options: RunOptions = OPTIONS, layout: LoanLa
 
 def train_loss_models(split: Split, variants: Sequence[RunOptions], layout: LoanLayout = LAYOUT) -> list[LossModel]:
     """Train variants that differ in ``snapshot`` and ``calibrate`` for about the passes that one takes."""
-    train = split.train
-    features = select_features(train, any(variant.snapshot for variant in variants), layout)
-
-    def outcomes_and_folds() -> tuple[Outcomes, str | None]:
-        outcomes = outcomes_of(train)
-        calibrating = any(variant.calibrate for variant in variants)
-        return outcomes, fold_rule(split, outcomes.class_sizes, layout) if calibrating else None
-
-    encoder, (outcomes, fold) = concurrently(
-        train.sparkSession, [lambda: learn_encoder(train, features), outcomes_and_folds]
+    features = select_features(split.cohort, any(variant.snapshot for variant in variants), layout)
+    calibrating = any(variant.calibrate for variant in variants)
+    encoder, train = concurrently(
+        split.cohort.sparkSession,
+        [
+            lambda: learn_encoder(split.train, features),
+            lambda: training_rows_with_folds(split, layout) if calibrating else split.train,
+        ],
     )
     choices = [(encoder.without(() if each.snapshot else layout.snapshot), each.calibrate) for each in variants]
-    return [LossModel(model, outcomes.lgd) for model in fit_default_models(train, outcomes, choices, fold)]
+    return [LossModel(model, split.outcomes.lgd) for model in fit_default_models(train, split.outcomes, choices)]

@@ -6,12 +6,13 @@ so their cost per row does not depend on the number of categories.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+BLOCKS_SCHEMA = "block binary"
 SUMS_SCHEMA = "fit smallint, cell int, value double"
 
 # Marks a null category in the design table.
@@ -22,24 +23,35 @@ class Point(NamedTuple):
     """One fit's view of the design table, and the coefficients at which to sum.
 
     The coefficients are the intercept, then one per number, then one per category. Numbers are centred
-    on their median, which makes a gap 0 and keeps large offsets out of the curvature.
+    on their median, which makes a gap 0 and keeps large offsets out of the curvature. ``categories``
+    gives each categorical column its slots and the position of its mode.
     """
 
     label: str
     weight: str
+    held_out: str
     medians: Mapping[str, float]
-    blocks: Mapping[str, tuple[range, int]]
+    categories: Mapping[str, tuple[range, int]]
     coefficients: np.ndarray
 
 
-def sum_partition(points: Mapping[int, Point], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of design rows as one binary value, which later passes get back without any per-row work."""
+    for batch in batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+
+def sum_partition(points: Mapping[int, Point], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each fit, the non-zero cells of a square table with one more row than it has coefficients.
 
     The last row holds the gradient and then the loss. Above it is the lower triangle of the curvature.
     """
     tables = {fit: np.zeros((len(point.coefficients) + 1,) * 2) for fit, point in points.items()}
-    for batch in batches:
-        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+    for block in _unpack(blocks):
+        columns = _numeric_columns(block)
         for fit, point in points.items():
             _add_rows(tables[fit], point, columns)
     for fit, table in tables.items():
@@ -47,18 +59,50 @@ def sum_partition(points: Mapping[int, Point], batches: Iterator[pa.RecordBatch]
         yield pa.record_batch({"fit": np.full(len(cells), fit, np.int16), "cell": cells, "value": table.ravel()[cells]})
 
 
+def score_held_out(
+    points: Mapping[int, Point], kept: Sequence[str], blocks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each fit, the ``kept`` columns of its held-out rows, followed by ``fit`` and ``log_odds``."""
+    for block in _unpack(blocks):
+        columns = _numeric_columns(block)
+        for fit, point in points.items():
+            rows = np.flatnonzero(columns[point.held_out] > 0)
+            *_, log_odds = _evaluate(point, columns, rows)
+            scores = [np.full(len(rows), fit, np.int16), log_odds]
+            yield pa.record_batch([*block.select(kept).take(rows).columns, *scores], [*kept, "fit", "log_odds"])
+
+
+def _unpack(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.ipc.open_stream(block.as_buffer()).read_next_batch() for batch in blocks for block in batch["block"])
+
+
+def _numeric_columns(block: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The features, labels, weights and marks of a block. Null is NaN."""
+    names = (name for name in block.schema.names if name.startswith(("_feature_", "_target_")))
+    return {name: block[name].to_numpy(zero_copy_only=False) for name in names}
+
+
+def _evaluate(
+    point: Point, columns: Mapping[str, np.ndarray], rows: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The constant and the numbers of ``rows``, the coefficient that each of their categories has, and their log-odds."""
+    dense = np.array([np.ones(len(rows)), *(columns[name][rows] - median for name, median in point.medians.items())])
+    dense[np.isnan(dense)] = 0
+    slots = []
+    for name, (block, mode) in point.categories.items():
+        positions = columns[name][rows].astype(np.intp)
+        slots.append(np.where(positions == GAP, mode, positions) + block.start + 1)
+    # Summed term by term, so that equal rows get exactly equal log-odds wherever they stand in a block.
+    numbers = sum(coefficient * values for coefficient, values in zip(point.coefficients, dense))
+    return dense, slots, numbers + sum(point.coefficients[slot] for slot in slots)
+
+
 def _add_rows(table: np.ndarray, point: Point, columns: Mapping[str, np.ndarray]) -> None:
     rows = np.flatnonzero(columns[point.weight] > 0)
     weight, label = columns[point.weight][rows], columns[point.label][rows]
-    centred = [np.nan_to_num(columns[name][rows] - median) for name, median in point.medians.items()]
-    dense = np.array([np.ones(len(rows)), *centred])
-    slots = [
-        np.where(columns[name][rows] == GAP, mode, columns[name][rows]).astype(np.intp) + block.start + 1
-        for name, (block, mode) in point.blocks.items()
-    ]
+    dense, slots, log_odds = _evaluate(point, columns, rows)
     n_dense, width = len(dense), len(table)
 
-    log_odds = point.coefficients[:n_dense] @ dense + sum(point.coefficients[slot] for slot in slots)
     softplus = np.logaddexp(0, log_odds)
     residual = weight * (np.exp(log_odds - softplus) - label)
     curvature = weight * np.exp(log_odds - 2 * softplus)

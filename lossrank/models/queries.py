@@ -17,8 +17,7 @@ from lossrank.functions.text import assigned, literal
 from lossrank.models.boosted import with_boosted_pd
 from lossrank.models.isotonic import fit_isotonic
 from lossrank.models.lgd import lgd_by_segment, with_loan_lgd
-from lossrank.models.loss_model import train_loss_model, with_expected_loss, with_given_pd
-from lossrank.models.outcomes import outcomes_of, save_lgd
+from lossrank.models.loss_model import save_lgd, train_loss_model, with_expected_loss, with_given_pd
 from lossrank.models.survival import HORIZONS, loan_lifetimes, survival_curves, with_default_horizons
 from lossrank.runtime import new_folder, small_table
 from lossrank.sources.tables import loan_book, read_table, write_table
@@ -32,7 +31,7 @@ _SCORE_COLUMNS = ("row_id", "y_pd", "pd_pred", "lgd_pred", "ead", "el_pred")
 
 def portfolio_lgd(loans: DataFrame) -> float:
     """The empirical LGD of the training side of the loans' time split."""
-    return outcomes_of(temporal_split(label_cohort(loans)).train).lgd
+    return temporal_split(label_cohort(loans)).outcomes.lgd
 
 
 def _held_out_scores(split: Split, options: RunOptions = OPTIONS) -> DataFrame:
@@ -65,9 +64,8 @@ def pd_with_economy(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pd_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same under gradient-boosted trees, the challenger to the logistic model."""
     split = book_split(spark, sf_dir)
-    outcomes = outcomes_of(split.train)
-    scored = with_boosted_pd(split.train, outcomes, select_features(split.cohort), split.test)
-    return with_expected_loss(scored, outcomes.lgd).select(*_SCORE_COLUMNS)
+    scored = with_boosted_pd(split.train, split.outcomes, select_features(split.cohort), split.test)
+    return with_expected_loss(scored, split.outcomes.lgd).select(*_SCORE_COLUMNS)
 
 
 def isotonic_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,7 +78,7 @@ def isotonic_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def empirical_lgd(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate the portfolio's loss given default from the training defaults, and save it."""
-    outcomes = outcomes_of(book_split(spark, sf_dir).train)
+    outcomes = book_split(spark, sf_dir).outcomes
     save_lgd(spark, outcomes.lgd, model_dir or new_folder(spark, "lgd"))
     row = (outcomes.n_defaults, outcomes.lgd, outcomes.n_defaults == 0)
     return small_table(spark, [row], "n_defaults bigint, lgd double, used_fallback boolean")
@@ -102,7 +100,8 @@ def segment_lgd(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lgd_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A loan-specific loss given default for every held-out loan, next to the portfolio's single value."""
     split = book_split(spark, sf_dir)
-    return with_loan_lgd(split.train, split.test).select("row_id", "y_pd", "y_lgd", "portfolio_lgd", "lgd_pred")
+    scored = with_loan_lgd(split.train, split.outcomes, split.test)
+    return scored.select("row_id", "y_pd", "y_lgd", "portfolio_lgd", "lgd_pred")
 
 
 def default_survival_curves(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from lossrank.functions.dates import time_column
 from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.models.default_model import DefaultModel, Member, predict
 from lossrank.models.logistic import Problem, fit_logistic
+from lossrank.operators.barrier import computed_once
 from lossrank.runtime import concurrently
 
 DAYS_PER_MONTH = 30
@@ -31,12 +32,10 @@ def loan_lifetimes(loans: DataFrame, as_of: date, layout: LoanLayout = LAYOUT) -
     A resolved loan ends on its closing date, and an open one on ``as_of``, the day of the export.
     """
     end = f"if({is_open(layout)}, {literal(as_of)}, date({time_column(loans, layout.closed_date)}))"
-    return (
-        loans.where(f"{is_resolved(layout)} OR {is_open(layout)}")
-        .withColumns(assigned(listed_at=time_column(loans, layout.listing_date), defaulted=is_default(layout)))
-        .withColumns(assigned(days=f"bigint(datediff({end}, date(listed_at)))"))
-        .where("days >= 1")
-    )
+    followed = loans.where(f"{is_resolved(layout)} OR {is_open(layout)}")
+    dated = computed_once(followed, listed_at=time_column(loans, layout.listing_date), _ended_on=end)
+    spans = assigned(days="bigint(datediff(_ended_on, date(listed_at)))", defaulted=is_default(layout))
+    return dated.withColumns(spans).where("days >= 1").drop("_ended_on")
 
 
 def survival_curves(lifetimes: DataFrame, segment: str) -> DataFrame:

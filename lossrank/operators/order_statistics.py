@@ -3,13 +3,13 @@
 A first pass counts values in coarse cells. Each further pass looks only inside the cells that hold a
 wanted position and counts on a much finer grid, until such a cell has a single value. Every pass is a
 map-side aggregate whose size is set by the grid, so neither the row count nor a hot value matters.
-Two or three passes are usual.
+One to three passes are usual.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -25,8 +25,8 @@ MIN_CELLS_PER_RANGE = 256
 
 
 def magnitude_cell(value: str) -> str:
-    """Coarse cells for finite doubles, each about 1.6% wider than the last: under 190,000 in all."""
-    return f"if({value} = 0, 0D, signum({value}) * floor((ln(abs({value})) + 750) * 64))"
+    """Coarse cells for finite doubles, each 0.1% wider than the last: 2,300 for every power of ten."""
+    return f"if({value} = 0, 0D, signum({value}) * floor((ln(abs({value})) + 750) * 1000))"
 
 
 def high_bits_cell(dropped_bits: int) -> Callable[[str], str]:
@@ -35,34 +35,21 @@ def high_bits_cell(dropped_bits: int) -> Callable[[str], str]:
 
 
 @dataclass(frozen=True)
-class OrderStatistics:
-    """Of ``n`` values: those at the wanted positions, and how many values lie strictly below each."""
-
-    n: int
-    values: list[float | int]
-    n_below: list[int]
+class Pick:
+    """The value at a wanted position, with the number and the summed amounts of the rows strictly below it."""
 
+    value: float | int
+    n_below: int
+    amounts_below: list[float]
 
-@dataclass
-class _Search:
-    """The range of values known to hold one wanted position."""
-
-    series: int
-    subset: int
-    position: int
-    n_below: int = 0
-    low: float | int = 0
-    high: float | int = 0
 
-    @property
-    def span(self) -> tuple[int, float | int, float | int]:
-        return self.series, self.low, self.high
+@dataclass(frozen=True)
+class OrderStatistics:
+    """A series' number of values, their summed amounts, and one pick per wanted position."""
 
-    def narrow(self, cells: pd.DataFrame) -> None:
-        counts = cells[f"n_{self.subset}"].to_numpy()
-        cell = int(np.searchsorted(counts.cumsum(), self.position - self.n_below, side="right"))
-        self.n_below += int(counts[:cell].sum())
-        self.low, self.high = cells["low"].iloc[cell].item(), cells["high"].iloc[cell].item()
+    n: int = 0
+    amounts: list[float] = field(default_factory=list)
+    picks: list[Pick] = field(default_factory=list)
 
 
 def order_statistics(
@@ -70,60 +57,112 @@ def order_statistics(
     series: Sequence[str],
     positions: Callable[[int, int], Iterable[int]],
     subsets: Sequence[str] = ("true",),
+    amounts: Sequence[str] = (),
     coarse_cell: Callable[[str], str] = magnitude_cell,
 ) -> list[list[OrderStatistics]]:
     """Find exact order statistics of several expressions within several, possibly overlapping, subsets.
 
     ``series`` are all bigint or all finite double expressions; nulls are skipped. ``subsets`` are
-    conditions. ``positions(index, n)`` gives the wanted 0-based positions of the series at ``index``
-    when it has ``n > 0`` values. All searches share the same passes. The result is indexed by subset,
-    then by series.
+    conditions, and ``amounts`` are non-null numbers to be summed along the way. ``positions(index, n)``
+    gives the wanted 0-based positions of the series at ``index`` when it has ``n > 0`` values. All
+    searches share the same passes. The result is indexed by subset, then by series.
     """
-    if not series:
-        return [[] for _ in subsets]
-    flags = {f"in_{index}": f"({condition})" for index, condition in enumerate(subsets)}
-    points = (
-        rows.select(*named(**flags, candidates=f"array({', '.join(series)})"))
-        .selectExpr(*flags, "posexplode(candidates) AS (series, value)")
-        .where("value IS NOT NULL")
-    )
-    coarse = _count_cells(points, "series", coarse_cell("value"), len(subsets))
-    sizes, searches = {}, {}
+    counter = _CellCounter(rows, series, subsets, amounts)
+    coarse = counter.count(counter.points(range(len(series))), "series", coarse_cell("value")) if series else {}
+    totals, searches = {}, {}
     for index, cells in coarse.items():
-        for subset in range(len(subsets)):
-            n = sizes[subset, index] = int(cells[f"n_{subset}"].sum())
-            searches[subset, index] = [_Search(index, subset, at) for at in positions(index, n)] if n else []
-            for search in searches[subset, index]:
-                search.narrow(cells)
-    _refine(points, [search for group in searches.values() for search in group], len(subsets))
+        for subset, tallies in enumerate(cells.tallies):
+            n, *sums = tallies.sum(axis=0).tolist()
+            if n:
+                totals[subset, index] = (int(n), sums)
+                searches[subset, index] = [_Search(index, subset, at, cells) for at in positions(index, int(n))]
+
+    pending = [search for group in searches.values() for search in group]
+    while pending := [search for search in pending if search.low != search.high]:
+        fine = counter.count_within({search.span for search in pending})
+        for search in pending:
+            search.narrow(fine[search.span])
+
+    found = {key: OrderStatistics(*totals[key], [search.pick() for search in searches[key]]) for key in totals}
+    return [[found.get((subset, index), OrderStatistics()) for index in range(len(series))] for subset in range(len(subsets))]
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Occupied cells in ascending order. ``tallies[subset, cell]`` is the row count, then each amount."""
 
-    def result(key: tuple[int, int]) -> OrderStatistics:
-        found = searches.get(key, [])
-        return OrderStatistics(sizes.get(key, 0), [s.low for s in found], [s.n_below for s in found])
+    lows: np.ndarray
+    highs: np.ndarray
+    tallies: np.ndarray
 
-    return [[result((subset, index)) for index in range(len(series))] for subset in range(len(subsets))]
 
+class _Search:
+    """The range of values known to hold one wanted position, and the tally of everything below that range."""
+
+    def __init__(self, series: int, subset: int, position: int, cells: _Cells) -> None:
+        self.series, self.subset, self.position = series, subset, position
+        self.below = np.zeros(cells.tallies.shape[-1])
+        self.narrow(cells)
+
+    @property
+    def span(self) -> tuple:
+        return self.series, self.low, self.high
+
+    def narrow(self, cells: _Cells) -> None:
+        tallies = cells.tallies[self.subset]
+        cell = np.searchsorted(tallies[:, 0].cumsum(), self.position - self.below[0], side="right")
+        self.below += tallies[:cell].sum(axis=0)
+        self.low, self.high = cells.lows[cell].item(), cells.highs[cell].item()
+
+    def pick(self) -> Pick:
+        return Pick(self.low, int(self.below[0]), self.below[1:].tolist())
 
-def _refine(points: DataFrame, searches: list[_Search], n_subsets: int) -> None:
-    """Narrow every search down to one value."""
-    value_type = points.schema["value"].dataType.simpleString()
-    while searches := [search for search in searches if search.low != search.high]:
-        spans = {span: number for number, span in enumerate({search.span for search in searches})}
+
+@dataclass(frozen=True)
+class _CellCounter:
+    """The passes over the rows."""
+
+    rows: DataFrame
+    series: Sequence[str]
+    subsets: Sequence[str]
+    amounts: Sequence[str]
+
+    def points(self, wanted: Sequence[int]) -> DataFrame:
+        """One row per value of the ``wanted`` series, which ``series`` numbers from 0. Others are not read."""
+        carried = {f"in_{index}": f"({condition})" for index, condition in enumerate(self.subsets)}
+        carried |= {f"amount_{index}": amount for index, amount in enumerate(self.amounts)}
+        return (
+            self.rows.select(*named(**carried, candidates=f"array({', '.join(self.series[each] for each in wanted)})"))
+            .selectExpr(*carried, "posexplode_outer(candidates) AS (series, value)")
+            .where("value IS NOT NULL")
+        )
+
+    def count(self, points: DataFrame, key: str, cell: str) -> dict[int, _Cells]:
+        terms = ["1", *(f"amount_{index}" for index in range(len(self.amounts)))]
+        tallies = {
+            f"sum_{subset}_{term}": f"sum(if(in_{subset}, {term}, 0))" for subset in range(len(self.subsets)) for term in terms
+        }
+        counted = points.groupBy(key, *named(cell=cell)).agg(*named(low="min(value)", high="max(value)", **tallies))
+
+        def cells_of(table: pd.DataFrame) -> _Cells:
+            by_cell = table[list(tallies)].to_numpy(float).reshape(len(table), len(self.subsets), len(terms))
+            return _Cells(table["low"].to_numpy(), table["high"].to_numpy(), by_cell.swapaxes(0, 1))
+
+        ascending = counted.drop("cell").toArrow().to_pandas().sort_values("low")
+        return {int(number): cells_of(table) for number, table in ascending.groupby(key)}
+
+    def count_within(self, spans: Iterable[tuple]) -> dict[tuple, _Cells]:
+        """Fine cells for each ``(series, low, high)``."""
+        spans = sorted(spans)
+        wanted = sorted({index for index, _, _ in spans})
+        points = self.points(wanted)
+        value_type = points.schema["value"].dataType.simpleString()
         ranges = small_table(
             points.sparkSession,
-            [(number, *span) for span, number in spans.items()],
+            [(number, wanted.index(index), low, high) for number, (index, low, high) in enumerate(spans)],
             f"span int, span_series int, low {value_type}, high {value_type}",
         )
-        inside = points.join(F.broadcast(ranges), F.expr("series = span_series AND value BETWEEN low AND high"))
+        inside = points.join(F.broadcast(ranges), F.expr("series = span_series AND value >= low AND value <= high"))
         n_cells = max(MIN_CELLS_PER_RANGE, CELLS_PER_PASS // len(spans))
-        fine = _count_cells(inside, "span", f"floor((value - low) / (high - low) * {n_cells})", n_subsets)
-        for search in searches:
-            search.narrow(fine[spans[search.span]])
-
-
-def _count_cells(points: DataFrame, key: str, cell: str, n_subsets: int) -> dict[int, pd.DataFrame]:
-    """For each key, its occupied cells in ascending order, with their extremes and subset counts."""
-    counts = {f"n_{index}": f"count_if(in_{index})" for index in range(n_subsets)}
-    cells = points.groupBy(key, *named(cell=cell)).agg(*named(low="min(value)", high="max(value)", **counts))
-    table = cells.drop("cell").toArrow().to_pandas().sort_values("low")
-    return {int(number): group for number, group in table.groupby(key)}
+        fine = self.count(inside, "span", f"floor((value - low) / (high - low) * {n_cells})")
+        return {spans[number]: cells for number, cells in fine.items()}

@@ -29,23 +29,26 @@ def running_totals(rows: DataFrame, order: Order, sums: Mapping[str, str], by: S
             assigned(_range="spark_partition_id()", _group=group, **{steps[name]: sums[name] for name in sums})
         )
     )
+    n_ranges = ranged.rdd.getNumPartitions()
+    so_far = Window.partitionBy("_range", "_group").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_range = {name: F.sum(step).over(so_far) for name, step in steps.items()}
+    if n_ranges <= 1:
+        return ranged.coalesce(1).withColumns(within_range).select(*map(quoted, rows.columns), *sums)
+    return (
+        ranged.repartitionById(n_ranges, "_range")
+        .withColumns(within_range)
+        .join(F.broadcast(_carried_over(ranged, steps)), ["_group", "_range"], "left")
+        .select(*map(quoted, rows.columns), *named(**{name: f"{name} + coalesce(_carry_{name}, 0)" for name in sums}))
+    )
 
-    # Only the group that straddles a bound carries anything over, so there is at most one row per range.
+
+def _carried_over(ranged: DataFrame, steps: Mapping[str, str]) -> DataFrame:
+    """What a group brings into a range from earlier ones. One group straddles a bound, so a range has one row."""
     earlier = "PARTITION BY _group ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carries = {f"_carry_{name}": f"sum({step}) OVER ({earlier})" for name, step in steps.items()}
-    carried = (
+    return (
         ranged.groupBy("_group", "_range")
         .agg(*named(**{step: f"sum({step})" for step in steps.values()}))
         .select("_group", "_range", *named(**carries))
         .dropna(subset=list(carries))
     )
-
-    within = Window.partitionBy("_range", "_group").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.withColumns({step: F.sum(step).over(within) for step in steps.values()})
-        .join(F.broadcast(carried), ["_group", "_range"], "left")
-        .select(
-            *map(quoted, rows.columns),
-            *named(**{name: f"{step} + coalesce(_carry_{name}, 0)" for name, step in steps.items()}),
-        )
-    )

@@ -16,11 +16,13 @@ from lossrank.config import DAILY_CAPACITY, LAYOUT, OPTIONS, LoanLayout, RunOpti
 from lossrank.evaluation.capture import METRICS, evaluate
 from lossrank.features.encoder import learn_encoder, learn_encoders
 from lossrank.features.roles import select_features
-from lossrank.functions.text import array_of, assigned, literal, named, quoted
-from lossrank.models.default_model import DefaultModel, Member, fit_default_models, predict
-from lossrank.models.logistic import Problem, fit_logistic
+from lossrank.functions.numbers import sigmoid
+from lossrank.operators.barrier import computed_once
+from lossrank.functions.text import assigned, named, quoted
+from lossrank.models.default_model import DefaultModel, fit_default_models, predict
+from lossrank.models.logistic import Design, Problem
 from lossrank.models.loss_model import train_loss_models, with_expected_loss
-from lossrank.models.outcomes import Outcomes, outcomes_of
+from lossrank.cohort.outcomes import OUTCOME_SUMS, Outcomes
 from lossrank.outreach.worklists import contact_order, export_worklist, worklist_columns
 from lossrank.runtime import concurrently, materialize, small_table
 from lossrank.sources.tables import write_table
@@ -75,18 +77,15 @@ def ablate_features(
     split: Split, groups: Mapping[str, Collection[str]], k: int = DAILY_CAPACITY, layout: LoanLayout = LAYOUT
 ) -> DataFrame:
     """Held-out metrics of the full model (``dropped_group`` is ``none``) and of a refit without each group."""
-    train, spark = split.train, split.cohort.sparkSession
-    encoder, outcomes = concurrently(
-        spark, [lambda: learn_encoder(train, select_features(train, layout=layout)), lambda: outcomes_of(train)]
-    )
+    encoder = learn_encoder(split.train, select_features(split.cohort, layout=layout))
     encoders = {"none": encoder} | {group: encoder.without(columns) for group, columns in groups.items()}
-    models = fit_default_models(train, outcomes, [(each, False) for each in encoders.values()])
+    models = fit_default_models(split.train, split.outcomes, [(each, False) for each in encoders.values()])
     labels = small_table(
-        spark,
+        split.cohort.sparkSession,
         [(index, group, each.n_slots) for index, (group, each) in enumerate(encoders.items())],
         "model int, dropped_group string, n_slots bigint",
     )
-    scored = _score_with_each(split.test, models, outcomes.lgd, layout)
+    scored = _score_with_each(split.test, models, split.outcomes.lgd, layout)
     return (
         evaluate(scored, contact_order(layout=layout), k, by=["model"])
         .join(F.broadcast(labels), "model")
@@ -99,49 +98,49 @@ def backtest_by_year(cohort: DataFrame, k: int = DAILY_CAPACITY, layout: LoanLay
 
     A year takes part if both sides are large enough and the earlier years hold both classes.
     """
-    dated = cohort.withColumns(assigned(test_year="bigint(year(listed_at))"))
+    dated = computed_once(cohort, _year="year(listed_at)").where("_year IS NOT NULL")
     histories = _training_histories(dated)
-    years = small_table(
-        cohort.sparkSession,
-        [(year, history.n_rows, history.lgd) for year, history in histories.items()],
-        "test_year bigint, n_train bigint, lgd_pred double",
-    )
-    tested = dated.where(f"array_contains({array_of(map(literal, histories), 'bigint')}, test_year)")
-    predictions = "double(NULL)"
+    kept = [layout.row_id, "y_pd", "y_el", "ead"]
     if histories:
-        train, earlier = dated.where(f"test_year < {max(histories)}"), [f"test_year < {year}" for year in histories]
-        encoders = learn_encoders(train, select_features(cohort, layout=layout), earlier)
+        earlier = [f"_year < {year}" for year in histories]
+        encoders = learn_encoders(dated, select_features(cohort, layout=layout), earlier)
         problems = [
-            Problem(encoder, history.default_rate, weight=subset)
-            for encoder, history, subset in zip(encoders, histories.values(), earlier, strict=True)
+            Problem(encoder, history.default_rate, weight=subset, held_out=f"_year = {year}")
+            for encoder, subset, (year, history) in zip(encoders, earlier, histories.items(), strict=True)
         ]
-        fits = fit_logistic(train, problems, histories[max(histories)].n_rows)
-        tested = predict(tested, {f"_pd_{year}": DefaultModel([Member(fit)]) for year, fit in zip(histories, fits, strict=True)})
-        predictions = f"CASE test_year {' '.join(f'WHEN {year} THEN _pd_{year}' for year in histories)} END"
+        with Design(dated, problems, histories[max(histories)].n_rows, kept) as design:
+            tested = materialize(design.held_out_scores(design.fit()))
+    else:
+        tested = dated.where("false").selectExpr(*map(quoted, kept), "0 AS fit", "0D AS log_odds")
 
-    scored = materialize(
-        tested.select(quoted(layout.row_id), "test_year", "y_pd", "y_el", "ead", *named(pd_pred=predictions))
-        .join(F.broadcast(years), "test_year")
+    years = small_table(
+        cohort.sparkSession,
+        [(fit, year, history.n_rows, history.lgd) for fit, (year, history) in enumerate(histories.items())],
+        "fit int, test_year bigint, n_train bigint, lgd_pred double",
+    )
+    scored = (
+        tested.join(F.broadcast(years), "fit")
+        .withColumns(assigned(pd_pred=sigmoid("log_odds")))
         .withColumns(assigned(el_pred="pd_pred * lgd_pred * ead"))
     )
-    predicted = scored.groupBy(*years.columns).agg(*named(predicted_loss="sum(el_pred)"))
+    one_row_per_year = scored.groupBy(*years.columns).agg(*named(predicted_loss="sum(el_pred)"))
     return (
         evaluate(scored, contact_order(layout=layout), k, by=["test_year"])
-        .join(F.broadcast(predicted), "test_year")
-        .selectExpr(
-            "test_year", "n_train", "n_rows AS n_test", "lgd_pred", "total_loss AS realized_loss", "predicted_loss", *METRICS
-        )
+        .join(F.broadcast(one_row_per_year), "test_year")
+        .withColumnsRenamed({"n_rows": "n_test", "total_loss": "realized_loss"})
+        .select("test_year", "n_train", "n_test", "lgd_pred", "realized_loss", "predicted_loss", *METRICS)
     )
 
 
 def _training_histories(dated: DataFrame) -> dict[int, Outcomes]:
     """For each year that can be tested, the outcomes of all the years before it."""
-    totals = dated.groupBy("test_year").agg(*named(n_rows="count(*)", n_defaults="sum(y_pd)", lgd_sum="sum(y_lgd)"))
-    histories, n_rows, n_defaults, lgd_sum = {}, 0, 0, 0.0
-    for year in sorted(row for row in totals.collect() if row.test_year is not None):
-        if min(n_rows, year.n_rows) >= MIN_SIDE_ROWS and 0 < n_defaults < n_rows:
-            histories[year.test_year] = Outcomes(n_rows, n_defaults, lgd_sum / n_defaults)
-        n_rows, n_defaults, lgd_sum = n_rows + year.n_rows, n_defaults + year.n_defaults, lgd_sum + year.lgd_sum
+    totals = dated.groupBy("_year").agg(*named(**OUTCOME_SUMS)).collect()
+    histories, earlier = {}, Outcomes()
+    for year, *sums in sorted(totals):
+        current = Outcomes(*sums)
+        if min(earlier.n_rows, current.n_rows) >= MIN_SIDE_ROWS and min(earlier.class_sizes) > 0:
+            histories[year] = earlier
+        earlier += current
     return histories
 
 

@@ -12,7 +12,7 @@ from lossrank.features.encoder import learn_encoder
 from lossrank.features.roles import select_features
 from lossrank.models.default_model import fit_default_models
 from lossrank.models.loss_model import LossModel
-from lossrank.models.outcomes import Outcomes, outcomes_of
+from lossrank.cohort.outcomes import Outcomes, outcomes_of
 from lossrank.outreach.worklists import contact_order, export_worklist
 from lossrank.runtime import concurrently, new_folder
 from lossrank.servicing.updates import apply_updates

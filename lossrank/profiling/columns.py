@@ -1,8 +1,9 @@
-"""Profiles of all the columns of a table. Each takes one scan, however wide the table is."""
+"""Profiles of all the columns of a table. The number of jobs does not grow with its width."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType,
 
 from lossrank.functions.dates import time_column
 from lossrank.functions.numbers import is_floating
-from lossrank.functions.text import as_rows, literal, named, quoted
+from lossrank.functions.text import array_of, as_rows, literal, name_at, named, quoted
 from lossrank.runtime import small_table
 
 # The distinct-count sketch has 2 ** 14 registers, for a standard error of 0.8%.
@@ -31,34 +32,33 @@ def present_value(column: StructField) -> str:
 def profile_columns(table: DataFrame) -> DataFrame:
     """Kind, gaps and exact number of distinct values of every column, and its rank by gaps.
 
-    The table is turned into one long list of values, each kept in a carrier of its own type so that no
-    number is printed or loses digits. Repeats collapse before the shuffle.
+    Columns are stacked into one long list of values per type, so that no number is printed or loses
+    digits. Each column is read once, and repeats collapse before the shuffle.
     """
+    carriers: dict[str, list[StructField]] = {}
+    for column in table.schema.fields:
+        is_whole = isinstance(column.dataType, (IntegralType, BooleanType))
+        carrier = "bigint" if is_whole else "double" if is_floating(column.dataType) else "string"
+        carriers.setdefault(carrier, []).append(column)
+
+    def count_values(carrier: str) -> DataFrame:
+        values = array_of((f"{carrier}({present_value(column)})" for column in carriers[carrier]), carrier)
+        return (
+            table.selectExpr(f"posexplode({values}) AS (index, value)")
+            .groupBy("index", "value")
+            .agg(*named(n="count(*)"))
+            .groupBy(*named(column_name=name_at("index", (column.name for column in carriers[carrier]))))
+            .agg(*named(n_rows="sum(n)", n_missing="sum(if(value IS NULL, n, 0))", n_distinct="count(value)"))
+        )
 
-    def cell(position: int, column: StructField) -> str:
-        whole = isinstance(column.dataType, (IntegralType, BooleanType))
-        carrier = "bigint" if whole else "double" if is_floating(column.dataType) else "string"
-        slots = (f"{each}({present_value(column) if each == carrier else 'NULL'}) AS as_{each}" for each in ("bigint", "double", "string"))
-        return f"struct({position}L AS position, {', '.join(slots)}) AS cell_{position}"
-
-    fields = list(enumerate(table.schema.fields, start=1))
-    is_missing = "as_bigint IS NULL AND as_double IS NULL AND as_string IS NULL"
-    one_row_per_column = (
-        table.selectExpr(*(cell(*field) for field in fields))
-        .unpivot([], None, "source", "cell")
-        .select("cell.*")
-        .groupBy("position", "as_bigint", "as_double", "as_string")
-        .agg(*named(n="count(*)"))
-        .groupBy("position")
-        .agg(*named(n_rows="sum(n)", n_missing=f"sum(if({is_missing}, n, 0))", n_distinct=f"count_if(NOT ({is_missing}))"))
-    )
+    one_row_per_column = reduce(DataFrame.union, map(count_values, carriers))
     columns = small_table(
         table.sparkSession,
-        [(column.name, position, kind_of(column.dataType)) for position, column in fields],
+        [(column.name, position, kind_of(column.dataType)) for position, column in enumerate(table.schema, start=1)],
         "column_name string, position bigint, kind string",
     )
     return (
-        columns.join(F.broadcast(one_row_per_column), "position", "left")
+        columns.join(F.broadcast(one_row_per_column), "column_name", "left")
         .fillna(0)
         .selectExpr(
             *columns.columns,

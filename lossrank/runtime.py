@@ -29,6 +29,8 @@ def build_session(app_name: str = "lossrank", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The JVM does not compile longer methods, which wide projections would otherwise produce.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
@@ -70,12 +72,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def sized_for_passes(rows: DataFrame, n_rows: int, work_per_row: int = 1) -> tuple[DataFrame, int]:
+def sized_for_passes(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
     """``rows`` in partitions that suit many passes, and their number. Only a small table is shuffled."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     if (n_tasks := math.ceil(n_rows / MAX_ROWS_PER_TASK)) > n_cores:
         return rows.coalesce(n_tasks), n_tasks
-    n_tasks = max(1, min(n_cores, n_rows * work_per_row // MIN_ROWS_PER_TASK))
+    n_tasks = max(1, min(n_cores, n_rows // MIN_ROWS_PER_TASK))
     return rows.repartition(n_tasks), n_tasks
 
 

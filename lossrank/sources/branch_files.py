@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrank.config import LAYOUT, LoanLayout
-from lossrank.functions.csv_fields import is_well_formed, null_missing, split_fields, split_records
+from lossrank.functions.csv_fields import first_record, is_well_formed, null_missing, split_fields, split_records
 from lossrank.functions.numbers import parse_as
 from lossrank.functions.text import array_of, literal, named
+from lossrank.operators.barrier import computed_once
 from lossrank.operators.running_totals import running_totals
+from lossrank.runtime import materialize
 from lossrank.sources.tables import LOAN_FIELDS, write_table
 
 LATIN_1 = "ISO-8859-1"
@@ -30,27 +32,20 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def open_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     """Give each file its ``header`` names and, as ``body``, the texts of its other records."""
-    records = split_records(f"decode(file_bytes, {literal(encoding)})")
-    return files.select("file_id", "file_name", *named(records=records)).select(
-        "file_id",
-        "file_name",
-        *named(
-            header=f"coalesce({split_fields('get(records, 0)')}, array())",
-            body="slice(records, 2, size(records))",
-        ),
-    )
+    text = f"decode(file_bytes, {literal(encoding)})"
+    headed = computed_once(files, heading=first_record(text))
+    headed = computed_once(headed, header=f"if(heading = '', array(), {split_fields('heading')})")
+    # The second record on; a file has fewer records than bytes.
+    body = f"slice({split_records(text)}, 2, length(file_bytes))"
+    return headed.select("file_id", "file_name", "header", *named(body=body))
 
 
 def sound_records(opened: DataFrame) -> DataFrame:
     """``file_id``, ``header``, ``place`` and ``fields`` of each record that closes its quotes and fits its header."""
     texts = opened.selectExpr("file_id", "header", "posexplode_outer(body) AS (place, record)")
-    # A generator hides the splitting from filter pushdown, which would repeat it before the shuffle.
-    fields = f"explode(array(if({is_well_formed('record')}, {null_missing(split_fields('record'))}, NULL)))"
-    return (
-        texts.repartition("file_id", "place")
-        .selectExpr("file_id", "header", "place", f"{fields} AS fields")
-        .where("fields IS NOT NULL AND size(fields) <= size(header)")
-    )
+    fields = f"if({is_well_formed('record')}, {null_missing(split_fields('record'))}, NULL)"
+    split = computed_once(texts.repartition("file_id", "place"), fields=fields).drop("record")
+    return split.where("fields IS NOT NULL AND size(fields) <= size(header)")
 
 
 def accepted_records(opened: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -58,7 +53,7 @@ def accepted_records(opened: DataFrame, columns: Mapping[str, str]) -> DataFrame
 
     ``columns`` are expressions over ``header`` and ``fields``, as ``field`` makes them.
     """
-    values = sound_records(opened).select("file_id", *named(_place="place", **columns))
+    values = materialize(sound_records(opened).select("file_id", *named(_place="place", **columns)))
     return running_totals(values, ["_place"], {"record_no": "1L"}, by=["file_id"]).drop("_place")
 
 

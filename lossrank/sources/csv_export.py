@@ -88,13 +88,13 @@ def first_records(records: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` rows with the lowest ``line_id``, as a filter that the scan can skip files with."""
     if limit < 0:
         raise ValueError(f"The row limit must not be negative, but is {limit}.")
-    [[first_left_out]] = order_statistics(
+    [[left_out]] = order_statistics(
         records,
         ["line_id"],
         lambda _, n: [limit] if limit < n else [],
         coarse_cell=lambda line_id: magnitude_cell(f"double({line_id})"),
     )
-    return records.where(f"line_id < {literal(first_left_out.values[0])}") if first_left_out.values else records
+    return records.where(f"line_id < {literal(left_out.picks[0].value)}") if left_out.picks else records
 
 
 def typed_records(records: DataFrame, types: Mapping[str, str], *also: str) -> DataFrame:

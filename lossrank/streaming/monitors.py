@@ -15,7 +15,7 @@ from lossrank.config import DAILY_CAPACITY, FALLBACK_LGD, LAYOUT, LoanLayout
 from lossrank.functions.dates import time_column, utc_date
 from lossrank.functions.text import assigned, named, quoted
 from lossrank.models.loss_model import with_expected_loss, with_given_pd
-from lossrank.models.outcomes import mean_lgd
+from lossrank.cohort.outcomes import mean_lgd
 from lossrank.operators.top_k import top_k
 from lossrank.outreach.worklists import AMOUNT_AT_RISK, is_contactable
 from lossrank.servicing.updates import latest_updates

@@ -12,11 +12,11 @@ from lossrank.models.loss_model import LossModel
 from lossrank.plans.production import train_on_all_resolved
 from lossrank.runtime import cached
 from lossrank.servicing.store import LoanStore
-from lossrank.sources.tables import finished_parts, write_document, write_table
+from lossrank.sources.tables import finished_parts, read_document, write_document, write_table
 from lossrank.streaming.runner import batch_path, start
 
-# Resolved loans that must have come in through the feed before the model is refitted.
-MIN_NEW_OUTCOMES = 100
+# The model is refitted once the feed has brought outcomes for this share of its training rows.
+REFIT_SHARE = 0.03
 
 
 def score_feed(
@@ -36,7 +36,7 @@ def score_and_retrain(
     feed: DataFrame,
     book: DataFrame,
     out_dir: str,
-    min_new_outcomes: int = MIN_NEW_OUTCOMES,
+    refit_share: float = REFIT_SHARE,
     interval: str | None = None,
     layout: LoanLayout = LAYOUT,
 ) -> StreamingQuery:
@@ -58,6 +58,10 @@ def score_and_retrain(
         facts = {"n_train": outcomes.n_rows, "n_defaults": outcomes.n_defaults, "lgd": outcomes.lgd}
         write_document(spark, facts, f"{out_dir}/releases/model_version={version}")
 
+    def is_outdated(version: int) -> bool:
+        n_train = read_document(spark, f"{out_dir}/releases/model_version={version}")["n_train"]
+        return label_cohort(store.changes(since=version), layout).count() >= refit_share * n_train
+
     def process(updates: DataFrame, batch_id: int) -> None:
         released = versions()
         in_force = max(version for version in released if version <= batch_id)
@@ -66,7 +70,7 @@ def score_and_retrain(
             scores = _scores(_open_updates(updates, layout), model, layout)
             write_table(scores.withColumns(assigned(model_version=literal(in_force))), batch_path(out_dir, "scores", batch_id))
             store.upsert(updates, batch_id)
-        if batch_id + 1 not in released and label_cohort(store.changes(since=in_force), layout).count() >= min_new_outcomes:
+        if batch_id + 1 not in released and is_outdated(in_force):
             store.compact()
             release(batch_id + 1)
 
