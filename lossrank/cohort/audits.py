@@ -85,3 +85,21 @@ def missing_exposure_by_year(loans: DataFrame, layout: LoanLayout = LAYOUT) -> D
             )
         )
     )
+
+
+def listing_repeats(split: Split, layout: LoanLayout = LAYOUT) -> DataFrame:
+    """Listings that have several rows, by whether these fall in ``train``, ``test`` or ``both``.
+
+    Repeats are kept everywhere else, so they weigh extra in training and count their loss again in the
+    metrics. A listing on both sides lets the model see a loan that it is then tested on.
+    """
+    listings = (
+        split.rows.dropna(subset=quoted(layout.listing_key))
+        .groupBy(quoted(layout.listing_key))
+        .agg(*named(n="count(*)", n_test="count_if(side = 'test')", recounted="sum(y_el) - max(y_el)"))
+        .where("n > 1")
+    )
+    sides = "CASE n_test WHEN 0 THEN 'train' WHEN n THEN 'test' ELSE 'both' END"
+    return listings.groupBy(*named(sides=sides)).agg(
+        *named(n_listings="count(*)", n_extra_rows="sum(n - 1)", most_rows="max(n)", recounted_loss="sum(recounted)")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrank.cohort.audits import funnel, loss_adjustments, missing_exposure_by_year
+from lossrank.cohort.audits import funnel, listing_repeats, loss_adjustments, missing_exposure_by_year
 from lossrank.cohort.branch_cohort import label_branch_files, refused_files
 from lossrank.cohort.folds import assign_folds
 from lossrank.cohort.labels import label_cohort
@@ -55,6 +55,11 @@ def exposure_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return missing_exposure_by_year(loan_book(spark, sf_dir))
 
 
+def repeated_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listings exported more than once: the rows and loss that they add, and whether they straddle the split."""
+    return listing_repeats(book_split(spark, sf_dir))
+
+
 def split_temporal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The side of every dated cohort row when the latest fifth is held out."""
     return book_split(spark, sf_dir).rows.select("row_id", "listed_at", "y_pd", "side")

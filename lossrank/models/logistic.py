@@ -66,14 +66,15 @@ class LogisticModel:
     weights: list[float]
     objective: float
 
-    def log_odds(self, numbers: Sequence[str], positions: Sequence[str]) -> str:
-        """The log-odds from the encoder's filled numbers and positions. An unknown category adds nothing."""
-        terms = [f"{number} * {literal(weight)}" for number, weight in zip(numbers, self.weights)]
-        terms += [
+    def terms(self, numbers: Sequence[str], positions: Sequence[str]) -> list[str]:
+        """What each feature adds to the log-odds, given filled values. An unknown category adds nothing."""
+        return [f"{number} * {literal(weight)}" for number, weight in zip(numbers, self.weights)] + [
             f"coalesce(get({number_array(self.weights[block.start : block.stop])}, {position}), 0D)"
             for block, position in zip(self.encoder.blocks.values(), positions, strict=True)
         ]
-        return f"({' + '.join([literal(self.intercept), *terms])})"
+
+    def log_odds(self, numbers: Sequence[str], positions: Sequence[str]) -> str:
+        return " + ".join([literal(self.intercept), *self.terms(numbers, positions)])
 
     def weight_table(self) -> DataFrame:
         """``slot``, ``column_name``, ``category`` and ``weight`` for review; the intercept is slot -1."""
@@ -164,10 +165,7 @@ class _NewtonSearch:
         self.ridge = np.r_[0.0, np.full(problem.encoder.n_slots, problem.penalty)]
         self.trial = np.r_[math.log(problem.base_rate / (1 - problem.base_rate)), np.zeros(problem.encoder.n_slots)]
         self.best, self.objective, self.gain = self.trial, math.inf, math.inf
-
-    @property
-    def converged(self) -> bool:
-        return self.gain < TOLERANCE * self.objective
+        self.diagonal, self.converged = np.zeros_like(self.trial), False
 
     def advance(self, cells: np.ndarray, values: np.ndarray) -> None:
         width = len(self.trial) + 1
@@ -175,7 +173,7 @@ class _NewtonSearch:
         if not np.isfinite(sums).all():
             raise ValueError("A numeric feature is too large to fit a model on; its squares overflow.")
         objective = sums[-1, -1] + self.ridge @ self.trial**2 / 2
-        if objective > self.objective:
+        if objective > self.objective * (1 + TOLERANCE):
             self.trial = (self.best + self.trial) / 2
             return
         lower = sums[:-1, :-1]
@@ -188,6 +186,9 @@ class _NewtonSearch:
         step = scale * np.linalg.solve(curvature * scale * scale[:, None], gradient * scale)
         self.best, self.objective, self.trial = self.trial, float(objective), self.trial - step
         self.gain = float(gradient @ step / 2)
+        # An extreme value can make steps short long before the minimum; the curvature then keeps falling.
+        settled = np.allclose(diagonal, self.diagonal, rtol=0.25, atol=0)
+        self.diagonal, self.converged = diagonal, settled and self.gain < TOLERANCE * objective
 
     def model(self) -> LogisticModel:
         """The model after the last step, which is so short that its gain is known without another pass."""

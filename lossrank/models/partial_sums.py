@@ -103,12 +103,14 @@ def _add_rows(table: np.ndarray, point: Point, columns: Mapping[str, np.ndarray]
     dense, slots, log_odds = _evaluate(point, columns, rows)
     n_dense, width = len(dense), len(table)
 
-    softplus = np.logaddexp(0, log_odds)
-    residual = weight * (np.exp(log_odds - softplus) - label)
-    curvature = weight * np.exp(log_odds - 2 * softplus)
+    # Both tails are kept apart, so that rows which the model is nearly sure of lose no precision.
+    loss_if_one, loss_if_zero = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
+    chance_of_one, chance_of_zero = np.exp(-loss_if_one), np.exp(-loss_if_zero)
+    residual = weight * ((1 - label) * chance_of_one - label * chance_of_zero)
+    curvature = weight * chance_of_one * chance_of_zero
     curved = dense * curvature
 
-    table[-1, -1] += weight @ (softplus - label * log_odds)
+    table[-1, -1] += weight @ (label * loss_if_one + (1 - label) * loss_if_zero)
     table[-1, :n_dense] += dense @ residual
     table[:n_dense, :n_dense] += np.tril(curved @ dense.T)
     for index, slot in enumerate(slots):

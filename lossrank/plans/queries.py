@@ -9,6 +9,9 @@ from lossrank.cohort.queries import book_cohort, book_split
 from lossrank.config import OPTIONS, RunOptions
 from lossrank.functions.text import assigned, literal
 from lossrank.models.loss_model import train_loss_model
+from lossrank.models.reasons import REASON_COLUMNS, with_reasons
+from lossrank.operators.top_k import top_k
+from lossrank.outreach.worklists import contact_order
 from lossrank.plans.experiments import ablate_features, backtest_by_year, compare_variants
 from lossrank.plans.production import refresh_and_rank, score_loans
 from lossrank.plans.ranking import RankingRun, rank_loans
@@ -58,6 +61,14 @@ def rank_accounts_from_csv(spark: SparkSession, sf_dir: str, out_dir: str | None
     return run.worklist_with("split_method", "n_train", "n_test").withColumnRenamed("row_id", "line_id")
 
 
+def worklist_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each open account on the model's worklist is risky: the features that raise its odds the most."""
+    model = train_loss_model(book_split(spark, sf_dir))
+    scored = model.score(loan_book(spark, sf_dir).where(is_open())).where("ead IS NOT NULL")
+    explained = with_reasons(top_k(scored, contact_order(), OPTIONS.k), model.default_model)
+    return explained.select("rank", "row_id", "listing_key", "pd_pred", "el_pred", *REASON_COLUMNS)
+
+
 def compare_model_variants(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out metrics with snapshot features and calibration each on and off."""
     results = compare_variants(loan_book(spark, sf_dir), out_dir or new_folder(spark, "variants"))

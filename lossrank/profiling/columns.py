@@ -105,3 +105,18 @@ def sketched_cardinality(table: DataFrame) -> DataFrame:
 
     texts = [column.name for column in table.schema.fields if isinstance(column.dataType, StringType)]
     return table.selectExpr(as_rows(map(describe, texts)))
+
+
+def fill_rates(table: DataFrame) -> DataFrame:
+    """``column_name``, ``kind``, ``n_populated`` and ``fill_rate`` of every column, from one aggregate."""
+    return table.selectExpr(
+        as_rows(
+            {
+                "column_name": literal(column.name),
+                "kind": literal(kind_of(column.dataType)),
+                "n_populated": f"count({present_value(column)})",
+                "fill_rate": f"try_divide(count({present_value(column)}), count(*))",
+            }
+            for column in table.schema
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossrank.config import LAYOUT
 from lossrank.profiling.columns import profile_columns, profile_dates, sketched_cardinality
 from lossrank.profiling.files import inspect_files
-from lossrank.profiling.report import inspect_loans
+from lossrank.profiling.report import fill_by_kind, inspect_loans, keyword_columns, label_fields
 from lossrank.profiling.statuses import status_report
 from lossrank.sources.queries import opened_branch_files
 from lossrank.sources.tables import loan_book
@@ -25,6 +25,21 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile_columns(loan_book(spark, sf_dir).drop(LAYOUT.row_id))
 
 
+def type_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The numbers of numeric, boolean and text columns, and how full they are."""
+    return fill_by_kind(loan_book(spark, sf_dir).drop(LAYOUT.row_id))
+
+
+def keyword_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Columns named like an outcome, a balance or a date, and whether they are full enough to use."""
+    return keyword_columns(loan_book(spark, sf_dir))
+
+
+def label_field_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the fields that labels are made from exist, and how many of their values are usable."""
+    return label_fields(loan_book(spark, sf_dir))
+
+
 def date_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Health and range of each date column, to be checked before a split relies on it."""
     return profile_dates(loan_book(spark, sf_dir), DATE_COLUMNS)

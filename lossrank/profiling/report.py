@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.dates import epoch_micros, time_column
-from lossrank.functions.text import array_of, assigned, named, quoted
-from lossrank.profiling.columns import kind_of, present_value
+from lossrank.functions.numbers import finite_column
+from lossrank.functions.text import array_of, as_rows, assigned, literal, named, quoted
+from lossrank.profiling.columns import fill_rates, kind_of, present_value
 from lossrank.profiling.statuses import count_statuses
 from lossrank.runtime import concurrently, small_table
 
@@ -41,6 +42,35 @@ def inspect_loans(loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
     )
 
 
+def fill_by_kind(table: DataFrame) -> DataFrame:
+    """How many columns are numeric, boolean and text, and how full they are."""
+    figures = named(n_columns="count(*)", mean_fill_rate="avg(fill_rate)", lowest_fill_rate="min(fill_rate)")
+    return fill_rates(table).groupBy("kind").agg(*figures)
+
+
+def keyword_columns(table: DataFrame) -> DataFrame:
+    """The columns whose names hold each of the ``KEYWORDS``, and how full they are."""
+    keywords = array_of(map(literal, KEYWORDS), "string")
+    hits = f"explode(filter({keywords}, word -> column_name RLIKE concat('(?i)', word))) AS keyword"
+    return fill_rates(table).selectExpr(hits, "*")
+
+
+def label_fields(table: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
+    """Whether each exposure column and the loss column exists, and how many of its values are usable."""
+
+    def describe(name: str) -> dict[str, str]:
+        amount = finite_column(table, name) if name in table.columns else "double(NULL)"
+        return {
+            "column_name": literal(name),
+            "present": literal(name in table.columns),
+            "n_usable": f"count({amount})",
+            "n_zero": f"count_if({amount} = 0)",
+            "n_negative": f"count_if({amount} < 0)",
+        }
+
+    return table.selectExpr(as_rows(map(describe, (*layout.exposures, layout.loss))))
+
+
 def _totals(table: DataFrame, layout: LoanLayout) -> Row:
     totals = named(
         n_rows="count(*)",

@@ -11,10 +11,7 @@ UNION ALL (SELECT 'status', loan_status, count(*) FROM loan_book GROUP BY 2 ORDE
 UNION ALL SELECT 'date', 'unparsed_rate', 1 - count(listed_at) / count(*) FROM loans
 UNION ALL SELECT 'date', 'earliest', floor(epoch(min(listed_at))) FROM loans
 UNION ALL SELECT 'date', 'latest', floor(epoch(max(listed_at))) FROM loans
-UNION ALL (
-    SELECT 'missing', column_name, count(*) FILTER (cell IS NULL OR kind = 'numeric' AND cell LIKE '%nan') / count(*)
-    FROM loan_cells JOIN loan_columns USING (column_name) GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 10
-)
+UNION ALL (SELECT 'missing', column_name, 1 - fill_rate FROM fill_rates ORDER BY n_populated, column_name LIMIT 10)
 UNION ALL SELECT 'types', CASE kind WHEN 'numeric' THEN kind ELSE 'other' END, count(*) FROM loan_columns GROUP BY 2
 UNION ALL SELECT 'label_field', name, CAST(name IN (SELECT column_name FROM loan_columns) AS INTEGER)
     FROM (SELECT unnest(['principal_borrowed', 'loan_original_amount', 'lp_net_principal_loss']) AS name)

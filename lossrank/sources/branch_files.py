@@ -22,6 +22,7 @@ from lossrank.runtime import materialize
 from lossrank.sources.tables import LOAN_FIELDS, write_table
 
 LATIN_1 = "ISO-8859-1"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -33,6 +34,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def open_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     """Give each file its ``header`` names and, as ``body``, the texts of its other records."""
     text = f"decode(file_bytes, {literal(encoding)})"
+    if encoding.upper() == "UTF-8":
+        text = f"trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM {text})"
     headed = computed_once(files, heading=first_record(text))
     headed = computed_once(headed, header=f"if(heading = '', array(), {split_fields('heading')})")
     # The second record on; a file has fewer records than bytes.

@@ -53,7 +53,6 @@ def shared_header(files: DataFrame) -> list[str]:
         raise ValueError(f"The CSV files {problem}.")
     names: list[str] = []
     for position, name in enumerate(headers[0].header, start=1):
-        name = name.removeprefix("\N{BYTE ORDER MARK}")
         while not name or name.lower() in map(str.lower, ["line_id", *names]):
             name = f"{name}_{position}"
         names.append(name)

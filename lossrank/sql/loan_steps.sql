@@ -19,6 +19,11 @@ loan_columns AS (
         END AS role
     FROM (DESCRIBE SELECT * EXCLUDE (row_id) FROM loan_book)
 ),
+fill_rates AS (
+    SELECT column_name, kind, count(cell) FILTER (kind <> 'numeric' OR cell NOT LIKE '%nan') AS n_populated,
+        n_populated / count(*) AS fill_rate
+    FROM loan_cells JOIN loan_columns USING (column_name) GROUP BY column_name, kind
+),
 loans AS (
     SELECT loan_book.*, times.parsed AS listed_at,
         loan_status IN ('Completed', 'Chargedoff', 'Defaulted') AS is_resolved,

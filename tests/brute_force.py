@@ -73,7 +73,7 @@ def fit_logistic(vectors, labels, penalty=1.0):
         gradient = design.T @ (chance - labels) + ridge * best
         step = np.linalg.solve((design.T * (chance * (1 - chance))) @ design + np.diag(ridge), gradient)
         if gradient @ step < 1e-9:
-            return best[0], best[1:]
+            return best[0] - step[0], best[1:] - step[1:]
         while value(best - step) > value(best):
             step /= 2
         best = best - step

@@ -4,6 +4,7 @@ import pytest
 
 from lossrank.runtime import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +43,5 @@ def awkward_dir(tmp_path_factory, tiny_dir):
 def like_a_cluster(spark):
     """Keep small shuffles in many partitions and broadcast nothing unasked, as happens with large tables."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with spark_settings(spark, settings):
+        yield

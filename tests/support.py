@@ -1,6 +1,8 @@
-"""Comparing tables, and running SQL definitions in DuckDB."""
+"""Building inputs, comparing tables, and running SQL definitions in DuckDB."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import numpy as np
@@ -9,6 +11,48 @@ import pandas as pd
 TABLES = ("loan_book", "loan_updates", "export_lines", "legacy_files", "region_economy")
 
 
+def made_up_loans(spark, n_rows=1200):
+    """A small invented loan book with gaps, in which grade and income foretell default."""
+    default = "pmod(hash(id), 100) < 8 + id % 5 * 9 + id % 7 * 2"
+    return spark.range(0, n_rows, numPartitions=2).selectExpr(
+        "id AS row_id",
+        "concat('L', id) AS listing_key",
+        "string(date_from_unix_date(int(17000 + id div 2))) AS listing_creation_date",
+        f"CASE WHEN id % 11 = 0 THEN 'Current' WHEN {default} THEN 'Defaulted' ELSE 'Completed' END AS loan_status",
+        "if(id % 17 = 0, NULL, double(1000 + id * 37 % 9000)) AS principal_borrowed",
+        "if(id % 13 = 0, NULL, char(65 + id % 5)) AS risk_grade",
+        "if(id % 19 = 0, NULL, 9000D - id % 7 * 1000) AS income",
+        "id % 3 = 0 AS is_homeowner",
+        "concat('club ', id % 23) AS club",
+        "double(id * 53 % 2000 * (1 + id % 5)) AS lp_net_principal_loss",
+    )
+
+
+def write_files(folder, contents):
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+@contextmanager
+def spark_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(table):
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def run_sql(folder, statement):
     """The rows of a DuckDB statement over the tables of ``folder``, as dictionaries."""
     connection = duckdb.connect()
