@@ -60,12 +60,14 @@ def plan_splits(cohort: DataFrame, portfolio: str, scope: str, test_share: float
     """
     parts = (
         f"explode(array(struct('all' AS scope, NULL AS portfolio), "
-        f"struct({literal(scope)} AS scope, {quoted(portfolio)} AS portfolio))) AS part"
+        f"struct({literal(scope)} AS scope, string({quoted(portfolio)}) AS portfolio))) AS part"
     )
+    even_if_empty = small_table(cohort.sparkSession, [[("all", None)]], "part struct<scope string, portfolio string>")
     times = materialize(
         cohort.selectExpr(parts, "listed_at", "y_pd")
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("part", "listed_at")
-        .agg(*named(n="count(*)", n_defaults="sum(y_pd)"))
+        .agg(*named(n="count(y_pd)", n_defaults="count_if(y_pd = 1)"))
     )
     dated = "if(listed_at IS NULL, 0, n)"
     sizes = times.groupBy(*named(sized_part="part")).agg(*named(n_dated=f"sum({dated})"))

@@ -56,7 +56,8 @@ def metrics_at_capacities(scored: DataFrame, order: Order, capacities: Sequence[
     leaders = top_k(scored, order, max(capacities)).select("rank", "y_el", "el_pred")
     figures = as_rows(
         _at_capacity(capacity)
-        | {"expected_at_k": _sum_of("el_pred", f"rank <= {capacity}"), "loss_at_k": _sum_of("y_el", f"rank <= {capacity}")}
+        | {"expected_at_k": _sum_of("el_pred", f"rank <= {capacity}")}
+        | {"loss_at_k": _sum_of("y_el", f"rank <= {capacity}")}
         for capacity in capacities
     )
     return (

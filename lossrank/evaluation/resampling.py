@@ -8,7 +8,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-RUNS_SCHEMA = "resample int, threshold double, pos bigint, neg bigint, extra_pairs double, squared_error double, loss double"
+RUNS_SCHEMA = (
+    "resample int, threshold double, pos bigint, neg bigint, extra_pairs double, squared_error double, loss double"
+)
 
 # Upper ends, on the scale of a 32-bit number, of the chances of drawing a row at most 0, 1, 2, ... times.
 _POISSON_BOUNDS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]) * 2**32).astype(np.uint32)

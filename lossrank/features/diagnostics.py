@@ -42,12 +42,13 @@ def population_stability(split: Split, features: Features) -> DataFrame:
     n_edges = N_DRIFT_BINS - 1
     edges = number_array(edge for each in deciles for edge in [pick.value for pick in each.picks] or [0] * n_edges)
     decile = " + ".join(f"int(get({edges}, feature * {n_edges} + {edge}) < number)" for edge in range(n_edges))
+    one_per_feature = array_of(values + ["NULL"] * len(others), "double")
     texts = array_of((f"string({quoted(name)})" for name in others), "string")
 
     before = f"greatest(try_divide(n_train, {split.n_train}), {MIN_BIN_SHARE}D)"
     after = f"greatest(try_divide(n_test, {split.n_test}), {MIN_BIN_SHARE}D)"
     return (
-        cohort.select(*named(is_test=split.is_test, numbers=array_of(values + ["NULL"] * len(others), "double"), texts=texts))
+        cohort.select(*named(is_test=split.is_test, numbers=one_per_feature, texts=texts))
         .selectExpr("is_test", "texts", "posexplode_outer(numbers) AS (feature, number)")
         .groupBy("feature", *named(decile=decile, text=f"get(texts, feature - {len(numbers)})"))
         .agg(*named(n_train="count_if(NOT is_test)", n_test="count_if(is_test)"))

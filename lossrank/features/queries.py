@@ -21,8 +21,7 @@ def feature_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, sf_dir: str, out_dir: str | None = None, snapshot: bool = False) -> DataFrame:
     """Write the modelling table, free of identifiers and of columns that leak the outcome."""
-    path = f"{out_dir or new_folder(spark, 'training-table')}/training_table"
-    return write_training_table(book_split(spark, sf_dir), path, snapshot)
+    return write_training_table(book_split(spark, sf_dir), out_dir or new_folder(spark, "training-table"), snapshot)
 
 
 def impute_medians(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -82,9 +82,15 @@ def role_report(train: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
     return train.selectExpr(as_rows(describe(*item) for item in column_roles(train, layout).items()))
 
 
-def write_training_table(split: Split, path: str, snapshot: bool = False, layout: LoanLayout = LAYOUT) -> DataFrame:
-    """Write the label and the untouched feature columns, partitioned by ``side``, and return the table."""
+def usable_features(train: DataFrame, layout: LoanLayout = LAYOUT) -> Features:
+    """The features that have at least one value in ``train``."""
+    usable = [row.column_name for row in role_report(train, layout).collect() if row.is_feature]
+    return select_features(train.select(*map(quoted, usable)), layout=layout)
+
+
+def write_training_table(split: Split, out_dir: str, snapshot: bool = False, layout: LoanLayout = LAYOUT) -> DataFrame:
+    """Write the label and the untouched features as ``training_table``, partitioned by ``side``; return it."""
     features = select_features(split.cohort, snapshot, layout).names
     in_table_order = [quoted(name) for name in split.cohort.columns if name in features]
-    columns = [quoted(layout.row_id), "side", "y_pd", *in_table_order]
-    return write_table(split.rows.select(*columns), path, "side", partitionOverwriteMode="static").select(*columns)
+    rows = split.rows.select(quoted(layout.row_id), "side", "y_pd", *in_table_order)
+    return write_table(rows, f"{out_dir}/training_table", "side")

@@ -9,16 +9,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossrank.cohort.outcomes import Outcomes
 from lossrank.config import SEED
 from lossrank.features.encoder import category_counts, learn_medians
 from lossrank.features.roles import Features
-from lossrank.functions.numbers import finite
+from lossrank.functions.numbers import finite_column
 from lossrank.functions.text import array_of, literal, quoted
-from lossrank.cohort.outcomes import Outcomes
 from lossrank.operators.lookup import lookup_join, measured_bytes
 from lossrank.runtime import cached, concurrently, materialize, sized_for_passes
 
-# A category's default rate is blended with this many rows at the overall rate, so rare ones say little.
+# A category needs this many rows for a default rate of its own, and as many at the overall rate are mixed in.
 PRIOR_ROWS = 100
 
 
@@ -35,39 +35,61 @@ class BoostingSettings:
 BOOSTING = BoostingSettings()
 
 
+@dataclass(frozen=True)
+class RateEncoder:
+    """Dense vectors for trees: filled numbers, and each category as its smoothed training default rate.
+
+    Trees then need no bin per category, however many there are. Gaps and rare or unseen categories take
+    the overall rate, so no row can read its own label back from its category.
+    """
+
+    medians: dict[str, float]
+    categorical: tuple[str, ...]
+    rates: DataFrame
+    rates_bytes: int
+    base_rate: float
+
+    @classmethod
+    def learn(cls, train: DataFrame, features: Features, base_rate: float) -> RateEncoder:
+        rate = f"(n_defaults + {literal(PRIOR_ROWS * base_rate)}) / (n_rows + {PRIOR_ROWS}) AS rate"
+        common = (
+            category_counts(train, features.categorical, n_rows="true", n_defaults="y_pd = 1")
+            .where(f"category IS NOT NULL AND n_rows >= {PRIOR_ROWS}")
+            .selectExpr("column_name", "category", rate)
+        )
+        [medians], rates = concurrently(
+            train.sparkSession, [lambda: learn_medians(train, features.numeric), lambda: materialize(common)]
+        )
+        size = rates.selectExpr(measured_bytes("category")).first()[0]
+        return cls(medians, features.categorical, rates, size, base_rate)
+
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        values = [f"coalesce({finite_column(rows, name)}, {literal(fill)})" for name, fill in self.medians.items()]
+        for index, name in enumerate(self.categorical):
+            key, rate = f"_category_{index}", f"_rate_{index}"
+            entries = self.rates.where(f"column_name = {literal(name)}").select("category", "rate").toDF(key, rate)
+            rows = lookup_join(rows, f"string({quoted(name)})", entries, key, lookup_bytes=self.rates_bytes)
+            values.append(f"coalesce({rate}, {literal(self.base_rate)})")
+        return rows.withColumn("_vector", array_to_vector(F.expr(array_of(values, "double"))))
+
+
 def with_boosted_pd(
     train: DataFrame, outcomes: Outcomes, features: Features, loans: DataFrame, settings: BoostingSettings = BOOSTING
 ) -> DataFrame:
     """Add ``pd_pred`` from boosted trees that are learned, with their encoding, from ``train`` alone."""
-    base_rate = outcomes.default_rate
-    counts = category_counts(train, features.categorical, n_rows="true", n_defaults="y_pd = 1")
-    rate = f"(n_defaults + {literal(PRIOR_ROWS * base_rate)}) / (n_rows + {PRIOR_ROWS})"
-    common = counts.where(f"category IS NOT NULL AND n_rows >= {PRIOR_ROWS}")
-    [medians], rates = concurrently(
-        train.sparkSession, [lambda: learn_medians(train, features.numeric), lambda: materialize(common)]
-    )
-    size = rates.selectExpr(measured_bytes("category")).first()[0]
-
-    def with_vectors(rows: DataFrame) -> DataFrame:
-        values = [f"coalesce({finite(quoted(name))}, {literal(median)})" for name, median in medians.items()]
-        for index, name in enumerate(features.categorical):
-            entries = rates.where(f"column_name = {literal(name)}").selectExpr(
-                f"category AS _category_{index}", f"{rate} AS _rate_{index}"
-            )
-            rows = lookup_join(rows, f"string({quoted(name)})", entries, f"_category_{index}", lookup_bytes=size)
-            values.append(f"coalesce(_rate_{index}, {literal(base_rate)})")
-        return rows.withColumn("_vector", array_to_vector(F.expr(array_of(values, "double"))))
-
+    encoder = RateEncoder.learn(train, features, outcomes.default_rate)
     booster = GBTClassifier(
         featuresCol="_vector",
         labelCol="y_pd",
+        predictionCol="",
         maxIter=settings.n_trees,
         maxDepth=settings.depth,
         stepSize=settings.step,
         minInstancesPerNode=settings.min_leaf_rows,
         seed=SEED,
     )
-    with cached(sized_for_passes(with_vectors(train).select("_vector", "y_pd"), outcomes.n_rows)[0]) as examples:
-        model = booster.fit(examples)
-    scored = model.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("").transform(with_vectors(loans))
+    examples, _ = sized_for_passes(encoder.with_vectors(train).select("_vector", "y_pd"), outcomes.n_rows)
+    with cached(examples):
+        model = booster.fit(examples).setRawPredictionCol("").setProbabilityCol("_chances")
+    scored = model.transform(encoder.with_vectors(loans))
     return scored.select(*map(quoted, loans.columns), vector_to_array("_chances")[1].alias("pd_pred"))

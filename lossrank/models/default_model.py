@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lossrank.cohort.folds import N_FOLDS
+from lossrank.cohort.outcomes import Outcomes
 from lossrank.features.encoder import Encoder
 from lossrank.functions.numbers import sigmoid
 from lossrank.functions.text import named, quoted
+from lossrank.models.design import Design
+from lossrank.models.fitting import solve
 from lossrank.models.isotonic import IsotonicCurve, fit_isotonic
-from lossrank.models.logistic import Design, LogisticModel, Problem
-from lossrank.cohort.outcomes import Outcomes
+from lossrank.models.logistic import LogisticModel, Problem
 from lossrank.runtime import concurrently, materialize
 
 
@@ -78,21 +80,21 @@ def fit_default_models(
     A calibrated variant has one member per value of the rows' ``calibration_fold``: a logistic model
     fitted on the other folds, and a curve fitted on the fold itself, which that model has not seen.
     """
-    owners, problems, to_calibrate = [], [], []
-    for variant, (encoder, calibrated) in enumerate(variants):
-        plain = Problem(encoder, outcomes.default_rate)
-        folds = [f"calibration_fold = {fold}" for fold in range(N_FOLDS)] if calibrated else []
-        to_calibrate += range(len(problems), len(problems) + len(folds))
-        problems += [replace(plain, weight=f"NOT {fold}", held_out=fold) for fold in folds] or [plain]
-        owners += [variant] * (len(folds) or 1)
-
+    ensembles = [_problems(Problem(encoder, outcomes.default_rate), calibrated) for encoder, calibrated in variants]
+    problems = [problem for ensemble in ensembles for problem in ensemble]
+    to_calibrate = [fit for fit, problem in enumerate(problems) if problem.held_out != Problem.held_out]
     with Design(train, problems, outcomes.n_rows, kept=["y_pd"]) as design:
-        models = design.fit()
+        models = solve(design)
         curves = _calibrate(design.held_out_scores(models), to_calibrate) if to_calibrate else {}
-    return [
-        DefaultModel([Member(models[fit], curves.get(fit)) for fit, owner in enumerate(owners) if owner == variant])
-        for variant in range(len(variants))
-    ]
+    members = (Member(model, curves.get(fit)) for fit, model in enumerate(models))
+    return [DefaultModel([next(members) for _ in ensemble]) for ensemble in ensembles]
+
+
+def _problems(on_all_rows: Problem, calibrated: bool) -> list[Problem]:
+    if not calibrated:
+        return [on_all_rows]
+    folds = (f"calibration_fold = {fold}" for fold in range(N_FOLDS))
+    return [replace(on_all_rows, weight=f"NOT {fold}", held_out=fold) for fold in folds]
 
 
 def _calibrate(held_out: DataFrame, fits: Sequence[int]) -> dict[int, IsotonicCurve]:

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from lossrank.cohort.outcomes import Outcomes, mean_lgd
 from lossrank.cohort.splits import Split
 from lossrank.config import LAYOUT, SEED, LoanLayout
 from lossrank.features.encoder import learn_encoder
@@ -14,8 +15,9 @@ from lossrank.features.roles import select_features
 from lossrank.functions.numbers import sigmoid
 from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.models.default_model import DefaultModel, Member, predict
-from lossrank.models.logistic import Design, Problem
-from lossrank.cohort.outcomes import Outcomes, mean_lgd
+from lossrank.models.design import Design
+from lossrank.models.fitting import solve
+from lossrank.models.logistic import Problem
 
 # A segment needs this many training defaults to have an LGD of its own.
 MIN_SEGMENT_DEFAULTS = 200
@@ -62,7 +64,7 @@ def with_loan_lgd(train: DataFrame, outcomes: Outcomes, loans: DataFrame, layout
     # A trace of weight on the held-out rows keeps a trial solvable however few the others are.
     trials = [replace(final, weight=f"if({held_out}, 1e-6, 1)", held_out=held_out) for final in finals]
     with Design(defaults, trials + finals, outcomes.n_defaults, kept=["y_lgd"]) as design:
-        models = design.fit()
+        models = solve(design)
         squared_error = named(error=f"sum(pow({sigmoid('log_odds')} - y_lgd, 2))")
         errors = dict(design.held_out_scores(models).groupBy("fit").agg(*squared_error).collect())
     best = min(range(len(PENALTIES)), key=lambda trial: (errors.get(trial, 0), -PENALTIES[trial]))

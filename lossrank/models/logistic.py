@@ -1,52 +1,25 @@
-"""Penalized logistic regression on unscaled features, for many related fits at once.
-
-A fit minimizes the summed log loss plus ``penalty / 2`` times the sum of squared weights; the intercept
-is free. What matters on a large table is the number of passes over it. Newton's method needs about six
-where L-BFGS needs a hundred or more, and folds, variants and backtest years can all share those six.
-Its table of curvatures grows with the square of the slots, so wider fits go to MLlib's L-BFGS.
-"""
+"""A logistic regression on unscaled features: what is to be fitted, and the fitted model."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-from pyspark import cloudpickle
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrank.features.encoder import Encoder
-from lossrank.functions.numbers import finite_column
-from lossrank.functions.text import literal, named, number_array, quoted
-from lossrank.models import partial_sums
-from lossrank.models.partial_sums import BLOCKS_SCHEMA, GAP, SUMS_SCHEMA, Point, pack, score_held_out, sum_partition
-from lossrank.runtime import cached, sized_for_passes, small_table
-
-# The task code travels with each job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(partial_sums)
-
-MAX_NEWTON_SLOTS = 2_500
-MAX_NEWTON_PASSES = 200
-MAX_LBFGS_ITERATIONS = 20_000
-
-# A fit ends with the first step that lowers the objective by less than this share of it.
-TOLERANCE = 1e-9
-
-# Partial sums that could exceed this many cells are added up on the cluster before they are fetched.
-MAX_FETCHED_CELLS = 20_000_000
+from lossrank.functions.text import literal, number_array
+from lossrank.runtime import small_table
 
 
 @dataclass(frozen=True)
 class Problem:
-    """One fit. ``label`` lies in 0..1, and rows whose ``weight`` is 0, false or null take no part.
+    """Minimize the weighted log loss plus ``penalty / 2`` times the squared weights; the intercept is free.
 
-    ``base_rate`` is roughly the mean label, where the search starts; it lies strictly between 0 and 1.
-    ``held_out`` marks the rows on which the fit is to be judged or calibrated.
+    ``label`` lies in 0..1, and rows whose ``weight`` is 0, false or null take no part. ``base_rate`` is
+    roughly the mean label, where the search starts; it lies strictly between 0 and 1. ``held_out`` marks
+    the rows on which the fit is to be judged or calibrated.
     """
 
     encoder: Encoder
@@ -79,167 +52,11 @@ class LogisticModel:
     def weight_table(self) -> DataFrame:
         """``slot``, ``column_name``, ``category`` and ``weight`` for review; the intercept is slot -1."""
         vocabulary = self.encoder.vocabulary.table
-        starts = "".join(f" WHEN {literal(name)} THEN {block.start}" for name, block in self.encoder.blocks.items())
-        categories = vocabulary.select(
-            *named(slot=f"position + CASE column_name WHEN NULL THEN 0{starts} END"), "column_name", "category"
-        )
-        others = small_table(
-            vocabulary.sparkSession, enumerate([None, *self.encoder.medians], start=-1), "slot bigint, column_name string"
+        spark, schema = vocabulary.sparkSession, "slot bigint, column_name string"
+        numbers = small_table(spark, enumerate([None, *self.encoder.medians], start=-1), schema)
+        starts = small_table(spark, [(block.start, name) for name, block in self.encoder.blocks.items()], schema)
+        categories = vocabulary.join(F.broadcast(starts), "column_name").selectExpr(
+            "slot + position AS slot", "column_name", "category"
         )
         weight = f"get({number_array([self.intercept, *self.weights])}, int(slot + 1))"
-        slots = others.unionByName(categories.where("slot IS NOT NULL"), allowMissingColumns=True)
-        return slots.withColumn("weight", F.expr(weight))
-
-
-def fit_logistic(rows: DataFrame, problems: Sequence[Problem], n_rows: int) -> list[LogisticModel]:
-    """Solve problems whose encoders share a vocabulary learned from ``rows``, of which there are ``n_rows``."""
-    with Design(rows, problems, n_rows) as design:
-        return design.fit()
-
-
-class Design:
-    """The compact table that a set of problems reads, cached for the length of a ``with`` block.
-
-    Gaps are left open in it, since each problem has its own fills. It also carries the ``kept``
-    columns, so that held-out rows can be scored and judged without reading the source again.
-    """
-
-    def __init__(self, rows: DataFrame, problems: Sequence[Problem], n_rows: int, kept: Sequence[str] = ()) -> None:
-        vocabulary = problems[0].encoder.vocabulary
-        values = {name: finite_column(rows, name) for problem in problems for name in problem.encoder.medians}
-        values |= {name: vocabulary.position(name, GAP) for problem in problems for name in problem.encoder.modes}
-        targets = dict.fromkeys(target for each in problems for target in (each.label, each.weight, each.held_out))
-        self.problems, self._kept = problems, list(kept)
-        self._features = {name: f"_feature_{index}" for index, name in enumerate(values)}
-        self._targets = {target: f"_target_{index}" for index, target in enumerate(targets)}
-        self.table = vocabulary.look_up(rows).selectExpr(
-            *(f"{values[name]} AS {alias}" for name, alias in self._features.items()),
-            *(f"double({target}) AS {alias}" for target, alias in self._targets.items()),
-            *map(quoted, kept),
-        )
-        self.blocks, self.n_tasks = sized_for_passes(self.table.mapInArrow(pack, BLOCKS_SCHEMA), n_rows)
-
-    def __enter__(self) -> Design:
-        self.blocks.persist()
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.blocks.unpersist()
-
-    def fit(self) -> list[LogisticModel]:
-        if max(problem.encoder.n_slots for problem in self.problems) <= MAX_NEWTON_SLOTS:
-            return _fit_by_newton(self)
-        with cached(self.table):
-            return [_fit_by_lbfgs(self, problem) for problem in self.problems]
-
-    def held_out_scores(self, models: Sequence[LogisticModel]) -> DataFrame:
-        """The kept columns and ``log_odds`` of each problem's held-out rows; ``fit`` is the problem's index."""
-        points = {}
-        for fit, (problem, model) in enumerate(zip(self.problems, models, strict=True)):
-            centred_intercept = model.intercept + _log_odds_at_medians(model.encoder, model.weights)
-            points[fit] = self.point(problem, np.r_[centred_intercept, model.weights])
-        schema = self.table.selectExpr(*map(quoted, self._kept), "0S AS fit", "0D AS log_odds").schema
-        return self.blocks.mapInArrow(partial(score_held_out, points, self._kept), schema)
-
-    def point(self, problem: Problem, coefficients: np.ndarray) -> Point:
-        encoder = problem.encoder
-        return Point(
-            self._targets[problem.label],
-            self._targets[problem.weight],
-            self._targets[problem.held_out],
-            {self._features[name]: median for name, median in encoder.medians.items()},
-            {self._features[name]: (block, encoder.modes[name]) for name, block in encoder.blocks.items()},
-            coefficients,
-        )
-
-
-def _log_odds_at_medians(encoder: Encoder, weights: Sequence[float]) -> float:
-    return float(sum(median * weight for median, weight in zip(encoder.medians.values(), weights)))
-
-
-class _NewtonSearch:
-    """Damped Newton steps for one problem: ``trial`` is where the next pass has to sum."""
-
-    def __init__(self, problem: Problem) -> None:
-        self.problem = problem
-        self.ridge = np.r_[0.0, np.full(problem.encoder.n_slots, problem.penalty)]
-        self.trial = np.r_[math.log(problem.base_rate / (1 - problem.base_rate)), np.zeros(problem.encoder.n_slots)]
-        self.best, self.objective, self.gain = self.trial, math.inf, math.inf
-        self.diagonal, self.converged = np.zeros_like(self.trial), False
-
-    def advance(self, cells: np.ndarray, values: np.ndarray) -> None:
-        width = len(self.trial) + 1
-        sums = np.bincount(cells, values, width * width).reshape(width, width)
-        if not np.isfinite(sums).all():
-            raise ValueError("A numeric feature is too large to fit a model on; its squares overflow.")
-        objective = sums[-1, -1] + self.ridge @ self.trial**2 / 2
-        if objective > self.objective * (1 + TOLERANCE):
-            self.trial = (self.best + self.trial) / 2
-            return
-        lower = sums[:-1, :-1]
-        curvature = lower + lower.T
-        diagonal = lower.diagonal() + self.ridge
-        np.fill_diagonal(curvature, diagonal)
-        gradient = sums[-1, :-1] + self.ridge * self.trial
-        # Features differ in size by many powers of ten; a unit diagonal keeps the solution accurate.
-        scale = diagonal**-0.5
-        step = scale * np.linalg.solve(curvature * scale * scale[:, None], gradient * scale)
-        self.best, self.objective, self.trial = self.trial, float(objective), self.trial - step
-        self.gain = float(gradient @ step / 2)
-        # An extreme value can make steps short long before the minimum; the curvature then keeps falling.
-        settled = np.allclose(diagonal, self.diagonal, rtol=0.25, atol=0)
-        self.diagonal, self.converged = diagonal, settled and self.gain < TOLERANCE * objective
-
-    def model(self) -> LogisticModel:
-        """The model after the last step, which is so short that its gain is known without another pass."""
-        encoder, (centred_intercept, *weights) = self.problem.encoder, self.trial.tolist()
-        intercept = centred_intercept - _log_odds_at_medians(encoder, weights)
-        return LogisticModel(encoder, intercept, weights, self.objective - self.gain)
-
-
-def _fit_by_newton(design: Design) -> list[LogisticModel]:
-    searches = [_NewtonSearch(problem) for problem in design.problems]
-    for _ in range(MAX_NEWTON_PASSES):
-        points = {
-            fit: design.point(search.problem, search.trial) for fit, search in enumerate(searches) if not search.converged
-        }
-        if not points:
-            return [search.model() for search in searches]
-        sums = design.blocks.mapInArrow(partial(sum_partition, points), SUMS_SCHEMA)
-        if design.n_tasks * sum(len(point.coefficients) ** 2 // 2 for point in points.values()) > MAX_FETCHED_CELLS:
-            sums = sums.groupBy("fit", "cell").agg(F.sum("value"))
-        fits, cells, values = (column.to_numpy() for column in sums.toArrow().columns)
-        for fit in points:
-            own = fits == fit
-            searches[fit].advance(cells[own], values[own])
-    raise RuntimeError(f"The logistic fit did not converge in {MAX_NEWTON_PASSES} passes.")
-
-
-def _fit_by_lbfgs(design: _Design, problem: Problem) -> LogisticModel:
-    point = design.point(problem, np.empty(0))
-    numbers = named(**{name: f"coalesce({name}, {literal(median)})" for name, median in point.medians.items()})
-    # Each block declares one spare category, which the one-hot encoder drops; it refuses a block of one.
-    categories = [
-        F.expr(f"if({name} = {GAP}, {mode}, {name})").alias(
-            name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
-        )
-        for name, (block, mode) in point.categories.items()
-    ]
-    # MLlib wants labels of 0 or 1, so a fractional label becomes two weighted rows.
-    outcomes = f"stack(2, 1D, {point.weight} * {point.label}, 0D, {point.weight} * (1 - {point.label}))"
-    examples = design.table.select(*numbers, *categories, F.expr(f"{outcomes} AS (label, weight)")).where("weight > 0")
-    indicators = [f"{name}_indicators" for name in point.categories]
-    if indicators:
-        examples = OneHotEncoder(inputCols=list(point.categories), outputCols=indicators).fit(examples).transform(examples)
-    vectors = VectorAssembler(inputCols=[*point.medians, *indicators], outputCol="features").transform(examples)
-
-    total_weight = examples.agg(F.sum("weight")).first()[0]
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=problem.penalty / total_weight,
-        standardization=False,
-        maxIter=MAX_LBFGS_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(vectors)
-    objective = fitted.summary.objectiveHistory[-1] * total_weight
-    return LogisticModel(problem.encoder, fitted.intercept, fitted.coefficients.toArray().tolist(), objective)
+        return numbers.unionByName(categories, allowMissingColumns=True).withColumn("weight", F.expr(weight))

@@ -20,7 +20,7 @@ from lossrank.functions.text import assigned, literal
 from lossrank.models.default_model import DefaultModel, Member, fit_default_models, predict
 from lossrank.models.isotonic import IsotonicCurve
 from lossrank.models.logistic import LogisticModel
-from lossrank.runtime import concurrently
+from lossrank.runtime import concurrently, materialize
 from lossrank.sources.tables import read_document, write_document, write_table
 
 
@@ -84,7 +84,7 @@ class LossModel:
         concurrently(
             spark,
             [
-                lambda: write_table(vocabulary, f"{model_dir}/vocabulary", "edition", partitionOverwriteMode="static"),
+                lambda: write_table(vocabulary, f"{model_dir}/vocabulary", "edition"),
                 lambda: save_lgd(spark, self.lgd, model_dir),
             ],
         )
@@ -92,9 +92,10 @@ class LossModel:
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> LossModel:
+        """A saved model. It keeps its own copy of the vocabulary, so a later save does not disturb it."""
         saved = read_document(spark, f"{model_dir}/parameters")
         edition = f"/edition={saved['edition']}" if saved["vocabulary"]["sizes"] else ""
-        categories = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{model_dir}/vocabulary{edition}")
+        categories = materialize(spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{model_dir}/vocabulary{edition}"))
         encoder = Encoder(saved["medians"], saved["modes"], Vocabulary(categories, **saved["vocabulary"]))
         members = [
             Member(

@@ -85,7 +85,7 @@ def _numeric_columns(block: pa.RecordBatch) -> dict[str, np.ndarray]:
 def _evaluate(
     point: Point, columns: Mapping[str, np.ndarray], rows: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The constant and the numbers of ``rows``, the coefficient that each of their categories has, and their log-odds."""
+    """For ``rows``: the constant and the numbers, the index of each category's coefficient, and the log-odds."""
     dense = np.array([np.ones(len(rows)), *(columns[name][rows] - median for name, median in point.medians.items())])
     dense[np.isnan(dense)] = 0
     slots = []

@@ -12,7 +12,7 @@ from lossrank.cohort.queries import book_split
 from lossrank.cohort.splits import Split, temporal_split
 from lossrank.config import OPTIONS, RunOptions
 from lossrank.features.economy import with_economy
-from lossrank.features.roles import select_features
+from lossrank.features.roles import select_features, usable_features
 from lossrank.functions.text import assigned, literal
 from lossrank.models.boosted import with_boosted_pd
 from lossrank.models.isotonic import fit_isotonic
@@ -113,5 +113,6 @@ def default_timing_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each recent loan's chance of default within one, two and three years, learned from earlier loans."""
     loans = loan_book(spark, sf_dir)
     lifetimes, is_recent = loan_lifetimes(loans, EXPORT_DAY), f"listed_at >= {literal(TIMING_CUTOFF)}"
-    scored = with_default_horizons(lifetimes.where(f"NOT {is_recent}"), lifetimes.where(is_recent), select_features(loans))
+    features = usable_features(temporal_split(label_cohort(loans)).train)
+    scored = with_default_horizons(lifetimes.where(f"NOT {is_recent}"), lifetimes.where(is_recent), features)
     return scored.select("row_id", "days", "defaulted", *(f"pd_{days}" for days in HORIZONS))

@@ -29,10 +29,11 @@ def with_reasons(loans: DataFrame, model: DefaultModel, n_reasons: int = 3) -> D
         for name, *added in zip(encoder.columns, *by_member, strict=True)
     )
     raising = f"filter(array({effects}), effect -> effect.log_odds_added > 0)"
+    strongest = f"slice(sort_array({raising}, false), 1, {n_reasons})"
     kept = [quoted(name) for name in loans.columns]
     return (
         encoder.vocabulary.look_up(loans)
-        .selectExpr(*kept, f"posexplode_outer(slice(sort_array({raising}, false), 1, {n_reasons})) AS (_index, _reason)")
+        .selectExpr(*kept, f"posexplode_outer({strongest}) AS (_index, _reason)")
         .selectExpr(*kept, "_index + 1L AS reason_no", "_reason.*")
         .select(*kept, *REASON_COLUMNS)
     )

@@ -8,5 +8,6 @@ WITH lifetimes AS (
         count(*) FILTER (y_pd = 1) AS n_defaults, count(*) FILTER (y_pd = 0) AS n_censored
     FROM lifetimes WHERE n_days >= 1 GROUP BY risk_grade, month
 )
-SELECT *, n_defaults / n_at_risk AS hazard, product(1 - hazard) OVER (PARTITION BY risk_grade ORDER BY month) AS survival
+SELECT *, n_defaults / n_at_risk AS hazard,
+    product(1 - hazard) OVER (PARTITION BY risk_grade ORDER BY month) AS survival
 FROM months

@@ -15,7 +15,8 @@ from lossrank.features.roles import Features
 from lossrank.functions.dates import time_column
 from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.models.default_model import DefaultModel, Member, predict
-from lossrank.models.logistic import Problem, fit_logistic
+from lossrank.models.fitting import fit_logistic
+from lossrank.models.logistic import Problem
 from lossrank.operators.barrier import computed_once
 from lossrank.runtime import concurrently
 
@@ -64,13 +65,7 @@ def with_default_horizons(
     default among the loans that reach it. A loan censored within a period counts for the part that it
     was seen, as in a life table. Chaining the hazards makes the chances rise with the horizon.
     """
-    periods = {
-        f"_hazard_{end}": (
-            f"int(defaulted AND days <= {end})",
-            f"CASE WHEN days <= {start} THEN 0D WHEN defaulted THEN 1D ELSE least((days - {start}) / {end - start}, 1D) END",
-        )
-        for start, end in zip((0, *horizons), horizons)
-    }
+    periods = {f"_hazard_{end}": _event_and_weight(start, end) for start, end in zip((0, *horizons), horizons)}
     rates = [f"coalesce(try_divide(sum({event} * {seen}), sum({seen})), 0D)" for event, seen in periods.values()]
     encoder, (n_rows, *base_rates) = concurrently(
         train.sparkSession, [lambda: learn_encoder(train, features), train.selectExpr("count(*)", *rates).first]
@@ -78,14 +73,18 @@ def with_default_horizons(
 
     # A period in which no loan defaults, or every loan does, has nothing to fit and keeps its plain rate.
     plain = dict(zip(periods, base_rates, strict=True))
-    problems = {
-        name: Problem(encoder, rate, *periods[name], penalty=HAZARD_PENALTY) for name, rate in plain.items() if 0 < rate < 1
-    }
     hazards = loans.withColumns(assigned(**{name: literal(rate) for name, rate in plain.items()}))
-    if problems:
-        fits = fit_logistic(train, list(problems.values()), n_rows)
-        hazards = predict(hazards, {name: DefaultModel([Member(fit)]) for name, fit in zip(problems, fits, strict=True)})
+    if fitted := [name for name, rate in plain.items() if 0 < rate < 1]:
+        problems = [Problem(encoder, plain[name], *periods[name], penalty=HAZARD_PENALTY) for name in fitted]
+        models = [DefaultModel([Member(model)]) for model in fit_logistic(train, problems, n_rows)]
+        hazards = predict(hazards, dict(zip(fitted, models, strict=True)))
 
     survives = [f"(1 - {name})" for name in periods]
     chances = {f"pd_{days}": f"1 - {' * '.join(survives[: index + 1])}" for index, days in enumerate(horizons)}
     return hazards.withColumns(assigned(**chances)).drop(*periods)
+
+
+def _event_and_weight(start: int, end: int) -> tuple[str, str]:
+    """Whether a loan has defaulted by the end of a period, and how much it counts in that period."""
+    part_seen = f"least((days - {start}) / {end - start}, 1D)"
+    return f"int(defaulted AND days <= {end})", f"if(days <= {start}, 0D, if(defaulted, 1D, {part_seen}))"

@@ -83,8 +83,10 @@ def order_statistics(
         for search in pending:
             search.narrow(fine[search.span])
 
-    found = {key: OrderStatistics(*totals[key], [search.pick() for search in searches[key]]) for key in totals}
-    return [[found.get((subset, index), OrderStatistics()) for index in range(len(series))] for subset in range(len(subsets))]
+    found = [[OrderStatistics() for _ in series] for _ in subsets]
+    for (subset, index), group in searches.items():
+        found[subset][index] = OrderStatistics(*totals[subset, index], [search.pick() for search in group])
+    return found
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,9 @@ class _CellCounter:
     def count(self, points: DataFrame, key: str, cell: str) -> dict[int, _Cells]:
         terms = ["1", *(f"amount_{index}" for index in range(len(self.amounts)))]
         tallies = {
-            f"sum_{subset}_{term}": f"sum(if(in_{subset}, {term}, 0))" for subset in range(len(self.subsets)) for term in terms
+            f"sum_{subset}_{term}": f"sum(if(in_{subset}, {term}, 0))"
+            for subset in range(len(self.subsets))
+            for term in terms
         }
         counted = points.groupBy(key, *named(cell=cell)).agg(*named(low="min(value)", high="max(value)", **tallies))
 

@@ -8,29 +8,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrank.functions.text import quoted
+from lossrank.runtime import shuffle_partitions
 
 # Sort keys, as `orderBy` takes them.
 Order = Sequence[Column | str]
 
 # Tasks that share the merging of one group. The last step sees at most this many times K of its rows.
-MERGE_FAN_OUT = 256
+MERGE_LANES = 256
 
 
 def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Keep the first ``k`` rows in ``order``, overall or for each group of the ``by`` columns.
 
-    Spark keeps only K rows per group and input partition before it shuffles. Groups are then merged in
-    two steps, so that a group present in every input partition does not land in a single task.
+    Each task keeps only K rows per group before anything is shuffled. The tasks' leaders are then merged
+    in a way that does not grow with the number of input partitions, which is huge for a large table.
     """
     if k < 0:
         raise ValueError(f"k must not be negative, but is {k}.")
     if not by:
-        return _ranked(rows.orderBy(*order).limit(k), order, [], k)
-    groups = [quoted(name) for name in by]
-    lanes = rows.withColumn("_lane", F.expr(f"spark_partition_id() % {MERGE_FAN_OUT}"))
-    return _ranked(_ranked(lanes, order, [*groups, "_lane"], k).drop("_lane"), order, groups, k)
+        n_tasks = max(MERGE_LANES, shuffle_partitions(rows.sparkSession))
+        return top_k_of_few(rows.coalesce(n_tasks).orderBy(*order).limit(k), order, k)
+    lanes = rows.withColumn("_lane", F.expr(f"spark_partition_id() % {MERGE_LANES}"))
+    return top_k_of_few(top_k_of_few(lanes, order, k, [*by, "_lane"]).drop("_lane"), order, k, by)
 
 
-def _ranked(rows: DataFrame, order: Order, groups: Sequence[str], k: int) -> DataFrame:
-    numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+def top_k_of_few(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The same with one plain window, for groups that are already known to be small."""
+    numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*map(quoted, by)).orderBy(*order)))
     return numbered.where(f"rank <= {k}").withColumn("rank", F.expr("bigint(rank)"))

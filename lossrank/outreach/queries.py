@@ -52,7 +52,7 @@ def regional_worklists(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     worklists = materialize(
         ranked.selectExpr("borrower_region", "rank", "row_id", "listing_key", "el_pred", "team_el AS region_el")
     )
-    write_team_worklists(worklists, "borrower_region", f"{out_dir or new_folder(spark, 'regions')}/regional_worklists")
+    write_team_worklists(worklists, "borrower_region", out_dir or new_folder(spark, "regions"))
     return worklists
 
 
@@ -73,6 +73,7 @@ def daily_worklists(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     ranked, lgd = concurrently(
         spark, [lambda: replay_worklists(book, loan_updates(spark, sf_dir)), lambda: portfolio_lgd(book)]
     )
-    columns = ["work_date", "rank", "row_id", "listing_key", "update_id", "el_pred"]
-    path = f"{out_dir or new_folder(spark, 'replay')}/daily_worklists"
-    return write_daily_worklists(with_expected_loss(ranked, lgd).select(*columns), path).select(*columns)
+    worklists = with_expected_loss(ranked, lgd).select(
+        "work_date", "rank", "row_id", "listing_key", "update_id", "el_pred"
+    )
+    return write_daily_worklists(worklists, out_dir or new_folder(spark, "replay"))

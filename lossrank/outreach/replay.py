@@ -16,26 +16,28 @@ from lossrank.functions.dates import utc_date
 from lossrank.functions.text import assigned, named, quoted
 from lossrank.models.loss_model import with_given_pd
 from lossrank.operators.lookup import lookup_join
-from lossrank.operators.top_k import top_k
+from lossrank.operators.top_k import top_k, top_k_of_few
 from lossrank.outreach.worklists import AMOUNT_AT_RISK, contact_order, is_contactable
 from lossrank.runtime import materialize, small_table
 from lossrank.servicing.updates import VERSION, is_applicable
 from lossrank.sources.tables import write_table
 
 
-def replay_worklists(book: DataFrame, updates: DataFrame, k: int = DAILY_CAPACITY, layout: LoanLayout = LAYOUT) -> DataFrame:
+def replay_worklists(
+    book: DataFrame, updates: DataFrame, k: int = DAILY_CAPACITY, layout: LoanLayout = LAYOUT
+) -> DataFrame:
     """The first ``k`` contactable accounts for each UTC ``work_date`` on which an update was sent.
 
     ``update_id`` is the update then in force; it is null where the book's own record still stood.
     """
-    dates = sorted(row[0] for row in updates.selectExpr(utc_date("sent_at")).dropna().distinct().collect())
+    dates = sorted(row[0] for row in updates.selectExpr(utc_date("sent_at")).distinct().collect())
     calendar = F.broadcast(small_table(book.sparkSession, enumerate(dates), "day int, work_date date"))
     top_level = max(len(dates) - 1, 0).bit_length()
+    horizon = 1 << top_level
 
-    sent = _terms(updates, layout, version=VERSION, work_date=utc_date("sent_at"), applicable=is_applicable(layout))
-    stretches = _stretches(
-        _terms(book, layout, row_id=quoted(layout.row_id)), sent.where("applicable").join(calendar, "work_date"), 1 << top_level, k
-    )
+    sent = _terms(updates.where(is_applicable(layout)), layout, version=VERSION, work_date=utc_date("sent_at"))
+    history = _history(sent.join(calendar, "work_date"), horizon)
+    stretches = _stretches(_terms(book, layout, row_id=quoted(layout.row_id)), history, horizon, k)
     order = contact_order(AMOUNT_AT_RISK, "listing_key")
     contenders = (
         top_k(_blocks(stretches, top_level), order, k, by=["level", "block"])
@@ -43,12 +45,13 @@ def replay_worklists(book: DataFrame, updates: DataFrame, k: int = DAILY_CAPACIT
         .join(calendar, "day")
         .select("work_date", "row_id", "listing_key", "update_id", "pd_pred", "ead")
     )
-    return top_k(contenders, order, k, by=["work_date"])
+    # A day lies in one block of each level, so it has at most K contenders per level.
+    return top_k_of_few(contenders, order, k, by=["work_date"])
 
 
-def write_daily_worklists(worklists: DataFrame, path: str) -> DataFrame:
-    """Store worklists with one partition per day, replacing only the days given. Returns the whole table."""
-    return write_table(worklists.repartition("work_date"), path, "work_date", partitionOverwriteMode="dynamic")
+def write_daily_worklists(worklists: DataFrame, out_dir: str) -> DataFrame:
+    """Store ``daily_worklists`` with one partition per day, replacing only the days given; return the table."""
+    return write_table(worklists.repartition("work_date"), f"{out_dir}/daily_worklists", "work_date", keep_others=True)
 
 
 def _terms(loans: DataFrame, layout: LoanLayout, **also: str) -> DataFrame:
@@ -57,31 +60,31 @@ def _terms(loans: DataFrame, layout: LoanLayout, **also: str) -> DataFrame:
     return with_given_pd(loans, layout).select(*named(listing_key=quoted(layout.listing_key), terms=terms, **also))
 
 
-def _stretches(book: DataFrame, updates: DataFrame, horizon: int, k: int) -> DataFrame:
-    """Every contactable version of every row, in force from ``day`` up to but not including ``until``."""
+def _history(updates: DataFrame, horizon: int) -> DataFrame:
+    """For each listing and ``day`` with news of it, the newest version then ``known`` and the next such day."""
     # After the aggregate a listing has at most one row per day, which bounds its window.
     by_day = "OVER (PARTITION BY listing_key ORDER BY day)"
-    history = materialize(
-        updates.groupBy("listing_key", "day")
-        .agg(*named(newest="max(struct(version, terms))"))
-        .select(
-            "listing_key",
-            "day",
-            *named(until=f"lead(day, 1, {horizon}) {by_day}", is_first=f"lag(day) {by_day} IS NULL", known=f"max(newest) {by_day}"),
-        )
+    course = named(
+        known=f"max(newest) {by_day}", until=f"lead(day, 1, {horizon}) {by_day}", is_first=f"lag(day) {by_day} IS NULL"
     )
+    days = updates.groupBy("listing_key", "day").agg(*named(newest="max(struct(version, terms))"))
+    return materialize(days.select("listing_key", "day", *course))
+
+
+def _stretches(book: DataFrame, history: DataFrame, horizon: int, k: int) -> DataFrame:
+    """Every contactable version of every row, in force from ``day`` up to but not including ``until``."""
     first_updates = history.where("is_first").selectExpr("listing_key AS updated_key", "day AS first_update")
-    rows = materialize(lookup_join(book, "listing_key", first_updates, "updated_key"))
-    original = rows.where("terms IS NOT NULL").selectExpr(
-        "row_id", "listing_key", "bigint(NULL) AS update_id", "terms.*", "0 AS day", f"coalesce(first_update, {horizon}) AS until"
-    )
+    joined = lookup_join(book, "listing_key", first_updates, "updated_key")
+    rows = materialize(joined.where("terms IS NOT NULL OR first_update IS NOT NULL").drop("updated_key"))
+    until_updated = named(update_id="bigint(NULL)", day="0", until=f"coalesce(first_update, {horizon})")
+    original = rows.where("terms IS NOT NULL").select("row_id", "listing_key", "terms.*", *until_updated)
 
     # Once updated, the rows of a listing tie, so only its K lowest row ids can ever be listed.
-    holders = top_k(rows.where("first_update IS NOT NULL").select("listing_key", "row_id"), ["row_id"], k, ["listing_key"])
+    replaced = rows.where("first_update IS NOT NULL").select("listing_key", "row_id")
     updated = (
         history.where("known.terms IS NOT NULL")
-        .join(holders, "listing_key", "left")
-        .select("row_id", "listing_key", "known.version.update_id", "known.terms.*", "day", "until")
+        .join(top_k(replaced, ["row_id"], k, by=["listing_key"]), "listing_key", "left")
+        .select("row_id", "listing_key", "known.terms.*", "known.version.update_id", "day", "until")
     )
     return original.unionByName(updated)
 

@@ -7,7 +7,8 @@ WITH sent AS (
     WHERE listing_key IS NOT NULL AND updated_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY work_date, listing_key ORDER BY updated_at DESC, update_id DESC) = 1
 ), books AS (
-    SELECT work_date, row_id, listing_key, update_id, CASE WHEN update_id IS NULL THEN old_terms ELSE new_terms END AS terms,
+    SELECT work_date, row_id, listing_key, update_id,
+        CASE WHEN update_id IS NULL THEN old_terms ELSE new_terms END AS terms,
         terms[1] AS status, terms[2] AS ead, terms[3] AS pd_pred
     FROM (
         SELECT unnest((SELECT list(DISTINCT sent_on) FROM sent)) AS work_date, row_id, listing_key,

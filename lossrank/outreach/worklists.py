@@ -12,7 +12,7 @@ from lossrank.models.loss_model import with_given_pd
 from lossrank.operators.running_totals import running_totals
 from lossrank.operators.top_k import Order, top_k
 from lossrank.runtime import materialize
-from lossrank.sources.worklist_files import worklist_path, write_worklist
+from lossrank.sources.worklist_files import write_worklist
 
 # What a worklist shows after the listing key and the status: the prediction, then the outcome if known.
 _SCORE_COLUMNS = ("pd_pred", "lgd_pred", "ead", "el_pred", "y_pd", "y_lgd", "y_el")
@@ -47,7 +47,7 @@ def export_worklist(
     """Write the first ``k`` loans as ``top_<k>_ranked_accounts``, and return them with rank and row id."""
     columns = worklist_columns(scored, layout)
     ranked = materialize(top_k(scored, order, k).select("rank", *map(quoted, [layout.row_id, *columns])))
-    write_worklist(ranked, columns, worklist_path(out_dir, k))
+    write_worklist(ranked, columns, out_dir, k)
     return ranked
 
 
@@ -63,7 +63,9 @@ def team_worklists(scored: DataFrame, order: Order, team: str, k: int) -> DataFr
     return top_k(scored, order, k, by=[team]).join(totals, F.expr(f"{quoted(team)} <=> _team")).drop("_team")
 
 
-def borrower_worklist(scored: DataFrame, order: Order, k: int = DAILY_CAPACITY, layout: LoanLayout = LAYOUT) -> DataFrame:
+def borrower_worklist(
+    scored: DataFrame, order: Order, k: int = DAILY_CAPACITY, layout: LoanLayout = LAYOUT
+) -> DataFrame:
     """All accounts of the ``k`` borrowers with the most expected loss, so that one contact covers them.
 
     Borrowers are compared in whole cents, so that the order of summing does not decide between them. A

@@ -5,36 +5,42 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrank.cohort.labels import label_cohort
+from lossrank.cohort.outcomes import OUTCOME_SUMS, Outcomes
 from lossrank.cohort.splits import MIN_SIDE_ROWS, Split, guarded_split
 from lossrank.config import DAILY_CAPACITY, LAYOUT, OPTIONS, LoanLayout, RunOptions
 from lossrank.evaluation.capture import METRICS, evaluate
 from lossrank.features.encoder import learn_encoder, learn_encoders
 from lossrank.features.roles import select_features
 from lossrank.functions.numbers import sigmoid
-from lossrank.operators.barrier import computed_once
-from lossrank.functions.text import assigned, named, quoted
+from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.models.default_model import DefaultModel, fit_default_models, predict
-from lossrank.models.logistic import Design, Problem
+from lossrank.models.design import Design
+from lossrank.models.fitting import solve
+from lossrank.models.logistic import Problem
 from lossrank.models.loss_model import train_loss_models, with_expected_loss
-from lossrank.cohort.outcomes import OUTCOME_SUMS, Outcomes
+from lossrank.operators.barrier import computed_once
 from lossrank.outreach.worklists import contact_order, export_worklist, worklist_columns
 from lossrank.runtime import concurrently, materialize, small_table
 from lossrank.sources.tables import write_table
 
-# Every pairing of the snapshot switch with the calibration switch.
-ALL_VARIANTS = tuple(product((False, True), repeat=2))
+# The name of each pairing of the snapshot switch with the calibration switch.
+VARIANT_NAMES = {
+    (False, False): "baseline",
+    (False, True): "calibrated",
+    (True, False): "snapshot",
+    (True, True): "snapshot-calibrated",
+}
 
 
 def compare_variants(
     loans: DataFrame,
     out_dir: str,
-    variants: Sequence[tuple[bool, bool]] = ALL_VARIANTS,
+    variants: Sequence[tuple[bool, bool]] = tuple(VARIANT_NAMES),
     options: RunOptions = OPTIONS,
     layout: LoanLayout = LAYOUT,
 ) -> DataFrame:
@@ -45,25 +51,27 @@ def compare_variants(
     """
     spark = loans.sparkSession
     runs = [replace(options, snapshot=snapshot, calibrate=calibrate) for snapshot, calibrate in variants]
-    names = [f"{'snapshot' if run.snapshot else 'listing'}-{'calibrated' if run.calibrate else 'plain'}" for run in runs]
+    names = [VARIANT_NAMES[variant] for variant in variants]
     split = guarded_split(label_cohort(loans, layout), options.test_share, options.seed, layout)
     models = train_loss_models(split, runs, layout)
-    scored = _score_with_each(split.test, [model.default_model for model in models], models[0].lgd, layout)
+    scored = _score_with_each(split.test, [model.default_model for model in models], split.outcomes.lgd, layout)
     order = contact_order(layout=layout)
 
     def record_results() -> DataFrame:
         settings = small_table(
             spark,
-            [
-                (index, name, run.snapshot, run.calibrate, run.test_share, run.k, split.method, split.n_train, split.n_test, model.lgd)
-                for index, (name, run, model) in enumerate(zip(names, runs, models, strict=True))
-            ],
-            "model int, variant string, snapshot boolean, calibrated boolean, test_share double, k bigint, "
-            "split_method string, n_train bigint, n_test bigint, lgd_pred double",
+            [(index, VARIANT_NAMES[variant], *variant) for index, variant in enumerate(variants)],
+            "model int, variant string, snapshot boolean, calibrated boolean",
+        )
+        shared = {"test_share": options.test_share, "k": options.k, "split_method": split.method}
+        shared |= {"n_train": split.n_train, "n_test": split.n_test, "lgd_pred": split.outcomes.lgd}
+        facts = named(**{name: literal(value) for name, value in shared.items()})
+        results = (
+            evaluate(scored, order, options.k, by=["model"])
+            .join(F.broadcast(settings), "model")
+            .select("variant", "snapshot", "calibrated", *facts, "total_loss", *METRICS)
         )
-        results = evaluate(scored, order, options.k, by=["model"]).join(F.broadcast(settings), "model")
-        columns = [*settings.columns[1:], "total_loss", *METRICS]
-        return write_table(results.select(*columns), f"{out_dir}/results", "variant", partitionOverwriteMode="dynamic")
+        return write_table(results, f"{out_dir}/results", "variant", keep_others=True)
 
     jobs = [record_results]
     for index, (name, model) in enumerate(zip(names, models, strict=True)):
@@ -109,7 +117,7 @@ def backtest_by_year(cohort: DataFrame, k: int = DAILY_CAPACITY, layout: LoanLay
             for encoder, subset, (year, history) in zip(encoders, earlier, histories.items(), strict=True)
         ]
         with Design(dated, problems, histories[max(histories)].n_rows, kept) as design:
-            tested = materialize(design.held_out_scores(design.fit()))
+            tested = materialize(design.held_out_scores(solve(design)))
     else:
         tested = dated.where("false").selectExpr(*map(quoted, kept), "0 AS fit", "0D AS log_odds")
 

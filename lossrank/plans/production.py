@@ -7,16 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lossrank.cohort.labels import exposure, is_open, label_cohort
+from lossrank.cohort.outcomes import Outcomes, outcomes_of
 from lossrank.config import DAILY_CAPACITY, LAYOUT, LoanLayout
 from lossrank.features.encoder import learn_encoder
 from lossrank.features.roles import select_features
 from lossrank.models.default_model import fit_default_models
 from lossrank.models.loss_model import LossModel
-from lossrank.cohort.outcomes import Outcomes, outcomes_of
 from lossrank.outreach.worklists import contact_order, export_worklist
-from lossrank.runtime import concurrently, new_folder
-from lossrank.servicing.updates import apply_updates
-from lossrank.sources.tables import write_table
+from lossrank.runtime import concurrently
+from lossrank.servicing.updates import VERSION_COLUMNS, apply_updates
+from lossrank.sources.tables import scratch_table, write_table
 
 
 def score_loans(loans: DataFrame, model_dir: str, out_dir: str, layout: LoanLayout = LAYOUT) -> DataFrame:
@@ -59,9 +59,9 @@ def refresh_and_rank(
     layout.require_label_columns(book.columns)
     spark = book.sparkSession
     # Only what training and the worklist read is merged; notes and the like stay out of the shuffle.
-    used = {layout.row_id, layout.listing_key, layout.status, layout.loss, *layout.exposures}
-    unused = set(book.columns) - used - set(select_features(book, layout=layout).names) - {"updated_at", "update_id"}
-    loans = write_table(apply_updates(book.drop(*unused), updates, layout), new_folder(spark, "current-loans"))
+    used = {layout.row_id, layout.listing_key, layout.status, layout.loss, *layout.exposures, *VERSION_COLUMNS}
+    unused = set(book.columns) - used - set(select_features(book, layout=layout).names)
+    loans = scratch_table(apply_updates(book.drop(*unused), updates, layout), "current-loans")
 
     accounts = loans.where(f"{is_open(layout)} AND {exposure(loans, layout)} IS NOT NULL")
     (model, outcomes), n_open = concurrently(spark, [lambda: train_on_all_resolved(loans, layout), accounts.count])

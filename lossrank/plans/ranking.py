@@ -16,9 +16,9 @@ from lossrank.evaluation.capture import METRICS, evaluate
 from lossrank.functions.text import assigned, literal, quoted
 from lossrank.models.loss_model import LossModel, train_loss_model
 from lossrank.outreach.worklists import contact_order, export_worklist, worklist_columns
-from lossrank.runtime import concurrently, materialize, new_folder
+from lossrank.runtime import concurrently, materialize
 from lossrank.sources.csv_loans import read_csv_loans
-from lossrank.sources.tables import write_document, write_table
+from lossrank.sources.tables import scratch_table, write_document
 
 log = logging.getLogger(__name__)
 
@@ -125,8 +125,7 @@ def with_row_ids(loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
     """The loans with a unique row id. If they lack one, ids are handed out and stored so that they last."""
     if layout.row_id in loans.columns:
         return loans
-    numbered = loans.withColumn(layout.row_id, F.monotonically_increasing_id())
-    return write_table(numbered, new_folder(loans.sparkSession, "numbered-loans"))
+    return scratch_table(loans.withColumn(layout.row_id, F.monotonically_increasing_id()), "numbered-loans")
 
 
 def _intake(loans: DataFrame, layout: LoanLayout) -> tuple[int, int, dict[str, int]]:

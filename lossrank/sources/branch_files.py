@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.csv_fields import first_record, is_well_formed, null_missing, split_fields, split_records

@@ -17,15 +17,16 @@ from lossrank.functions.text import literal, named, quoted
 from lossrank.operators.lookup import lookup_join, measured_bytes
 from lossrank.operators.order_statistics import magnitude_cell, order_statistics
 from lossrank.operators.running_totals import running_totals
-from lossrank.runtime import concurrently, materialize, new_folder, small_table
-from lossrank.sources.tables import LOAN_FIELDS, write_table
+from lossrank.runtime import concurrently, materialize, small_table
+from lossrank.sources.tables import LOAN_FIELDS, scratch_table, write_table
 
 IS_DATA_LINE = "(line_no != 1 AND line_text != '')"
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """The numbered lines of the files at ``path``, which are read in the order of their names."""
-    return number_lines(locate_lines(spark.read.text(path, lineSep="\n"), encoding))
+    located = locate_lines(spark.read.text(path, lineSep="\n"), encoding)
+    return number_lines(scratch_table(with_serials(located), "lines"))
 
 
 def locate_lines(text: DataFrame, encoding: str = "UTF-8") -> DataFrame:
@@ -40,15 +41,16 @@ def locate_lines(text: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Turn the result of ``locate_lines`` into a table of lines, without sorting or regrouping it.
+def with_serials(located: DataFrame) -> DataFrame:
+    """Let each task count the located lines that it reads. Store the result, which fixes those numbers."""
+    return located.withColumn("serial", F.monotonically_increasing_id())
 
-    Each task numbers the blocks that it reads. The lines land in a table once, which fixes those
-    numbers, and the much smaller table of block sizes gives every block its offset.
+
+def number_lines(landed: DataFrame) -> DataFrame:
+    """Turn the stored result of ``with_serials`` into a table of lines, without sorting or regrouping it.
+
+    Serials are consecutive within a block, and the much smaller table of block sizes gives their offsets.
     """
-    landed = write_table(
-        located.withColumn("serial", F.monotonically_increasing_id()), new_folder(located.sparkSession, "lines")
-    )
     blocks = materialize(
         landed.groupBy("file_name", "block_start").agg(*named(last_serial="max(serial)", n_lines="count(*)"))
     )

@@ -10,10 +10,10 @@ from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.csv_fields import split_fields
 from lossrank.functions.text import named
 from lossrank.operators.running_totals import running_totals
-from lossrank.runtime import materialize, new_folder
+from lossrank.runtime import materialize
 from lossrank.sources.branch_files import open_files, read_files, sound_records
 from lossrank.sources.csv_export import accepted_records, column_kinds, first_records, read_lines, typed_records
-from lossrank.sources.tables import write_table
+from lossrank.sources.tables import scratch_table
 
 _TYPE_OF_KIND = {"text": "string", "numeric": "double", "boolean": "boolean"}
 
@@ -71,4 +71,4 @@ def infer_loans(records: DataFrame, names: Sequence[str], layout: LoanLayout = L
     loans = typed_records(records, types)
     if layout.row_id != "line_id":
         loans = loans.drop(layout.row_id).withColumnRenamed("line_id", layout.row_id)
-    return write_table(loans, new_folder(records.sparkSession, "typed-loans"))
+    return scratch_table(loans, "typed-loans")

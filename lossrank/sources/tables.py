@@ -7,7 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrank.runtime import small_table
+from lossrank.functions.text import quoted
+from lossrank.runtime import new_folder, small_table
 
 # The fields of a loan record with their types, in export order.
 LOAN_FIELDS = {
@@ -71,9 +72,22 @@ def loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_updates")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table in place of its earlier version, and return the stored rows."""
-    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, *, keep_others: bool = False) -> DataFrame:
+    """Write a job's Parquet table in place of its earlier version, and return the stored table.
+
+    With ``keep_others`` only the partitions that ``rows`` has are replaced. Jobs give each table a fixed
+    name inside their output folder, so nothing else in that folder is touched.
+    """
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns)) if partition_by else stored
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store wide ``rows`` in the shared folder. Unlike a checkpoint, this can be read column by column."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

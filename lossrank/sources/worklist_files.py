@@ -19,10 +19,10 @@ def worklist_path(out_dir: str, k: int) -> str:
     return f"{out_dir}/top_{k}_ranked_accounts"
 
 
-def write_worklist(ranked: DataFrame, columns: Sequence[str], path: str) -> None:
+def write_worklist(ranked: DataFrame, columns: Sequence[str], out_dir: str, k: int) -> None:
     """Write the ``columns`` of a top-K table as one file in ``rank`` order, replacing the last export."""
-    in_order = ranked.repartition(1).sortWithinPartitions("rank").select(*map(quoted, columns))
-    in_order.write.csv(path, mode="overwrite", **_DIALECT)
+    in_order = ranked.coalesce(1).sortWithinPartitions("rank").select(*map(quoted, columns))
+    in_order.write.csv(worklist_path(out_dir, k), mode="overwrite", **_DIALECT)
 
 
 def read_worklist(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -32,8 +32,8 @@ def read_worklist(spark: SparkSession, path: str, schema: StructType | str) -> D
     return records.coalesce(1).selectExpr("monotonically_increasing_id() + 1 AS rank", "*")
 
 
-def write_team_worklists(ranked: DataFrame, team: str, path: str) -> None:
-    """Write one file per value of the ``team`` column of a per-group top-K table.
+def write_team_worklists(ranked: DataFrame, team: str, out_dir: str) -> None:
+    """Write a per-group top-K table as ``team_worklists``, with one file per value of the ``team`` column.
 
     Folder names end in a digest, so teams that differ only in case, spaces or accents never share one.
     """
@@ -45,5 +45,5 @@ def write_team_worklists(ranked: DataFrame, team: str, path: str) -> None:
         .sortWithinPartitions("team", "rank")
         .write.partitionBy("team")
         .option("partitionOverwriteMode", "static")
-        .csv(path, mode="overwrite", **_DIALECT)
+        .csv(f"{out_dir}/team_worklists", mode="overwrite", **_DIALECT)
     )

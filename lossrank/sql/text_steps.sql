@@ -4,7 +4,8 @@ branch_records AS (
     FROM (
         SELECT file_id, list_filter(
             regexp_extract_all(
-                array_to_string([chr(CAST('0x' || pair AS INTEGER)) FOR pair IN regexp_extract_all(hex(file_bytes), '..')], ''),
+                array_to_string(
+                    [chr(CAST('0x' || pair AS INTEGER)) FOR pair IN regexp_extract_all(hex(file_bytes), '..')], ''),
                 '((?:"[^"]*(?:"|\z))*[^,\n]*?(?:,(?:"[^"]*(?:"|\z))*[^,\n]*?)*)(?:\r?\n|\z)', 1),
             lambda record: record <> '') AS records
         FROM legacy_files

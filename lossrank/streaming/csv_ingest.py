@@ -18,6 +18,7 @@ from lossrank.sources.csv_export import (
     number_lines,
     rejected_lines,
     typed_records,
+    with_serials,
 )
 from lossrank.sources.tables import LOAN_FIELDS, write_table
 from lossrank.streaming.runner import batch_path, file_stream, start
@@ -32,13 +33,13 @@ def ingest_csv_files(
     types: Mapping[str, str] = LOAN_FIELDS,
     layout: LoanLayout = LAYOUT,
 ) -> StreamingQuery:
-    """Append each arriving file to the tables ``cohort``, ``quarantine`` and ``file_totals``.
+    """Append each arriving file to the tables ``raw_lines``, ``cohort``, ``quarantine`` and ``file_totals``.
 
     A file belongs to exactly one batch, so its totals are final when written and the job needs no state.
     """
 
     def load(located: DataFrame, batch_id: int) -> None:
-        lines = number_lines(located)
+        lines = number_lines(write_table(with_serials(located), batch_path(out_dir, "raw_lines", batch_id)))
         records = typed_records(accepted_records(lines, len(types)), types, "file_name", "line_no").drop("line_id")
         cohort, rejected = concurrently(
             spark,

@@ -11,22 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lossrank.cohort.labels import exposure, in_cohort, is_resolved, with_labels
+from lossrank.cohort.outcomes import mean_lgd
 from lossrank.config import DAILY_CAPACITY, FALLBACK_LGD, LAYOUT, LoanLayout
 from lossrank.functions.dates import time_column, utc_date
 from lossrank.functions.text import assigned, named, quoted
 from lossrank.models.loss_model import with_expected_loss, with_given_pd
-from lossrank.cohort.outcomes import mean_lgd
 from lossrank.operators.top_k import top_k
 from lossrank.outreach.worklists import AMOUNT_AT_RISK, is_contactable
 from lossrank.servicing.updates import latest_updates
 from lossrank.sources.tables import write_table
-from lossrank.streaming.runner import start
+from lossrank.streaming.runner import drop_copies, start
 
 # An update is late if it was sent more than 24 hours after it became true.
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
 
-def monitor_feed(feed: DataFrame, out_dir: str, interval: str | None = None, layout: LoanLayout = LAYOUT) -> StreamingQuery:
+def monitor_feed(
+    feed: DataFrame, out_dir: str, interval: str | None = None, layout: LoanLayout = LAYOUT
+) -> StreamingQuery:
     """Keep the table ``daily_figures``: updates per day and how many are late, resolved or incomplete."""
     checks = {
         "late": f"unix_micros(sent_at) - unix_micros(updated_at) > {LATE_AFTER_MICROS}",
@@ -36,8 +38,7 @@ def monitor_feed(feed: DataFrame, out_dir: str, interval: str | None = None, lay
         "undated": f"{time_column(feed, layout.listing_date)} IS NULL",
     }
     figures = (
-        feed.select("update_id", *named(update_date=utc_date("updated_at"), **checks))
-        .dropDuplicates(["update_id"])
+        drop_copies(feed.select("update_id", *named(update_date=utc_date("updated_at"), **checks)))
         .groupBy("update_date")
         .agg(*named(n_updates="count(*)", **{f"n_{check}": f"count_if({check})" for check in checks}))
     )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lossrank.sources.tables import FEED_SCHEMA
 
 
-def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None, schema: str = FEED_SCHEMA) -> DataFrame:
+def read_feed(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None, schema: str = FEED_SCHEMA
+) -> DataFrame:
     """The stream of updates in the Parquet files that arrive in ``inbox``."""
     return file_stream(spark, files_per_batch).schema(schema).parquet(inbox)
 
@@ -20,6 +24,21 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def drop_copies(updates: DataFrame) -> DataFrame:
+    """Each ``update_id`` of a stream once, however late its copies come.
+
+    Spark's streaming de-duplication sends every copy to one task. Copies that lie close together are
+    dropped before that shuffle, so a message that is redelivered in bulk does not flood it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["update_id"].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+
+
 def start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], object],

@@ -13,7 +13,7 @@ from lossrank.plans.production import train_on_all_resolved
 from lossrank.runtime import cached
 from lossrank.servicing.store import LoanStore
 from lossrank.sources.tables import finished_parts, read_document, write_document, write_table
-from lossrank.streaming.runner import batch_path, start
+from lossrank.streaming.runner import batch_path, drop_copies, start
 
 # The model is refitted once the feed has brought outcomes for this share of its training rows.
 REFIT_SHARE = 0.03
@@ -29,7 +29,9 @@ def score_feed(
         with cached(updates):
             write_table(_scores(updates, model, layout), batch_path(out_dir, "scores", batch_id))
 
-    return start(_open_updates(feed, layout).dropDuplicates(["update_id"]), append, out_dir, interval)
+    needed = {"update_id", layout.listing_key, *layout.exposures, *model.default_model.encoder.columns}
+    updates = _open_updates(feed, layout).drop(*(set(feed.columns) - needed))
+    return start(drop_copies(updates), append, out_dir, interval)
 
 
 def score_and_retrain(
@@ -68,7 +70,8 @@ def score_and_retrain(
         model = LossModel.load(spark, f"{out_dir}/models/{in_force}")
         with cached(updates):
             scores = _scores(_open_updates(updates, layout), model, layout)
-            write_table(scores.withColumns(assigned(model_version=literal(in_force))), batch_path(out_dir, "scores", batch_id))
+            versioned = scores.withColumns(assigned(model_version=literal(in_force)))
+            write_table(versioned, batch_path(out_dir, "scores", batch_id))
             store.upsert(updates, batch_id)
         if batch_id + 1 not in released and is_outdated(in_force):
             store.compact()
@@ -77,7 +80,7 @@ def score_and_retrain(
     store.initialize(book)
     if not versions():
         release(0)
-    return start(feed.dropDuplicates(["update_id"]), process, out_dir, interval)
+    return start(drop_copies(feed), process, out_dir, interval)
 
 
 def _open_updates(updates: DataFrame, layout: LoanLayout) -> DataFrame:

@@ -8,10 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -250.0]
-ODD_TEXTS = [None, "", " ", "N/A", "it's", 'a "b", c', "back\\slash", "${spark.master}", "two\nlines", "é", "e\u0301", "😀", "\uffee"]
+ODD_TEXTS = [
+    None, "", " ", "N/A", "it's", 'a "b", c', "back\\slash", "${spark.master}", "two\nlines",
+    "é", "é", "😀", "￮",
+]
 ODD_DATES = [
-    None, "", "2019", "2019-02-30", "2019-1-5", "2019-03-10 02:30:00", "2019-11-03T01:30:00-03:30", "2019-06-01 24:00:00",
-    "13/01/2019", "0000-01-01", "1900-01-01", "2019-06-01 10:00", "2019-06-01\n", "2019-12-31T23:59:59.9999999Z",
+    None, "", "2019", "2019-02-30", "2019-1-5", "13/01/2019", "0000-01-01", "1900-01-01", "2019-06-01\n",
+    "2019-06-01 10:00", "2019-06-01 24:00:00", "2019-03-10 02:30:00", "2019-11-03T01:30:00-03:30",
+    "2019-12-31T23:59:59.9999999Z",
 ]
 HOT_VALUES = {
     "listing_key": "HOT",
@@ -20,12 +24,14 @@ HOT_VALUES = {
     "listing_creation_date": "2020-01-06 00:00:00",
     "estimated_loss": 0.25,
 }
-ODD_LINES = ["", " ", ",", '"', '""', 'a"b,"c""d"e', "," * 39, "," * 40, '"' + 'long "" note ' * 5000 + '"', 'x,"cut ""']
+LONG_FIELD = '"' + 'long "" note ' * 5000 + '"'
+ODD_LINES = ["", " ", ",", '"', '""', 'a"b,"c""d"e', "," * 39, "," * 40, LONG_FIELD, 'x,"cut ""']
 ODD_FILES = [
     b"",
     b"\r\n\r\n",
     b"loan_status",
-    b"\nloan_status,loan_status,loan_original_amount,lp_net_principal_loss\r\nDefaulted,x,1e3, 250 \r\n\r\nCompleted,y,5",
+    b"\nloan_status,loan_status,loan_original_amount,lp_net_principal_loss\r\n"
+    + b"Defaulted,x,1e3, 250 \r\n\r\nCompleted,y,5",
     b'occupation,lp_notes,Extra Status\ncaf\xe9,"one\r\ntwo",\x85\na,b,c,d\nshort\nx,"never closed\nlost,too\n',
 ]
 
@@ -61,11 +67,12 @@ def write_awkward_tables(source_dir, target_dir):
         return rows + [dict(zip(rows[0], line)) for line in [*odd, (start + 100, "header only", 1, texts[0])]]
 
     def add_files(rows, _):
-        return rows + [{"file_id": -n, "file_name": "odd.csv", "file_bytes": data} for n, data in enumerate(ODD_FILES, 1)]
+        odd = [{"file_id": -n, "file_name": "odd.csv", "file_bytes": data} for n, data in enumerate(ODD_FILES, 1)]
+        return rows + odd
 
     def add_revisions(rows, _):
         return rows + [
-            row | {"release_id": -row["release_id"], "published_at": row["published_at"] + timedelta(days=200 * (n % 2))}
+            row | {"release_id": -row["release_id"], "published_at": row["published_at"] + timedelta(n % 2 * 200)}
             for n, row in enumerate(rows[::9])
         ]
 

@@ -115,7 +115,12 @@ def test_a_class_of_one_row_is_refused(spark):
     cohort = cohort_of(spark, 30, y_pd="id = 3")
     with pytest.raises(ValueError, match="single row"):
         stratified_split(cohort)
-    assert {(plan.method, plan.n_train) for plan in plan_splits(cohort, "region", "region").collect()} == {("refused", None)}
+    assert plan_splits(cohort, "region", "region").select("method", "n_train").collect() == [("refused", None)] * 2
+
+
+def test_an_empty_cohort_still_has_its_overall_plan(spark):
+    plans = plan_splits(cohort_of(spark, 0), "region", "region")
+    assert plans.collect() == [("all", None, 0, 0, "stratified", None, 0, 0)]
 
 
 def test_the_draw_depends_on_the_seed_and_not_on_storage(spark):

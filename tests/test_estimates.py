@@ -71,7 +71,9 @@ def test_yearly_areas(spark, folder):
 
 
 def test_a_year_whose_scores_share_one_bin_is_computed_exactly(spark):
-    crowded = spark.range(100).selectExpr("DATE'2020-01-01' AS listed_at", "0.3 + id * 1e-12 AS pd_pred", "id div 50 AS y_pd")
+    crowded = spark.range(100).selectExpr(
+        "DATE'2020-01-01' AS listed_at", "0.3 + id * 1e-12 AS pd_pred", "id div 50 AS y_pd"
+    )
     assert [tuple(row) for row in yearly_curve_estimates(crowded).collect()] == [(2020, 100, 50, 1.0, 1.0)]
 
 
@@ -117,6 +119,8 @@ def test_intervals_are_close_to_a_long_ordinary_bootstrap(spark, folder):
 
 @pytest.mark.parametrize("n_rows, defined", [(0, []), (5, ["brier"])])
 def test_undefined_metrics_have_no_interval(spark, n_rows, defined):
-    repaid = spark.range(n_rows).selectExpr("id AS row_id", "id / 10 AS pd_pred", "1D AS ead", "0L AS y_pd", "0D AS y_el")
+    repaid = spark.range(n_rows).selectExpr(
+        "id AS row_id", "id / 10 AS pd_pred", "1D AS ead", "0L AS y_pd", "0D AS y_el"
+    )
     for metric, *numbers in bootstrap_intervals(repaid, contact_order(AMOUNT_AT_RISK)).collect():
         assert [number is not None for number in numbers] == [metric in defined] * 3

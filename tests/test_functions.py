@@ -35,9 +35,10 @@ def test_times_of_mixed_layouts_and_zones(spark):
         "01/02/2010": datetime(2010, 1, 2),
     }
     unreadable = [
-        None, "", "nan", "2019", "2019-1-5", "2019-02-30", "31/12/2018", "0000-01-01", "2019-01-01Z", "2019-01-01 10:00",
-        "2019-01-01 24:00:00", "2019-01-01 10:00:60", "2019-01-01 10:00:00.", "2019-01-01 10:00:00.1234567890",
-        "2019-01-01 10:00:00+25:00", "2019-01-01 10:00:00 UTC", "2019-01-01\n", "\t2019-01-01", "２０１９-01-01",
+        None, "", "nan", "2019", "2019-1-5", "2019-02-30", "31/12/2018", "0000-01-01", "2019-01-01Z",
+        "2019-01-01 10:00", "2019-01-01 24:00:00", "2019-01-01 10:00:60", "2019-01-01 10:00:00.",
+        "2019-01-01 10:00:00.1234567890", "2019-01-01 10:00:00+25:00", "2019-01-01 10:00:00 UTC",
+        "2019-01-01\n", "\t2019-01-01", "２０１９-01-01",
     ]
     assert_maps(spark, dates.parse_time, readable | dict.fromkeys(unreadable))
 
@@ -56,7 +57,8 @@ def test_microseconds_convert_back_to_the_same_time(spark):
 def test_hand_typed_values(spark):
     junk = dict.fromkeys([None, "", " ", "1,000", "1d", "2f", "NaN", "Infinity", "0x10", ".", "1e", "1\n", "1 2"])
     assert_maps(spark, numbers.parse_number, {" 12 ": 12.0, "4.5e3": 4500.0, "-.5": -0.5, "+7.": 7.0} | junk)
-    assert_maps(spark, numbers.parse_integer, {"9007199254740993": 2**53 + 1, "3.6e1": 36, "1.5": None, "1e30": None} | junk)
+    whole = {"9007199254740993": 2**53 + 1, "3.6e1": 36, "1.5": None, "1e30": None}
+    assert_maps(spark, numbers.parse_integer, whole | junk)
     assert_maps(spark, numbers.parse_boolean, {"True": True, "fALSE": False, "yes": None, "1": None, " true": None})
 
 
@@ -67,7 +69,8 @@ def test_finite_and_clipped_numbers_keep_gaps_as_null(spark):
 
 
 def test_constants_and_names_survive_the_sql_parser(spark):
-    values = ["it's", "a\\b", "${spark.master}", "é\n😀", "", -(2**63), 0.1, -1e-300, math.inf, True, None, date(2020, 1, 1)]
+    values = ["it's", "a\\b", "${spark.master}", "é\n😀", ""]
+    values += [-(2**63), 0.1, -1e-300, math.inf, True, None, date(2020, 1, 1)]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(1).toDF("a.b `c`").selectExpr(quoted("a.b `c`")).columns == ["a.b `c`"]
 

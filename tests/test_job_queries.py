@@ -70,12 +70,12 @@ def test_ranking_from_csv_treats_dirty_numbers_as_categories(spark, data_dir):
     is_test = cohort.listed_at >= cohort.listed_at.iloc[int(len(cohort) * 0.8)]
     text = {row["column_name"] for row in kinds if row["kind"] == "text"}
     assert "principal_borrowed" in text
-    features = set(NUMERIC + CATEGORICAL)
-    expected = brute_force.scored(cohort[~is_test], cohort[is_test], numeric=features - text, categorical=features & text)
+    train, test, features = cohort[~is_test], cohort[is_test], set(NUMERIC + CATEGORICAL)
+    expected = brute_force.scored(train, test, numeric=features - text, categorical=features & text)
 
     worklist = to_frame(queries.rank_accounts_from_csv(spark, data_dir)).rename(columns={"line_id": "row_id"})
     assert_worklist_matches(worklist, expected)
-    assert set(zip(worklist.split_method, worklist.n_train, worklist.n_test)) == {("temporal", sum(~is_test), sum(is_test))}
+    assert set(zip(worklist.split_method, worklist.n_train, worklist.n_test)) == {("temporal", len(train), len(test))}
 
 
 def test_variants_match_separate_runs(spark, data_dir, sides, tmp_path):
@@ -109,7 +109,8 @@ def test_backtest_matches_a_fresh_fit_for_every_year(spark, data_dir, sides):
         train = dated[years < row["test_year"]]
         test = brute_force.scored(train, dated[years == row["test_year"]])
         assert (row["n_train"], row["n_test"]) == (len(train), len(test))
-        losses = {"lgd_pred": test.lgd_pred.mean(), "realized_loss": test.y_el.sum(), "predicted_loss": test.el_pred.sum()}
+        assert row["lgd_pred"] == pytest.approx(test.lgd_pred.mean())
+        losses = {"realized_loss": test.y_el.sum(), "predicted_loss": test.el_pred.sum()}
         assert_metrics_match(row, brute_force.metrics(test) | losses)
 
 
@@ -131,7 +132,8 @@ def test_daily_refresh_ranks_the_open_book_after_the_feed(spark, data_dir):
         data_dir,
         """SELECT *, principal_borrowed AS ead, lp_net_principal_loss AS loss FROM (
             SELECT * FROM loan_book ANTI JOIN latest_updates USING (listing_key)
-            UNION ALL BY NAME SELECT row_id, latest_updates.* FROM latest_updates LEFT JOIN loan_book USING (listing_key)
+            UNION ALL BY NAME
+            SELECT row_id, latest_updates.* FROM latest_updates LEFT JOIN loan_book USING (listing_key)
         ) WHERE isfinite(principal_borrowed) AND loan_status IS NOT NULL""",
     )
     train, open_loans = brute_force.labelled(loans), loans[loans.loan_status.str.fullmatch("Current|Past Due.*")]

@@ -72,7 +72,8 @@ def test_a_csv_with_other_column_names_gives_the_same_worklist(spark, other_expo
     folders = str(tmp_path / "out"), str(tmp_path / "model")
     result = rank_csv_files(spark, other_export, *folders, RunOptions(k=50), LoanLayout(**OTHER_LAYOUT))
     assert result.report.exposure_column == "Amount (net)"
-    assert_same_rows(result.worklist.toDF(*plain_run.worklist.columns).drop("row_id"), plain_run.worklist.drop("row_id"))
+    renamed = result.worklist.toDF(*plain_run.worklist.columns)
+    assert_same_rows(renamed.drop("row_id"), plain_run.worklist.drop("row_id"))
 
 
 def test_a_bare_table_falls_back_and_a_rerun_replaces_only_the_outputs(loans, tmp_path):
@@ -101,8 +102,8 @@ def test_a_variant_run_again_replaces_its_own_row(loans, tmp_path):
 @pytest.mark.parametrize("snapshot", [False, True])
 def test_each_side_of_the_training_table_reads_alone(spark, loans, tmp_path, snapshot):
     split = temporal_split(label_cohort(loans.selectExpr("*", "1D AS amount_delinquent", "'x' AS novelty")))
-    write_training_table(split, str(tmp_path / "table"), snapshot)
-    test = spark.read.parquet(str(tmp_path / "table" / "side=test"))
+    write_training_table(split, str(tmp_path), snapshot)
+    test = spark.read.parquet(str(tmp_path / "training_table" / "side=test"))
     assert test.count() == split.n_test
     assert "novelty" in test.columns
     assert ("amount_delinquent" in test.columns) == snapshot

@@ -35,7 +35,9 @@ def metrics_of(scored, k):
     return tuple(evaluate(scored, contact_order(), k).select(*METRICS).first())
 
 
-@pytest.mark.parametrize("k, at_k", [(0, (0, 0, None)), (2, (1000, 0.5, 1.5)), (3, (1600, 0.8, 1.6)), (500, (2000, 1, 1))])
+@pytest.mark.parametrize(
+    "k, at_k", [(0, (0, 0, None)), (2, (1000, 0.5, 1.5)), (3, (1600, 0.8, 1.6)), (500, (2000, 1, 1))]
+)
 def test_all_six_metrics(scored, k, at_k):
     assert metrics_of(scored, k) == pytest.approx((13 / 18, 34 / 45, 0.225, *at_k))
 
@@ -55,6 +57,10 @@ def test_a_target_that_is_met_exactly_needs_no_further_account(scored):
 def test_without_rows_every_report_keeps_its_shape(scored):
     nothing, order = scored.where("ead < 0"), contact_order()
     assert metrics_of(nothing, 2) == (None, None, None, 0, None, None)
-    reports = {3: metrics_at_capacities(nothing, order), 100: capture_curve(nothing, order), 6: compare_orders(nothing, {"x": order})}
+    reports = {
+        3: metrics_at_capacities(nothing, order),
+        6: compare_orders(nothing, {"expected_loss": order}),
+        100: capture_curve(nothing, order),
+    }
     for n_rows, report in reports.items():
         assert report.select("k", "loss_at_k", "capture_at_k", "lift_at_k").collect() == [(0, 0, None, None)] * n_rows

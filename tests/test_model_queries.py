@@ -39,7 +39,8 @@ def test_reported_weights_reach_the_minimum(spark, request, folder):
     assert list(grades.category) == sorted(set(train.risk_grade.dropna()))
     reached = brute_force.objective(vectors, labels, table.weight.iloc[0], table.weight.to_numpy()[1:])
     assert list(table.objective) == pytest.approx([reached] * len(table), rel=1e-10)
-    assert reached == pytest.approx(brute_force.objective(vectors, labels, *brute_force.fit_logistic(vectors, labels)), rel=1e-8)
+    minimum = brute_force.objective(vectors, labels, *brute_force.fit_logistic(vectors, labels))
+    assert reached == pytest.approx(minimum, rel=1e-8)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
@@ -64,7 +65,8 @@ def test_calibration_of_the_given_score(spark, request, like_a_cluster, folder):
     result = to_frame(queries.isotonic_calibration(spark, folder)).sort_values("score")
     assert sorted(result.row_id) == sorted(test.row_id)
     assert result.pd_calibrated.is_monotonic_increasing
-    np.testing.assert_allclose(result.pd_calibrated, brute_force.isotonic(train.pd_pred, train.y_pd, result.score), atol=1e-12)
+    expected = brute_force.isotonic(train.pd_pred, train.y_pd, result.score)
+    np.testing.assert_allclose(result.pd_calibrated, expected, atol=1e-12)
 
 
 def test_boosted_trees_keep_up_with_the_logistic_model(spark, data_dir, sides):

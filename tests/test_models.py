@@ -14,10 +14,11 @@ from lossrank.cohort.outcomes import Outcomes
 from lossrank.cohort.splits import temporal_split
 from lossrank.features.encoder import learn_encoder
 from lossrank.features.roles import Features, select_features
-from lossrank.models import logistic
+from lossrank.models import design, fitting
+from lossrank.models.fitting import fit_logistic
 from lossrank.models.isotonic import fit_isotonic
 from lossrank.models.lgd import with_loan_lgd
-from lossrank.models.logistic import Problem, fit_logistic
+from lossrank.models.logistic import Problem
 from lossrank.models.loss_model import load_lgd, train_loss_model
 from lossrank.models.reasons import with_reasons
 from lossrank.models.survival import with_default_horizons
@@ -44,7 +45,8 @@ def test_encoding_uses_training_statistics_only(spark):
     encoder = learn_encoder(train, select_features(train))
     assert (encoder.medians, list(encoder.modes), encoder.n_slots) == ({"x": 2.5, "flag": 1.0}, ["c", "single"], 6)
 
-    rows = small_table(spark, [(None, 5.0, None, None, "z", "only"), (-0.0, 5.0, False, "unseen", "z", "other")], schema)
+    gaps, zeros = (None, 5.0, None, None, "z", "only"), (-0.0, 5.0, False, "unseen", "z", "other")
+    rows = small_table(spark, [gaps, zeros], schema)
     vectors = encoder.sparse_vectors(rows).orderBy("single").select("slots", "slot_values").collect()
     assert [tuple(vector) for vector in vectors] == [([0, 1, 2, 5], [2.5, 1.0, 1.0, 1.0]), ([], [])]
 
@@ -53,14 +55,15 @@ def test_encoding_uses_training_statistics_only(spark):
     "limits, tolerance",
     [
         ([], 1e-7),
-        ([(logistic, "MAX_FETCHED_CELLS"), (lookup, "BROADCAST_BYTES")], 1e-7),
-        ([(logistic, "MAX_NEWTON_SLOTS")], 1e-3),
+        ([(design, "MAX_FETCHED_CELLS", 0), (lookup, "BROADCAST_BYTES", 0)], 1e-7),
+        ([(fitting, "MAX_NEWTON_SLOTS", 35)], 1e-7),
+        ([(fitting, "MAX_NEWTON_SLOTS", 0)], 1e-3),
     ],
-    ids=["small", "summed and joined on the cluster", "too wide for Newton"],
+    ids=["small", "summed and joined on the cluster", "one problem at a time", "too wide for Newton"],
 )
 def test_every_way_of_fitting_finds_the_same_optimum(split, like_a_cluster, monkeypatch, limits, tolerance):
-    for module, limit in limits:
-        monkeypatch.setattr(module, limit, 0)
+    for limit in limits:
+        monkeypatch.setattr(*limit)
     features, train = select_features(split.cohort), to_frame(split.train)
     encoder = learn_encoder(split.train, features)
     vectors = brute_force.dense_vectors(train, train, features.numeric, features.categorical)
@@ -71,7 +74,8 @@ def test_every_way_of_fitting_finds_the_same_optimum(split, like_a_cluster, monk
         intercept, weights = brute_force.fit_logistic(vectors[rows], labels, problem.penalty)
         minimum = brute_force.objective(vectors[rows], labels, intercept, weights, problem.penalty)
         assert model.objective == pytest.approx(minimum, rel=1e-6)
-        np.testing.assert_allclose(model.intercept + vectors @ model.weights, intercept + vectors @ weights, atol=tolerance)
+        log_odds = model.intercept + vectors @ model.weights
+        np.testing.assert_allclose(log_odds, intercept + vectors @ weights, atol=tolerance)
 
 
 @pytest.mark.parametrize(
@@ -83,7 +87,8 @@ def test_awkward_features_converge(split, feature):
     [model] = fit_logistic(train, [Problem(learn_encoder(train, Features(("x",), ())), 0.3)], split.n_train)
     rows = to_frame(train)
     centred, labels = (rows[["x"]] - rows.x.median()).to_numpy(), rows.y_pd.to_numpy()
-    assert model.objective <= brute_force.objective(centred, labels, *brute_force.fit_logistic(centred, labels)) * 1.0001
+    minimum = brute_force.objective(centred, labels, *brute_force.fit_logistic(centred, labels))
+    assert model.objective <= minimum * 1.0001
 
 
 def test_an_extreme_value_does_not_hide_what_its_feature_tells(split):
@@ -98,10 +103,13 @@ def test_an_extreme_value_does_not_hide_what_its_feature_tells(split):
 def test_isotonic_curve_pools_ties_interpolates_and_levels_off(spark):
     rows = small_table(spark, [(1.0, 0), (2.0, 1), (2.0, 0), (3.0, 0), (4.0, 1)], "score double, y_pd bigint")
     probes = small_table(spark, [(0.0,), (1.5,), (2.5,), (3.5,), (4.0,), (9.0,)], "score double")
-    values = [row[0] for row in probes.selectExpr(fit_isotonic(rows, "score").at("score")).collect()]
-    assert values == pytest.approx([0, 1 / 6, 1 / 3, 2 / 3, 1, 1])
-    assert probes.selectExpr(fit_isotonic(rows.where("score = 2"), "score").at("score")).distinct().collect() == [(0.5,)]
-    assert probes.selectExpr(fit_isotonic(rows.where("false"), "score").at("score")).distinct().collect() == [(None,)]
+
+    def fitted(known):
+        return [row[0] for row in probes.selectExpr(fit_isotonic(known, "score").at("score")).collect()]
+
+    assert fitted(rows) == pytest.approx([0, 1 / 6, 1 / 3, 2 / 3, 1, 1])
+    assert fitted(rows.where("score = 2")) == [0.5] * 6
+    assert fitted(rows.where("false")) == [None] * 6
 
 
 def test_training_needs_enough_rows_of_both_classes(spark):
@@ -145,7 +153,8 @@ def test_a_reason_is_the_change_in_log_odds_when_its_feature_turns_typical(split
         return to_frame(model.score(loans)).set_index("row_id").eval("log(pd_pred / (1 - pd_pred))")
 
     blanked = {name: split.test.withColumn(name, F.when(F.lit(False), split.test[name])) for name in features}
-    effects = pd.DataFrame({name: log_odds(loans) for name, loans in blanked.items()}).rsub(log_odds(split.test), axis=0)
+    as_given = log_odds(split.test)
+    effects = pd.DataFrame({name: as_given - log_odds(loans) for name, loans in blanked.items()})
     reasons = to_frame(with_reasons(split.test, model.default_model, n_reasons=2)).sort_values("reason_no")
     assert set(reasons.row_id) == set(effects.index)
     for row_id, listed in reasons.groupby("row_id"):

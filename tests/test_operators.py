@@ -87,7 +87,8 @@ def test_order_statistics_of_several_series_and_subsets(skewed):
         for name, result in zip(series[1:], results, strict=True):
             values = sorted(row[name] for row in members)
             assert result.n == len(values)
-            assert [pick.value for pick in result.picks] == (values and [values[0], values[len(values) // 3], values[-1]])
+            expected = [values[0], values[len(values) // 3], values[-1]] if values else []
+            assert [pick.value for pick in result.picks] == expected
             for pick in result.picks:
                 assert pick.amounts_below == [sum(row["id"] for row in members if row[name] < pick.value)]
 

@@ -82,7 +82,8 @@ def accounts(spark):
 def test_a_worklist_reads_back_unchanged_and_replaces_the_last(spark, accounts, tmp_path, k, dropped):
     export_worklist(accounts, contact_order("-el_pred"), str(tmp_path), k)
     ranked = export_worklist(accounts.drop(*dropped), contact_order(), str(tmp_path), k).drop("row_id")
-    assert_same_rows(read_worklist(spark, worklist_path(str(tmp_path), k), ranked.drop("rank").schema), ranked, tolerance=0)
+    read_back = read_worklist(spark, worklist_path(str(tmp_path), k), ranked.drop("rank").schema)
+    assert_same_rows(read_back, ranked, tolerance=0)
     [file] = (tmp_path / f"top_{k}_ranked_accounts").glob("*.csv")
     assert file.read_text().splitlines()[0] == ",".join(ranked.columns[1:])
 
@@ -90,8 +91,8 @@ def test_a_worklist_reads_back_unchanged_and_replaces_the_last(spark, accounts,
 def test_teams_with_similar_names_get_files_of_their_own(spark, tmp_path):
     teams = [None, "", "Häv", "HÄV", "Häv ", "a/b"]
     ranked = small_table(spark, [(team, rank) for rank in (2, 3, 1) for team in teams], "region string, rank bigint")
-    write_team_worklists(ranked, "region", str(tmp_path / "lists"))
-    files = [list(csv.DictReader(path.read_text().splitlines())) for path in tmp_path.glob("lists/*/*.csv")]
+    write_team_worklists(ranked, "region", str(tmp_path))
+    files = [list(csv.DictReader(path.read_text().splitlines())) for path in tmp_path.glob("team_worklists/*/*.csv")]
     assert [[record["rank"] for record in file] for file in files] == [["1", "2", "3"]] * len(teams)
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lossrank.cohort.labels import is_open, label_cohort
+from lossrank.cohort.labels import is_open
 from lossrank.cohort.queries import book_split
 from lossrank.models.loss_model import train_loss_model
 from lossrank.plans.production import train_on_all_resolved
@@ -85,12 +85,14 @@ def updates(*rows):
 
 
 def test_lgd_follows_recoveries_and_reopened_loans(operator):
-    operator.deliver(updates((1, 1, "a", "Defaulted", 0.8), (2, 2, "b", "Chargedoff", 0.4), (3, 5, "c", "Completed", 0.0)))
+    defaults = (1, 1, "a", "Defaulted", 0.8), (2, 2, "b", "Chargedoff", 0.4)
+    operator.deliver(updates(*defaults, (3, 5, "c", "Completed", 0.0)))
     monitor_lgd(operator.feed, operator.out_dir).awaitTermination()
     assert tuple(operator.output("lgd").first()) == ("A", 3, 2, pytest.approx(0.6), 1200)
 
-    recovery, reopened, stale = (4, 1, "a", "Defaulted", 0.5), (5, 3, "b", "Current", 0.1), (6, 4, "c", "Defaulted", 1.0)
-    operator.deliver(updates(recovery, reopened, stale, (7, None, "d", "Defaulted", 1.0)))
+    recovery, reopened = (4, 1, "a", "Defaulted", 0.5), (5, 3, "b", "Current", 0.1)
+    stale, undated = (6, 4, "c", "Defaulted", 1.0), (7, None, "d", "Defaulted", 1.0)
+    operator.deliver(updates(recovery, reopened, stale, undated))
     operator.lose_last_commit(0)
     monitor_lgd(operator.feed, operator.out_dir).awaitTermination()
     assert operator.output("lgd").collect() == [("A", 2, 1, 0.5, 500)]
