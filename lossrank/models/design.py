@@ -16,7 +16,7 @@ from lossrank.functions.text import quoted
 from lossrank.models import partial_sums
 from lossrank.models.logistic import LogisticModel, Problem
 from lossrank.models.partial_sums import BLOCKS_SCHEMA, GAP, SUMS_SCHEMA, Point, pack, score_held_out, sum_partition
-from lossrank.runtime import sized_for_passes
+from lossrank.runtime import full_width, sized_for_passes
 
 # The task code travels with each job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(partial_sums)
@@ -46,7 +46,7 @@ class Design:
             *(f"double({target}) AS {alias}" for target, alias in self._targets.items()),
             *map(quoted, kept),
         )
-        self._blocks, self._n_tasks = sized_for_passes(self.table.mapInArrow(pack, BLOCKS_SCHEMA), n_rows)
+        self._blocks, self._n_partitions = sized_for_passes(self.table.mapInArrow(pack, BLOCKS_SCHEMA), n_rows)
 
     def __enter__(self) -> Design:
         self._blocks.persist()
@@ -72,8 +72,9 @@ class Design:
         """One pass: for each given fit, its table of curvature, gradient and loss at its coefficients."""
         points = {fit: self.point(fit, at) for fit, at in coefficients.items()}
         widths = {fit: len(at) + 1 for fit, at in coefficients.items()}
-        sums = self._blocks.mapInArrow(partial(sum_partition, points), SUMS_SCHEMA)
-        if self._n_tasks * sum(width**2 // 2 for width in widths.values()) > MAX_FETCHED_CELLS:
+        n_tasks = min(self._n_partitions, full_width(self.table.sparkSession))
+        sums = self._blocks.coalesce(n_tasks).mapInArrow(partial(sum_partition, points), SUMS_SCHEMA)
+        if n_tasks * sum(width**2 // 2 for width in widths.values()) > MAX_FETCHED_CELLS:
             sums = sums.groupBy("fit", "cell").agg(F.sum("value"))
         fits, cells, values = (column.to_numpy() for column in sums.toArrow().columns)
         return {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrank.functions.text import is_in
-from lossrank.runtime import shuffle_partitions
+from lossrank.runtime import full_width
 
 # The largest lookup table that is broadcast, and the bytes that a row takes besides its texts.
 BROADCAST_BYTES = 64 << 20
@@ -41,7 +41,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), F.expr(matches), "left")
 
     hot_keys = rows.selectExpr(f"{key} AS key").dropna().freqItems(["key"], HOT_SHARE).first()[0]
-    n_salts = shuffle_partitions(rows.sparkSession)
+    n_salts = full_width(rows.sparkSession)
     salt = f"if({key} IS NULL OR {is_in(key, hot_keys)}, spark_partition_id() % {n_salts}, 0)"
     copies = f"explode(sequence(0, if({is_in(lookup_key, hot_keys)}, {n_salts - 1}, 0)))"
     return (

@@ -24,10 +24,10 @@ LATIN_1 = "ISO-8859-1"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` as a table of files. A file's path serves as its ``file_id``."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("path AS file_id", "_metadata.file_name AS file_name", "content AS file_bytes")
+def read_files(spark: SparkSession, path: str, only_files: str = "true") -> DataFrame:
+    """The files at ``path`` whose ``_metadata`` meets ``only_files``. A file's path serves as its ``file_id``."""
+    files = spark.read.format("binaryFile").load(path).where(only_files)
+    return files.selectExpr("_metadata.file_path AS file_id", "_metadata.file_name", "content AS file_bytes")
 
 
 def open_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:

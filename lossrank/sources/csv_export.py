@@ -15,7 +15,6 @@ from lossrank.functions.csv_fields import is_well_formed, null_missing, split_fi
 from lossrank.functions.numbers import is_number, parse_as, parse_boolean
 from lossrank.functions.text import literal, named, quoted
 from lossrank.operators.lookup import lookup_join, measured_bytes
-from lossrank.operators.order_statistics import magnitude_cell, order_statistics
 from lossrank.operators.running_totals import running_totals
 from lossrank.runtime import concurrently, materialize, small_table
 from lossrank.sources.tables import LOAN_FIELDS, scratch_table, write_table
@@ -23,9 +22,12 @@ from lossrank.sources.tables import LOAN_FIELDS, scratch_table, write_table
 IS_DATA_LINE = "(line_no != 1 AND line_text != '')"
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The numbered lines of the files at ``path``, which are read in the order of their names."""
-    located = locate_lines(spark.read.text(path, lineSep="\n"), encoding)
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8", only_files: str = "true") -> DataFrame:
+    """The numbered lines of the files at ``path``, in the order of their paths.
+
+    ``only_files`` is a condition on ``_metadata``; files that fail it are not opened.
+    """
+    located = locate_lines(spark.read.text(path, lineSep="\n").where(only_files), encoding)
     return number_lines(scratch_table(with_serials(located), "lines"))
 
 
@@ -68,15 +70,18 @@ def number_lines(landed: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(lines: DataFrame, width: int, limit: int | None = None) -> DataFrame:
-    """The sound lines, or the first ``limit`` of them, with ``fields`` in place of their text.
+def sound_lines(lines: DataFrame, width: int) -> DataFrame:
+    """The data lines that close their quotes and have no more than ``width`` fields."""
+    return lines.where(f"{IS_DATA_LINE} AND {is_well_formed('line_text', width)}")
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Lines with ``fields`` in place of their text. Missing tokens are null, as is any field past the end."""
+    return lines.withColumn("fields", F.expr(null_missing(split_fields("line_text")))).drop("line_text")
 
-    Missing tokens are null. A short line is accepted: reading past its end gives null as well.
-    """
-    sound = lines.where(IS_DATA_LINE).where(is_well_formed("line_text", width))
-    if limit is not None:
-        sound = first_records(sound, limit)
-    return sound.withColumn("fields", F.expr(null_missing(split_fields("line_text")))).drop("line_text")
+
+def accepted_records(lines: DataFrame, width: int) -> DataFrame:
+    return with_fields(sound_lines(lines, width))
 
 
 def rejected_lines(lines: DataFrame, width: int) -> DataFrame:
@@ -86,19 +91,6 @@ def rejected_lines(lines: DataFrame, width: int) -> DataFrame:
     return broken.select("file_name", "line_no", *named(reason=reason), "line_text")
 
 
-def first_records(records: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` rows with the lowest ``line_id``, as a filter that the scan can skip files with."""
-    if limit < 0:
-        raise ValueError(f"The row limit must not be negative, but is {limit}.")
-    [[left_out]] = order_statistics(
-        records,
-        ["line_id"],
-        lambda _, n: [limit] if limit < n else [],
-        coarse_cell=lambda line_id: magnitude_cell(f"double({line_id})"),
-    )
-    return records.where(f"line_id < {literal(left_out.picks[0].value)}") if left_out.picks else records
-
-
 def typed_records(records: DataFrame, types: Mapping[str, str], *also: str) -> DataFrame:
     """``line_id``, one typed column per field, and the ``also`` expressions. Unreadable fields are null."""
     columns = [

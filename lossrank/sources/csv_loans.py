@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.csv_fields import split_fields
-from lossrank.functions.text import named
+from lossrank.functions.text import literal, named
+from lossrank.operators.order_statistics import high_bits_cell, order_statistics
 from lossrank.operators.running_totals import running_totals
 from lossrank.runtime import materialize
 from lossrank.sources.branch_files import open_files, read_files, sound_records
-from lossrank.sources.csv_export import accepted_records, column_kinds, first_records, read_lines, typed_records
+from lossrank.sources.csv_export import accepted_records, column_kinds, read_lines, typed_records
 from lossrank.sources.tables import scratch_table
 
 _TYPE_OF_KIND = {"text": "string", "numeric": "double", "boolean": "boolean"}
@@ -32,17 +34,48 @@ def read_csv_loans(
     ``multi_line`` allows line breaks inside quotes. Each file is then scanned by one task and must be
     under 2 GB; without it, files of any size are split.
     """
-    if multi_line:
-        opened = open_files(read_files(spark, path), encoding)
-        names = shared_header(opened)
-        numbered = running_totals(sound_records(opened).drop("header"), ["file_id", "place"], {"line_id": "1L"})
-        records = materialize(numbered.select("line_id", "fields"))
-        records = records if row_limit is None else first_records(records, row_limit)
-    else:
-        lines = read_lines(spark, path, encoding)
-        names = shared_header(lines.where("line_no = 1").select(*named(header=split_fields("line_text"))))
-        records = accepted_records(lines, len(names), row_limit)
-    return infer_loans(records, names, layout)
+    read = partial(_multi_line_records if multi_line else _single_line_records, spark, path, encoding)
+    if row_limit is None:
+        return infer_loans(*read("true"), layout)
+    if row_limit < 0:
+        raise ValueError(f"The row limit must not be negative, but is {row_limit}.")
+    for only_files in _leading_files(spark, path):
+        records, names = read(only_files)
+        if only_files == "true" or records.count() >= row_limit:
+            break
+    return infer_loans(first_records(records, row_limit), names, layout)
+
+
+def _single_line_records(spark: SparkSession, path: str, encoding: str, only_files: str) -> tuple[DataFrame, list[str]]:
+    lines = read_lines(spark, path, encoding, only_files)
+    names = shared_header(lines.where("line_no = 1").select(*named(header=split_fields("line_text"))))
+    return accepted_records(lines, len(names)), names
+
+
+def _multi_line_records(spark: SparkSession, path: str, encoding: str, only_files: str) -> tuple[DataFrame, list[str]]:
+    opened = open_files(read_files(spark, path, only_files), encoding)
+    names = shared_header(opened)
+    records = materialize(sound_records(opened).drop("header"))
+    return running_totals(records, ["file_id", "place"], {"line_id": "1L"}), names
+
+
+def _leading_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Conditions for the first 1, 8, 64, ... files and at last for all, so that a trial run opens few."""
+    listing = spark.read.format("binaryFile").load(path).where("length > 0").select("_metadata.file_path")
+    n_files, n_leading = listing.count(), 1
+    while n_leading < n_files:
+        last = listing.orderBy("file_path").limit(n_leading).selectExpr("max(file_path)").first()[0]
+        yield f"_metadata.file_path <= {literal(last)}"
+        n_leading *= 8
+    yield "true"
+
+
+def first_records(records: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the lowest ``line_id``, by a filter, so that any limit stays distributed."""
+    [[left_out]] = order_statistics(
+        records, ["line_id"], lambda _, n: [limit] if limit < n else [], coarse_cell=high_bits_cell(24)
+    )
+    return records.where(f"line_id < {literal(left_out.picks[0].value)}") if left_out.picks else records
 
 
 def shared_header(files: DataFrame) -> list[str]:

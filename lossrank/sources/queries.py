@@ -10,7 +10,14 @@ from lossrank.functions.text import assigned
 from lossrank.operators.top_k import top_k
 from lossrank.runtime import new_folder
 from lossrank.sources.branch_files import load_branch_files, open_files
-from lossrank.sources.csv_export import accepted_records, column_kinds, load_export, typed_records
+from lossrank.sources.csv_export import (
+    accepted_records,
+    column_kinds,
+    load_export,
+    sound_lines,
+    typed_records,
+    with_fields,
+)
 from lossrank.sources.tables import LOAN_FIELDS, loan_book, read_table
 
 PREVIEW_RECORDS = 5_000
@@ -59,7 +66,8 @@ def csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_first_rows(spark: SparkSession, sf_dir: str, limit: int = PREVIEW_RECORDS) -> DataFrame:
     """The first sound records of the export, across its files, for a quick look."""
-    first = top_k(export_records(spark, sf_dir), ["line_id"], limit)
+    lines = sound_lines(read_table(spark, sf_dir, "export_lines"), len(LOAN_FIELDS))
+    first = with_fields(top_k(lines, ["line_id"], limit))
     return _with_listed_at(typed_records(first, LOAN_FIELDS, "rank AS record_no")).select(
         "record_no", "line_id", "listing_key", "listed_at", "loan_status", "principal_borrowed"
     )

@@ -47,6 +47,14 @@ def test_types_are_inferred_from_the_records_read(spark, tmp_path, multi_line):
     assert [row["late.junk"] for row in read_csv_loans(spark, **reading, row_limit=1).collect()] == [1.0]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_row_limit_spans_files_and_leaves_later_ones_unread(spark, tmp_path, multi_line):
+    files = {f"part {number}.csv": f"n\n{number}\n".encode() for number in range(8)}
+    inbox = write_files(tmp_path, files | {"part 1.csv": b'n\n"broken\n', "z.csv": b"another header\n"})
+    loans = read_csv_loans(spark, inbox, row_limit=3, multi_line=multi_line)
+    assert [row.n for row in loans.orderBy("row_id").collect()] == [0, 2, 3]
+
+
 def test_quoted_line_breaks_and_a_byte_order_mark(spark, tmp_path):
     inbox = write_files(tmp_path, {"x.csv": '\ufeff"note",n\r\n"one\r\ntwo",2\r\n'.encode()})
     assert read_csv_loans(spark, inbox, multi_line=True).first().asDict() == {"row_id": 1, "note": "one\r\ntwo", "n": 2}
