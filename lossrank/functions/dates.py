@@ -23,7 +23,7 @@ def parse_time(text: str) -> str:
     """Text as a UTC time; null for any other text and for impossible dates.
 
     The layouts are ``MM/DD/YYYY`` and ``YYYY-MM-DD``. The latter may be followed by a time, a fraction,
-    and ``Z`` or an offset. Each value is judged alone, so one column may mix them. The patterns come
+    and ``Z`` or an offset. Each value is read alone, so one column may mix them. The patterns come
     first because a cast alone would also read ``2019`` and would drop an offset.
     """
     value = f"trim({text})"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +14,8 @@ from lossrank.functions.numbers import sigmoid
 from lossrank.functions.text import named, quoted
 from lossrank.models.design import Design
 from lossrank.models.fitting import solve
-from lossrank.models.isotonic import IsotonicCurve, fit_isotonic
+from lossrank.models.isotonic import IsotonicCurve, fit_isotonic_by
 from lossrank.models.logistic import LogisticModel, Problem
-from lossrank.runtime import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -82,10 +80,10 @@ def fit_default_models(
     """
     ensembles = [_problems(Problem(encoder, outcomes.default_rate), calibrated) for encoder, calibrated in variants]
     problems = [problem for ensemble in ensembles for problem in ensemble]
-    to_calibrate = [fit for fit, problem in enumerate(problems) if problem.held_out != Problem.held_out]
+    with_fold = [fit for fit, problem in enumerate(problems) if problem.held_out != Problem.held_out]
     with Design(train, problems, outcomes.n_rows, kept=["y_pd"]) as design:
         models = solve(design)
-        curves = _calibrate(design.held_out_scores(models), to_calibrate) if to_calibrate else {}
+        curves = fit_isotonic_by(design.held_out_scores(models), "log_odds", "fit", with_fold) if with_fold else {}
     members = (Member(model, curves.get(fit)) for fit, model in enumerate(models))
     return [DefaultModel([next(members) for _ in ensemble]) for ensemble in ensembles]
 
@@ -95,9 +93,3 @@ def _problems(on_all_rows: Problem, calibrated: bool) -> list[Problem]:
         return [on_all_rows]
     folds = (f"calibration_fold = {fold}" for fold in range(N_FOLDS))
     return [replace(on_all_rows, weight=f"NOT {fold}", held_out=fold) for fold in folds]
-
-
-def _calibrate(held_out: DataFrame, fits: Sequence[int]) -> dict[int, IsotonicCurve]:
-    scores = materialize(held_out)
-    jobs = [partial(fit_isotonic, scores.where(f"fit = {fit}"), "log_odds") for fit in fits]
-    return dict(zip(fits, concurrently(scores.sparkSession, jobs), strict=True))

@@ -29,7 +29,7 @@ class Design:
     """The rows of problems that share a vocabulary, cached for the length of a ``with`` block.
 
     A row is its numbers and one position per categorical feature. Gaps are left open, since each problem
-    has its own fills. The ``kept`` columns come along, so that held-out rows can be scored and judged
+    has its own fills. The ``kept`` columns come along, so that held-out rows can be scored and evaluated
     without reading the source again. ``n_rows`` only sizes the partitions.
     """
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 
 from lossrank.functions.text import array_of, named, number_array
+from lossrank.runtime import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -32,11 +35,22 @@ class IsotonicCurve:
 
 
 def fit_isotonic(rows: DataFrame, score: str) -> IsotonicCurve:
-    """Fit ``y_pd`` against a non-null score expression.
+    """Fit ``y_pd`` against a non-null score expression."""
+    return fit_isotonic_by(rows, score, "0", [0])[0]
+
+
+def fit_isotonic_by(rows: DataFrame, score: str, key: str, groups: Sequence[int]) -> dict[int, IsotonicCurve]:
+    """One curve for each of the ``groups`` that the integer expression ``key`` puts rows in.
 
     Equal scores are pooled first, so a very common score is one point. MLlib then fits ranges of the
     score in parallel, and only their steps meet in the final merge.
     """
-    points = rows.groupBy(*named(score=f"double({score})")).agg(*named(rate="avg(y_pd)", n_rows="count(*)"))
-    fitted = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="n_rows").fit(points)
-    return IsotonicCurve(fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist())
+    pooled = rows.groupBy(*named(key=f"int({key})", score=f"double({score})"))
+    points = materialize(pooled.agg(*named(rate="avg(y_pd)", n_rows="count(*)")))
+
+    def fit(group: int) -> IsotonicCurve:
+        regression = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="n_rows")
+        fitted = regression.fit(points.where(f"key = {group}"))
+        return IsotonicCurve(fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist())
+
+    return dict(zip(groups, concurrently(rows.sparkSession, [partial(fit, group) for group in groups]), strict=True))

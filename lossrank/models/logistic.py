@@ -19,7 +19,7 @@ class Problem:
 
     ``label`` lies in 0..1, and rows whose ``weight`` is 0, false or null take no part. ``base_rate`` is
     roughly the mean label, where the search starts; it lies strictly between 0 and 1. ``held_out`` marks
-    the rows on which the fit is to be judged or calibrated.
+    the rows on which the fit is to be evaluated or calibrated.
     """
 
     encoder: Encoder
@@ -50,7 +50,7 @@ class LogisticModel:
         return " + ".join([literal(self.intercept), *self.terms(numbers, positions)])
 
     def weight_table(self) -> DataFrame:
-        """``slot``, ``column_name``, ``category`` and ``weight`` for review; the intercept is slot -1."""
+        """``slot``, ``column_name``, ``category`` and ``weight`` as a table; the intercept is slot -1."""
         vocabulary = self.encoder.vocabulary.table
         spark, schema = vocabulary.sparkSession, "slot bigint, column_name string"
         numbers = small_table(spark, enumerate([None, *self.encoder.medians], start=-1), schema)

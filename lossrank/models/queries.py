@@ -39,7 +39,7 @@ def _held_out_scores(split: Split, options: RunOptions = OPTIONS) -> DataFrame:
 
 
 def pd_model_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The weights of the logistic default model, for review, and the objective that they reach."""
+    """The weights of the logistic default model, slot by slot, and the objective that they reach."""
     [member] = train_loss_model(book_split(spark, sf_dir)).default_model.members
     return member.logistic.weight_table().withColumns(assigned(objective=literal(member.logistic.objective)))
 
