@@ -127,9 +127,11 @@ def test_saved_model_scores_every_open_loan(spark, data_dir, sides):
     np.testing.assert_allclose(result.el_pred, result.pd_pred * expected.lgd_pred[0] * expected.ead.to_numpy())
 
 
-def test_daily_refresh_ranks_the_open_book_after_the_feed(spark, data_dir):
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_daily_refresh_ranks_the_open_book_after_the_feed(spark, request, folder):
+    folder = request.getfixturevalue(folder)
     loans = brute_force.frame(
-        data_dir,
+        folder,
         """SELECT *, principal_borrowed AS ead, lp_net_principal_loss AS loss FROM (
             SELECT * FROM loan_book ANTI JOIN latest_updates USING (listing_key)
             UNION ALL BY NAME
@@ -137,6 +139,16 @@ def test_daily_refresh_ranks_the_open_book_after_the_feed(spark, data_dir):
         ) WHERE isfinite(principal_borrowed) AND loan_status IS NOT NULL""",
     )
     train, open_loans = brute_force.labelled(loans), loans[loans.loan_status.str.fullmatch("Current|Past Due.*")]
-    worklist = to_frame(queries.refresh_and_rank_open(spark, data_dir))
+    worklist = to_frame(queries.refresh_and_rank_open(spark, folder))
     assert_worklist_matches(worklist, brute_force.scored(train, open_loans))
     assert set(zip(worklist.n_train, worklist.n_open)) == {(len(train), len(open_loans))}
+
+
+def test_ranking_and_reasons_on_skewed_and_awkward_tables(spark, awkward_dir, like_a_cluster):
+    train, test = brute_force.time_split(awkward_dir)
+    assert_worklist_matches(to_frame(queries.rank_accounts(spark, awkward_dir)), brute_force.scored(train, test))
+
+    open_loans = brute_force.frame(awkward_dir, "SELECT * FROM loans WHERE is_open AND ead IS NOT NULL")
+    reasons = to_frame(queries.worklist_reasons(spark, awkward_dir)).sort_values(["rank", "reason_no"])
+    assert list(reasons.row_id.unique()) == list(brute_force.top(brute_force.scored(train, open_loans)).row_id)
+    assert set(reasons.feature.dropna()) <= {*NUMERIC, *CATEGORICAL}

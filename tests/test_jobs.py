@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lossrank import LoanLayout, RunOptions, inspect_loans, rank_csv_files, rank_loans
+from lossrank import LoanLayout, LossModel, RunOptions, inspect_loans, rank_csv_files, rank_loans
 from lossrank.cli import main
 from lossrank.cohort.labels import label_cohort
 from lossrank.cohort.splits import temporal_split
@@ -132,6 +132,15 @@ def test_command_line(spark, other_export, tmp_path, capsys):
     assert "Scored 1200 loans" in capsys.readouterr().out
 
 
+def test_refresh_from_the_command_line(spark, tiny_dir, tmp_path):
+    tables = ["--table", f"{tiny_dir}/loan_book.parquet", "--updates", f"{tiny_dir}/loan_updates.parquet"]
+    main(["refresh", *tables, "--out-dir", str(tmp_path), "--model-dir", str(tmp_path), "--k", "5"])
+    [worklist] = tmp_path.glob("top_5_ranked_accounts/*.csv")
+    header, *accounts = worklist.read_text().splitlines()
+    assert (header, len(accounts)) == ("listing_key,loan_status,pd_pred,lgd_pred,ead,el_pred", 5)
+    assert 0 < LossModel.load(spark, str(tmp_path)).lgd < 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

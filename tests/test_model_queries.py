@@ -6,7 +6,9 @@ import pytest
 
 from lossrank.definitions import sql_definition
 from lossrank.features.queries import economy_at_listing
+from lossrank.functions.text import assigned
 from lossrank.models import queries
+from lossrank.sources.tables import loan_book
 from tests import brute_force
 from tests.support import run_sql, to_frame
 
@@ -94,3 +96,17 @@ def test_default_timing_is_ordered_calibrated_and_discriminating(spark, data_dir
     assert loans.pd_365.mean() == pytest.approx(1 - np.prod(1 - np.array(hazards)), abs=0.05)
     known = loans[loans.defaulted | (loans.days > 365)]
     assert brute_force.auc(known.defaulted & (known.days <= 365), known.pd_365) >= 0.6
+
+
+@pytest.mark.parametrize(
+    "query, prediction",
+    [(queries.pd_boosted, "pd_pred"), (queries.lgd_model, "lgd_pred"), (queries.default_timing_model, "pd_1095")],
+)
+def test_open_ended_models_score_awkward_twins_alike(spark, awkward_dir, tmp_path, query, prediction):
+    book = loan_book(spark, awkward_dir)
+    twins = book.withColumns(assigned(row_id="-row_id", estimated_loss="0.5D", amount_delinquent="1D"))
+    book.union(twins).write.parquet(str(tmp_path / "loan_book.parquet"))
+    result = to_frame(query(spark, str(tmp_path)))
+    assert result[prediction].between(0, 1).all()
+    pairs = result.groupby(result.row_id.abs())[prediction]
+    assert set(zip(pairs.size(), pairs.nunique())) == {(2, 1)}
