@@ -1,9 +1,9 @@
 """Fitting many related logistic regressions at once.
 
 What a fit costs on a large table is its number of passes. Iteratively reweighted least squares, which is
-Newton's method, needs about six where L-BFGS needs a hundred or more, and folds, variants and backtest
-years can all share those six. Its table of curvatures grows with the square of the number of slots, so
-wider problems go to MLlib's L-BFGS.
+Newton's method, reaches the optimum in about six, where L-BFGS takes some two hundred to get as close.
+Folds, variants and backtest years can all share those six. Its table of curvatures grows with the square
+of the number of slots, so wider problems go to MLlib's L-BFGS.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from lossrank.functions.text import literal, named
 from lossrank.models.design import Design, centring_offset
 from lossrank.models.logistic import LogisticModel, Problem
 from lossrank.models.partial_sums import GAP
-from lossrank.runtime import cached
+from lossrank.runtime import materialize
 
 # One task holds at most as many curvatures as a single problem of this width has: 134 MB of them.
 MAX_NEWTON_SLOTS = 4_096
@@ -44,8 +44,7 @@ def solve(design: Design) -> list[LogisticModel]:
     fits = range(len(design.problems))
     n_slots = max(problem.encoder.n_slots for problem in design.problems)
     if n_slots > MAX_NEWTON_SLOTS:
-        with cached(design.table):
-            return [_solve_by_lbfgs(design, fit) for fit in fits]
+        return [_solve_by_lbfgs(design, fit) for fit in fits]
     at_once = MAX_NEWTON_SLOTS**2 // max(n_slots, 1) ** 2
     return [model for first in fits[::at_once] for model in _solve_by_newton(design, fits[first : first + at_once])]
 
@@ -101,7 +100,22 @@ class _NewtonSearch:
 
 
 def _solve_by_lbfgs(design: Design, fit: int) -> LogisticModel:
-    problem, point = design.problems[fit], design.point(fit)
+    problem, examples = design.problems[fit], _weighted_vectors(design, fit)
+    total_weight = examples.agg(F.sum("weight")).first()[0]
+    fitted = LogisticRegression(
+        weightCol="weight",
+        regParam=problem.penalty / total_weight,
+        standardization=False,
+        maxIter=MAX_LBFGS_ITERATIONS,
+        tol=TOLERANCE,
+    ).fit(examples)
+    objective = fitted.summary.objectiveHistory[-1] * total_weight
+    return LogisticModel(problem.encoder, fitted.intercept, fitted.coefficients.toArray().tolist(), objective)
+
+
+def _weighted_vectors(design: Design, fit: int) -> DataFrame:
+    """One problem's rows as MLlib reads them: sparse ``features``, ``label`` and ``weight``."""
+    point = design.point(fit)
     numbers = named(**{name: f"coalesce({name}, {literal(median)})" for name, median in point.medians.items()})
     # Each feature declares one spare category for the one-hot encoder to drop, as it refuses a single one.
     categories = [
@@ -113,18 +127,8 @@ def _solve_by_lbfgs(design: Design, fit: int) -> LogisticModel:
     # MLlib wants labels of 0 or 1, so a fractional label becomes two weighted rows.
     outcomes = f"stack(2, 1D, {point.weight} * {point.label}, 0D, {point.weight} * (1 - {point.label}))"
     examples = design.table.select(*numbers, *categories, F.expr(f"{outcomes} AS (label, weight)")).where("weight > 0")
-    total_weight = examples.agg(F.sum("weight")).first()[0]
-
     one_hot = [OneHotEncoder(inputCol=name, outputCol=f"{name}_indicators") for name in point.categories]
     parts = [*point.medians, *(stage.getOutputCol() for stage in one_hot)]
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=problem.penalty / total_weight,
-        standardization=False,
-        maxIter=MAX_LBFGS_ITERATIONS,
-        tol=TOLERANCE,
-    )
-    pipeline = Pipeline(stages=[*one_hot, VectorAssembler(inputCols=parts, outputCol="features"), regression])
-    fitted = pipeline.fit(examples).stages[-1]
-    objective = fitted.summary.objectiveHistory[-1] * total_weight
-    return LogisticModel(problem.encoder, fitted.intercept, fitted.coefficients.toArray().tolist(), objective)
+    assembly = Pipeline(stages=[*one_hot, VectorAssembler(inputCols=parts, outputCol="features")]).fit(examples)
+    # The assembler names every slot. Left in the lineage, those names would be sent out in every iteration.
+    return materialize(assembly.transform(examples).select("features", "label", "weight").withMetadata("features", {}))
