@@ -15,6 +15,8 @@ OUTCOME_SUMS = {"n_rows": "count(*)", "n_defaults": "count_if(y_pd = 1)", "lgd_s
 
 @dataclass(frozen=True)
 class Outcomes:
+    """Counts and the summed ``y_lgd`` of labelled rows. Those of disjoint sets of rows add up."""
+
     n_rows: int = 0
     n_defaults: int = 0
     lgd_sum: float = 0.0

@@ -20,7 +20,7 @@ from lossrank.evaluation.curves import ORDERED_PAIRS, PAIRS
 from lossrank.evaluation.resampling import RUNS_SCHEMA, draw_counts, summarize_runs
 from lossrank.functions.text import assigned, named, quoted
 from lossrank.operators.running_totals import running_totals
-from lossrank.operators.top_k import Order
+from lossrank.operators.top_k import Order, top_k
 from lossrank.runtime import concurrently, small_table
 
 # The task code travels with each job, so executors do not need this package installed.
@@ -90,7 +90,7 @@ def _resampled_capture(rows: DataFrame, order: Order, k: int, n_rows: int, resam
     quotas = {each.resample: int(k * each.n_rows / n_rows + 0.5) for each in resamples.itertuples()}
     depth = 2 * k + 100
     while True:
-        leaders = rows.orderBy(*order).limit(depth).select("row_hash", "y_el").toArrow()
+        leaders = top_k(rows, order, depth).select("rank", "row_hash", "y_el").toArrow().sort_by("rank")
         reach = {resample: draw_counts(leaders["row_hash"].to_numpy(), resample).cumsum() for resample in quotas}
         if depth >= n_rows or all(reach[resample][-1] >= quota for resample, quota in quotas.items()):
             break

@@ -11,7 +11,7 @@ from lossrank.config import DAILY_CAPACITY
 from lossrank.evaluation.capture import stacked
 from lossrank.evaluation.curves import curve_metrics
 from lossrank.functions.text import as_rows, literal, named, quoted
-from lossrank.operators.top_k import Order
+from lossrank.operators.top_k import Order, top_k
 
 
 def reliability(scored: DataFrame, n_bands: int = 10) -> DataFrame:
@@ -37,7 +37,7 @@ def segment_metrics(scored: DataFrame, order: Order, dimensions: Sequence[str],
     parts = stacked(
         curve_metrics(members, keys),
         members.groupBy(*keys).agg(*named(total_loss="sum(y_el)")),
-        scored.orderBy(*order).limit(k).selectExpr(memberships, "y_el"),
+        top_k(scored, order, k).selectExpr(memberships, "y_el"),
     )
     single = {name: f"max({name})" for name in ("n_rows", "n_defaults", "auc", "ap", "brier", "total_loss")}
     return parts.groupBy(*keys).agg(*named(**single, n_selected="count(y_el)", selected_loss="coalesce(sum(y_el), 0D)"))

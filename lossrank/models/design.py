@@ -46,7 +46,10 @@ class Design:
             *(f"double({target}) AS {alias}" for target, alias in self._targets.items()),
             *map(quoted, kept),
         )
-        self._blocks, self._n_partitions = sized_for_passes(self.table.mapInArrow(pack, BLOCKS_SCHEMA), n_rows)
+        # Rows are placed before they are packed. Which rows share a block depends on their order, so moving
+        # blocks could give a partition other rows when it is recomputed after the loss of an executor.
+        placed, self._n_partitions = sized_for_passes(self.table, n_rows)
+        self._blocks = placed.mapInArrow(pack, BLOCKS_SCHEMA)
 
     def __enter__(self) -> Design:
         self._blocks.persist()

@@ -41,6 +41,8 @@ def train_on_all_resolved(loans: DataFrame, layout: LoanLayout = LAYOUT) -> tupl
 
 @dataclass(frozen=True)
 class Refresh:
+    """The day's worklist and model, and the numbers of loans trained on and ranked."""
+
     worklist: DataFrame
     model: LossModel
     n_train: int

@@ -44,6 +44,8 @@ class RunReport:
 
 @dataclass(frozen=True)
 class RankingRun:
+    """What a ranking run made; all three parts have also been saved."""
+
     worklist: DataFrame
     model: LossModel
     report: RunReport
