@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrank.llm import bpe, packing, sharding
+from lossrank.llm import bpe, packing, page_differencing, quality, sharding, simhash, toxicity, url_filter
+from lossrank.llm.licences import LicenceModel
+from lossrank.llm.tables import constant_table
 from lossrank.runtime import new_folder
 from lossrank.sources.tables import read_table, scratch_table
 
@@ -13,6 +15,62 @@ N_SHARDS = 8
 # The id that closes each document in a packed sequence.
 END_OF_DOCUMENT = 0
 
+# The fifth of the documents whose labels are kept from training, for measuring the toxicity model.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
+# Verdict, host and path of the crawl's URL rules.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and the page that it was differenced against."""
+    return page_differencing.extract_main_text(read_table(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "partner_url", "n_shared_lines"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used: by its own rule, or else by the rules on its aliases."""
+    rules = constant_table(spark, URL_RULES, url_filter.RULE_SCHEMA)
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document declares, with the paragraphs that say so."""
+    docs = read_table(spark, data_dir, "documents")
+    return LicenceModel.train(docs).scan(docs)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was kept from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity_model(docs, data_dir).score(docs)
+    return scores.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {toxicity.THRESHOLD}) AS predicted"
+    )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier that ``docs`` give with the folder's labels, apart from the held-out ones."""
+    return toxicity.ToxicityModel.train(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the base rules and those of its language and source."""
+    return quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the lowest id in its group of near duplicates."""
+    return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
+    )
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""

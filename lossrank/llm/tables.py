@@ -1,4 +1,4 @@
-"""Small constant tables, stored lookup tables, and rows carried whole through an operator."""
+"""Small constant tables, training samples, stored lookup tables, and rows carried whole through an operator."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lossrank.functions.text import quoted
@@ -25,6 +26,12 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: s
     return spark.sql(f"SELECT inline({constant(records, f'array<struct<{schema}>>')})")
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows to train on, drawn by a hash of ``key``. Tasks pass on only about twice as many."""
+    one_in = max(1, rows.count() // max(2 * limit, 1))
+    return rows.where(f"pmod(hash({key}), {one_in}) = 0").orderBy(F.xxhash64(key)).limit(limit)
+
+
 def whole_row(rows: DataFrame) -> str:
     """All columns as one struct, in which their names cannot clash with an operator's own."""
     return f"struct({', '.join(map(quoted, rows.columns))})"
@@ -39,7 +46,10 @@ class Lookup:
 
     @classmethod
     def store(cls, rows: DataFrame, purpose: str) -> Lookup:
-        stored = scratch_table(rows, purpose)
+        return cls.measure(scratch_table(rows, purpose))
+
+    @classmethod
+    def measure(cls, stored: DataFrame) -> Lookup:
         texts = [quoted(name) for name, data_type in stored.dtypes if data_type == "string"]
         return cls(stored, stored.selectExpr(measured_bytes(*texts)).first()[0])
 
