@@ -39,9 +39,9 @@ SIGNALS = {
     "word_length": Signal("try_divide(word_chars, n_words)", 0.6, two_sided=True),
     "symbol_rate": Signal("try_divide(n_symbols, n_words)", 0.02),
     "capital_share": Signal("try_divide(n_capitals, word_chars)", 0.03),
-    "non_letter_share": Signal("try_divide(n_non_letters, word_chars)", 0.04),
+    "non_letter_share": Signal("try_divide(n_non_letters, word_chars)", 0.06),
     "dup_line_share": Signal("try_divide(n_dup_lines, n_lines)", 0.1),
-    "repeat_share": Signal("try_divide(n_repeat_words, n_words)", 0.04),
+    "stutter_share": Signal("try_divide(n_stutters, n_words)", 0.03),
 }
 
 
@@ -134,6 +134,7 @@ def _counts(text: str) -> str:
         "n_symbols": "length(regexp_replace(_non_letters, '[^#*$%&|<>]+', ''))",
         "n_capitals": r"length(regexp_replace(_text, r'\P{Lu}+', ''))",
         "n_non_letters": "length(_non_letters)",
+        "n_stutters": "size(filter(_words, (_word, _at) -> _word = get(_words, _at - 1)))",
         "n_lines": "size(_lines)",
         "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
         "n_repeat_words": _repeated_words("_words"),

@@ -4,13 +4,15 @@ Abuse often names a group, so a plain classifier learns that the name is toxic a
 Here each labelled sentence with an identity term is paired with copies that name other groups, and the fit pays
 for every change of score between them.
 
-The model is a sparse logistic regression on which words and word stems a text contains; stems carry what is learned
-over to other inflections. Spark picks the features and builds the pairs, a bounded sample is fitted in NumPy, and
-scoring is one SQL expression without a shuffle.
+The model is a sparse logistic regression on words and word stems; stems carry what is learned over to other
+inflections. Features can only raise the score, so polite words do not cancel an insult, and a length term allows
+for chance matches in long texts. Spark picks the features and builds the pairs, a bounded sample is fitted in NumPy,
+and scoring is one SQL expression without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,10 +39,16 @@ IDENTITY_GROUPS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 9)
 
-# Counterfactual copies per sentence, and the most steps of a fit.
+# The length term is the logarithm of one plus the distinct words over this number.
+TYPICAL_WORDS = 300
+
+# Counterfactual copies per sentence.
 N_SWAPS = 3
+
+# The steps of a fit before any feature may leave, and the most in all.
+WARM_UP_STEPS = 3
 MAX_STEPS = 60
 
 
@@ -55,7 +63,7 @@ class Training:
 
     max_examples: int = 20_000
     max_features: int = 500
-    sparsity: float = 0.1
+    sparsity: float = 0.3
     fairness: float = 1.0
     identity_groups: tuple[tuple[str, ...], ...] = IDENTITY_GROUPS
 
@@ -65,9 +73,13 @@ TRAINING = Training()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of toxicity: the intercept plus the weight of each feature in the text. Stems end in a hyphen."""
+    """Log-odds of toxicity. A feature found in ``n`` distinct words adds its weight times ``log2(1 + n)``.
+
+    A feature is the beginning of a word, or a whole word followed by a space.
+    """
 
     intercept: float
+    length_weight: float
     weights: dict[str, float]
 
     @classmethod
@@ -81,17 +93,18 @@ class ToxicityModel:
         """
         examples = _examples(docs, labels, id_column, training.max_examples)
         features = _telling_features(examples, training.max_features)
-        slots = _slots(_features("terms"), features)
-        rows = examples.groupBy(*named(slots=f"sort_array({slots})"), "toxic").count().collect()
+        rows = examples.selectExpr(_values("terms", features), _length_term("terms"), "toxic").collect()
         changes = _counterfactual_changes(examples, features, training.identity_groups)
-        *weights, intercept = _fit(sorted(rows), training.fairness * changes, training.sparsity).tolist()
-        return cls(intercept, {feature: weight for feature, weight in zip(features, weights) if weight})
+        *weights, length_weight, intercept = _fit(rows, training.fairness * changes, training.sparsity).tolist()
+        return cls(intercept, length_weight, {name: weight for name, weight in zip(features, weights) if weight})
 
     def probability(self, text: str) -> str:
         """SQL for the score of a whole text. A null or empty text scores by the intercept alone."""
-        slots = _slots(_features(terms(text)), list(self.weights))
-        weight = f"{constant(list(self.weights.values()), 'array<double>')}[_slot]"
-        return f"1 / (1 + exp(-aggregate({slots}, {literal(self.intercept)}, (_sum, _slot) -> _sum + {weight})))"
+        weight = f"{constant(list(self.weights.values()), 'array<double>')}[_entry.key]"
+        entries = f"map_entries({_values('_words', list(self.weights))})"
+        base = f"{literal(self.intercept)} + {literal(self.length_weight)} * {_length_term('_words')}"
+        log_odds = f"aggregate({entries}, {base}, (_sum, _entry) -> _sum + {weight} * _entry.value)"
+        return let(f"1 / (1 + exp(-{log_odds}))", _words=_distinct_terms(text))
 
     def score(self, docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         """The id and ``score`` of every row. Repeated rows and null ids pass through; no rows give no rows."""
@@ -102,18 +115,30 @@ class ToxicityModel:
         return docs.where(f"{self.probability('text')} < {literal(float(threshold))}")
 
 
-def _features(term_list: str) -> str:
-    """The words and their stems. A stem may be listed more than once."""
-    stems = (
-        f"transform(filter(_words, _word -> length(_word) >= {n}), _word -> concat(substr(_word, 1, {n}), '-'))"
-        for n in STEM_LENGTHS
-    )
-    return let(f"concat(_words, {', '.join(stems)})", _words=f"array_distinct({term_list})")
+def _distinct_terms(text: str) -> str:
+    return f"array_distinct({terms(text)})"
+
 
+def _length_term(words: str) -> str:
+    return f"log1p(size({words}) / {TYPICAL_WORDS})"
 
-def _slots(feature_list: str, features: list[str]) -> str:
-    slot = constant_lookup("_feature", {feature: slot for slot, feature in enumerate(features)}, "int")
-    return f"array_distinct(filter(transform({feature_list}, _feature -> {slot}), _slot -> _slot IS NOT NULL))"
+
+def _values(words: str, features: list[str]) -> str:
+    """A map from the index of each feature in the distinct ``words`` to its value, by one lookup per word."""
+    by_opening = defaultdict(list)
+    for slot, feature in enumerate(features):
+        by_opening[feature[: STEM_LENGTHS.start]].append({"start": feature, "slot": slot})
+    candidates = constant_lookup("_opening", by_opening, "array<struct<start:string,slot:int>>")
+    found = let(
+        f"filter({candidates}, _feature -> startswith(concat(_word, ' '), _feature.start)).slot",
+        _opening=f"substr(concat(_word, ' '), 1, {STEM_LENGTHS.start})",
+    )
+    value = "struct(_slots[_end], log2(1 + _end - coalesce(get(_ends, _at - 1), -1)))"
+    return let(
+        f"map_from_entries(transform(_ends, (_end, _at) -> {value}))",
+        _slots=f"sort_array(flatten(filter(transform({words}, _word -> {found}), _found -> _found IS NOT NULL)))",
+        _ends="array_remove(transform(_slots, (_slot, _at) -> if(_slot = get(_slots, _at + 1), -1, _at)), -1)",
+    )
 
 
 def _examples(docs: DataFrame, labels: DataFrame, id_column: str, max_examples: int) -> DataFrame:
@@ -122,22 +147,24 @@ def _examples(docs: DataFrame, labels: DataFrame, id_column: str, max_examples:
     labelled = docs.selectExpr(f"{quoted(id_column)} AS id", "text").join(drawn, "id")
     distinct = labelled.groupBy("text").agg(*named(toxic="max(toxic)"))
     spread = distinct.repartition(min(full_width(docs.sparkSession), max_examples // 1_000 + 1))
-    return scratch_table(spread.selectExpr("*", f"array_distinct({terms('text')}) AS terms"), "toxicity-examples")
+    return scratch_table(spread.selectExpr("*", f"{_distinct_terms('text')} AS terms"), "toxicity-examples")
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
-    """The features of two or more examples whose presence tells most about the label, by log-likelihood."""
+    """The features of two or more toxic examples that speak most for toxicity, by log-likelihood."""
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
 
     def likelihood(toxic: str, clean: str) -> str:
         return " + ".join(f"if({n} > 0, ({n}) * ln(({n}) / ({toxic} + {clean})), 0)" for n in (toxic, clean))
 
     gain = f"{likelihood('toxic', 'clean')} + {likelihood(f'{n_toxic} - toxic', f'{n_clean} - clean')}"
+    stems = ", ".join(f"transform(_words, _word -> substr(_word, 1, {length}))" for length in STEM_LENGTHS)
+    features = let(f"array_distinct(concat(_words, {stems}))", _words="transform(terms, _term -> concat(_term, ' '))")
     counts = (
-        examples.selectExpr("toxic", f"explode(array_distinct({_features('terms')})) AS feature")
+        examples.selectExpr("toxic", f"explode({features}) AS feature")
         .groupBy("feature")
         .agg(*named(toxic="count_if(toxic = 1)", clean="count_if(toxic = 0)"))
-        .where(f"toxic + clean > 1 AND {n_toxic > 0 and n_clean > 0}")
+        .where(f"toxic > 1 AND toxic * {n_clean} > clean * {n_toxic}")
     )
     return [row.feature for row in counts.orderBy(F.expr(gain).desc(), "feature").limit(max_features).collect()]
 
@@ -151,23 +178,20 @@ def _counterfactual_changes(examples: DataFrame, features: list[str], groups: tu
     }
     choices = constant_lookup("_term", substitutes, "array<string>")
     names_a_group = f"exists(terms, _term -> {choices} IS NOT NULL)"
-    swapped = f"transform(terms, _term -> coalesce({choices}[swap], _term))"
-    signed = "transform(array_except({}, {}), _slot -> struct(_slot AS slot, {} AS sign))"
-    change = let(
-        f"concat({signed.format('_before', '_after', 1)}, {signed.format('_after', '_before', -1)})",
-        _before=_slots(_features("terms"), features),
-        _after=_slots(_features(swapped), features),
-    )
+    swapped = f"array_distinct(transform(terms, _term -> coalesce({choices}[swap], _term)))"
+    both = f"{_values('terms', features)}, {_values(swapped, features)}"
+    differences = f"map_zip_with({both}, (_key, _before, _after) -> coalesce(_before, 0D) - coalesce(_after, 0D))"
+    change = f"filter(map_entries({differences}), _entry -> _entry.value != 0)"
     cells = (
         examples.where(names_a_group)
-        .selectExpr(rf"explode(transform(split(text, r'[.!?\n]+'), _sentence -> {terms('_sentence')})) AS terms")
+        .selectExpr(rf"explode(transform(split(text, r'[.!?\n]+'), _part -> {_distinct_terms('_part')})) AS terms")
         .where(names_a_group)
         .selectExpr("terms", f"explode(sequence(0, {N_SWAPS - 1})) AS swap")
         .selectExpr(f"{change} AS change")
         .selectExpr("change", "explode(change) AS one")
         .selectExpr("one", "explode(change) AS other")
-        .groupBy("one.slot", "other.slot")
-        .agg(F.expr("sum(one.sign * other.sign)"))
+        .groupBy("one.key", "other.key")
+        .agg(F.expr("sum(one.value * other.value)"))
     )
     matrix = np.zeros((len(features), len(features)))
     for row, column, total in cells.collect():
@@ -175,40 +199,41 @@ def _counterfactual_changes(examples: DataFrame, features: list[str], groups: tu
     return matrix
 
 
-def _fit(rows: list[tuple[list[int], int, int]], penalty: np.ndarray, sparsity: float) -> np.ndarray:
-    """Weights, then the intercept, that minimise log-loss + ``w @ penalty @ w`` + ``sparsity * |w|``.
+def _fit(rows: list[tuple[dict[int, float], float, int]], penalty: np.ndarray, sparsity: float) -> np.ndarray:
+    """The weights, length weight and intercept that minimise log-loss + ``w @ penalty @ w`` + ``sparsity * |w|``.
 
-    ``rows`` holds slots, label and count. Damped Newton steps treat the L1 term as a ridge that is renewed at each
-    step, and a feature leaves once its weight has vanished. One clean, empty text keeps the intercept defined.
+    ``rows`` holds feature values, length term and label. Damped Newton steps treat the L1 term as a ridge that is
+    renewed at each step, and a feature leaves once its weight is no longer positive. One nearly clean, empty text
+    keeps the intercept defined.
     """
-    rows = [*rows, ([], 0, 1.0), ([], 1, 0.1)]
-    design = np.zeros((len(rows), len(penalty) + 1), np.float32)
-    for at, (slots, _, _) in enumerate(rows):
-        design[at, [*slots, -1]] = 1
-    labels, counts = np.array([row[1:] for row in rows]).T
-    penalty, active = np.pad(penalty, (0, 1)), np.arange(design.shape[1])
+    rows = [*rows, ({}, 0.0, 0.1)]
+    design = np.zeros((len(rows), len(penalty) + 2))
+    for at, (values, length_term, _) in enumerate(rows):
+        design[at, [*values, -2, -1]] = [*values.values(), length_term, 1]
+    labels, penalty = np.array([label for *_, label in rows]), np.pad(penalty, (0, 2))
+    result, active = np.zeros(len(penalty)), np.arange(len(penalty))
     weights, scales = np.zeros(len(active)), np.ones(len(active))
 
     def objective(trial: np.ndarray) -> float:
-        margins = design @ trial.astype(np.float32)
-        return counts @ (np.logaddexp(0, margins) - labels * margins) + trial @ curvature @ trial / 2
+        margins = design @ trial
+        return np.sum(np.logaddexp(0, margins) - labels * margins) + trial @ ridge @ trial / 2
 
     for step_number in range(MAX_STEPS):
-        curvature = 2 * penalty + np.diag(np.append(sparsity / scales[:-1], 0) + 1e-3)
-        chances = 0.5 + 0.5 * np.tanh((design @ weights.astype(np.float32)).astype(float) / 2)
-        gradient = (counts * (chances - labels)).astype(np.float32) @ design + curvature @ weights
-        scaled = design * np.sqrt(counts * chances * (1 - chances), dtype=np.float32)[:, None]
-        step, before = np.linalg.solve(scaled.T @ scaled + curvature, gradient), objective(weights)
-        while objective(weights - step) > before and np.abs(step).max() > 1e-6:
+        ridge = 2 * penalty + np.diag(np.append(sparsity / scales[:-1], 0) + 1e-3)
+        chances = 0.5 + 0.5 * np.tanh(design @ weights / 2)
+        gradient = (chances - labels) @ design + ridge @ weights
+        parts = zip(np.array_split(design, 16), np.array_split(chances * (1 - chances), 16))
+        step = np.linalg.solve(sum((part.T * variances) @ part for part, variances in parts) + ridge, gradient)
+        while objective(weights - step) > objective(weights) and np.abs(step).max() > 1e-6:
             step /= 2
         weights = weights - step
-        if step_number > 2:
-            stays = np.append(np.abs(weights[:-1]) > 1e-3, True)
-            weights, active, design, penalty = weights[stays], active[stays], design[:, stays], penalty[stays][:, stays]
-        scales = np.maximum(np.abs(weights), 1e-3)
-        if np.abs(step).max() < 1e-3:
+        stays = np.append(weights[:-2] > 1e-3, [True, True])
+        if step_number >= WARM_UP_STEPS and not stays.all():
+            weights, active = weights[stays], active[stays]
+            design, penalty = design[:, stays], penalty[np.ix_(stays, stays)]
+        elif step_number >= WARM_UP_STEPS and np.abs(step).max() < 1e-3:
             break
+        scales = np.maximum(np.abs(weights), 1e-3)
 
-    result = np.zeros(active[-1] + 1)
     result[active] = weights
     return result
