@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
@@ -61,13 +62,15 @@ def test_splitting_crowded_cells_loses_no_link(spark, like_a_cluster, radius):
     assert lowest_reachable(prints, links.collect()) == groups_by_all_pairs({n: n for n in prints}, radius)
 
 
-def test_sample_documents(spark, data_dir):
-    docs = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+def test_sample_documents_and_edited_copies(spark, tiny_dir, tmp_path):
+    docs = pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()
+    docs += [doc | {"doc_id": -1 - doc["doc_id"], "text": f"{doc['text']} postscript"} for doc in docs]
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
     prints = {doc["doc_id"]: fingerprint(doc["text"]) for doc in docs}
     groups = groups_by_all_pairs(prints)
     assert len(set(groups.values())) < len(set(prints.values())) < len(prints)
     expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()]
-    assert in_order(queries.simhash_groups(spark, data_dir).collect()) == in_order(expected)
+    assert in_order(queries.simhash_groups(spark, str(tmp_path)).collect()) == in_order(expected)
 
 
 def test_odd_rows(spark):
