@@ -17,8 +17,8 @@ from lossrank.sources.tables import read_table, scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop all that score as toxic. A null text scores as an empty one."""
-    return toxicity_model(docs, sf_dir).drop_toxic(docs)
+    """Learn from the folder's labelled documents, and drop what scores as toxic. A null text counts as empty."""
+    return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

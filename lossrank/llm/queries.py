@@ -48,16 +48,16 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and whether its label was kept from training."""
-    docs = read_table(spark, data_dir, "documents")
-    scores = toxicity_model(docs, data_dir).score(docs)
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
     return scores.selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {toxicity.THRESHOLD}) AS predicted"
     )
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """The classifier that ``docs`` give with the folder's labels, apart from the held-out ones."""
-    return toxicity.ToxicityModel.train(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier learned from the folder's labelled documents, apart from the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return toxicity.ToxicityModel.train(read_table(spark, data_dir, "documents"), labels)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,12 @@ def slot_shards(spark: SparkSession, data_dir: str, map_folder: str | None = Non
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None, *more_columns: str) -> DataFrame:
-    """Pack ``docs`` and list the pieces, each with a checksum of its ids."""
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` and list the pieces, each with its ids and their checksum."""
     vocabulary = bpe.Vocabulary.load(docs.sparkSession, bpe.tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     return packing.pack_documents(docs, vocabulary, END_OF_DOCUMENT).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", *more_columns
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
