@@ -6,7 +6,7 @@ at default (EAD). With capacity to contact only K accounts, the K with the most
 
 from lossrank.config import LoanLayout, RunOptions
 from lossrank.models.loss_model import LossModel
-from lossrank.plans.production import refresh_and_rank, score_loans
+from lossrank.plans.production import rank_with_saved_model, refresh_and_rank, score_csv_files, score_loans
 from lossrank.plans.ranking import RankingRun, RunReport, rank_csv_files, rank_loans
 from lossrank.profiling.report import inspect_loans
 from lossrank.runtime import build_session
@@ -22,7 +22,9 @@ __all__ = [
     "inspect_loans",
     "rank_csv_files",
     "rank_loans",
+    "rank_with_saved_model",
     "read_csv_loans",
     "refresh_and_rank",
+    "score_csv_files",
     "score_loans",
 ]

@@ -11,11 +11,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.config import LAYOUT, OPTIONS, LoanLayout, RunOptions
-from lossrank.plans.production import refresh_and_rank, score_loans
-from lossrank.plans.ranking import rank_loans, with_row_ids
+from lossrank.plans.production import refresh_and_rank, score_csv_files, score_loans
+from lossrank.plans.ranking import rank_csv_files, rank_loans, with_row_ids
 from lossrank.profiling.report import inspect_loans
 from lossrank.runtime import build_session
 from lossrank.sources.csv_loans import read_csv_loans
+from lossrank.sources.headers import with_standard_names
 from lossrank.sources.worklist_files import worklist_path
 
 
@@ -25,27 +26,35 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.row_limit is not None and not arguments.csv:
         parser.error("--row-limit applies to --csv only")
     spark = SparkSession.getActiveSession() or build_session()
-    arguments.run(_read_loans(spark, arguments), arguments)
+    arguments.run(spark, arguments)
 
 
-def _inspect(loans: DataFrame, arguments: argparse.Namespace) -> None:
-    for entry in inspect_loans(loans, arguments.layout).collect():
+def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for entry in inspect_loans(_read_loans(spark, arguments), arguments.layout).collect():
         print(*entry, sep="\t")
 
 
-def _rank(loans: DataFrame, arguments: argparse.Namespace) -> None:
+def _rank(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = RunOptions(arguments.test_share, arguments.k, arguments.snapshot, arguments.calibrate)
-    run = rank_loans(loans, arguments.out_dir, arguments.model_dir, options, arguments.layout)
+    settings = (arguments.out_dir, arguments.model_dir, options, arguments.layout)
+    if arguments.table:
+        run = rank_loans(spark.read.parquet(arguments.table), *settings)
+    else:
+        run = rank_csv_files(spark, arguments.csv, *settings, **_reading(arguments))
     print(json.dumps(asdict(run.report), default=str, indent=2))
 
 
-def _score(loans: DataFrame, arguments: argparse.Namespace) -> None:
-    scores = score_loans(loans, arguments.model_dir, arguments.out_dir, arguments.layout)
+def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.table:
+        scores = score_loans(spark.read.parquet(arguments.table), arguments.model_dir, arguments.out_dir)
+    else:
+        scores = score_csv_files(spark, arguments.csv, arguments.model_dir, arguments.out_dir, **_reading(arguments))
     print(f"Scored {scores.count()} loans into {arguments.out_dir}/scores")
 
 
-def _refresh(loans: DataFrame, arguments: argparse.Namespace) -> None:
-    book, updates = with_row_ids(loans, arguments.layout), loans.sparkSession.read.parquet(arguments.updates)
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    book = with_row_ids(_read_loans(spark, arguments), arguments.layout)
+    updates = with_standard_names(spark.read.parquet(arguments.updates), arguments.layout, also=book.columns)
     run = refresh_and_rank(book, updates, arguments.out_dir, arguments.model_dir, arguments.k, arguments.layout)
     worklist = worklist_path(arguments.out_dir, arguments.k)
     print(f"Trained on {run.n_train} loans and ranked {run.n_open} open ones into {worklist}")
@@ -53,25 +62,29 @@ def _refresh(loans: DataFrame, arguments: argparse.Namespace) -> None:
 
 def _read_loans(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.table:
-        return spark.read.parquet(arguments.table)
-    reading = {name: getattr(arguments, name) for name in ("row_limit", "encoding", "multi_line")}
-    return read_csv_loans(spark, arguments.csv, arguments.layout, **reading)
+        loans = spark.read.parquet(arguments.table)
+    else:
+        loans = read_csv_loans(spark, arguments.csv, arguments.layout, **_reading(arguments)).loans
+    return with_standard_names(loans, arguments.layout)
+
+
+def _reading(arguments: argparse.Namespace) -> dict:
+    return {name: getattr(arguments, name) for name in ("row_limit", "encoding", "single_line")}
 
 
 def layout_file(path: str) -> LoanLayout:
-    """A layout from a JSON object with the fields that differ from the default."""
-    fields = json.loads(Path(path).read_text(encoding="utf-8"))
-    return LoanLayout(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+    return LoanLayout.from_json(json.loads(Path(path).read_text(encoding="utf-8")))
 
 
 def _parser() -> argparse.ArgumentParser:
-    loans = argparse.ArgumentParser(add_help=False)
-    source = loans.add_mutually_exclusive_group(required=True)
+    files = argparse.ArgumentParser(add_help=False)
+    source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="headed CSV file, folder or glob")
     source.add_argument("--table", help="Parquet table")
-    loans.add_argument("--row-limit", type=int, help="read only this many CSV records")
-    loans.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"])
-    loans.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
+    files.add_argument("--row-limit", type=int, help="read only this many CSV records")
+    files.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"])
+    files.add_argument("--single-line", action="store_true", help="a line end always ends a CSV record")
+    loans = argparse.ArgumentParser(add_help=False, parents=[files])
     loans.add_argument("--layout", type=layout_file, default=LAYOUT, help="JSON file with column names and statuses")
 
     folders = argparse.ArgumentParser(add_help=False)
@@ -83,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lossrank", description="Rank loan accounts by expected loss.")
     jobs = parser.add_subparsers(required=True)
     jobs.add_parser("inspect", parents=[loans], help="profile a loan table").set_defaults(run=_inspect)
-    jobs.add_parser("score", parents=[loans, folders], help="score loans with a saved model").set_defaults(run=_score)
+    jobs.add_parser("score", parents=[files, folders], help="score loans with a saved model").set_defaults(run=_score)
 
     rank = jobs.add_parser("rank", parents=[loans, folders, capacity], help="train, evaluate and export a worklist")
     rank.add_argument("--test-share", type=float, default=OPTIONS.test_share, help="share of loans to hold out")

@@ -44,10 +44,10 @@ def funnel(loans: DataFrame, split: Split, layout: LoanLayout = LAYOUT) -> DataF
 def loss_adjustments(cohort: DataFrame) -> DataFrame:
     """Defaults by what labelling did to their loss, with the booked and the realized amounts."""
     reason = """CASE
-        WHEN loss IS NULL THEN 'missing_loss'
+        WHEN y_loss IS NULL THEN 'missing_loss'
         WHEN ead = 0 THEN 'zero_exposure'
-        WHEN try_divide(loss, ead) < 0 THEN 'below_zero'
-        WHEN try_divide(loss, ead) > 1 THEN 'above_one'
+        WHEN try_divide(y_loss, ead) < 0 THEN 'below_zero'
+        WHEN try_divide(y_loss, ead) > 1 THEN 'above_one'
         ELSE 'in_range' END"""
     return (
         cohort.where("y_pd = 1")
@@ -56,7 +56,7 @@ def loss_adjustments(cohort: DataFrame) -> DataFrame:
             *named(
                 n_defaults="count(*)",
                 total_ead="sum(ead)",
-                booked_loss="sum(coalesce(loss, 0D))",
+                booked_loss="sum(coalesce(y_loss, 0D))",
                 realized_loss="sum(y_el)",
                 mean_lgd="avg(y_lgd)",
             )
@@ -81,7 +81,7 @@ def missing_exposure_by_year(loans: DataFrame, layout: LoanLayout = LAYOUT) -> D
                 n_dropped="count_if(ead IS NULL)",
                 n_with_amount=f"count_if(ead IS NULL AND {amount} IS NOT NULL)",
                 dropped_defaults="count_if(ead IS NULL AND y_pd = 1)",
-                dropped_loss="coalesce(sum(loss) FILTER (WHERE ead IS NULL AND y_pd = 1), 0D)",
+                dropped_loss="coalesce(sum(y_loss) FILTER (WHERE ead IS NULL AND y_pd = 1), 0D)",
             )
         )
     )

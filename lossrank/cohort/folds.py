@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lossrank.cohort.splits import Split
+from lossrank.cohort.splits import HASH_CELL, TIME_CELL, Split
 from lossrank.config import LAYOUT, LoanLayout
+from lossrank.functions.dates import epoch_micros
 from lossrank.functions.text import assigned, literal, named, quoted
+from lossrank.operators.order_statistics import order_statistics
 from lossrank.operators.running_totals import running_totals
 from lossrank.runtime import cached
 
@@ -26,16 +28,32 @@ def assign_folds(split: Split, layout: LoanLayout = LAYOUT) -> DataFrame:
 def training_rows_with_folds(split: Split, layout: LoanLayout = LAYOUT) -> DataFrame:
     """The training side with the column ``calibration_fold``.
 
-    A row is compared with the first rows of the later folds of its class. Only narrow keys are ranked to
-    find those four rows; the wide feature rows never move.
+    A row is compared with the first rows of the later folds of its class. These four are found by counting,
+    first by time or draw and then by row id among the rows that tie in it, so no row is sorted or moved.
     """
     sizes = split.outcomes.class_sizes
     if min(sizes) < N_FOLDS:
         raise ValueError(f"Calibration needs {N_FOLDS} training rows of each class, but there are {sizes}.")
-    opens_fold = f"fold > 0 AND fold > {N_FOLDS} * (class_position - 1) div class_size"
+    by_time = split.method == "temporal"
+    sequence, row_id = epoch_micros(split.sequence) if by_time else split.sequence, quoted(layout.row_id)
+    tie_breaker = f"coalesce(try_cast({row_id} AS bigint), xxhash64({row_id}))"
+
+    def fold_starts(_: int, size: int) -> list[int]:
+        return [-(-fold * size // N_FOLDS) for fold in range(1, N_FOLDS)]
+
+    with cached(split.train.select("y_pd", *named(sequence=sequence, tie=tie_breaker))) as keys:
+        series = [f"if(y_pd = {label}, sequence, NULL)" for label in (0, 1)]
+        [classes] = order_statistics(keys, series, fold_starts, coarse_cell=TIME_CELL if by_time else HASH_CELL)
+        starts = [
+            (label, literal(pick.value), position - pick.n_below)
+            for label, found in enumerate(classes)
+            for position, pick in zip(fold_starts(label, found.n), found.picks, strict=True)
+        ]
+        series = [f"if(y_pd = {label} AND sequence = {value}, tie, NULL)" for label, value, _ in starts]
+        [ties] = order_statistics(keys, series, lambda index, _: [starts[index][2]])
     reached = [
-        f"int(y_pd = {first.y_pd} AND ({split.sequence} > {literal(first.sequence)} OR "
-        f"{split.sequence} = {literal(first.sequence)} AND {quoted(layout.row_id)} >= {literal(first.row_id)}))"
-        for first in sorted(assign_folds(split, layout).where(opens_fold).collect())
+        f"int(y_pd = {label} AND if({sequence} = {value}, {tie_breaker} >= {literal(tied.picks[0].value)}, "
+        f"{sequence} > {value}))"
+        for (label, value, _), tied in zip(starts, ties, strict=True)
     ]
     return split.rows.where("side = 'train'").withColumns(assigned(calibration_fold=" + ".join(reached)))

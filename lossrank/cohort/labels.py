@@ -9,6 +9,15 @@ from lossrank.functions.dates import time_column
 from lossrank.functions.numbers import clip_unit, finite_column
 from lossrank.functions.text import assigned, is_in, literal, quoted
 
+# Columns that the library itself adds to loans: labels, split marks and scores.
+DERIVED_COLUMNS = frozenset(
+    {
+        "listed_at", "y_pd", "ead", "y_loss", "y_lgd", "y_el",
+        "side", "class_quota", "draw_order", "calibration_fold",
+        "pd_pred", "lgd_pred", "el_pred",
+    }
+)
+
 
 def is_resolved(layout: LoanLayout = LAYOUT) -> str:
     return is_in(quoted(layout.status), layout.resolved_statuses)
@@ -37,20 +46,22 @@ def with_labels(loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
     """Add the labels and ``listed_at`` to every row. They only mean something where ``in_cohort`` holds.
 
     - ``y_pd``: 1 for a default, else 0.
-    - ``ead`` and ``loss``: exposure and booked loss, null unless finite.
+    - ``ead`` and ``y_loss``: exposure and booked loss, null unless finite.
     - ``y_lgd``: a default's loss over its exposure, within 0..1; 0 where that ratio is unknown.
     - ``y_el``: the realized loss, which therefore never exceeds the exposure.
     """
     layout.require_label_columns(loans.columns)
+    if clashes := [name for name in loans.columns if name.lower() in DERIVED_COLUMNS]:
+        raise ValueError(f"Labels or scores would overwrite these columns; rename them: {', '.join(clashes)}.")
     measures = assigned(
         listed_at=time_column(loans, layout.listing_date),
         y_pd=f"if({is_default(layout)}, 1L, 0L)",
         ead=exposure(loans, layout),
-        loss=finite_column(loans, layout.loss),
+        y_loss=finite_column(loans, layout.loss),
     )
     return (
         loans.withColumns(measures)
-        .withColumns(assigned(y_lgd=f"if(y_pd = 1, coalesce({clip_unit('try_divide(loss, ead)')}, 0D), 0D)"))
+        .withColumns(assigned(y_lgd=f"if(y_pd = 1, coalesce({clip_unit('try_divide(y_loss, ead)')}, 0D), 0D)"))
         .withColumns(assigned(y_el="y_lgd * ead + 0D"))
     )
 

@@ -27,7 +27,7 @@ def book_split(spark: SparkSession, sf_dir: str) -> Split:
 def labelled_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loans with a known outcome, with their default, exposure, loss given default and realized loss."""
     cohort = book_cohort(spark, sf_dir)
-    return cohort.select("row_id", "listing_key", "loan_status", "y_pd", "ead", "loss", "y_lgd", "y_el")
+    return cohort.selectExpr("row_id", "listing_key", "loan_status", "y_pd", "ead", "y_loss AS loss", "y_lgd", "y_el")
 
 
 def legacy_labelled_cohort(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

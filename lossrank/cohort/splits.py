@@ -28,8 +28,8 @@ MIN_DATED_ROWS = 200
 MIN_SIDE_ROWS = 100
 
 # First-pass cells: about 19 hours of microseconds, and a 4,096th of the range of a hash.
-_TIME_CELL = high_bits_cell(36)
-_HASH_CELL = high_bits_cell(52)
+TIME_CELL = high_bits_cell(36)
+HASH_CELL = high_bits_cell(52)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def find_cutoffs(cohort: DataFrame, test_shares: Sequence[float]) -> OrderStatis
         return [cutoff_position(n_dated, share) for share in test_shares] if n_dated > 1 else []
 
     with cached(cohort.selectExpr(f"{epoch_micros('listed_at')} AS micros", "y_pd", "y_lgd")) as times:
-        return order_statistics(times, ["micros"], positions, amounts=["y_pd", "y_lgd"], coarse_cell=_TIME_CELL)[0][0]
+        return order_statistics(times, ["micros"], positions, amounts=["y_pd", "y_lgd"], coarse_cell=TIME_CELL)[0][0]
 
 
 def temporal_split(cohort: DataFrame, test_share: float = TEST_SHARE) -> Split:
@@ -133,7 +133,7 @@ def stratified_split(
         [f"if(y_pd = {label}, draw_order, NULL)" for label in (0, 1)],
         lambda label, n: [quotas[label]] if quotas[label] < n else [],
         amounts=["y_lgd"],
-        coarse_cell=_HASH_CELL,
+        coarse_cell=HASH_CELL,
     )
     good, bad = (f"draw_order < {literal(each.picks[0].value)}" if each.picks else "true" for each in classes)
     lgd_sum = sum(classes[1].amounts[0] - first_kept.amounts_below[0] for first_kept in classes[1].picks)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 # Loss given default assumed when no default has been observed.
 FALLBACK_LGD = 0.45
@@ -21,7 +22,8 @@ SEED = 42
 class LoanLayout:
     """Column names and status values of a loan table. All of them match exactly, including case.
 
-    The layout is open: a column that it does not mention becomes a model feature.
+    The layout is open: a column that it does not mention becomes a model feature. ``branded`` lists the
+    columns that exports tend to name after the lender, as in ``AcmePrincipalBorrowed``.
     """
 
     row_id: str = "row_id"
@@ -37,12 +39,23 @@ class LoanLayout:
     other_leakage: tuple[str, ...] = ("principal_outstanding",)
     leakage_prefixes: tuple[str, ...] = ("lp_",)
     snapshot: tuple[str, ...] = ("loan_current_days_delinquent", "amount_delinquent", "current_delinquencies")
+    branded: tuple[str, ...] = ("principal_borrowed", "principal_outstanding")
 
     good_statuses: tuple[str, ...] = ("Completed",)
     bad_statuses: tuple[str, ...] = ("Chargedoff", "Defaulted")
     current_statuses: tuple[str, ...] = ("Current",)
     arrears_prefix: str = "Past Due"
 
+    @classmethod
+    def from_json(cls, fields: Mapping[str, Any]) -> LoanLayout:
+        """A layout from a JSON object with the fields that differ from the default."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+
+    @property
+    def named_columns(self) -> tuple[str, ...]:
+        single = (self.row_id, self.status, self.listing_date, self.closed_date, self.loss, self.given_pd)
+        return (*single, *self.ids, *self.exposures, *self.other_leakage, *self.snapshot)
+
     @property
     def ids(self) -> tuple[str, ...]:
         return (self.listing_key, self.member_key, *self.other_ids)

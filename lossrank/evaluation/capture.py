@@ -67,6 +67,21 @@ def metrics_at_capacities(scored: DataFrame, order: Order, capacities: Sequence[
     )
 
 
+def metrics_of_totals(totals: DataFrame, n_accounts: int, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+    """All metrics at each capacity for a ranking of ``n_accounts``, of which only some are resolved.
+
+    ``totals`` has the ``n_rows`` and summed ``y_el`` of those by ``pd_pred``, ``y_pd`` and ``rank``.
+    """
+    curve = {"n_resolved": "max(n_rows)"} | {name: f"max({name})" for name in ("n_defaults", "auc", "ap", "brier")}
+    figures = as_rows(
+        {"capacity": literal(capacity), **curve, "k": literal(min(capacity, n_accounts))}
+        | {"loss_at_k": _sum_of("y_el", f"rank <= {capacity}"), "n_rows": literal(n_accounts), "total_loss": "sum(y_el)"}
+        for capacity in capacities
+    )
+    parts = stacked(curve_metrics(totals, copies="n_rows"), totals.select("rank", "y_el"))
+    return parts.selectExpr(figures).withColumns(assigned(**_CAPTURE_AND_LIFT)).drop(*_TOTALS)
+
+
 def compare_orders(scored: DataFrame, orders: Mapping[str, Order], capacities: Sequence[int] = CAPACITIES) -> DataFrame:
     """Loss, capture and lift of several named orders, and those that a ``random`` one has on average."""
     leaders = [

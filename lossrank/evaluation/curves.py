@@ -32,19 +32,21 @@ _AREAS = {
 _CLASS_COUNTS = {"pos": "count_if(y_pd = 1)", "neg": "count_if(y_pd = 0)"}
 
 
-def curve_points(scored: DataFrame, by: Sequence[str] = (), score: str = "pd_pred") -> DataFrame:
+def curve_points(scored: DataFrame, by: Sequence[str] = (), score: str = "pd_pred", copies: str = "1") -> DataFrame:
     """Per ``threshold``: defaults ``pos`` and others ``neg`` at it, and ``tp`` and ``fp`` at or above it."""
-    counts = scored.groupBy(*map(quoted, by), *named(threshold=score)).agg(*named(**_CLASS_COUNTS))
+    classes = named(pos=f"sum(if(y_pd = 1, {copies}, 0))", neg=f"sum(if(y_pd = 0, {copies}, 0))")
+    counts = scored.groupBy(*map(quoted, by), *named(threshold=score)).agg(*classes)
     return running_totals(counts, [F.desc("threshold")], {"tp": "pos", "fp": "neg"}, by)
 
 
-def curve_metrics(scored: DataFrame, by: Sequence[str] = (), score: str = "pd_pred") -> DataFrame:
+def curve_metrics(scored: DataFrame, by: Sequence[str] = (), score: str = "pd_pred", copies: str = "1") -> DataFrame:
     """Exact ``auc``, ``ap`` and ``brier``, with ``n_rows`` and ``n_defaults``, overall or per group.
 
     ``auc`` counts ties as half. ``ap`` is average precision as a sum of steps, without interpolation.
+    A row stands for ``copies`` loans.
     """
     brier = "sum(pos * pow(1 - threshold, 2) + neg * pow(threshold, 2)) / sum(pos + neg)"
-    return curve_points(scored, by, score).groupBy(*map(quoted, by)).agg(*named(**_AREAS, brier=brier))
+    return curve_points(scored, by, score, copies).groupBy(*map(quoted, by)).agg(*named(**_AREAS, brier=brier))
 
 
 def full_curves(scored: DataFrame) -> DataFrame:

@@ -21,8 +21,6 @@ from lossrank.operators.order_statistics import order_statistics
 from lossrank.operators.running_totals import running_totals
 from lossrank.runtime import concurrently, materialize
 
-VOCABULARY_SCHEMA = "column_name string, category string, position bigint"
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -32,19 +30,23 @@ class Vocabulary:
     sizes: dict[str, int]
     n_bytes: int
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """Join ``rows`` to their categories, which makes ``position`` available on them."""
+    def look_up(self, rows: DataFrame, value: str = "int(position)") -> DataFrame:
+        """Join ``rows`` to their categories, which makes ``value`` available on them through ``found``."""
         for index, name in enumerate(self.sizes):
-            key, position = f"_category_{index}", f"_position_{index}"
+            key = f"_category_{index}"
             entries = self.table.where(f"column_name = {literal(name)}").selectExpr(
-                f"category AS {key}", f"int(position) AS {position}"
+                f"category AS {key}", f"{value} AS {self.found(name)}"
             )
             rows = lookup_join(rows, f"string({quoted(name)})", entries, key, lookup_bytes=self.n_bytes)
         return rows
 
+    def found(self, name: str) -> str:
+        """What was looked up for a feature; null for a gap or an unknown category."""
+        return f"_found_{list(self.sizes).index(name)}"
+
     def position(self, name: str, gap: int) -> str:
         """A looked-up row's position in a feature: ``gap`` for null, and null for an unknown category."""
-        return f"if({quoted(name)} IS NULL, {gap}, _position_{list(self.sizes).index(name)})"
+        return f"if({quoted(name)} IS NULL, {gap}, {self.found(name)})"
 
 
 @dataclass(frozen=True)

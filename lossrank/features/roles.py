@@ -7,21 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lossrank.cohort.labels import DERIVED_COLUMNS, label_cohort
 from lossrank.cohort.splits import Split
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.numbers import counts_as_number, finite
 from lossrank.functions.text import as_rows, literal, quoted
-from lossrank.sources.tables import write_table
-
-# Columns that the library itself adds to loans: labels, split marks, scores and feed bookkeeping.
-DERIVED_COLUMNS = frozenset(
-    {
-        "listed_at", "y_pd", "ead", "loss", "y_lgd", "y_el",
-        "side", "class_quota", "draw_order", "calibration_fold",
-        "pd_pred", "lgd_pred", "el_pred",
-        "update_id", "updated_at", "sent_at",
-    }
-)
+from lossrank.sources.headers import standard_names
+from lossrank.sources.tables import scratch_table, write_table
 
 
 @dataclass(frozen=True)
@@ -37,7 +29,13 @@ class Features:
 
 
 def column_roles(loans: DataFrame, layout: LoanLayout = LAYOUT) -> dict[str, str]:
-    """The role of every loan column: id, status, time, leakage, snapshot, numeric or categorical."""
+    """The role of every loan column: id, status, time, leakage, snapshot, numeric or categorical.
+
+    A column that is only another spelling of one with a role stops the job, as it would become a feature.
+    """
+    for name, standard in standard_names(loans.drop(*DERIVED_COLUMNS).columns, layout).items():
+        if name != standard:
+            raise ValueError(f"The column {name} looks like {standard}; rename it, or name it in the layout.")
 
     def role(name: str) -> str:
         if name in layout.ids:
@@ -66,6 +64,13 @@ def select_features(loans: DataFrame, snapshot: bool = False, layout: LoanLayout
     return Features(numeric, tuple(name for name in admitted if name not in numeric))
 
 
+def modelling_cohort(loans: DataFrame, snapshot: bool = False, layout: LoanLayout = LAYOUT) -> DataFrame:
+    """The labelled cohort with only what training and a worklist read, stored so that the source is parsed once."""
+    used = {layout.row_id, layout.listing_key, layout.status, layout.listing_date, *layout.exposures}
+    unused = set(loans.columns) - used - set(select_features(loans, snapshot, layout).names)
+    return scratch_table(label_cohort(loans, layout).drop(*unused), "cohort")
+
+
 def role_report(train: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
     """Each column's role and number of training values; a column without any cannot be a feature."""
 

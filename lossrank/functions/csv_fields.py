@@ -48,7 +48,13 @@ def null_missing(fields: str) -> str:
     return f"transform({fields}, field -> if({is_in('field', MISSING_TOKENS)}, NULL, field))"
 
 
-def is_well_formed(record: str, max_fields: int | None = None) -> str:
+def join_fields(fields: str) -> str:
+    """The fields as one record, quoted where they need it."""
+    enclosed = """concat('"', replace(field, '"', '""'), '"')"""
+    return rf"""concat_ws(',', transform({fields}, field -> if(field RLIKE r'[",\r\n]', {enclosed}, field)))"""
+
+
+def is_well_formed(record: str, max_fields: int | str | None = None) -> str:
     """Whether every quote of a record is closed, and it has no more than ``max_fields`` fields."""
-    repeats = "*" if max_fields is None else f"{{0,{max_fields - 1}}}"
-    return rf"({record} RLIKE r'\A{_FIELD}(?:,{_FIELD}){repeats}+\z')"
+    repeats = "'*'" if max_fields is None else f"concat('{{0,', greatest({max_fields} - 1, 0), '}}')"
+    return rf"({record} RLIKE concat(r'\A{_FIELD}(?:,{_FIELD})', {repeats}, r'+\z'))"

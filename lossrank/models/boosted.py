@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrank.cohort.outcomes import Outcomes
-from lossrank.config import SEED
+from lossrank.config import LAYOUT, SEED, LoanLayout
 from lossrank.features.encoder import category_counts, learn_medians
-from lossrank.features.roles import Features
+from lossrank.features.roles import Features, select_features
 from lossrank.functions.numbers import finite_column
 from lossrank.functions.text import array_of, literal, quoted
 from lossrank.operators.lookup import lookup_join, measured_bytes
 from lossrank.runtime import cached, concurrently, materialize, sized_for_passes
 
-# A category needs this many rows for a default rate of its own, and as many at the overall rate are mixed in.
+# This many rows at the overall default rate are mixed into every category's own.
 PRIOR_ROWS = 100
 
+# A training row takes its categories' rates from the other folds.
+N_RATE_FOLDS = 5
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -39,57 +43,86 @@ BOOSTING = BoostingSettings()
 class RateEncoder:
     """Dense vectors for trees: filled numbers, and each category as its smoothed training default rate.
 
-    Trees then need no bin per category, however many there are. Gaps and rare or unseen categories take
-    the overall rate, so no row can read its own label back from its category.
+    Trees then need no bin per category, however many there are. Every category has ``rates``: one without each
+    fold, so that no training row reads its own label back, and last that of all rows, for scoring. Gaps and unseen
+    categories take the overall rate.
     """
 
     medians: dict[str, float]
-    categorical: tuple[str, ...]
-    rates: DataFrame
-    rates_bytes: int
+    categorical: list[str]
+    table_bytes: int
     base_rate: float
+    table: DataFrame
 
     @classmethod
-    def learn(cls, train: DataFrame, features: Features, base_rate: float) -> RateEncoder:
-        rate = f"(n_defaults + {literal(PRIOR_ROWS * base_rate)}) / (n_rows + {PRIOR_ROWS}) AS rate"
-        common = (
-            category_counts(train, features.categorical, n_rows="true", n_defaults="y_pd = 1")
-            .where(f"category IS NOT NULL AND n_rows >= {PRIOR_ROWS}")
-            .selectExpr("column_name", "category", rate)
+    def learn(cls, train: DataFrame, features: Features, base_rate: float, fold: str) -> RateEncoder:
+        subsets, rates = {}, []
+        for left_out in range(N_RATE_FOLDS + 1):
+            subsets[f"n_{left_out}"] = f"{fold} != {left_out}"
+            subsets[f"bad_{left_out}"] = f"{fold} != {left_out} AND y_pd = 1"
+            rates.append(f"(bad_{left_out} + {literal(PRIOR_ROWS * base_rate)}) / (n_{left_out} + {PRIOR_ROWS})")
+        categories = (
+            category_counts(train, features.categorical, **subsets)
+            .where("category IS NOT NULL")
+            .selectExpr("column_name", "category", f"{array_of(rates, 'double')} AS rates")
         )
-        [medians], rates = concurrently(
-            train.sparkSession, [lambda: learn_medians(train, features.numeric), lambda: materialize(common)]
+        [medians], table = concurrently(
+            train.sparkSession, [lambda: learn_medians(train, features.numeric), lambda: materialize(categories)]
         )
-        size = rates.selectExpr(measured_bytes("category")).first()[0]
-        return cls(medians, features.categorical, rates, size, base_rate)
+        size = table.selectExpr(measured_bytes("category")).first()[0]
+        return cls(medians, list(features.categorical), size, base_rate, table)
 
-    def with_vectors(self, rows: DataFrame) -> DataFrame:
+    def with_vectors(self, rows: DataFrame, fold: str = str(N_RATE_FOLDS)) -> DataFrame:
         values = [f"coalesce({finite_column(rows, name)}, {literal(fill)})" for name, fill in self.medians.items()]
         for index, name in enumerate(self.categorical):
-            key, rate = f"_category_{index}", f"_rate_{index}"
-            entries = self.rates.where(f"column_name = {literal(name)}").select("category", "rate").toDF(key, rate)
-            rows = lookup_join(rows, f"string({quoted(name)})", entries, key, lookup_bytes=self.rates_bytes)
-            values.append(f"coalesce({rate}, {literal(self.base_rate)})")
+            key, rates = f"_category_{index}", f"_rates_{index}"
+            entries = self.table.where(f"column_name = {literal(name)}").select("category", "rates").toDF(key, rates)
+            rows = lookup_join(rows, f"string({quoted(name)})", entries, key, lookup_bytes=self.table_bytes)
+            values.append(f"coalesce({rates}[{fold}], {literal(self.base_rate)})")
         return rows.withColumn("_vector", array_to_vector(F.expr(array_of(values, "double"))))
 
 
-def with_boosted_pd(
-    train: DataFrame, outcomes: Outcomes, features: Features, loans: DataFrame, settings: BoostingSettings = BOOSTING
-) -> DataFrame:
-    """Add ``pd_pred`` from boosted trees that are learned, with their encoding, from ``train`` alone."""
-    encoder = RateEncoder.learn(train, features, outcomes.default_rate)
-    booster = GBTClassifier(
-        featuresCol="_vector",
-        labelCol="y_pd",
-        predictionCol="",
-        maxIter=settings.n_trees,
-        maxDepth=settings.depth,
-        stepSize=settings.step,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=SEED,
-    )
-    examples, _ = sized_for_passes(encoder.with_vectors(train).select("_vector", "y_pd"), outcomes.n_rows)
-    with cached(examples):
-        model = booster.fit(examples).setRawPredictionCol("").setProbabilityCol("_chances")
-    scored = model.transform(encoder.with_vectors(loans))
-    return scored.select(*map(quoted, loans.columns), vector_to_array("_chances")[1].alias("pd_pred"))
+@dataclass(frozen=True)
+class BoostedModel:
+    """Boosted trees with their encoding."""
+
+    encoder: RateEncoder
+    trees: GBTClassificationModel
+
+    @classmethod
+    def learn(
+        cls, train: DataFrame, outcomes: Outcomes, layout: LoanLayout = LAYOUT, settings: BoostingSettings = BOOSTING
+    ) -> BoostedModel:
+        fold = f"pmod(hash({SEED}, {quoted(layout.row_id)}), {N_RATE_FOLDS})"
+        encoder = RateEncoder.learn(train, select_features(train, layout=layout), outcomes.default_rate, fold)
+        booster = GBTClassifier(
+            featuresCol="_vector",
+            labelCol="y_pd",
+            predictionCol="",
+            maxIter=settings.n_trees,
+            maxDepth=settings.depth,
+            stepSize=settings.step,
+            minInstancesPerNode=settings.min_leaf_rows,
+            seed=SEED,
+        )
+        examples, _ = sized_for_passes(encoder.with_vectors(train, fold).select("_vector", "y_pd"), outcomes.n_rows)
+        with cached(examples):
+            return cls(encoder, booster.fit(examples).setRawPredictionCol("").setProbabilityCol("_chances"))
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.encoder.medians, *self.encoder.categorical]
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        scored = self.trees.transform(self.encoder.with_vectors(rows))
+        return scored.select(*map(quoted, rows.drop(name).columns), vector_to_array("_chances")[1].alias(name))
+
+    def save(self, folder: str) -> dict[str, Any]:
+        self.encoder.table.write.parquet(f"{folder}/rates")
+        self.trees.save(f"{folder}/trees")
+        return {name: value for name, value in vars(self.encoder).items() if name != "table"}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> BoostedModel:
+        encoder = RateEncoder(**saved, table=spark.read.parquet(f"{folder}/rates"))
+        return cls(encoder, GBTClassificationModel.load(f"{folder}/trees"))

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.cohort.folds import N_FOLDS
 from lossrank.cohort.outcomes import Outcomes
-from lossrank.features.encoder import Encoder
+from lossrank.features.encoder import Encoder, Vocabulary
 from lossrank.functions.numbers import sigmoid
 from lossrank.functions.text import named, quoted
 from lossrank.models.design import Design
 from lossrank.models.fitting import solve
 from lossrank.models.isotonic import IsotonicCurve, fit_isotonic_by
-from lossrank.models.logistic import LogisticModel, Problem
+from lossrank.models.logistic import LogisticModel, Problem, Scorecard, scorecards
+from lossrank.runtime import concurrently
+
+_VOCABULARY_SCHEMA = "column_name string, category string, position bigint, weights array<double>"
 
 
 @dataclass(frozen=True)
 class Member:
     """A logistic model, and the curve that turns its log-odds into a probability if it is calibrated."""
 
-    logistic: LogisticModel
+    logistic: Scorecard
     curve: IsotonicCurve | None = None
 
 
@@ -36,6 +41,41 @@ class DefaultModel:
     def encoder(self) -> Encoder:
         return self.members[0].logistic.encoder
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.encoder.medians, *self.encoder.vocabulary.sizes]
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        return predict(rows, {name: self})
+
+    def save(self, folder: str) -> dict[str, Any]:
+        """Write the categories with their weights to a new folder, and return the other parameters."""
+        vocabulary = self.encoder.vocabulary
+        vocabulary.table.write.parquet(f"{folder}/vocabulary")
+        return {
+            "medians": self.encoder.medians,
+            "modes": self.encoder.modes,
+            "vocabulary": {"sizes": vocabulary.sizes, "n_bytes": vocabulary.n_bytes},
+            "members": [
+                {
+                    "logistic": {name: value for name, value in vars(member.logistic).items() if name != "encoder"},
+                    "curve": member.curve and asdict(member.curve),
+                }
+                for member in self.members
+            ],
+        }
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> DefaultModel:
+        categories = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
+        encoder = Encoder(saved["medians"], saved["modes"], Vocabulary(categories, **saved["vocabulary"]))
+        return cls(
+            [
+                Member(Scorecard(encoder, **member["logistic"]), member["curve"] and IsotonicCurve(**member["curve"]))
+                for member in saved["members"]
+            ]
+        )
+
 
 def predict(rows: DataFrame, models: Mapping[str, DefaultModel]) -> DataFrame:
     """Add one probability column per model, under its key. The models share a vocabulary.
@@ -43,10 +83,6 @@ def predict(rows: DataFrame, models: Mapping[str, DefaultModel]) -> DataFrame:
     Scoring is plain column arithmetic after the category lookups, so it runs in the JVM.
     """
     vocabulary = next(iter(models.values())).encoder.vocabulary
-    needed = {*vocabulary.sizes, *(name for model in models.values() for name in model.encoder.columns)}
-    if absent := sorted(needed - set(rows.columns)):
-        raise ValueError(f"The loans lack feature columns that the model needs: {', '.join(absent)}.")
-
     inputs: dict[str, str] = {}
 
     def shared(expressions: Sequence[str]) -> list[str]:
@@ -54,17 +90,17 @@ def predict(rows: DataFrame, models: Mapping[str, DefaultModel]) -> DataFrame:
 
     log_odds, probabilities = {}, {}
     for name, model in models.items():
-        numbers, positions, votes = shared(model.encoder.numbers(rows)), shared(model.encoder.positions()), []
+        numbers, votes = shared(model.encoder.numbers(rows)), []
         for member in model.members:
             column = f"_log_odds_{len(log_odds)}"
-            log_odds[column] = member.logistic.log_odds(numbers, positions)
+            log_odds[column] = member.logistic.log_odds(numbers)
             votes.append(member.curve.at(column) if member.curve else sigmoid(column))
         probabilities[name] = f"({' + '.join(votes)}) / {len(votes)}"
 
     kept = [quoted(name) for name in rows.columns if name not in models]
     return (
-        vocabulary.look_up(rows)
-        .selectExpr(*kept, *(f"{expression} AS {alias}" for expression, alias in inputs.items()))
+        vocabulary.look_up(rows, "weights")
+        .selectExpr("*", *(f"{expression} AS {alias}" for expression, alias in inputs.items()))
         .select(*kept, *named(**log_odds))
         .select(*kept, *named(**probabilities))
     )
@@ -83,11 +119,23 @@ def fit_default_models(
     with_fold = [fit for fit, problem in enumerate(problems) if problem.held_out != Problem.held_out]
     with Design(train, problems, outcomes.n_rows, kept=["y_pd"]) as design:
         models = solve(design)
-        curves = fit_isotonic_by(design.held_out_scores(models), "log_odds", "fit", with_fold) if with_fold else {}
-    members = (Member(model, curves.get(fit)) for fit, model in enumerate(models))
+        cards, curves = concurrently(
+            train.sparkSession,
+            [
+                lambda: scorecards(models),
+                lambda: fit_isotonic_by(design.held_out_scores(models), "log_odds", "fit", with_fold) if with_fold else {},
+            ],
+        )
+    members = (Member(card, curves.get(fit)) for fit, card in enumerate(cards))
     return [DefaultModel([next(members) for _ in ensemble]) for ensemble in ensembles]
 
 
+def constant_model(encoder: Encoder, always: bool) -> DefaultModel:
+    """A model that predicts 1 for every row, or else 0: all that training rows of a single class can tell."""
+    [card] = scorecards([LogisticModel(encoder, math.inf if always else -math.inf, [0.0] * encoder.n_slots, 0.0)])
+    return DefaultModel([Member(card)])
+
+
 def _problems(on_all_rows: Problem, calibrated: bool) -> list[Problem]:
     if not calibrated:
         return [on_all_rows]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -24,6 +26,16 @@ cloudpickle.register_pickle_by_value(partial_sums)
 # Partial sums that could exceed this many cells are added up on the cluster before they are fetched.
 MAX_FETCHED_CELLS = 12_000_000
 
+# Categorical features join the core of a fit, smallest first, while it has no more slots than this.
+CORE_SLOTS = 2_048
+
+
+class Request(NamedTuple):
+    """Sum at these coefficients: everything, or only the curvature's product with ``direction``."""
+
+    coefficients: np.ndarray
+    direction: np.ndarray | None = None
+
 
 class Design:
     """The rows of problems that share a vocabulary, cached for the length of a ``with`` block.
@@ -58,32 +70,33 @@ class Design:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def point(self, fit: int, coefficients: Sequence[float] = ()) -> Point:
+    def point(self, fit: int, coefficients: Sequence[float] = (), direction: np.ndarray | None = None) -> Point:
         """The problem at index ``fit`` in terms of this table's columns."""
         problem = self.problems[fit]
         encoder = problem.encoder
+        by_size = sorted(encoder.modes, key=encoder.vocabulary.sizes.get)
+        totals = accumulate(map(encoder.vocabulary.sizes.get, by_size))
         return Point(
             self._targets[problem.label],
             self._targets[problem.weight],
             self._targets[problem.held_out],
             {self._features[name]: median for name, median in encoder.medians.items()},
             {self._features[name]: (block, encoder.modes[name]) for name, block in encoder.blocks.items()},
+            {self._features[name] for name, total in zip(by_size, totals) if len(encoder.medians) + total < CORE_SLOTS},
             np.asarray(coefficients),
+            direction,
         )
 
-    def sums(self, coefficients: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        """One pass: for each given fit, its table of curvature, gradient and loss at its coefficients."""
-        points = {fit: self.point(fit, at) for fit, at in coefficients.items()}
-        widths = {fit: len(at) + 1 for fit, at in coefficients.items()}
+    def sums(self, requests: Mapping[int, Request]) -> dict[int, np.ndarray]:
+        """One pass: the sums that each given fit asks for."""
+        points = {fit: self.point(fit, *request) for fit, request in requests.items()}
+        sizes = {fit: point.n_sums() for fit, point in points.items()}
         n_tasks = min(self._n_partitions, full_width(self.table.sparkSession))
         sums = self._blocks.coalesce(n_tasks).mapInArrow(partial(sum_partition, points), SUMS_SCHEMA)
-        if n_tasks * sum(width**2 // 2 for width in widths.values()) > MAX_FETCHED_CELLS:
+        if n_tasks * sum(sizes.values()) // 2 > MAX_FETCHED_CELLS:
             sums = sums.groupBy("fit", "cell").agg(F.sum("value"))
         fits, cells, values = (column.to_numpy() for column in sums.toArrow().columns)
-        return {
-            fit: np.bincount(cells[fits == fit], values[fits == fit], width**2).reshape(width, width)
-            for fit, width in widths.items()
-        }
+        return {fit: np.bincount(cells[fits == fit], values[fits == fit], size) for fit, size in sizes.items()}
 
     def held_out_scores(self, models: Sequence[LogisticModel]) -> DataFrame:
         """The kept columns and ``log_odds`` of each problem's held-out rows; ``fit`` is the problem's index."""

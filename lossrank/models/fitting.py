@@ -1,37 +1,48 @@
-"""Fitting many related logistic regressions at once.
+"""Fitting many related logistic regressions at once, by preconditioned Newton-CG.
 
-What a fit costs on a large table is its number of passes. Iteratively reweighted least squares, which is
-Newton's method, reaches the optimum in about six, where L-BFGS takes some two hundred to get as close.
-Folds, variants and backtest years can all share those six. Its table of curvatures grows with the square
-of the number of slots, so wider problems go to MLlib's L-BFGS.
+What a fit costs on a large table is its number of passes. Newton's method reaches the optimum in about six steps,
+and folds, variants and backtest years all share their passes. Each step is solved by conjugate gradients, so a task
+holds only vectors and one table of fixed size, however many categories there are.
+
+That table is the exact curvature of the *core*: the intercept, the numbers and the smaller categorical features.
+It preconditions the solve, with the diagonal for all other slots. Products with the curvature take a pass each only
+if there are such slots. The steps and the test of convergence are the same at every width.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Generator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lossrank.functions.text import literal, named
-from lossrank.models.design import Design, centring_offset
+from lossrank.models.design import Design, Request, centring_offset
 from lossrank.models.logistic import LogisticModel, Problem
-from lossrank.models.partial_sums import GAP
-from lossrank.runtime import materialize
 
-# One task holds at most as many curvatures as a single problem of this width has: 134 MB of them.
-MAX_NEWTON_SLOTS = 4_096
 MAX_NEWTON_STEPS = 200
-MAX_LBFGS_ITERATIONS = 20_000
+MAX_CG_STEPS = 500
+
+# Problems share a pass as long as their sums take no more numbers than this in a task.
+MAX_CELLS_PER_PASS = 1 << 24
 
 # A fit ends once a step lowers the objective by less than this share of it.
 TOLERANCE = 1e-9
 
+# A step is solved until its residual is a share of the gradient: loosely at first, tightly near the minimum.
+CG_TOLERANCES = (1e-3, 0.1)
+
+
+class _Curvature(NamedTuple):
+    """What one pass tells of the curvature ``at`` a point: its diagonal, and the ``lower`` triangle of its core."""
+
+    at: np.ndarray
+    ridge: np.ndarray
+    diagonal: np.ndarray
+    core: np.ndarray
+    lower: np.ndarray
+
 
 def fit_logistic(rows: DataFrame, problems: Sequence[Problem], n_rows: int) -> list[LogisticModel]:
     """Solve problems whose encoders share a vocabulary learned from ``rows``, of which there are ``n_rows``."""
@@ -40,95 +51,84 @@ def fit_logistic(rows: DataFrame, problems: Sequence[Problem], n_rows: int) -> l
 
 
 def solve(design: Design) -> list[LogisticModel]:
-    """The optimum of each of the design's problems."""
-    fits = range(len(design.problems))
-    n_slots = max(problem.encoder.n_slots for problem in design.problems)
-    if n_slots > MAX_NEWTON_SLOTS:
-        return [_solve_by_lbfgs(design, fit) for fit in fits]
-    at_once = MAX_NEWTON_SLOTS**2 // max(n_slots, 1) ** 2
-    return [model for first in fits[::at_once] for model in _solve_by_newton(design, fits[first : first + at_once])]
-
-
-def _solve_by_newton(design: Design, fits: Sequence[int]) -> list[LogisticModel]:
-    searches = {fit: _NewtonSearch(design.problems[fit]) for fit in fits}
+    """The optimum of each of the design's problems. A fit that does not converge raises ``RuntimeError``."""
+    searches = [_newton(problem, design.point(fit).core()) for fit, problem in enumerate(design.problems)]
+    at_once = max(1, MAX_CELLS_PER_PASS // max(design.point(fit).n_sums() for fit in range(len(searches))))
+    requests, models = dict(enumerate(map(next, searches))), {}
+    while requests:
+        for fit, sums in design.sums(dict(list(requests.items())[:at_once])).items():
+            try:
+                requests[fit] = searches[fit].send(sums)
+            except StopIteration as finished:
+                models[fit] = finished.value
+                del requests[fit]
+    return [models[fit] for fit in range(len(searches))]
+
+
+def _newton(problem: Problem, core: np.ndarray) -> Generator[Request, np.ndarray, LogisticModel]:
+    """Damped Newton steps for one problem. It yields what the next pass has to sum, and is sent those sums."""
+    encoder, width = problem.encoder, problem.encoder.n_slots + 1
+    ridge = np.r_[0.0, np.full(encoder.n_slots, problem.penalty)]
+    best = trial = np.r_[math.log(problem.base_rate / (1 - problem.base_rate)), np.zeros(encoder.n_slots)]
+    lowest, last_diagonal = math.inf, np.zeros(width)
     for _ in range(MAX_NEWTON_STEPS):
-        trials = {fit: search.trial for fit, search in searches.items() if not search.converged}
-        if not trials:
-            return [search.model() for search in searches.values()]
-        for fit, sums in design.sums(trials).items():
-            searches[fit].advance(sums)
-    raise RuntimeError(f"The logistic fit did not converge in {MAX_NEWTON_STEPS} steps.")
-
-
-class _NewtonSearch:
-    """Damped Newton steps for one problem. ``trial`` is where the next pass has to sum."""
-
-    def __init__(self, problem: Problem) -> None:
-        self.encoder = problem.encoder
-        self.ridge = np.r_[0.0, np.full(self.encoder.n_slots, problem.penalty)]
-        self.trial = np.r_[math.log(problem.base_rate / (1 - problem.base_rate)), np.zeros(self.encoder.n_slots)]
-        self.best, self.objective, self.gain = self.trial, math.inf, math.inf
-        self.diagonal, self.converged = np.zeros_like(self.trial), False
-
-    def advance(self, sums: np.ndarray) -> None:
+        sums = yield Request(trial)
         if not np.isfinite(sums).all():
             raise ValueError("A numeric feature is too large to fit a model on; its squares overflow.")
-        objective = float(sums[-1, -1] + self.ridge @ self.trial**2 / 2)
-        if objective > self.objective * (1 + TOLERANCE):
-            self.trial = (self.best + self.trial) / 2
-            return
-
-        gradient = sums[-1, :-1] + self.ridge * self.trial
-        diagonal = sums.diagonal()[:-1] + self.ridge
-        # Features differ in size by many powers of ten; scaling to a unit diagonal keeps the step accurate.
-        scale = diagonal**-0.5
-        lower = sums[:-1, :-1] * np.outer(scale, scale)
-        np.fill_diagonal(lower, 0.5)
-        step = scale * np.linalg.solve(lower + lower.T, scale * gradient)
-
-        self.best, self.trial = self.trial, self.trial - step
-        self.objective, self.gain = objective, float(gradient @ step / 2)
+        [loss], gradient, diagonal, lower = np.split(sums, [1, 1 + width, 1 + 2 * width])
+        objective = float(loss + ridge @ trial**2 / 2)
+        if objective > lowest * (1 + TOLERANCE):
+            trial = (best + trial) / 2
+            continue
+
+        gradient, diagonal = gradient + ridge * trial, diagonal + ridge
+        curvature = _Curvature(trial, ridge, diagonal, core, lower.reshape(len(core), -1))
+        step = yield from _newton_step(curvature, gradient, objective)
+        best, trial, lowest, gain = trial, trial - step, objective, float(gradient @ step / 2)
         # An extreme value can make steps short long before the minimum; the curvature then keeps falling.
-        settled = np.allclose(diagonal, self.diagonal, rtol=0.25, atol=0)
-        self.diagonal, self.converged = diagonal, settled and self.gain < TOLERANCE * objective
-
-    def model(self) -> LogisticModel:
-        """The model after the last step, which is so short that its gain is known without another pass."""
-        centred_intercept, *weights = self.trial.tolist()
-        intercept = centred_intercept - centring_offset(self.encoder, weights)
-        return LogisticModel(self.encoder, intercept, weights, self.objective - self.gain)
-
-
-def _solve_by_lbfgs(design: Design, fit: int) -> LogisticModel:
-    problem, examples = design.problems[fit], _weighted_vectors(design, fit)
-    total_weight = examples.agg(F.sum("weight")).first()[0]
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=problem.penalty / total_weight,
-        standardization=False,
-        maxIter=MAX_LBFGS_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(examples)
-    objective = fitted.summary.objectiveHistory[-1] * total_weight
-    return LogisticModel(problem.encoder, fitted.intercept, fitted.coefficients.toArray().tolist(), objective)
-
-
-def _weighted_vectors(design: Design, fit: int) -> DataFrame:
-    """One problem's rows as MLlib reads them: sparse ``features``, ``label`` and ``weight``."""
-    point = design.point(fit)
-    numbers = named(**{name: f"coalesce({name}, {literal(median)})" for name, median in point.medians.items()})
-    # Each feature declares one spare category for the one-hot encoder to drop, as it refuses a single one.
-    categories = [
-        F.expr(f"if({name} = {GAP}, {mode}, {name})").alias(
-            name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
-        )
-        for name, (block, mode) in point.categories.items()
-    ]
-    # MLlib wants labels of 0 or 1, so a fractional label becomes two weighted rows.
-    outcomes = f"stack(2, 1D, {point.weight} * {point.label}, 0D, {point.weight} * (1 - {point.label}))"
-    examples = design.table.select(*numbers, *categories, F.expr(f"{outcomes} AS (label, weight)")).where("weight > 0")
-    one_hot = [OneHotEncoder(inputCol=name, outputCol=f"{name}_indicators") for name in point.categories]
-    parts = [*point.medians, *(stage.getOutputCol() for stage in one_hot)]
-    assembly = Pipeline(stages=[*one_hot, VectorAssembler(inputCols=parts, outputCol="features")]).fit(examples)
-    # The assembler names every slot. Left in the lineage, those names would be sent out in every iteration.
-    return materialize(assembly.transform(examples).select("features", "label", "weight").withMetadata("features", {}))
+        if gain < TOLERANCE * objective and np.allclose(diagonal, last_diagonal, rtol=0.25, atol=0):
+            # The last step is so short that its gain is known without another pass.
+            centred_intercept, *weights = trial.tolist()
+            intercept = centred_intercept - centring_offset(encoder, weights)
+            return LogisticModel(encoder, intercept, weights, objective - gain)
+        last_diagonal = diagonal
+    raise RuntimeError(f"The logistic fit did not converge in {MAX_NEWTON_STEPS} steps.")
+
+
+def _newton_step(curvature: _Curvature, gradient: np.ndarray, objective: float) -> Generator[Request, np.ndarray, np.ndarray]:
+    """Solve ``curvature @ step = gradient`` by conjugate gradients."""
+    at, ridge, diagonal, core, lower = curvature
+    # Features differ in size by many powers of ten; scaling to a unit diagonal keeps the step accurate.
+    scale = diagonal**-0.5
+    core_curvature = (lower + lower.T) * np.outer(scale[core], scale[core])
+    np.fill_diagonal(core_curvature, 1)
+    if len(core) == len(at):
+        # The preconditioner is then the whole curvature, and its first direction is the solution.
+        return scale * np.linalg.solve(core_curvature, scale * gradient)
+
+    precondition = _preconditioner(core, core_curvature)
+    step, residual = np.zeros(len(at)), scale * gradient
+    direction = precondition(residual)
+    size = residual @ direction
+    small_enough = size * np.clip(math.sqrt(size / objective), *CG_TOLERANCES) ** 2
+    for _ in range(MAX_CG_STEPS):
+        if size <= small_enough:
+            return scale * step
+        product = scale * ((yield Request(at, scale * direction)) + ridge * scale * direction)
+        length = size / (direction @ product)
+        step, residual = step + length * direction, residual - length * product
+        corrected, last_size = precondition(residual), size
+        size = residual @ corrected
+        direction = corrected + size / last_size * direction
+    raise RuntimeError(f"A step of the logistic fit did not converge in {MAX_CG_STEPS} passes.")
+
+
+def _preconditioner(core: np.ndarray, core_curvature: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    inverse = np.linalg.inv(core_curvature)
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        corrected = residual.copy()
+        corrected[core] = inverse @ residual[core]
+        return corrected
+
+    return precondition

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.cohort.outcomes import Outcomes, mean_lgd
 from lossrank.cohort.splits import Split
@@ -14,10 +15,12 @@ from lossrank.features.encoder import learn_encoder
 from lossrank.features.roles import select_features
 from lossrank.functions.numbers import sigmoid
 from lossrank.functions.text import assigned, literal, named, quoted
-from lossrank.models.default_model import DefaultModel, Member, predict
+from lossrank.models.default_model import DefaultModel, Member
 from lossrank.models.design import Design
 from lossrank.models.fitting import solve
-from lossrank.models.logistic import Problem
+from lossrank.models.logistic import Problem, scorecards
+from lossrank.operators.lookup import lookup_join, measured_bytes
+from lossrank.runtime import materialize
 
 # A segment needs this many training defaults to have an LGD of its own.
 MIN_SEGMENT_DEFAULTS = 200
@@ -46,16 +49,58 @@ def lgd_by_segment(split: Split, segment: Sequence[str], min_defaults: int = MIN
     )
 
 
+@dataclass(frozen=True)
+class SegmentLgd:
+    """The training LGD of each segment with enough defaults. Any other segment takes the portfolio's."""
+
+    columns: list[str]
+    portfolio_lgd: float
+    table_bytes: int
+    table: DataFrame
+
+    @classmethod
+    def learn(
+        cls, train: DataFrame, outcomes: Outcomes, segment: Sequence[str], min_defaults: int = MIN_SEGMENT_DEFAULTS
+    ) -> SegmentLgd:
+        means = train.where("y_pd = 1").groupBy(*named(_segment=_segment_key(segment)))
+        table = materialize(means.agg(*named(_lgd=f"if(count(*) >= {min_defaults}, avg(y_lgd), NULL)")).dropna())
+        return cls(list(segment), outcomes.lgd, table.selectExpr(measured_bytes("_segment")).first()[0], table)
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        found = lookup_join(rows, _segment_key(self.columns), self.table, "_segment", lookup_bytes=self.table_bytes)
+        lgd = f"coalesce(_lgd, {literal(self.portfolio_lgd)})"
+        return found.withColumns(assigned(**{name: lgd})).drop("_segment", "_lgd")
+
+    def save(self, folder: str) -> dict[str, Any]:
+        self.table.write.parquet(f"{folder}/segments")
+        return {name: value for name, value in vars(self).items() if name != "table"}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> SegmentLgd:
+        return cls(**saved, table=spark.read.parquet(f"{folder}/segments"))
+
+
+def _segment_key(segment: Sequence[str]) -> str:
+    """One text per combination of values, in which null is a value of its own."""
+    return f"to_json(array({', '.join(f'string({quoted(name)})' for name in segment)}))"
+
+
 def with_loan_lgd(train: DataFrame, outcomes: Outcomes, loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
-    """Add ``portfolio_lgd`` and a loan-specific ``lgd_pred``, both learned from the defaults of ``train``.
+    """Add ``portfolio_lgd`` and a loan-specific ``lgd_pred``, both learned from the defaults of ``train``."""
+    model = learn_loan_lgd(train, outcomes, layout)
+    loans = loans.withColumns(assigned(portfolio_lgd=literal(outcomes.lgd), lgd_pred=literal(outcomes.lgd)))
+    return model.predict(loans, "lgd_pred") if model else loans
+
+
+def learn_loan_lgd(train: DataFrame, outcomes: Outcomes, layout: LoanLayout = LAYOUT) -> DefaultModel | None:
+    """A model of ``y_lgd`` among the defaults of ``train``; None if they leave nothing to learn.
 
     The model is a fractional logit, so its predictions lie in 0..1 by construction. Defaults are few and
     their losses noisy, so the penalty is chosen on held-out defaults. Every candidate is fitted twice in
     the same passes, without and with those, and the winner's second fit is used.
     """
-    loans = loans.withColumns(assigned(portfolio_lgd=literal(outcomes.lgd)))
     if outcomes.n_defaults == 0 or outcomes.lgd in (0, 1):
-        return loans.withColumns(assigned(lgd_pred="portfolio_lgd"))
+        return None
 
     defaults = train.where("y_pd = 1")
     encoder = learn_encoder(defaults, select_features(train, layout=layout))
@@ -68,4 +113,4 @@ def with_loan_lgd(train: DataFrame, outcomes: Outcomes, loans: DataFrame, layout
         squared_error = named(error=f"sum(pow({sigmoid('log_odds')} - y_lgd, 2))")
         errors = dict(design.held_out_scores(models).groupBy("fit").agg(*squared_error).collect())
     best = min(range(len(PENALTIES)), key=lambda trial: (errors.get(trial, 0), -PENALTIES[trial]))
-    return predict(loans, {"lgd_pred": DefaultModel([Member(models[len(trials) + best])])})
+    return DefaultModel([Member(*scorecards([models[len(trials) + best]]))])

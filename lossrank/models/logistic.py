@@ -1,16 +1,18 @@
-"""A logistic regression on unscaled features: what is to be fitted, and the fitted model."""
+"""A logistic regression on unscaled features: what is to be fitted, the fit, and the form that scores rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrank.features.encoder import Encoder
-from lossrank.functions.text import literal, number_array
-from lossrank.runtime import small_table
+from lossrank.functions.text import literal, quoted
+from lossrank.runtime import materialize, small_table
 
 
 @dataclass(frozen=True)
@@ -39,24 +41,78 @@ class LogisticModel:
     weights: list[float]
     objective: float
 
-    def terms(self, numbers: Sequence[str], positions: Sequence[str]) -> list[str]:
-        """What each feature adds to the log-odds, given filled values. An unknown category adds nothing."""
-        return [f"{number} * {literal(weight)}" for number, weight in zip(numbers, self.weights)] + [
-            f"coalesce(get({number_array(self.weights[block.start : block.stop])}, {position}), 0D)"
-            for block, position in zip(self.encoder.blocks.values(), positions, strict=True)
+
+@dataclass(frozen=True)
+class Scorecard:
+    """A fit whose category weights lie in the vocabulary table, as item ``index`` of its column ``weights``.
+
+    Scoring joins that table anyway, so neither plans nor saved parameters grow with the number of categories.
+    ``gap_weights`` are the weights of the modes.
+    """
+
+    encoder: Encoder
+    index: int
+    intercept: float
+    number_weights: list[float]
+    gap_weights: list[float]
+    objective: float
+
+    def terms(self, numbers: Sequence[str]) -> list[str]:
+        """What each feature adds to the log-odds of looked-up rows. An unknown category adds nothing."""
+        found = self.encoder.vocabulary.found
+        return [f"{number} * {literal(weight)}" for number, weight in zip(numbers, self.number_weights)] + [
+            f"if({quoted(name)} IS NULL, {literal(gap)}, coalesce({found(name)}[{self.index}], 0D))"
+            for name, gap in zip(self.encoder.modes, self.gap_weights, strict=True)
         ]
 
-    def log_odds(self, numbers: Sequence[str], positions: Sequence[str]) -> str:
-        return " + ".join([literal(self.intercept), *self.terms(numbers, positions)])
+    def typical_terms(self) -> list[float]:
+        """The terms of a loan that has every training median and mode."""
+        return [*np.multiply(list(self.encoder.medians.values()), self.number_weights).tolist(), *self.gap_weights]
+
+    def log_odds(self, numbers: Sequence[str]) -> str:
+        return " + ".join([literal(self.intercept), *self.terms(numbers)])
 
     def weight_table(self) -> DataFrame:
         """``slot``, ``column_name``, ``category`` and ``weight`` as a table; the intercept is slot -1."""
         vocabulary = self.encoder.vocabulary.table
         spark, schema = vocabulary.sparkSession, "slot bigint, column_name string"
-        numbers = small_table(spark, enumerate([None, *self.encoder.medians], start=-1), schema)
+        dense = enumerate(zip([None, *self.encoder.medians], [self.intercept, *self.number_weights]), start=-1)
+        numbers = [(slot, name, None, weight) for slot, (name, weight) in dense]
         starts = small_table(spark, [(block.start, name) for name, block in self.encoder.blocks.items()], schema)
         categories = vocabulary.join(F.broadcast(starts), "column_name").selectExpr(
-            "slot + position AS slot", "column_name", "category"
+            "slot + position", "column_name", "category", f"weights[{self.index}]"
+        )
+        return small_table(spark, numbers, f"{schema}, category string, weight double").union(categories)
+
+
+def scorecards(models: Sequence[LogisticModel]) -> list[Scorecard]:
+    """Move the category weights of fits that share a vocabulary into one table."""
+    vocabulary = models[0].encoder.vocabulary
+    sizes = np.array(list(vocabulary.sizes.values()), int)
+    starts = dict(zip(vocabulary.sizes, sizes.cumsum() - sizes))
+    weights = np.zeros((sizes.sum(), len(models)))
+    for index, model in enumerate(models):
+        for name, block in model.encoder.blocks.items():
+            weights[starts[name] : starts[name] + len(block), index] = model.weights[block.start : block.stop]
+    columns = {
+        "column_name": pa.array(list(starts), pa.string()).take(np.repeat(np.arange(len(sizes)), sizes)),
+        "position": np.arange(len(weights)) - np.repeat(sizes.cumsum() - sizes, sizes),
+        "weights": pa.FixedSizeListArray.from_arrays(weights.ravel(), len(models)).cast(pa.list_(pa.float64())),
+    }
+    table = vocabulary.table.sparkSession.createDataFrame(pa.table(columns))
+    weighted = replace(
+        vocabulary,
+        table=materialize(vocabulary.table.join(table, ["column_name", "position"])),
+        n_bytes=vocabulary.n_bytes + weights.nbytes,
+    )
+    return [
+        Scorecard(
+            replace(model.encoder, vocabulary=weighted),
+            index,
+            model.intercept,
+            model.weights[: len(model.encoder.medians)],
+            [model.weights[block[model.encoder.modes[name]]] for name, block in model.encoder.blocks.items()],
+            model.objective,
         )
-        weight = f"get({number_array([self.intercept, *self.weights])}, int(slot + 1))"
-        return numbers.unionByName(categories, allowMissingColumns=True).withColumn("weight", F.expr(weight))
+        for index, model in enumerate(models)
+    ]

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossrank.cohort.folds import training_rows_with_folds
 from lossrank.cohort.labels import exposure
 from lossrank.cohort.splits import Split
 from lossrank.config import LAYOUT, OPTIONS, LoanLayout, RunOptions
-from lossrank.features.encoder import VOCABULARY_SCHEMA, Encoder, Vocabulary, learn_encoder
+from lossrank.features.encoder import learn_encoder
 from lossrank.features.roles import select_features
 from lossrank.functions.numbers import finite_column, probability
 from lossrank.functions.text import assigned, literal
-from lossrank.models.default_model import DefaultModel, Member, fit_default_models, predict
-from lossrank.models.isotonic import IsotonicCurve
-from lossrank.models.logistic import LogisticModel
-from lossrank.runtime import concurrently, materialize
-from lossrank.sources.tables import read_document, write_document, write_table
+from lossrank.models.boosted import BoostedModel
+from lossrank.models.default_model import DefaultModel, fit_default_models
+from lossrank.models.lgd import SegmentLgd
+from lossrank.runtime import concurrently
+from lossrank.sources.tables import latest_version, new_version, read_document, write_document
+
+# What can predict a PD or an LGD. Each has ``columns``, ``predict``, ``save`` and ``load``.
+_PREDICTORS = {kind.__name__: kind for kind in (DefaultModel, BoostedModel, SegmentLgd)}
 
 
 def with_expected_loss(scored: DataFrame, lgd: float) -> DataFrame:
@@ -36,75 +38,77 @@ def with_given_pd(loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
 
 
 def save_lgd(spark: SparkSession, lgd: float, model_dir: str) -> None:
-    """Store the LGD on its own, for scoring runs that bring their own probabilities."""
-    write_document(spark, {"lgd": lgd}, f"{model_dir}/lgd")
+    """Store a new version of the LGD on its own, for scoring runs that bring their own probabilities."""
+    write_document(spark, {"lgd": lgd}, new_version(spark, f"{model_dir}/lgd"))
 
 
 def load_lgd(spark: SparkSession, model_dir: str) -> float:
-    return read_document(spark, f"{model_dir}/lgd")["lgd"]
+    return read_document(spark, latest_version(spark, f"{model_dir}/lgd"))["lgd"]
 
 
 @dataclass(frozen=True)
 class LossModel:
-    """A default model with its preprocessing, and one LGD for the whole portfolio."""
+    """A default model, an LGD, and all that is needed to read their input as it was read in training.
+
+    ``lgd`` is the portfolio's value, which holds unless there is an ``lgd_model``. The ``layout`` names only the
+    exposure column of the training table, and ``types`` has that table's column types.
+    """
 
-    default_model: DefaultModel
+    default_model: DefaultModel | BoostedModel
     lgd: float
+    layout: LoanLayout
+    types: dict[str, str]
+    lgd_model: DefaultModel | SegmentLgd | None = None
 
-    def score(self, loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
+    @classmethod
+    def trained_on(
+        cls, rows: DataFrame, default_model: DefaultModel | BoostedModel, lgd: float, layout: LoanLayout
+    ) -> LossModel:
+        return cls(default_model, lgd, replace(layout, exposures=(layout.exposure_column(rows.columns),)), dict(rows.dtypes))
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that a loan needs to be scored."""
+        for_lgd = self.lgd_model.columns if self.lgd_model else []
+        return list(dict.fromkeys([*self.layout.exposures, *self.default_model.columns, *for_lgd]))
+
+    def score(self, loans: DataFrame) -> DataFrame:
         """Add ``pd_pred``, ``lgd_pred``, ``ead`` and ``el_pred`` to loans, labelled or not."""
-        exposed = loans.withColumns(assigned(ead=exposure(loans, layout)))
-        return with_expected_loss(predict(exposed, {"pd_pred": self.default_model}), self.lgd)
+        if absent := [name for name in self.columns if name not in loans.columns]:
+            raise ValueError(f"The loans lack columns that the model needs: {', '.join(absent)}.")
+        scored = self.default_model.predict(loans.withColumns(assigned(ead=exposure(loans, self.layout))), "pd_pred")
+        if self.lgd_model is None:
+            return with_expected_loss(scored, self.lgd)
+        return self.lgd_model.predict(scored, "lgd_pred").withColumns(assigned(el_pred="pd_pred * lgd_pred * ead"))
 
     def save(self, model_dir: str) -> None:
-        """Write ``parameters`` and ``lgd`` as JSON and ``vocabulary`` as Parquet, replacing an earlier model.
+        """Add a version to ``model_dir``, which is loaded from then on.
 
-        The parameters name the edition of the vocabulary that they belong to. If a save is cut short,
-        loading fails and does not mix two models.
+        Its ``parameters`` are written last, so a save that is cut short leaves the version before in force.
         """
-        encoder, edition = self.default_model.encoder, f"v{uuid.uuid4().hex}"
-        vocabulary = encoder.vocabulary.table.withColumn("edition", F.lit(edition))
+        spark = SparkSession.active()
+        version = new_version(spark, model_dir)
+        parts = {role: part for role in ("default_model", "lgd_model") if (part := getattr(self, role))}
+        details = concurrently(spark, [partial(part.save, f"{version}/{role}") for role, part in parts.items()])
         parameters = {
-            "edition": edition,
             "lgd": self.lgd,
-            "medians": encoder.medians,
-            "modes": encoder.modes,
-            "vocabulary": {"sizes": encoder.vocabulary.sizes, "n_bytes": encoder.vocabulary.n_bytes},
-            "members": [
-                {
-                    "intercept": member.logistic.intercept,
-                    "weights": member.logistic.weights,
-                    "objective": member.logistic.objective,
-                    "curve": member.curve and asdict(member.curve),
-                }
-                for member in self.default_model.members
-            ],
+            "layout": asdict(self.layout),
+            "types": self.types,
+            "parts": {role: [type(part).__name__, saved] for (role, part), saved in zip(parts.items(), details)},
         }
-        spark = vocabulary.sparkSession
-        concurrently(
-            spark,
-            [
-                lambda: write_table(vocabulary, f"{model_dir}/vocabulary", "edition"),
-                lambda: save_lgd(spark, self.lgd, model_dir),
-            ],
-        )
-        write_document(spark, parameters, f"{model_dir}/parameters")
+        write_document(spark, parameters, f"{version}/parameters")
+        save_lgd(spark, self.lgd, model_dir)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> LossModel:
-        """A saved model. It keeps its own copy of the vocabulary, so a later save does not disturb it."""
-        saved = read_document(spark, f"{model_dir}/parameters")
-        edition = f"/edition={saved['edition']}" if saved["vocabulary"]["sizes"] else ""
-        categories = materialize(spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{model_dir}/vocabulary{edition}"))
-        encoder = Encoder(saved["medians"], saved["modes"], Vocabulary(categories, **saved["vocabulary"]))
-        members = [
-            Member(
-                LogisticModel(encoder, member["intercept"], member["weights"], member["objective"]),
-                member["curve"] and IsotonicCurve(**member["curve"]),
-            )
-            for member in saved["members"]
-        ]
-        return cls(DefaultModel(members), saved["lgd"])
+        """The latest complete version. Versions never change, so a later save does not disturb it."""
+        version = latest_version(spark, model_dir, last_part="parameters")
+        saved = read_document(spark, f"{version}/parameters")
+        parts = {
+            role: _PREDICTORS[kind].load(spark, f"{version}/{role}", details)
+            for role, (kind, details) in saved["parts"].items()
+        }
+        return cls(lgd=saved["lgd"], layout=LoanLayout.from_json(saved["layout"]), types=saved["types"], **parts)
 
 
 def train_loss_model(split: Split, options: RunOptions = OPTIONS, layout: LoanLayout = LAYOUT) -> LossModel:
@@ -124,4 +128,5 @@ def train_loss_models(split: Split, variants: Sequence[RunOptions], layout: Loan
         ],
     )
     choices = [(encoder.without(() if each.snapshot else layout.snapshot), each.calibrate) for each in variants]
-    return [LossModel(model, split.outcomes.lgd) for model in fit_default_models(train, split.outcomes, choices)]
+    models = fit_default_models(train, split.outcomes, choices)
+    return [LossModel.trained_on(split.cohort, model, split.outcomes.lgd, layout) for model in models]

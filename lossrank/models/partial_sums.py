@@ -6,7 +6,7 @@ so their cost per row does not depend on the number of categories.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,8 @@ class Point(NamedTuple):
 
     The coefficients are the intercept, then one per number, then one per category. Numbers are centred
     on their median, which makes a gap 0 and keeps large offsets out of the curvature. ``categories``
-    gives each categorical column its slots and the position of its mode.
+    gives each categorical column its slots and the position of its mode, and ``in_core`` names those whose
+    curvature is summed exactly. With a ``direction`` only its product with the curvature is wanted.
     """
 
     label: str
@@ -32,7 +33,18 @@ class Point(NamedTuple):
     held_out: str
     medians: Mapping[str, float]
     categories: Mapping[str, tuple[range, int]]
+    in_core: Collection[str]
     coefficients: np.ndarray
+    direction: np.ndarray | None
+
+    def core(self) -> np.ndarray:
+        """The indexes of the coefficients in the core."""
+        blocks = (np.array(block) + 1 for name, (block, _) in self.categories.items() if name in self.in_core)
+        return np.concatenate([np.arange(len(self.medians) + 1), *blocks])
+
+    def n_sums(self) -> int:
+        width = 1 + len(self.medians) + sum(len(block) for block, _ in self.categories.values())
+        return 1 + 2 * width + len(self.core()) ** 2 if self.direction is None else width
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,18 +57,19 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sum_partition(points: Mapping[int, Point], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each fit, the non-zero cells of a square table with one more row than it has coefficients.
+    """For each fit, the non-zero cells of its sums.
 
-    The last row holds the gradient and then the loss. Above it is the lower triangle of the curvature.
+    These are the loss, the gradient, the diagonal of the curvature and the lower triangle of its core, end to end;
+    or else the product of the curvature with the point's direction.
     """
-    tables = {fit: np.zeros((len(point.coefficients) + 1,) * 2) for fit, point in points.items()}
+    tables = {fit: np.zeros(point.n_sums()) for fit, point in points.items()}
     for block in _unpack(blocks):
         columns = _numeric_columns(block)
         for fit, point in points.items():
             _add_rows(tables[fit], point, columns)
     for fit, table in tables.items():
         cells = np.flatnonzero(table != 0).astype(np.int32)
-        yield pa.record_batch({"fit": np.full(len(cells), fit, np.int16), "cell": cells, "value": table.ravel()[cells]})
+        yield pa.record_batch({"fit": np.full(len(cells), fit, np.int16), "cell": cells, "value": table[cells]})
 
 
 def score_held_out(
@@ -92,30 +105,48 @@ def _evaluate(
     for name, (block, mode) in point.categories.items():
         positions = columns[name][rows].astype(np.intp)
         slots.append(np.where(positions == GAP, mode, positions) + block.start + 1)
-    # Summed term by term, so that equal rows get exactly equal log-odds wherever they stand in a block.
-    numbers = sum(coefficient * values for coefficient, values in zip(point.coefficients, dense))
-    return dense, slots, numbers + sum(point.coefficients[slot] for slot in slots)
+    return dense, slots, _times(point.coefficients, dense, slots)
+
+
+def _times(vector: np.ndarray, dense: np.ndarray, slots: list[np.ndarray]) -> np.ndarray:
+    # Summed term by term, so that equal rows get exactly equal results wherever they stand in a block.
+    return sum(factor * values for factor, values in zip(vector, dense)) + sum(vector[slot] for slot in slots)
+
+
+def _add_by_slot(totals: np.ndarray, amounts: np.ndarray, dense: np.ndarray, slots: list[np.ndarray]) -> None:
+    totals[: len(dense)] += dense @ amounts
+    for slot in slots:
+        np.add.at(totals, slot, amounts)
 
 
-def _add_rows(table: np.ndarray, point: Point, columns: Mapping[str, np.ndarray]) -> None:
+def _add_rows(sums: np.ndarray, point: Point, columns: Mapping[str, np.ndarray]) -> None:
     rows = np.flatnonzero(columns[point.weight] > 0)
     weight, label = columns[point.weight][rows], columns[point.label][rows]
     dense, slots, log_odds = _evaluate(point, columns, rows)
-    n_dense, width = len(dense), len(table)
 
     # Both tails are kept apart, so that rows which the model is nearly sure of lose no precision.
     loss_if_one, loss_if_zero = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
     chance_of_one, chance_of_zero = np.exp(-loss_if_one), np.exp(-loss_if_zero)
-    residual = weight * ((1 - label) * chance_of_one - label * chance_of_zero)
     curvature = weight * chance_of_one * chance_of_zero
-    curved = dense * curvature
-
-    table[-1, -1] += weight @ (label * loss_if_one + (1 - label) * loss_if_zero)
-    table[-1, :n_dense] += dense @ residual
-    table[:n_dense, :n_dense] += np.tril(curved @ dense.T)
-    for index, slot in enumerate(slots):
-        table[-1] += np.bincount(slot, residual, width)
-        for column in range(n_dense):
-            table[:, column] += np.bincount(slot, curved[column], width)
-        for other in slots[: index + 1]:
-            np.add.at(table.ravel(), slot * width + other, curvature)
+    if point.direction is not None:
+        _add_by_slot(sums, curvature * _times(point.direction, dense, slots), dense, slots)
+        return
+
+    width, core = len(point.coefficients), point.core()
+    loss, gradient, diagonal, cells = np.split(sums, [1, 1 + width, 1 + 2 * width])
+    loss += weight @ (label * loss_if_one + (1 - label) * loss_if_zero)
+    _add_by_slot(gradient, weight * ((1 - label) * chance_of_one - label * chance_of_zero), dense, slots)
+    _add_by_slot(diagonal, curvature, dense**2, slots)
+
+    table, curved = cells.reshape(len(core), -1), dense * curvature
+    table[: len(dense), : len(dense)] += np.tril(curved @ dense.T)
+    places = [
+        slot + (np.searchsorted(core, block.start + 1) - block.start - 1)
+        for slot, (name, (block, _)) in zip(slots, point.categories.items())
+        if name in point.in_core
+    ]
+    for index, place in enumerate(places):
+        for column in range(len(dense)):
+            table[:, column] += np.bincount(place, curved[column], len(core))
+        for other in places[:index]:
+            np.add.at(cells, place * len(core) + other, curvature)

@@ -12,9 +12,9 @@ from lossrank.cohort.queries import book_split
 from lossrank.cohort.splits import Split, temporal_split
 from lossrank.config import OPTIONS, RunOptions
 from lossrank.features.economy import with_economy
-from lossrank.features.roles import select_features, usable_features
+from lossrank.features.roles import usable_features
 from lossrank.functions.text import assigned, literal
-from lossrank.models.boosted import with_boosted_pd
+from lossrank.models.boosted import BoostedModel
 from lossrank.models.isotonic import fit_isotonic
 from lossrank.models.lgd import lgd_by_segment, with_loan_lgd
 from lossrank.models.loss_model import save_lgd, train_loss_model, with_expected_loss, with_given_pd
@@ -64,7 +64,7 @@ def pd_with_economy(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pd_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same under gradient-boosted trees, the challenger to the logistic model."""
     split = book_split(spark, sf_dir)
-    scored = with_boosted_pd(split.train, split.outcomes, select_features(split.cohort), split.test)
+    scored = BoostedModel.learn(split.train, split.outcomes).predict(split.test, "pd_pred")
     return with_expected_loss(scored, split.outcomes.lgd).select(*_SCORE_COLUMNS)
 
 

@@ -17,11 +17,10 @@ def with_reasons(loans: DataFrame, model: DefaultModel, n_reasons: int = 3) -> D
     are averaged. A loan that is in no way riskier keeps one row with null ``REASON_COLUMNS``.
     """
     encoder = model.encoder
-    own = (encoder.numbers(loans), encoder.positions())
-    typical = ([literal(median) for median in encoder.medians.values()], [str(mode) for mode in encoder.modes.values()])
+    numbers = encoder.numbers(loans)
     by_member = [
-        [f"({term} - {base})" for term, base in zip(member.logistic.terms(*own), member.logistic.terms(*typical))]
-        for member in model.members
+        [f"({term} - {literal(typical)})" for term, typical in zip(card.terms(numbers), card.typical_terms())]
+        for card in (member.logistic for member in model.members)
     ]
     effects = ", ".join(
         f"struct(({' + '.join(added)}) / {len(added)} AS log_odds_added, "
@@ -32,7 +31,7 @@ def with_reasons(loans: DataFrame, model: DefaultModel, n_reasons: int = 3) -> D
     strongest = f"slice(sort_array({raising}, false), 1, {n_reasons})"
     kept = [quoted(name) for name in loans.columns]
     return (
-        encoder.vocabulary.look_up(loans)
+        encoder.vocabulary.look_up(loans, "weights")
         .selectExpr(*kept, f"posexplode_outer({strongest}) AS (_index, _reason)")
         .selectExpr(*kept, "_index + 1L AS reason_no", "_reason.*")
         .select(*kept, *REASON_COLUMNS)

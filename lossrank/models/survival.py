@@ -16,7 +16,7 @@ from lossrank.functions.dates import time_column
 from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.models.default_model import DefaultModel, Member, predict
 from lossrank.models.fitting import fit_logistic
-from lossrank.models.logistic import Problem
+from lossrank.models.logistic import Problem, scorecards
 from lossrank.operators.barrier import computed_once
 from lossrank.runtime import concurrently
 
@@ -76,7 +76,7 @@ def with_default_horizons(
     hazards = loans.withColumns(assigned(**{name: literal(rate) for name, rate in plain.items()}))
     if fitted := [name for name, rate in plain.items() if 0 < rate < 1]:
         problems = [Problem(encoder, plain[name], *periods[name], penalty=HAZARD_PENALTY) for name in fitted]
-        models = [DefaultModel([Member(model)]) for model in fit_logistic(train, problems, n_rows)]
+        models = [DefaultModel([Member(card)]) for card in scorecards(fit_logistic(train, problems, n_rows))]
         hazards = predict(hazards, dict(zip(fitted, models, strict=True)))
 
     survives = [f"(1 - {name})" for name in periods]

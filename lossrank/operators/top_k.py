@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrank.functions.text import quoted
-from lossrank.runtime import full_width
 
 # Sort keys, as `orderBy` takes them.
 Order = Sequence[Column | str]
@@ -25,9 +24,6 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Data
     """
     if k < 0:
         raise ValueError(f"k must not be negative, but is {k}.")
-    if not by:
-        n_tasks = max(MERGE_LANES, full_width(rows.sparkSession))
-        return top_k_of_few(rows.coalesce(n_tasks).orderBy(*order).limit(k), order, k)
     lanes = rows.withColumn("_lane", F.expr(f"spark_partition_id() % {MERGE_LANES}"))
     return top_k_of_few(top_k_of_few(lanes, order, k, [*by, "_lane"]).drop("_lane"), order, k, by)
 

@@ -8,6 +8,7 @@ from lossrank.config import DAILY_CAPACITY
 from lossrank.evaluation.queries import held_out_losses
 from lossrank.models.loss_model import with_expected_loss
 from lossrank.models.queries import portfolio_lgd
+from lossrank.outreach.campaign import replay_campaign
 from lossrank.outreach.portfolio import expected_loss_totals
 from lossrank.outreach.replay import replay_worklists, write_daily_worklists
 from lossrank.outreach.worklists import (
@@ -77,3 +78,9 @@ def daily_worklists(spark: SparkSession, sf_dir: str, out_dir: str | None = None
         "work_date", "rank", "row_id", "listing_key", "update_id", "el_pred"
     )
     return write_daily_worklists(worklists, out_dir or new_folder(spark, "replay"))
+
+
+def outreach_campaign(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The contact log of a daily campaign that leaves an account alone for 30 days, with the losses that followed."""
+    book = loan_book(spark, sf_dir)
+    return replay_campaign(book, loan_updates(spark, sf_dir), portfolio_lgd(book), out_dir or new_folder(spark, "campaign"))

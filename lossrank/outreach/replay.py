@@ -24,11 +24,17 @@ from lossrank.sources.tables import write_table
 
 
 def replay_worklists(
-    book: DataFrame, updates: DataFrame, k: int = DAILY_CAPACITY, layout: LoanLayout = LAYOUT
+    book: DataFrame,
+    updates: DataFrame,
+    k: int = DAILY_CAPACITY,
+    layout: LoanLayout = LAYOUT,
+    *,
+    once_per_listing: bool = False,
 ) -> DataFrame:
     """The first ``k`` contactable accounts for each UTC ``work_date`` on which an update was sent.
 
-    ``update_id`` is the update then in force; it is null where the book's own record still stood.
+    ``update_id`` is the update then in force; it is null where the book's own record still stood. With
+    ``once_per_listing`` a listing counts by its first row alone, and rows without a key are left out.
     """
     dates = sorted(row[0] for row in updates.selectExpr(utc_date("sent_at")).distinct().collect())
     calendar = F.broadcast(small_table(book.sparkSession, enumerate(dates), "day int, work_date date"))
@@ -37,7 +43,7 @@ def replay_worklists(
 
     sent = _terms(updates.where(is_applicable(layout)), layout, version=VERSION, work_date=utc_date("sent_at"))
     history = _history(sent.join(calendar, "work_date"), horizon)
-    stretches = _stretches(_terms(book, layout, row_id=quoted(layout.row_id)), history, horizon, k)
+    stretches = _stretches(_terms(book, layout, row_id=quoted(layout.row_id)), history, horizon, k, once_per_listing)
     order = contact_order(AMOUNT_AT_RISK, "listing_key")
     contenders = (
         top_k(_blocks(stretches, top_level), order, k, by=["level", "block"])
@@ -71,13 +77,16 @@ def _history(updates: DataFrame, horizon: int) -> DataFrame:
     return materialize(days.select("listing_key", "day", *course))
 
 
-def _stretches(book: DataFrame, history: DataFrame, horizon: int, k: int) -> DataFrame:
+def _stretches(book: DataFrame, history: DataFrame, horizon: int, k: int, once_per_listing: bool) -> DataFrame:
     """Every contactable version of every row, in force from ``day`` up to but not including ``until``."""
     first_updates = history.where("is_first").selectExpr("listing_key AS updated_key", "day AS first_update")
     joined = lookup_join(book, "listing_key", first_updates, "updated_key")
     rows = materialize(joined.where("terms IS NOT NULL OR first_update IS NOT NULL").drop("updated_key"))
     until_updated = named(update_id="bigint(NULL)", day="0", until=f"coalesce(first_update, {horizon})")
     original = rows.where("terms IS NOT NULL").select("row_id", "listing_key", "terms.*", *until_updated)
+    if once_per_listing:
+        keyed, k = original.dropna(subset="listing_key"), 1
+        original = top_k(keyed, contact_order(AMOUNT_AT_RISK), 1, by=["listing_key"]).drop("rank")
 
     # Once updated, the rows of a listing tie, so only its K lowest row ids can ever be listed.
     replaced = rows.where("first_update IS NOT NULL").select("listing_key", "row_id")

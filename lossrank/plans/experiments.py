@@ -9,13 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrank.cohort.labels import label_cohort
 from lossrank.cohort.outcomes import OUTCOME_SUMS, Outcomes
 from lossrank.cohort.splits import MIN_SIDE_ROWS, Split, guarded_split
 from lossrank.config import DAILY_CAPACITY, LAYOUT, OPTIONS, LoanLayout, RunOptions
 from lossrank.evaluation.capture import METRICS, evaluate
 from lossrank.features.encoder import learn_encoder, learn_encoders
-from lossrank.features.roles import select_features
+from lossrank.features.roles import modelling_cohort, select_features
 from lossrank.functions.numbers import sigmoid
 from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.models.default_model import DefaultModel, fit_default_models, predict
@@ -52,7 +51,8 @@ def compare_variants(
     spark = loans.sparkSession
     runs = [replace(options, snapshot=snapshot, calibrate=calibrate) for snapshot, calibrate in variants]
     names = [VARIANT_NAMES[variant] for variant in variants]
-    split = guarded_split(label_cohort(loans, layout), options.test_share, options.seed, layout)
+    cohort = modelling_cohort(loans, any(run.snapshot for run in runs), layout)
+    split = guarded_split(cohort, options.test_share, options.seed, layout)
     models = train_loss_models(split, runs, layout)
     scored = _score_with_each(split.test, [model.default_model for model in models], split.outcomes.lgd, layout)
     order = contact_order(layout=layout)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.cohort.labels import exposure, is_open, label_cohort
 from lossrank.cohort.outcomes import Outcomes, outcomes_of
@@ -14,29 +15,60 @@ from lossrank.features.roles import select_features
 from lossrank.models.default_model import fit_default_models
 from lossrank.models.loss_model import LossModel
 from lossrank.outreach.worklists import contact_order, export_worklist
+from lossrank.plans.ranking import with_row_ids
 from lossrank.runtime import concurrently
 from lossrank.servicing.updates import VERSION_COLUMNS, apply_updates
+from lossrank.sources.csv_loans import read_csv_loans
+from lossrank.sources.headers import with_standard_names
 from lossrank.sources.tables import scratch_table, write_table
 
+# How a CSV field is read, by the type that its column had in training. Any other type is a category, and is text.
+_CSV_TYPES = dict.fromkeys(("tinyint", "smallint", "int", "bigint", "float", "double", "decimal"), "double")
+_CSV_TYPES["boolean"] = "boolean"
 
-def score_loans(loans: DataFrame, model_dir: str, out_dir: str, layout: LoanLayout = LAYOUT) -> DataFrame:
+
+def score_loans(loans: DataFrame, model_dir: str, out_dir: str) -> DataFrame:
     """Score loans with a saved model, write them with all their columns as the table ``scores``, and return it.
 
-    The loans need the model's feature columns and an exposure column, but no status or label.
+    The loans need the model's feature and exposure columns, in any spelling, but no status or label.
+    """
+    return write_table(_scored(loans, LossModel.load(loans.sparkSession, model_dir)), f"{out_dir}/scores")
+
+
+def score_csv_files(spark: SparkSession, csv_path: str, model_dir: str, out_dir: str, **reading: Any) -> DataFrame:
+    """The same for headed CSV files, whose broken records go to ``rejected_records``.
+
+    Features are read as the kinds that they had in training, so a loan's score never depends on its file.
+    ``reading`` has options of ``read_csv_loans``.
     """
-    scored = LossModel.load(loans.sparkSession, model_dir).score(loans, layout)
-    return write_table(scored, f"{out_dir}/scores")
+    model = LossModel.load(spark, model_dir)
+    types = {name: _CSV_TYPES.get(model.types[name].partition("(")[0], "string") for name in model.columns}
+    load = read_csv_loans(spark, csv_path, model.layout, types=types, **reading)
+    scores = write_table(_scored(load.loans, model), f"{out_dir}/scores")
+    load.quarantine(out_dir)
+    return scores
+
+
+def rank_with_saved_model(loans: DataFrame, model_dir: str, out_dir: str, k: int = DAILY_CAPACITY) -> DataFrame:
+    """Export and return the worklist that a saved model makes of unlabelled loans."""
+    model = LossModel.load(loans.sparkSession, model_dir)
+    scored = with_row_ids(_scored(loans, model).where("ead IS NOT NULL"), model.layout)
+    return export_worklist(scored, contact_order(layout=model.layout), out_dir, k, model.layout)
+
+
+def _scored(loans: DataFrame, model: LossModel) -> DataFrame:
+    return model.score(with_standard_names(loans, model.layout, also=model.columns))
 
 
 def train_on_all_resolved(loans: DataFrame, layout: LoanLayout = LAYOUT) -> tuple[LossModel, Outcomes]:
-    """A model learned from the whole cohort, dated or not, and that cohort's outcomes."""
-    cohort = label_cohort(loans, layout)
+    """A model learned from the whole cohort of a merged table, dated or not, and that cohort's outcomes."""
+    cohort = label_cohort(loans.drop(*VERSION_COLUMNS), layout)
     encoder, outcomes = concurrently(
         loans.sparkSession,
         [lambda: learn_encoder(cohort, select_features(cohort, layout=layout)), lambda: outcomes_of(cohort)],
     )
     [default_model] = fit_default_models(cohort, outcomes, [(encoder, False)])
-    return LossModel(default_model, outcomes.lgd), outcomes
+    return LossModel.trained_on(cohort, default_model, outcomes.lgd, layout), outcomes
 
 
 @dataclass(frozen=True)
@@ -71,7 +103,7 @@ def refresh_and_rank(
     worklist, _ = concurrently(
         spark,
         [
-            lambda: export_worklist(model.score(accounts, layout), order, out_dir, k, layout),
+            lambda: export_worklist(model.score(accounts), order, out_dir, k, layout),
             lambda: model.save(model_dir),
         ],
     )

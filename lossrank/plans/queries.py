@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.cohort.labels import is_open
@@ -9,15 +11,17 @@ from lossrank.cohort.queries import book_cohort, book_split
 from lossrank.config import OPTIONS, RunOptions
 from lossrank.functions.text import assigned, literal
 from lossrank.models.loss_model import train_loss_model
+from lossrank.models.queries import portfolio_lgd
 from lossrank.models.reasons import REASON_COLUMNS, with_reasons
 from lossrank.operators.top_k import top_k
 from lossrank.outreach.worklists import contact_order
+from lossrank.plans.challengers import rank_by_challengers, select_and_promote
+from lossrank.plans.early_warning import rank_by_early_warning
 from lossrank.plans.experiments import ablate_features, backtest_by_year, compare_variants
 from lossrank.plans.production import refresh_and_rank, score_loans
-from lossrank.plans.ranking import RankingRun, rank_loans
+from lossrank.plans.ranking import RankingRun, rank_csv_load, rank_loans
 from lossrank.runtime import new_folder
-from lossrank.sources.csv_loans import infer_loans
-from lossrank.sources.queries import export_records
+from lossrank.sources.queries import inferred_export
 from lossrank.sources.tables import LOAN_FIELDS, loan_book, loan_updates
 
 
@@ -33,6 +37,9 @@ SIGNAL_GROUPS = {
     "credit": _fields_between("credit_score", "cashflow_score"),
 }
 
+# The starts of the feed's months and the day after it. Early warning learns from two and ranks the third.
+FEED_MONTHS = tuple(date(2024, month, 1) for month in range(1, 5))
+
 
 def run_ranking(loans: DataFrame, out_dir: str | None = None, options: RunOptions = OPTIONS) -> RankingRun:
     """The ranking job with its model kept in the subfolder ``model`` of its output folder."""
@@ -57,7 +64,8 @@ def rank_accounts_snapshot(spark: SparkSession, sf_dir: str, out_dir: str | None
 
 def rank_accounts_from_csv(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The run from the raw CSV export, with column types inferred from all its records."""
-    run = run_ranking(infer_loans(export_records(spark, sf_dir), list(LOAN_FIELDS)), out_dir)
+    out_dir = out_dir or new_folder(spark, "ranking")
+    run = rank_csv_load(inferred_export(spark, sf_dir), out_dir, f"{out_dir}/model")
     return run.worklist_with("split_method", "n_train", "n_test").withColumnRenamed("row_id", "line_id")
 
 
@@ -98,3 +106,25 @@ def feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rolling_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the ranking holds over time: each listing year tested by a model of the years before it."""
     return backtest_by_year(book_cohort(spark, sf_dir)).drop("ap", "loss_at_k", "lift_at_k")
+
+
+def rank_with_challengers(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out and open loans ranked by the saved boosted model, with the segment and the loan-level LGD."""
+    ranked = rank_by_challengers(loan_book(spark, sf_dir), out_dir or new_folder(spark, "challengers"))
+    return ranked.select("lgd_source", "side", "rank", "row_id", "listing_key", "pd_pred", "lgd_pred", "ead", "el_pred")
+
+
+def select_and_promote_model(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare every pair of a default model and an LGD source, and promote the one that captures most loss."""
+    out_dir = out_dir or new_folder(spark, "selection")
+    return select_and_promote(loan_book(spark, sf_dir), out_dir, f"{out_dir}/model").drop("settings")
+
+
+def early_warning_ranking(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The open accounts of 1 March by the loss expected within a month, learned from January and February."""
+    out_dir, book = out_dir or new_folder(spark, "early-warning"), loan_book(spark, sf_dir)
+    run = rank_by_early_warning(
+        book, loan_updates(spark, sf_dir), FEED_MONTHS, portfolio_lgd(book), out_dir, f"{out_dir}/model"
+    )
+    n_train = f"{literal(run.n_train)} AS n_train"
+    return run.accounts.selectExpr("row_id", "listing_key", "rank", "pd_pred", "ead", "el_pred", "y_pd", n_train)

@@ -5,19 +5,22 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrank.cohort.labels import in_cohort, label_cohort, with_labels
+from lossrank.cohort.labels import in_cohort, with_labels
 from lossrank.cohort.splits import guarded_split
 from lossrank.config import LAYOUT, OPTIONS, LoanLayout, RunOptions
 from lossrank.evaluation.capture import METRICS, evaluate
-from lossrank.functions.text import assigned, literal, quoted
+from lossrank.features.roles import column_roles, modelling_cohort, select_features
+from lossrank.functions.text import array_of, literal, quoted
 from lossrank.models.loss_model import LossModel, train_loss_model
 from lossrank.outreach.worklists import contact_order, export_worklist, worklist_columns
 from lossrank.runtime import concurrently, materialize
-from lossrank.sources.csv_loans import read_csv_loans
+from lossrank.sources.csv_loans import CsvLoad, read_csv_loans
+from lossrank.sources.headers import standard_names
 from lossrank.sources.tables import scratch_table, write_document
 
 log = logging.getLogger(__name__)
@@ -25,13 +28,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run saw, chose and achieved. ``status_counts`` are the cohort's; undefined metrics are None."""
+    """What a run saw, chose and achieved. ``status_counts`` are the cohort's; undefined metrics are None.
 
+    Columns are named as the source spells them. ``n_rejected`` counts broken CSV records, which are not in ``n_raw``.
+    """
+
+    n_rejected: int
     n_raw: int
     n_columns: int
     n_resolved: int
     n_cohort: int
     status_counts: dict[str, int]
+    roles: dict[str, str]
+    features: list[str]
     exposure_column: str
     split_method: str
     cutoff: datetime | None
@@ -52,30 +61,39 @@ class RankingRun:
 
     def worklist_with(self, *facts: str) -> DataFrame:
         """The worklist with the named fields of the report as further columns."""
-        return self.worklist.withColumns(assigned(**{fact: literal(getattr(self.report, fact)) for fact in facts}))
+        return self.worklist.withColumns({fact: _constant(getattr(self.report, fact)) for fact in facts})
+
+
+def _constant(value: object) -> Column:
+    return F.expr(array_of(map(literal, value), "string") if isinstance(value, list) else literal(value))
 
 
 def rank_loans(
-    loans: DataFrame, out_dir: str, model_dir: str, options: RunOptions = OPTIONS, layout: LoanLayout = LAYOUT
+    loans: DataFrame,
+    out_dir: str,
+    model_dir: str,
+    options: RunOptions = OPTIONS,
+    layout: LoanLayout = LAYOUT,
+    *,
+    n_rejected: int = 0,
 ) -> RankingRun:
     """Train on the earlier resolved loans, and rank the held-out ones by expected loss.
 
-    The exposure column and the kind of split follow from the columns and dates present. ``out_dir``
-    receives the CSV worklist and ``run_report``, and ``model_dir`` the model. A rerun replaces them.
+    The layout's columns are recognized in any spelling. The exposure column and the kind of split follow from the
+    columns and dates present. ``out_dir`` receives the CSV worklist and ``run_report``, which a rerun replaces, and
+    ``model_dir`` a new version of the model. The loans are read twice: for the cohort and for the counts.
     """
-    layout.require_label_columns(loans.columns)
     spark = loans.sparkSession
-    loans = with_row_ids(loans, layout)
-    split, (n_raw, n_resolved, status_counts) = concurrently(
-        spark,
-        [
-            lambda: guarded_split(label_cohort(loans, layout), options.test_share, options.seed, layout),
-            lambda: _intake(loans, layout),
-        ],
+    spelling = {standard: name for name, standard in standard_names(loans.columns, layout).items()}
+    layout.require_label_columns(spelling)
+    loans = with_row_ids(loans.toDF(*spelling), layout)
+    cohort, (n_raw, n_resolved, status_counts) = concurrently(
+        spark, [lambda: modelling_cohort(loans, options.snapshot, layout), lambda: _intake(loans, layout)]
     )
+    split = guarded_split(cohort, options.test_share, options.seed, layout)
     model = train_loss_model(split, options, layout)
 
-    scored = model.score(split.test, layout)
+    scored = model.score(split.test)
     scored = materialize(scored.select(*map(quoted, [layout.row_id, *worklist_columns(scored, layout)])))
     order = contact_order(layout=layout)
     metrics, worklist, _ = concurrently(
@@ -86,13 +104,17 @@ def rank_loans(
             lambda: model.save(model_dir),
         ],
     )
+    roles, features = column_roles(loans, layout), select_features(loans, options.snapshot, layout).names
     report = RunReport(
+        n_rejected=n_rejected,
         n_raw=n_raw,
         n_columns=len(loans.columns) - 1,
         n_resolved=n_resolved,
         n_cohort=sum(status_counts.values()),
         status_counts=status_counts,
-        exposure_column=layout.exposure_column(loans.columns),
+        roles={name: roles.get(standard, "row_id") for standard, name in spelling.items()},
+        features=[name for standard, name in spelling.items() if standard in features],
+        exposure_column=spelling[layout.exposure_column(loans.columns)],
         split_method=split.method,
         cutoff=split.cutoff,
         n_train=split.n_train,
@@ -113,14 +135,25 @@ def rank_csv_files(
     model_dir: str,
     options: RunOptions = OPTIONS,
     layout: LoanLayout = LAYOUT,
-    *,
-    row_limit: int | None = None,
-    encoding: str = "UTF-8",
-    multi_line: bool = False,
+    **reading: Any,
 ) -> RankingRun:
-    """The whole run on headed CSV files, or on their first ``row_limit`` records for a trial."""
-    loans = read_csv_loans(spark, csv_path, layout, row_limit=row_limit, encoding=encoding, multi_line=multi_line)
-    return rank_loans(loans, out_dir, model_dir, options, layout)
+    """The whole run on headed CSV files. ``reading`` has options of ``read_csv_loans``, such as ``row_limit``."""
+    load = read_csv_loans(spark, csv_path, layout, **reading)
+    return rank_csv_load(load, out_dir, model_dir, options, layout)
+
+
+def rank_csv_load(
+    load: CsvLoad, out_dir: str, model_dir: str, options: RunOptions = OPTIONS, layout: LoanLayout = LAYOUT
+) -> RankingRun:
+    """The run on loaded records. The broken ones are counted in the report and stored as ``rejected_records``."""
+    run, _ = concurrently(
+        load.loans.sparkSession,
+        [
+            lambda: rank_loans(load.loans, out_dir, model_dir, options, layout, n_rejected=load.n_rejected),
+            lambda: load.quarantine(out_dir),
+        ],
+    )
+    return run
 
 
 def with_row_ids(loans: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossrank.cohort.labels import in_cohort, with_labels
 from lossrank.config import LAYOUT, LoanLayout
+from lossrank.functions.text import named, quoted
+from lossrank.operators.key_filter import KeyFilter
 from lossrank.runtime import concurrently
-from lossrank.servicing.updates import apply_updates, is_applicable, with_versions
+from lossrank.servicing.updates import VERSION, apply_updates, is_applicable, with_versions
 from lossrank.sources.tables import finished_parts, write_table
 
 
@@ -56,6 +59,20 @@ class LoanStore:
         """The applicable updates of the batches from ``since`` on, of which there must be one."""
         return self.spark.read.parquet(*(f"{self.folder}/changes/batch={batch}" for batch in self._batches(since)))
 
+    def n_new_outcomes(self, since: int) -> int:
+        """Listings that have been resolved, or resolved the other way, since the snapshot before batch ``since``."""
+        key, changes = quoted(self.layout.listing_key), self.changes(since)
+        before, _ = KeyFilter.of(changes, key).split(self.spark.read.parquet(self._snapshot_path(since)), key)
+
+        def outcomes(rows: DataFrame, is_old: bool) -> DataFrame:
+            outcome = f"if({in_cohort(self.layout)}, y_pd, NULL)"
+            return with_labels(rows, self.layout).select(key, *named(version=VERSION, outcome=outcome, is_old=str(is_old)))
+
+        latest = "max_by(outcome, version)"
+        listings = outcomes(before, True).union(outcomes(changes, False)).groupBy(key)
+        compared = listings.agg(*named(now=latest, was=f"{latest} FILTER (WHERE is_old)"))
+        return compared.where("now IS NOT NULL AND NOT now <=> was").count()
+
     def compact(self) -> None:
         """Write the current table as a snapshot, after which reading it is a plain scan again."""
         _, pending = self._state()

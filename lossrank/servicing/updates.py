@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.text import assigned, named, quoted
+from lossrank.operators.key_filter import KeyFilter
 from lossrank.operators.lookup import lookup_join
+from lossrank.sources.tables import scratch_table
 
 VERSION_COLUMNS = ("updated_at", "update_id")
 VERSION = f"struct({', '.join(VERSION_COLUMNS)})"
@@ -46,13 +48,24 @@ def apply_updates(loans: DataFrame, updates: DataFrame, layout: LoanLayout = LAY
     loans, key = with_versions(loans), quoted(layout.listing_key)
     replaceable = [name for name in loans.columns if name not in (layout.row_id, layout.listing_key)]
     latest = latest_updates(updates, [name for name in replaceable if name not in VERSION_COLUMNS], layout)
-
-    news = latest.select(*named(_key=key, _version=VERSION, _new="struct(*)"))
-    is_newer = f"_version > {VERSION}"
-    revised = lookup_join(loans, key, news, "_key").withColumns(assigned(_replace=is_newer))
+    revised = with_news(loans, latest.select(key, *named(_version=VERSION, _new="struct(*)")), layout)
     choices = {name: f"if(_replace, _new.{quoted(name)}, {quoted(name)})" for name in replaceable}
-    kept = revised.selectExpr(*(f"{choices.get(name, quoted(name))} AS {quoted(name)}" for name in loans.columns))
+    return revised.withColumns(assigned(_replace=f"_version > {VERSION}")).selectExpr(
+        *(f"{choices.get(name, quoted(name))} AS {quoted(name)}" for name in loans.columns)
+    )
+
+
+def with_news(loans: DataFrame, news: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
+    """The full outer join of ``loans`` with ``news``, which has one row per listing and shares only the key.
+
+    The news is computed once. A filter of its keys lets the loans without news, which are most, pass without a
+    shuffle; the others are stored and joined with hot keys salted.
+    """
+    key, news = quoted(layout.listing_key), scratch_table(news, "news")
+    concerned, untouched = KeyFilter.of(news, key).split(loans, key)
+    concerned = scratch_table(concerned, "loans-with-news")
+    matched = lookup_join(concerned, key, news.withColumnRenamed(layout.listing_key, "_key"), "_key").drop("_key")
     # Grouping with a count keeps the optimizer from dropping the step, so a hot key is shuffled once per task.
-    known = loans.groupBy(key).agg(*named(_n_rows="count(*)"))
-    added = latest.join(known, layout.listing_key, "left").where("_n_rows IS NULL").drop("_n_rows")
-    return kept.unionByName(added, allowMissingColumns=True)
+    known = concerned.groupBy(key).agg(*named(_n_rows="count(*)"))
+    added = news.join(known, layout.listing_key, "left").where("_n_rows IS NULL").drop("_n_rows")
+    return matched.unionByName(untouched, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)

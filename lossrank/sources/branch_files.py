@@ -16,8 +16,6 @@ from lossrank.functions.csv_fields import first_record, is_well_formed, null_mis
 from lossrank.functions.numbers import parse_as
 from lossrank.functions.text import array_of, literal, named
 from lossrank.operators.barrier import computed_once
-from lossrank.operators.running_totals import running_totals
-from lossrank.runtime import materialize
 from lossrank.sources.tables import LOAN_FIELDS, write_table
 
 LATIN_1 = "ISO-8859-1"
@@ -43,11 +41,14 @@ def open_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
 
 
 def sound_records(opened: DataFrame) -> DataFrame:
-    """``file_id``, ``header``, ``place`` and ``fields`` of each record that closes its quotes and fits its header."""
-    texts = opened.selectExpr("file_id", "header", "posexplode_outer(body) AS (place, record)")
-    fields = f"if({is_well_formed('record')}, {null_missing(split_fields('record'))}, NULL)"
-    split = computed_once(texts.repartition("file_id", "place"), fields=fields).drop("record")
-    return split.where("fields IS NOT NULL AND size(fields) <= size(header)")
+    """``file_id``, ``header``, ``record_no`` and ``fields`` of the records that close their quotes and fit the header.
+
+    They are numbered while they still lie in one array, so the shuffle that spreads them is the only one.
+    """
+    sound = f"filter(body, record -> {is_well_formed('record', 'size(header)')})"
+    texts = opened.selectExpr("file_id", "header", f"posexplode_outer({sound}) AS (place, record)")
+    spread = texts.where("record IS NOT NULL").repartition("file_id", "place")
+    return computed_once(spread, record_no="place + 1L", fields=null_missing(split_fields("record"))).drop("record")
 
 
 def accepted_records(opened: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -55,8 +56,7 @@ def accepted_records(opened: DataFrame, columns: Mapping[str, str]) -> DataFrame
 
     ``columns`` are expressions over ``header`` and ``fields``, as ``field`` makes them.
     """
-    values = materialize(sound_records(opened).select("file_id", *named(_place="place", **columns)))
-    return running_totals(values, ["_place"], {"record_no": "1L"}, by=["file_id"]).drop("_place")
+    return sound_records(opened).select("file_id", "record_no", *named(**columns))
 
 
 def field(name: str) -> str:

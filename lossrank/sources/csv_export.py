@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lossrank.functions.csv_fields import is_well_formed, null_missing, split_fields
 from lossrank.functions.numbers import is_number, parse_as, parse_boolean
-from lossrank.functions.text import literal, named, quoted
+from lossrank.functions.text import assigned, literal, named, quoted
+from lossrank.operators.barrier import computed_once
 from lossrank.operators.lookup import lookup_join, measured_bytes
 from lossrank.operators.running_totals import running_totals
 from lossrank.runtime import concurrently, materialize, small_table
@@ -70,40 +71,52 @@ def number_lines(landed: DataFrame) -> DataFrame:
     )
 
 
-def sound_lines(lines: DataFrame, width: int) -> DataFrame:
-    """The data lines that close their quotes and have no more than ``width`` fields."""
-    return lines.where(f"{IS_DATA_LINE} AND {is_well_formed('line_text', width)}")
+def check_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Validate and split each data line once. A sound one gets ``fields``; any other a ``reason`` and keeps its text.
+
+    Missing tokens are null, as is any field past the end. Store the result if both kinds are needed.
+    """
+    is_closed = f"""NOT contains(line_text, '"') OR {is_well_formed("line_text")}"""
+    split = computed_once(lines.where(IS_DATA_LINE), fields=f"if({is_closed}, {split_fields('line_text')}, NULL)")
+    reason = f"CASE WHEN fields IS NULL THEN 'unclosed_quote' WHEN size(fields) > {width} THEN 'too_many_fields' END"
+    return split.withColumns(assigned(reason=reason)).withColumns(
+        assigned(fields=f"if(reason IS NULL, {null_missing('fields')}, NULL)", line_text="nvl2(reason, line_text, NULL)")
+    )
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Lines with ``fields`` in place of their text. Missing tokens are null, as is any field past the end."""
-    return lines.withColumn("fields", F.expr(null_missing(split_fields("line_text")))).drop("line_text")
+def accepted_records(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NULL").drop("reason", "line_text")
 
 
-def accepted_records(lines: DataFrame, width: int) -> DataFrame:
-    return with_fields(sound_lines(lines, width))
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
 
 
-def rejected_lines(lines: DataFrame, width: int) -> DataFrame:
-    """The lines that cannot be loaded, each with its ``reason``."""
-    reason = f"if({is_well_formed('line_text')}, 'too_many_fields', 'unclosed_quote')"
-    broken = lines.where(IS_DATA_LINE).where(f"NOT {is_well_formed('line_text', width)}")
-    return broken.select("file_name", "line_no", *named(reason=reason), "line_text")
+def leading_records(lines: DataFrame, width: int, at_least: int) -> DataFrame:
+    """The accepted records up to a ``line_id`` that the scan can skip to. It is widened until there are enough."""
+    first, last = lines.selectExpr("coalesce(min(line_id), 0)", "coalesce(max(line_id), 0)").first()
+    span = 2 * at_least + 1
+    while True:
+        records = accepted_records(check_lines(lines.where(f"line_id <= {literal(min(first + span, last))}"), width))
+        if first + span >= last or records.count() >= at_least:
+            return records
+        span *= 8
 
 
-def typed_records(records: DataFrame, types: Mapping[str, str], *also: str) -> DataFrame:
-    """``line_id``, one typed column per field, and the ``also`` expressions. Unreadable fields are null."""
+def typed_records(records: DataFrame, types: Mapping[str, str], *first: str) -> DataFrame:
+    """The ``first`` expressions, then one typed column per field. Unreadable fields are null."""
     columns = [
         f"{parse_as(f'get(fields, {index})', data_type)} AS {quoted(name)}"
         for index, (name, data_type) in enumerate(types.items())
     ]
-    return records.selectExpr("line_id", *columns, *also)
+    return records.selectExpr(*first, *columns)
 
 
 def column_kinds(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Infer each column's kind from all records, and name the first line that keeps it from being numeric.
 
-    A column is numeric if every filled field is a number, else boolean if every one is, else text.
+    A column is numeric if every filled field is a number, else boolean if every one is, else text. Its
+    ``data_type`` is ``bigint`` if all the numbers are 64-bit integers, written without point or exponent.
     """
     evidence = (
         records.selectExpr("line_id", "posexplode(fields) AS (index, field)")
@@ -114,6 +127,7 @@ def column_kinds(records: DataFrame, names: Sequence[str]) -> DataFrame:
             *named(
                 n_filled="count(*)",
                 n_numbers="count_if(is_number)",
+                n_integers="count(if(is_number AND NOT field RLIKE '[.eE]', try_cast(field AS bigint), NULL))",
                 n_booleans=f"count(if(is_number, NULL, {parse_boolean('field')}))",
                 first_non_number="min(line_id) FILTER (WHERE NOT is_number)",
             )
@@ -121,10 +135,13 @@ def column_kinds(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     columns = small_table(records.sparkSession, enumerate(names, start=1), "position bigint, column_name string")
     kind = "CASE n_filled WHEN n_numbers THEN 'numeric' WHEN n_booleans THEN 'boolean' ELSE 'text' END"
+    data_type = """CASE n_filled
+        WHEN n_integers THEN 'bigint' WHEN n_numbers THEN 'double' WHEN n_booleans THEN 'boolean' ELSE 'string' END"""
+    verdicts = named(kind=kind, first_non_number="first_non_number", data_type=data_type)
     return (
         columns.join(F.broadcast(evidence), "position", "left")
-        .fillna(0, ["n_filled", "n_numbers"])
-        .select("column_name", "position", "n_filled", "n_numbers", *named(kind=kind), "first_non_number")
+        .fillna(0, ["n_filled", "n_numbers", "n_integers"])
+        .select("column_name", "position", "n_filled", "n_numbers", *verdicts)
     )
 
 
@@ -133,14 +150,14 @@ def load_export(lines: DataFrame, out_dir: str, types: Mapping[str, str] = LOAN_
 
     ``n_missing`` counts a record's missing fields before conversion, which tells gaps from bad values.
     """
-    width = len(types)
-    n_missing = f"{width}L - size(array_compact(fields)) AS n_missing"
-    loans = typed_records(accepted_records(lines, width), types, n_missing)
+    checked = scratch_table(check_lines(lines, len(types)), "checked-lines")
+    n_missing = f"{len(types)}L - size(array_compact(fields)) AS n_missing"
+    loans = typed_records(accepted_records(checked), types, "line_id", n_missing)
     stored, _ = concurrently(
         lines.sparkSession,
         [
             lambda: write_table(loans, f"{out_dir}/loans"),
-            lambda: write_table(rejected_lines(lines, width), f"{out_dir}/rejected_lines"),
+            lambda: write_table(rejected_lines(checked), f"{out_dir}/rejected_lines"),
         ],
     )
     return stored

@@ -1,23 +1,40 @@
-"""A loan table from CSV of unknown schema: names come from the header, and types from all the records."""
+"""A loan table from standard CSV of unknown schema: names come from the header, and types from all the records."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.config import LAYOUT, LoanLayout
-from lossrank.functions.csv_fields import split_fields
-from lossrank.functions.text import literal, named
+from lossrank.functions.csv_fields import join_fields, null_missing
+from lossrank.functions.text import assigned, literal, quoted
 from lossrank.operators.order_statistics import high_bits_cell, order_statistics
-from lossrank.operators.running_totals import running_totals
-from lossrank.runtime import materialize
-from lossrank.sources.branch_files import open_files, read_files, sound_records
-from lossrank.sources.csv_export import accepted_records, column_kinds, read_lines, typed_records
-from lossrank.sources.tables import scratch_table
+from lossrank.runtime import concurrently
+from lossrank.sources.csv_export import column_kinds, typed_records
+from lossrank.sources.csv_records import read_records
+from lossrank.sources.headers import standard_names
+from lossrank.sources.tables import scratch_table, write_table
 
-_TYPE_OF_KIND = {"text": "string", "numeric": "double", "boolean": "boolean"}
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class CsvLoad:
+    """The typed records, and those set aside with their file, number, ``reason`` and text."""
+
+    loans: DataFrame
+    rejected: DataFrame
+    n_rejected: int
+
+    def save(self, out_dir: str) -> CsvLoad:
+        """Write the tables ``loans`` and ``rejected_records``."""
+        return CsvLoad(write_table(self.loans, f"{out_dir}/loans"), self.quarantine(out_dir), self.n_rejected)
+
+    def quarantine(self, out_dir: str) -> DataFrame:
+        return write_table(self.rejected, f"{out_dir}/rejected_records")
 
 
 def read_csv_loans(
@@ -27,36 +44,37 @@ def read_csv_loans(
     *,
     row_limit: int | None = None,
     encoding: str = "UTF-8",
-    multi_line: bool = False,
-) -> DataFrame:
-    """The sound records of CSV files that share a header, or the first ``row_limit`` of them.
-
-    ``multi_line`` allows line breaks inside quotes. Each file is then scanned by one task and must be
-    under 2 GB; without it, files of any size are split.
+    single_line: bool = False,
+    types: Mapping[str, str] | None = None,
+) -> CsvLoad:
+    """Read CSV files of any size that share a header, or their first ``row_limit`` sound records.
+
+    A record with more fields than the header, or with a quote that is never closed, is rejected. Shorter records
+    are padded. Columns in ``types``, in whatever spelling, take that type instead of an inferred one.
+    ``single_line`` is for exports that never break a line inside quotes, but may have lines that are cut off.
     """
-    read = partial(_multi_line_records if multi_line else _single_line_records, spark, path, encoding)
-    if row_limit is None:
-        return infer_loans(*read("true"), layout)
-    if row_limit < 0:
+    if row_limit is not None and row_limit < 0:
         raise ValueError(f"The row limit must not be negative, but is {row_limit}.")
-    for only_files in _leading_files(spark, path):
-        records, names = read(only_files)
-        if only_files == "true" or records.count() >= row_limit:
+    for only_files in ["true"] if row_limit is None else _leading_files(spark, path):
+        records = read_records(spark, path, encoding, only_files, single_line)
+        names = _shared_header(records, layout)
+        records, fits = records.where("record_no > 0"), f"(fields IS NOT NULL AND size(fields) <= {len(names)})"
+        if only_files == "true" or records.where(fits).count() >= row_limit:
             break
-    return infer_loans(first_records(records, row_limit), names, layout)
-
-
-def _single_line_records(spark: SparkSession, path: str, encoding: str, only_files: str) -> tuple[DataFrame, list[str]]:
-    lines = read_lines(spark, path, encoding, only_files)
-    names = shared_header(lines.where("line_no = 1").select(*named(header=split_fields("line_text"))))
-    return accepted_records(lines, len(names)), names
-
-
-def _multi_line_records(spark: SparkSession, path: str, encoding: str, only_files: str) -> tuple[DataFrame, list[str]]:
-    opened = open_files(read_files(spark, path, only_files), encoding)
-    names = shared_header(opened)
-    records = materialize(sound_records(opened).drop("header"))
-    return running_totals(records, ["file_id", "place"], {"line_id": "1L"}), names
+    if row_limit is not None:
+        records = records.where(_within_limit(records.where(fits), row_limit))
+
+    accepted = records.where(fits).withColumns(assigned(fields=null_missing("fields")))
+    rejected = records.where(f"NOT {fits}").selectExpr(
+        "file_name",
+        "record_no",
+        "nvl2(fields, 'too_many_fields', 'unclosed_quote') AS reason",
+        f"coalesce(text, {join_fields('fields')}) AS text",
+    )
+    loans, n_rejected = concurrently(spark, [lambda: infer_loans(accepted, names, layout, types), rejected.count])
+    if n_rejected:
+        log.warning("%d broken records of %s were set aside.", n_rejected, path)
+    return CsvLoad(loans, rejected, n_rejected)
 
 
 def _leading_files(spark: SparkSession, path: str) -> Iterator[str]:
@@ -70,38 +88,42 @@ def _leading_files(spark: SparkSession, path: str) -> Iterator[str]:
     yield "true"
 
 
-def first_records(records: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` rows with the lowest ``line_id``, by a filter, so that any limit stays distributed."""
+def _within_limit(records: DataFrame, limit: int) -> str:
+    """A condition for the ``limit`` rows with the lowest ``line_id``, so that any limit stays distributed."""
     [[left_out]] = order_statistics(
         records, ["line_id"], lambda _, n: [limit] if limit < n else [], coarse_cell=high_bits_cell(24)
     )
-    return records.where(f"line_id < {literal(left_out.picks[0].value)}") if left_out.picks else records
+    return f"line_id < {literal(left_out.picks[0].value)}" if left_out.picks else "true"
 
 
-def shared_header(files: DataFrame) -> list[str]:
-    """The one ``header`` of a table of files. Blank and repeated names get their position appended."""
-    headers = files.select("header").where("size(header) > 0").distinct().take(2)
-    if len(headers) != 1:
-        problem = "have differing headers; load them as branch files" if headers else "have no header"
+def _shared_header(records: DataFrame, layout: LoanLayout) -> list[str]:
+    """The files' one header. Blank and repeated names get their position appended, unless they have a role."""
+    headers = records.where("record_no = 0").select("fields").distinct().take(2)
+    if len(headers) != 1 or headers[0].fields is None:
+        problem = "have differing headers; load them as branch files" if len(headers) > 1 else "have no header"
         raise ValueError(f"The CSV files {problem}.")
     names: list[str] = []
-    for position, name in enumerate(headers[0].header, start=1):
-        while not name or name.lower() in map(str.lower, ["line_id", *names]):
+    for position, name in enumerate(headers[0].fields, start=1):
+        while not name or name.lower() in map(str.lower, names):
+            if standard_names([name], layout)[name] in layout.named_columns:
+                raise ValueError(f"Two header names stand for the same column: {name}.")
             name = f"{name}_{position}"
         names.append(name)
     return names
 
 
-def infer_loans(records: DataFrame, names: Sequence[str], layout: LoanLayout = LAYOUT) -> DataFrame:
+def infer_loans(
+    records: DataFrame, names: Sequence[str], layout: LoanLayout = LAYOUT, given: Mapping[str, str] | None = None
+) -> DataFrame:
     """Type the records by inference, and store them once so that later passes do not parse text again.
 
-    Identifiers, the status and the listing date stay text even when they look like numbers. A record's
-    ``line_id`` becomes its row id.
+    Keys, the status and the listing date stay text even when they look like numbers. Records without a row id of
+    their own take their ``line_id``.
     """
-    kinds = {row.column_name: row.kind for row in column_kinds(records, names).collect()}
-    always_text = {*layout.ids, layout.status, layout.listing_date}
-    types = {name: "string" if name in always_text else _TYPE_OF_KIND[kinds[name]] for name in names}
-    loans = typed_records(records, types)
-    if layout.row_id != "line_id":
-        loans = loans.drop(layout.row_id).withColumnRenamed("line_id", layout.row_id)
-    return scratch_table(loans, "typed-loans")
+    texts = (layout.listing_key, layout.member_key, layout.status, layout.listing_date)
+    fixed = {**dict.fromkeys(texts, "string"), **(given or {})}
+    standard = standard_names(names, layout, fixed)
+    inferred = {row.column_name: row.data_type for row in column_kinds(records, names).collect()}
+    types = {name: fixed.get(standard[name], inferred[name]) for name in names}
+    row_id = [] if layout.row_id in standard.values() else [f"line_id AS {quoted(layout.row_id)}"]
+    return scratch_table(typed_records(records, types, *row_id), "typed-loans")

@@ -12,19 +12,28 @@ from lossrank.runtime import new_folder
 from lossrank.sources.branch_files import load_branch_files, open_files
 from lossrank.sources.csv_export import (
     accepted_records,
+    check_lines,
     column_kinds,
+    leading_records,
     load_export,
-    sound_lines,
+    rejected_lines,
     typed_records,
-    with_fields,
 )
-from lossrank.sources.tables import LOAN_FIELDS, loan_book, read_table
+from lossrank.sources.csv_loans import CsvLoad, infer_loans
+from lossrank.sources.tables import LOAN_FIELDS, loan_book, read_table, scratch_table
 
 PREVIEW_RECORDS = 5_000
 
 
-def export_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return accepted_records(read_table(spark, sf_dir, "export_lines"), len(LOAN_FIELDS))
+def checked_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return check_lines(read_table(spark, sf_dir, "export_lines"), len(LOAN_FIELDS))
+
+
+def inferred_export(spark: SparkSession, sf_dir: str) -> CsvLoad:
+    """The export with inferred types. Each line is split once, and its ``line_id`` is the row id."""
+    checked = scratch_table(checked_export(spark, sf_dir), "checked-lines")
+    rejected = rejected_lines(checked)
+    return CsvLoad(infer_loans(accepted_records(checked), list(LOAN_FIELDS)), rejected, rejected.count())
 
 
 def opened_branch_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,14 +70,13 @@ def csv_load(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> Da
 
 def csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each column's inferred kind, and the first line that keeps it from being numeric."""
-    return column_kinds(export_records(spark, sf_dir), list(LOAN_FIELDS))
+    return column_kinds(accepted_records(checked_export(spark, sf_dir)), list(LOAN_FIELDS)).drop("data_type")
 
 
 def csv_first_rows(spark: SparkSession, sf_dir: str, limit: int = PREVIEW_RECORDS) -> DataFrame:
     """The first sound records of the export, across its files, for a quick look."""
-    lines = sound_lines(read_table(spark, sf_dir, "export_lines"), len(LOAN_FIELDS))
-    first = with_fields(top_k(lines, ["line_id"], limit))
-    return _with_listed_at(typed_records(first, LOAN_FIELDS, "rank AS record_no")).select(
+    first = top_k(leading_records(read_table(spark, sf_dir, "export_lines"), len(LOAN_FIELDS), limit), ["line_id"], limit)
+    return _with_listed_at(typed_records(first, LOAN_FIELDS, "rank AS record_no", "line_id")).select(
         "record_no", "line_id", "listing_key", "listed_at", "loan_status", "principal_borrowed"
     )
 

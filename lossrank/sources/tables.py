@@ -106,6 +106,23 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def finished_parts(spark: SparkSession, folder: str, key: str) -> list[int]:
     """The numbers N, ascending, whose subfolder ``key=N`` holds a completely written table."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{key}=*/_SUCCESS")
-    markers = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)
+    return _numbered_folders(spark, folder, key, "_SUCCESS")
+
+
+def new_version(spark: SparkSession, folder: str) -> str:
+    """The subfolder ``version=N`` after all that were ever begun in ``folder``."""
+    return f"{folder}/version={max(_numbered_folders(spark, folder, 'version'), default=0) + 1}"
+
+
+def latest_version(spark: SparkSession, folder: str, last_part: str | None = None) -> str:
+    """The last subfolder ``version=N`` that is a completely written table, or holds one named ``last_part``."""
+    versions = _numbered_folders(spark, folder, "version", *filter(None, [last_part, "_SUCCESS"]))
+    if not versions:
+        raise ValueError(f"{folder} holds no finished version.")
+    return f"{folder}/version={versions[-1]}"
+
+
+def _numbered_folders(spark: SparkSession, folder: str, key: str, *below: str) -> list[int]:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([folder, f"{key}=*", *below]))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(each.getPath().toString().split("/")[-1 - len(below)].partition("=")[2]) for each in found)

@@ -14,13 +14,14 @@ from lossrank.runtime import concurrently
 from lossrank.sources.csv_export import (
     IS_DATA_LINE,
     accepted_records,
+    check_lines,
     locate_lines,
     number_lines,
     rejected_lines,
     typed_records,
     with_serials,
 )
-from lossrank.sources.tables import LOAN_FIELDS, write_table
+from lossrank.sources.tables import LOAN_FIELDS, scratch_table, write_table
 from lossrank.streaming.runner import batch_path, file_stream, start
 
 
@@ -40,12 +41,13 @@ def ingest_csv_files(
 
     def load(located: DataFrame, batch_id: int) -> None:
         lines = number_lines(write_table(with_serials(located), batch_path(out_dir, "raw_lines", batch_id)))
-        records = typed_records(accepted_records(lines, len(types)), types, "file_name", "line_no").drop("line_id")
+        checked = scratch_table(check_lines(lines, len(types)), "checked-lines")
+        records = typed_records(accepted_records(checked), types, "file_name", "line_no")
         cohort, rejected = concurrently(
             spark,
             [
                 lambda: write_table(label_cohort(records, layout), batch_path(out_dir, "cohort", batch_id)),
-                lambda: write_table(rejected_lines(lines, len(types)), batch_path(out_dir, "quarantine", batch_id)),
+                lambda: write_table(rejected_lines(checked), batch_path(out_dir, "quarantine", batch_id)),
             ],
         )
         write_table(_file_totals(lines, rejected, cohort), batch_path(out_dir, "file_totals", batch_id))

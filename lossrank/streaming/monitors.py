@@ -1,7 +1,7 @@
 """Small tables kept current from the feed: daily health figures, loss given default, and the worklist.
 
-No update is ever too late, so none of these jobs uses a watermark. Their state is one narrow row per
-update or per listing, spread over the cluster; use Spark's RocksDB state store for a large feed.
+No update is ever too late, so none of these jobs uses a watermark. Each batch revises the figures by the listings
+that it changes, and publishes them as a new version.
 """
 
 from __future__ import annotations
@@ -11,20 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lossrank.cohort.labels import exposure, in_cohort, is_resolved, with_labels
-from lossrank.cohort.outcomes import mean_lgd
 from lossrank.config import DAILY_CAPACITY, FALLBACK_LGD, LAYOUT, LoanLayout
 from lossrank.functions.dates import time_column, utc_date
-from lossrank.functions.text import assigned, named, quoted
+from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.models.loss_model import with_expected_loss, with_given_pd
 from lossrank.operators.top_k import top_k
 from lossrank.outreach.worklists import AMOUNT_AT_RISK, is_contactable
-from lossrank.servicing.updates import latest_updates
-from lossrank.sources.tables import write_table
-from lossrank.streaming.runner import drop_copies, start
+from lossrank.runtime import materialize
+from lossrank.sources.tables import read_document, write_document, write_table
+from lossrank.streaming.ledger import Ledger
+from lossrank.streaming.runner import batch_path, drop_copies, publish, start
 
 # An update is late if it was sent more than 24 hours after it became true.
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
+# The live worklist keeps this many times its length in reserve.
+RESERVE_FACTOR = 2
+
 
 def monitor_feed(
     feed: DataFrame, out_dir: str, interval: str | None = None, layout: LoanLayout = LAYOUT
@@ -43,10 +46,11 @@ def monitor_feed(
         .agg(*named(n_updates="count(*)", **{f"n_{check}": f"count_if({check})" for check in checks}))
     )
 
-    def publish(days: DataFrame, _: int) -> None:
-        write_table(days.repartition(1), f"{out_dir}/daily_figures")
+    def show(days: DataFrame, batch_id: int) -> None:
+        # Spark commits a batch's state only when its rows are read, even if they were published before a stop.
+        publish(materialize(days).coalesce(1), out_dir, "daily_figures", batch_id)
 
-    return start(figures, publish, out_dir, interval, "complete")
+    return start(figures, show, out_dir, interval, "complete")
 
 
 def monitor_lgd(
@@ -56,19 +60,20 @@ def monitor_lgd(
 
     A recovery thus replaces the earlier loss, and a reopened loan drops out.
     """
-    labelled = with_labels(feed, layout).withColumns(assigned(counts=in_cohort(layout)))
+    ledger = Ledger(feed.sparkSession, f"{out_dir}/ledger", [segment, "counts", "y_pd", "y_lgd", "y_el"], layout)
+    figures = named(
+        n_resolved="sum(n_rows)",
+        n_defaults="sum(n_bad)",
+        lgd=f"coalesce(try_divide(sum(y_lgd), sum(n_bad)), {FALLBACK_LGD}D)",
+        realized_loss="sum(y_el)",
+    )
 
-    def publish(listings: DataFrame, _: int) -> None:
-        figures = named(
-            n_resolved="count(*)",
-            n_defaults="sum(y_pd)",
-            lgd=f"coalesce({mean_lgd()}, {FALLBACK_LGD}D)",
-            realized_loss="sum(y_el)",
-        )
-        write_table(listings.where("counts").groupBy(quoted(segment)).agg(*figures), f"{out_dir}/lgd")
+    def revise(updates: DataFrame, batch_id: int) -> None:
+        changes = ledger.apply(updates, batch_id).where("counts")
+        totals = ledger.revise_totals(changes, batch_id, [segment])
+        publish(totals.groupBy(quoted(segment)).agg(*figures), out_dir, "lgd", batch_id)
 
-    latest = latest_updates(labelled, [segment, "counts", "y_pd", "y_lgd", "y_el"], layout)
-    return start(latest, publish, out_dir, interval, "complete")
+    return start(with_labels(feed, layout).withColumns(assigned(counts=in_cohort(layout))), revise, out_dir, interval)
 
 
 def maintain_worklist(
@@ -81,15 +86,36 @@ def maintain_worklist(
 ) -> StreamingQuery:
     """Keep the table ``worklist``: the first ``k`` listings whose latest update leaves them contactable.
 
-    Every listing stays in the state, since any of them may move up when those above it resolve.
+    The list is the head of a reserve, which holds every candidate down to a floor. A batch takes its changes out
+    of the reserve and puts them in. Only when fewer than ``k`` are left are all listings ranked again.
     """
-    accounts = with_given_pd(feed, layout).withColumns(assigned(contactable=is_contactable(layout)))
-    key = quoted(layout.listing_key)
+    spark, key, size = feed.sparkSession, quoted(layout.listing_key), RESERVE_FACTOR * k
+    ledger = Ledger(spark, f"{out_dir}/ledger", ["contactable", "pd_pred", "ead"], layout)
+    order = [F.expr(AMOUNT_AT_RISK).desc(), key]
+
+    def leaders(candidates: DataFrame, floor: list | None) -> tuple[DataFrame, int, list | None]:
+        """The reserve among the candidates, its length, and the amount and key down to which it is complete."""
+        reserve = materialize(top_k(candidates.where("contactable").drop("rank", "sign"), order, size))
+        length, *last = reserve.selectExpr("count(*)", f"max_by({AMOUNT_AT_RISK}, rank)", f"max_by({key}, rank)").first()
+        return reserve, length, last if length == size > 0 else floor
+
+    def revise(updates: DataFrame, batch_id: int) -> None:
+        changes, floor = ledger.apply(updates, batch_id), None
+        candidates = changes.where("sign = 1")
+        if batch_id:
+            if floor := read_document(spark, batch_path(out_dir, "floor", batch_id - 1))["floor"]:
+                amount, last_key = map(literal, floor)
+                above = f"if({AMOUNT_AT_RISK} = {amount}, {key} <= {last_key}, {AMOUNT_AT_RISK} > {amount})"
+                candidates = candidates.where(above)
+            kept = spark.read.parquet(batch_path(out_dir, "reserve", batch_id - 1))
+            candidates = candidates.unionByName(kept.join(changes, layout.listing_key, "anti"), allowMissingColumns=True)
+        reserve, length, floor = leaders(candidates, floor)
+        if floor and length < k:
+            reserve, _, floor = leaders(ledger.before(batch_id + 1), None)
+        write_table(reserve, batch_path(out_dir, "reserve", batch_id))
+        write_document(spark, {"floor": floor}, batch_path(out_dir, "floor", batch_id))
+        worklist = with_expected_loss(reserve.where(f"rank <= {k}"), lgd)
+        publish(worklist.select("rank", key, "update_id", "pd_pred", "ead", "el_pred"), out_dir, "worklist", batch_id)
 
-    def publish(listings: DataFrame, _: int) -> None:
-        ranked = top_k(listings.where("contactable"), [F.expr(AMOUNT_AT_RISK).desc(), key], k)
-        worklist = with_expected_loss(ranked, lgd).select("rank", key, "update_id", "pd_pred", "ead", "el_pred")
-        write_table(worklist, f"{out_dir}/worklist")
-
-    latest = latest_updates(accounts, ["contactable", "pd_pred", "ead"], layout)
-    return start(latest, publish, out_dir, interval, "complete")
+    accounts = with_given_pd(feed, layout).withColumns(assigned(contactable=is_contactable(layout)))
+    return start(accounts, revise, out_dir, interval)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from lossrank.sources.tables import FEED_SCHEMA
+from lossrank.sources.tables import FEED_SCHEMA, finished_parts, write_table
+
+# The tasks that share the copies of one update.
+COPY_LANES = 64
 
 
 def read_feed(
@@ -27,16 +28,11 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 def drop_copies(updates: DataFrame) -> DataFrame:
     """Each ``update_id`` of a stream once, however late its copies come.
 
-    Spark's streaming de-duplication sends every copy to one task. Copies that lie close together are
-    dropped before that shuffle, so a message that is redelivered in bulk does not flood it.
+    Spark's streaming de-duplication sends every copy to one task. A first step within lanes leaves at most one
+    copy per lane for that task, so a message that is redelivered in bulk does not flood it.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["update_id"].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
-
-    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+    in_lanes = updates.selectExpr("*", f"spark_partition_id() % {COPY_LANES} AS _lane")
+    return in_lanes.dropDuplicates(["update_id", "_lane"]).drop("_lane").dropDuplicates(["update_id"])
 
 
 def start(
@@ -61,6 +57,13 @@ def batch_path(out_dir: str, table: str, batch_id: int) -> str:
     return f"{out_dir}/{table}/batch={batch_id}"
 
 
+def publish(rows: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
+    """Make ``rows`` the current version of a table. Readers get the version before until this one is complete."""
+    if batch_id not in finished_parts(rows.sparkSession, f"{out_dir}/{table}", "version"):
+        write_table(rows, f"{out_dir}/{table}/version={batch_id}")
+
+
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """A table that a streaming job keeps."""
-    return spark.read.parquet(f"{out_dir}/{table}").drop("batch")
+    """A table that a streaming job keeps: its current version if it is published, or else all its batches."""
+    versions = finished_parts(spark, f"{out_dir}/{table}", "version")
+    return spark.read.parquet(f"{out_dir}/{table}" + (f"/version={versions[-1]}" if versions else "")).drop("batch")

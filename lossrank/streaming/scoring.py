@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lossrank.cohort.labels import exposure, is_open, label_cohort
+from lossrank.cohort.labels import exposure, is_open
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.text import assigned, literal, quoted
 from lossrank.models.loss_model import LossModel
@@ -15,8 +15,8 @@ from lossrank.servicing.store import LoanStore
 from lossrank.sources.tables import finished_parts, read_document, write_document, write_table
 from lossrank.streaming.runner import batch_path, drop_copies, start
 
-# The model is refitted once the feed has brought outcomes for this share of its training rows.
-REFIT_SHARE = 0.03
+# The model is refitted once the feed has brought new or changed outcomes for this share of its training rows.
+REFIT_SHARE = 0.01
 
 
 def score_feed(
@@ -29,7 +29,7 @@ def score_feed(
         with cached(updates):
             write_table(_scores(updates, model, layout), batch_path(out_dir, "scores", batch_id))
 
-    needed = {"update_id", layout.listing_key, *layout.exposures, *model.default_model.encoder.columns}
+    needed = {"update_id", layout.listing_key, *model.columns}
     updates = _open_updates(feed, layout).drop(*(set(feed.columns) - needed))
     return start(drop_copies(updates), append, out_dir, interval)
 
@@ -62,7 +62,7 @@ def score_and_retrain(
 
     def is_outdated(version: int) -> bool:
         n_train = read_document(spark, f"{out_dir}/releases/model_version={version}")["n_train"]
-        return label_cohort(store.changes(since=version), layout).count() >= refit_share * n_train
+        return store.n_new_outcomes(since=version) >= refit_share * n_train
 
     def process(updates: DataFrame, batch_id: int) -> None:
         released = versions()
@@ -88,5 +88,5 @@ def _open_updates(updates: DataFrame, layout: LoanLayout) -> DataFrame:
 
 
 def _scores(updates: DataFrame, model: LossModel, layout: LoanLayout) -> DataFrame:
-    scored = model.score(updates, layout)
+    scored = model.score(updates)
     return scored.select("update_id", quoted(layout.listing_key), "pd_pred", "lgd_pred", "ead", "el_pred")

@@ -79,6 +79,28 @@ def fit_logistic(vectors, labels, penalty=1.0):
         best = best - step
 
 
+def minimum_with_a_category_per_row(vectors, labels):
+    """The least ``objective`` if every row also has an indicator of its own, which Newton's method can eliminate."""
+    design, signs = np.column_stack([np.ones(len(vectors)), vectors]), 1 - 2 * labels
+    ridge = np.r_[0, np.ones(vectors.shape[1])]
+    shared, own = np.zeros(len(ridge)), np.zeros(len(labels))
+
+    def value(shared, own):
+        return np.logaddexp(0, signs * (design @ shared + own)).sum() + (ridge @ shared**2 + own @ own) / 2
+
+    for _ in range(150):
+        log_odds = design @ shared + own
+        residual, curvature = signs * sigmoid(signs * log_odds), sigmoid(log_odds) * sigmoid(-log_odds)
+        share = curvature / (curvature + 1)
+        gradient = design.T @ (residual - share * (residual + own)) + ridge * shared
+        step = np.linalg.solve((design.T * share) @ design + np.diag(ridge), gradient)
+        own_step = (residual + own - curvature * (design @ step)) / (curvature + 1)
+        while value(shared - step, own - own_step) > value(shared, own) * (1 + 1e-12):
+            step, own_step = step / 2, own_step / 2
+        shared, own = shared - step, own - own_step
+    return value(shared, own)
+
+
 def isotonic(scores, labels, at):
     """The monotone fit of labels on scores, by pooling adjacent violators, evaluated ``at`` other scores."""
     points = pd.Series(np.asarray(labels, float)).groupby(np.asarray(scores)).agg(["sum", "count"])

@@ -85,7 +85,7 @@ def test_variants_match_separate_runs(spark, data_dir, sides, tmp_path):
         expected = brute_force.scored(*sides, numeric=NUMERIC + SNAPSHOT * row["snapshot"], calibrate=row["calibrated"])
         sizes = {"n_train": len(sides[0]), "n_test": len(expected), "total_loss": expected.y_el.sum()}
         assert_metrics_match(row, brute_force.metrics(expected) | sizes)
-    assert len(list(tmp_path.glob("variants/*/model/parameters"))) == 4
+    assert len(list(tmp_path.glob("variants/*/model/version=1/parameters"))) == 4
     assert len(list(tmp_path.glob("variants/*/top_500_ranked_accounts"))) == 4
 
 

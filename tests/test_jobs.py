@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lossrank import LoanLayout, LossModel, RunOptions, inspect_loans, rank_csv_files, rank_loans
+from lossrank import LoanLayout, LossModel, RunOptions, inspect_loans, rank_csv_files, rank_loans, score_csv_files
 from lossrank.cli import main
 from lossrank.cohort.labels import label_cohort
 from lossrank.cohort.splits import temporal_split
-from lossrank.features.roles import write_training_table
+from lossrank.features.roles import select_features, write_training_table
 from lossrank.plans.experiments import compare_variants
 from lossrank.runtime import shared_folder
 from tests.support import assert_same_rows, made_up_loans, to_frame
@@ -65,7 +65,8 @@ def test_test_rows_do_not_affect_the_model(loans, plain_run, tmp_path):
     changes = {"risk_grade": f"if({is_test}, 'new', risk_grade)", "income": f"if({is_test}, -1, income)"}
     model = run(loans.withColumns({name: F.expr(value) for name, value in changes.items()}), tmp_path).model
     [member], [expected] = model.default_model.members, plain_run.model.default_model.members
-    assert member.logistic.weights == pytest.approx(expected.logistic.weights, rel=1e-9)
+    weights = [list(to_frame(each.logistic.weight_table().orderBy("slot")).weight) for each in (member, expected)]
+    assert weights[0] == pytest.approx(weights[1], rel=1e-9)
 
 
 def test_a_csv_with_other_column_names_gives_the_same_worklist(spark, other_export, plain_run, tmp_path):
@@ -76,6 +77,45 @@ def test_a_csv_with_other_column_names_gives_the_same_worklist(spark, other_expo
     assert_same_rows(renamed.drop("row_id"), plain_run.worklist.drop("row_id"))
 
 
+def test_an_export_in_a_lenders_own_spelling_needs_no_layout(spark, loans, plain_run, tmp_path):
+    export = to_frame(loans).rename(columns=lambda name: name.title().replace("_", "").replace("Lp", "LP_"))
+    leaks = ["LP_Fees", "ClosedDate", "AcmePrincipalOutstanding", "LoanKey"]
+    export = export.assign(**dict.fromkeys(leaks, export.LoanStatus == "Defaulted"))
+    export.rename(columns={"PrincipalBorrowed": "AcmePrincipalBorrowed"}).to_csv(tmp_path / "in.csv", index=False)
+    with (tmp_path / "in.csv").open("a") as file:
+        file.write("too long," * 20)
+
+    folders = str(tmp_path / "out"), str(tmp_path / "model")
+    result = rank_csv_files(spark, str(tmp_path / "in.csv"), *folders, RunOptions(k=50))
+    assert_same_rows(result.worklist, plain_run.worklist)
+    assert result.report.features == ["AcmePrincipalBorrowed", "RiskGrade", "Income", "IsHomeowner", "Club"]
+    assert [result.report.roles[name] for name in leaks] == ["leakage"] * 3 + ["id"]
+    assert result.report.n_rejected == spark.read.parquet(f"{folders[0]}/rejected_records").count() == 1
+
+
+@pytest.mark.parametrize(
+    "extra, complaint", [("ClosedDate", "looks like closed_date"), ("ListingKey", "same column"), ("Side", "overwrite")]
+)
+def test_names_that_would_leak_or_be_overwritten_stop_the_job(loans, extra, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        select_features(label_cohort(loans.selectExpr("*", f"1 AS {extra}")))
+
+
+def test_a_record_scores_alike_in_a_dirty_file_a_clean_file_and_alone(spark, loans, tmp_path):
+    dirty = to_frame(loans).assign(risk_grade=lambda rows: (rows.row_id % 5 + 1).astype(str))
+    dirty.loc[0, "risk_grade"] = "1d"
+    files = {"dirty": dirty, "clean": dirty[1:], "alone": dirty[3:4].rename(columns={"risk_grade": "RiskGrade"})}
+    for name, rows in files.items():
+        rows.to_csv(tmp_path / f"{name}.csv", index=False)
+    model_dir = str(tmp_path / "model")
+    rank_csv_files(spark, str(tmp_path / "dirty.csv"), str(tmp_path / "out"), model_dir)
+    in_dirty, *in_others = (
+        dict(score_csv_files(spark, f"{tmp_path}/{name}.csv", model_dir, f"{tmp_path}/{name}")["row_id", "pd_pred"].collect())
+        for name in files
+    )
+    assert all(scores and scores.items() <= in_dirty.items() for scores in in_others)
+
+
 def test_a_bare_table_falls_back_and_a_rerun_replaces_only_the_outputs(loans, tmp_path):
     bare = loans.drop("row_id", "listing_key", "listing_creation_date")
     first = run(bare, tmp_path, calibrate=True)
@@ -83,7 +123,7 @@ def test_a_bare_table_falls_back_and_a_rerun_replaces_only_the_outputs(loans, tm
     (tmp_path / "out" / "notes.txt").write_text("kept")
     assert_same_rows(run(bare, tmp_path, calibrate=True).worklist, first.worklist)
     assert len(list(tmp_path.glob("out/top_50_ranked_accounts/*.csv"))) == 1
-    assert len(list(tmp_path.glob("model/vocabulary/edition=*"))) == 1
+    assert len(list(tmp_path.glob("model/version=*"))) == 2
     assert (tmp_path / "out" / "notes.txt").exists()
 
 
@@ -101,11 +141,11 @@ def test_a_variant_run_again_replaces_its_own_row(loans, tmp_path):
 
 @pytest.mark.parametrize("snapshot", [False, True])
 def test_each_side_of_the_training_table_reads_alone(spark, loans, tmp_path, snapshot):
-    split = temporal_split(label_cohort(loans.selectExpr("*", "1D AS amount_delinquent", "'x' AS novelty")))
+    split = temporal_split(label_cohort(loans.selectExpr("*", "1D AS amount_delinquent", "'x' AS sent_at", "7 AS Loss")))
     write_training_table(split, str(tmp_path), snapshot)
     test = spark.read.parquet(str(tmp_path / "training_table" / "side=test"))
     assert test.count() == split.n_test
-    assert "novelty" in test.columns
+    assert test.select("sent_at", "Loss").distinct().collect() == [("x", 7)]
     assert ("amount_delinquent" in test.columns) == snapshot
 
 
@@ -128,7 +168,7 @@ def test_command_line(spark, other_export, tmp_path, capsys):
     report = json.loads(capsys.readouterr().out)
     assert (report["n_raw"], report["options"]["test_share"]) == (900, 0.3)
     assert (tmp_path / "out" / "top_7_ranked_accounts").is_dir()
-    main(["score", *source, *folders])
+    main(["score", "--csv", other_export, *folders])
     assert "Scored 1200 loans" in capsys.readouterr().out
 
 

@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from lossrank.cohort.splits import temporal_split
 from lossrank.features.encoder import learn_encoder
 from lossrank.features.roles import Features, select_features
 from lossrank.models import design, fitting
+from lossrank.models.boosted import RateEncoder
 from lossrank.models.fitting import fit_logistic
 from lossrank.models.isotonic import fit_isotonic
 from lossrank.models.lgd import with_loan_lgd
@@ -23,7 +25,7 @@ from lossrank.models.loss_model import load_lgd, train_loss_model
 from lossrank.models.reasons import with_reasons
 from lossrank.models.survival import with_default_horizons
 from lossrank.operators import lookup
-from lossrank.runtime import small_table
+from lossrank.runtime import materialize, small_table
 from tests import brute_force
 from tests.support import assert_same_rows, made_up_loans, physical_plan, to_frame
 
@@ -52,16 +54,16 @@ def test_encoding_uses_training_statistics_only(spark):
 
 
 @pytest.mark.parametrize(
-    "limits, tolerance",
+    "limits",
     [
-        ([], 1e-7),
-        ([(design, "MAX_FETCHED_CELLS", 0), (lookup, "BROADCAST_BYTES", 0)], 1e-7),
-        ([(fitting, "MAX_NEWTON_SLOTS", 35)], 1e-7),
-        ([(fitting, "MAX_NEWTON_SLOTS", 0)], 1e-3),
+        [],
+        [(design, "MAX_FETCHED_CELLS", 0), (lookup, "BROADCAST_BYTES", 0)],
+        [(fitting, "MAX_CELLS_PER_PASS", 0)],
+        [(design, "CORE_SLOTS", 15)],
     ],
-    ids=["small", "summed and joined on the cluster", "one problem at a time", "too wide for Newton"],
+    ids=["small", "summed and joined on the cluster", "one problem at a time", "a feature outside the core"],
 )
-def test_every_way_of_fitting_finds_the_same_optimum(split, like_a_cluster, monkeypatch, limits, tolerance):
+def test_every_way_of_fitting_finds_the_same_optimum(split, like_a_cluster, monkeypatch, limits):
     for limit in limits:
         monkeypatch.setattr(*limit)
     features, train = select_features(split.cohort), to_frame(split.train)
@@ -75,7 +77,7 @@ def test_every_way_of_fitting_finds_the_same_optimum(split, like_a_cluster, monk
         minimum = brute_force.objective(vectors[rows], labels, intercept, weights, problem.penalty)
         assert model.objective == pytest.approx(minimum, rel=1e-6)
         log_odds = model.intercept + vectors @ model.weights
-        np.testing.assert_allclose(log_odds, intercept + vectors @ weights, atol=tolerance)
+        np.testing.assert_allclose(log_odds, intercept + vectors @ weights, atol=1e-7)
 
 
 @pytest.mark.parametrize(
@@ -91,6 +93,48 @@ def test_awkward_features_converge(split, feature):
     assert model.objective <= minimum * 1.0001
 
 
+def test_awkward_features_converge_beside_thousands_of_categories(spark):
+    awkward = {
+        "separating": "y_pd * 1e4",
+        "outlier": "if(row_id = 7, 1e15, row_id % 5)",
+        "offset": "1e12 + row_id % 9 + y_pd",
+        "constant": "3D",
+        "huge_income": "if(row_id = min(if(y_pd = 0, row_id, NULL)) OVER (), 1e13, income)",
+        "sure_default": "if(row_id = min(if(y_pd = 1, row_id, NULL)) OVER (), 1e10, row_id % 4 + y_pd)",
+    }
+    columns = (f"double({value}) AS {name}" for name, value in awkward.items())
+    cohort = label_cohort(made_up_loans(spark, 5300))
+    train = materialize(cohort.selectExpr("y_pd", "risk_grade", "string(row_id) AS club", *columns))
+    encoder, rows = learn_encoder(train, select_features(train)), to_frame(train)
+    assert encoder.n_slots > 4_096
+
+    problems = [Problem(encoder.without(set(awkward) - {name}), 0.3) for name in awkward]
+    for name, model in zip(awkward, fit_logistic(train, problems, len(rows)), strict=True):
+        centred = rows.assign(**{name: rows[name] - rows[name].median()})
+        vectors = brute_force.dense_vectors(centred, centred, [name], ["risk_grade"])
+        minimum = brute_force.minimum_with_a_category_per_row(vectors, rows.y_pd.to_numpy())
+        assert model.objective == pytest.approx(minimum, rel=1e-6), name
+
+
+@pytest.mark.parametrize("limit", ["MAX_NEWTON_STEPS", "MAX_CG_STEPS"])
+def test_a_fit_that_does_not_converge_is_an_error(split, calibrated_model, monkeypatch, limit):
+    monkeypatch.setattr(design, "CORE_SLOTS", 0)
+    monkeypatch.setattr(fitting, limit, 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_logistic(split.train, [Problem(calibrated_model.default_model.encoder, 0.3)], split.n_train)
+
+
+def test_rare_categories_keep_a_rate_but_no_row_reads_its_own_label(spark):
+    rows = small_table(spark, [(0, "once", 1), (0, "twice", 1), (1, "twice", 0)], "fold int, kind string, y_pd long")
+    encoder = RateEncoder.learn(rows, Features((), ("kind",)), 0.2, "fold")
+
+    def rates(*fold):
+        return [row._vector[0] for row in encoder.with_vectors(rows, *fold).orderBy("kind", "fold").collect()]
+
+    assert rates() == pytest.approx([21 / 101, 21 / 102, 21 / 102])
+    assert rates("fold") == pytest.approx([0.2, 20 / 101, 21 / 101])
+
+
 def test_an_extreme_value_does_not_hide_what_its_feature_tells(split):
     def objective(train):
         return fit_logistic(train, [Problem(learn_encoder(train, Features(("x",), ())), 0.3)], 1)[0].objective
@@ -129,15 +173,18 @@ def test_a_saved_model_scores_unlabelled_loans_alike(spark, calibrated_model, tm
     assert load_lgd(spark, str(tmp_path)) == calibrated_model.lgd
     with pytest.raises(ValueError, match="risk_grade"):
         loaded.score(loans.drop("risk_grade"))
-
-
-def test_a_save_that_was_cut_short_does_not_load(spark, calibrated_model, tmp_path):
-    calibrated_model.save(str(tmp_path / "old"))
-    calibrated_model.save(str(tmp_path / "new"))
-    shutil.copytree(tmp_path / "old" / "parameters", tmp_path / "mixed" / "parameters")
-    shutil.copytree(tmp_path / "new" / "vocabulary", tmp_path / "mixed" / "vocabulary")
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        LossModel.load(spark, str(tmp_path / "mixed"))
+    with pytest.raises(ValueError, match="principal_borrowed"):
+        loaded.score(loans.withColumnRenamed("principal_borrowed", "loan_original_amount"))
+
+
+def test_a_save_that_was_cut_short_leaves_the_last_model_in_force(spark, calibrated_model, tmp_path):
+    calibrated_model.save(str(tmp_path / "models"))
+    replace(calibrated_model, lgd=0.01).save(str(tmp_path / "other"))
+    unfinished = shutil.ignore_patterns("_SUCCESS")
+    shutil.copytree(tmp_path / "other" / "version=1", tmp_path / "models" / "version=2", ignore=unfinished)
+    assert LossModel.load(spark, str(tmp_path / "models")).lgd == calibrated_model.lgd
+    replace(calibrated_model, lgd=0.02).save(str(tmp_path / "models"))
+    assert LossModel.load(spark, str(tmp_path / "models")).lgd == 0.02
 
 
 def test_scoring_neither_shuffles_nor_leaves_the_jvm(split, calibrated_model, like_a_cluster):

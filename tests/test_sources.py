@@ -1,6 +1,8 @@
 """Real files in and out. Their contents, broken lines included, are made up for the tests."""
 
 import csv
+import io
+import random
 
 import pytest
 
@@ -9,10 +11,10 @@ from lossrank.cohort.branch_cohort import refused_files
 from lossrank.outreach.replay import write_daily_worklists
 from lossrank.outreach.worklists import contact_order, export_worklist
 from lossrank.runtime import small_table
-from lossrank.sources.branch_files import load_branch_files, open_files, read_files
-from lossrank.sources.csv_export import load_export, read_lines
+from lossrank.sources.branch_files import load_branch_files, open_files, read_files, sound_records
+from lossrank.sources.csv_export import leading_records, load_export, read_lines
 from lossrank.sources.worklist_files import read_worklist, worklist_path, write_team_worklists
-from tests.support import assert_same_rows, spark_settings, write_files
+from tests.support import assert_same_rows, physical_plan, spark_settings, write_files
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, like_a_cluster):
@@ -28,36 +30,59 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, like_a_c
 def test_broken_lines_are_set_aside_with_a_reason(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"x.csv": b'key,amount\nk1,1d\n\nk2,2,3\n"k3,4\nk4\n'})
     loans = load_export(read_lines(spark, inbox), str(tmp_path / "out"), {"key": "string", "amount": "double"})
-    assert loans.orderBy("line_id").collect() == [(2, "k1", None, 0), (6, "k4", None, 1)]
+    assert loans.orderBy("line_id").collect() == [(2, 0, "k1", None), (6, 1, "k4", None)]
     rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_lines")).orderBy("line_no").drop("file_name")
     assert rejected.collect() == [(4, "too_many_fields", "k2,2,3"), (5, "unclosed_quote", '"k3,4')]
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_types_are_inferred_from_the_records_read(spark, tmp_path, multi_line):
+def test_types_are_inferred_from_the_records_read(spark, tmp_path):
     header = b"listing_key,n,flag,late.junk,day,job,job\n"
     files = {"1.csv": header + b"007,1,True,1,2020-01-01,caf\xe9,x\n", "2.csv": header + b'8,N/A,false,"1,000"\n'}
-    reading = {"path": write_files(tmp_path, files), "encoding": "ISO-8859-1", "multi_line": multi_line}
-    loans = read_csv_loans(spark, **reading)
+    reading = {"path": write_files(tmp_path, files), "encoding": "ISO-8859-1"}
+    loans = read_csv_loans(spark, **reading).loans
     assert loans.columns == ["row_id", "listing_key", "n", "flag", "late.junk", "day", "job", "job_7"]
     assert loans.orderBy("row_id").drop("row_id").collect() == [
         ("007", 1.0, True, "1", "2020-01-01", "café", "x"),
         ("8", None, False, "1,000", None, None, None),
     ]
-    assert [row["late.junk"] for row in read_csv_loans(spark, **reading, row_limit=1).collect()] == [1.0]
+    assert [row["late.junk"] for row in read_csv_loans(spark, **reading, row_limit=1).loans.collect()] == [1.0]
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_a_row_limit_spans_files_and_leaves_later_ones_unread(spark, tmp_path, multi_line):
+def test_a_row_limit_spans_files_and_leaves_later_ones_unread(spark, tmp_path):
     files = {f"part {number}.csv": f"n\n{number}\n".encode() for number in range(8)}
     inbox = write_files(tmp_path, files | {"part 1.csv": b'n\n"broken\n', "z.csv": b"another header\n"})
-    loans = read_csv_loans(spark, inbox, row_limit=3, multi_line=multi_line)
+    loans = read_csv_loans(spark, inbox, row_limit=3).loans
     assert [row.n for row in loans.orderBy("row_id").collect()] == [0, 2, 3]
 
 
 def test_quoted_line_breaks_and_a_byte_order_mark(spark, tmp_path):
     inbox = write_files(tmp_path, {"x.csv": '\ufeff"note",n\r\n"one\r\ntwo",2\r\n'.encode()})
-    assert read_csv_loans(spark, inbox, multi_line=True).first().asDict() == {"row_id": 1, "note": "one\r\ntwo", "n": 2}
+    assert read_csv_loans(spark, inbox).loans.first().asDict() == {"row_id": 1, "note": "one\r\ntwo", "n": 2}
+
+
+@pytest.mark.parametrize("split_bytes, batch_lines", [(700, 10_000), (1 << 20, 3)])
+def test_quoted_line_breaks_survive_any_split_of_the_file(spark, tmp_path, split_bytes, batch_lines):
+    draw = random.Random(split_bytes)
+    notes = ["x" + "".join(draw.choices(['"', ",", "\n", "\r\n", "word"], k=draw.randint(0, 12))) for _ in range(200)]
+    rows = [(2**53 + 1 + n, note, note[::-1]) for n, note in enumerate([*notes, "long\n" * 300])]
+    text = io.StringIO()
+    csv.writer(text).writerows([("row_id", "note", "other"), *rows])
+    files = {"a.csv": f'{text.getvalue()}1,5" nail\n2,"a\nb",c,d\n3,"open\n4,x\n'.encode(), "b.csv": b"\nrow_id,note,other\n5"}
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}
+    with spark_settings(spark, settings):
+        load = read_csv_loans(spark, write_files(tmp_path, files))
+    assert load.loans.orderBy("row_id").collect() == [(1, '5" nail', None), (5, None, None), *rows]
+    rejected = load.rejected.orderBy("record_no").selectExpr("record_no", "reason", "left(text, 7)").collect()
+    assert (load.n_rejected, rejected) == (2, [(203, "too_many_fields", '2,"a\nb"'), (204, "unclosed_quote", '3,"open')])
+
+
+def test_leading_records_are_found_through_a_pushed_filter(spark, tmp_path):
+    lines = spark.range(1000).selectExpr("id * 5 AS line_id", "id + 1 AS line_no", "if(id < 30, 'a,b', 'a') AS line_text")
+    lines.write.parquet(str(tmp_path / "lines"))
+    records = leading_records(spark.read.parquet(str(tmp_path / "lines")), 1, 3)
+    assert 3 <= records.count() < 100
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "LessThanOrEqual(line_id" in physical_plan(records)
 
 
 def test_files_with_differing_headers_load_only_as_branch_files(spark, tmp_path):
@@ -67,6 +92,7 @@ def test_files_with_differing_headers_load_only_as_branch_files(spark, tmp_path)
         read_csv_loans(spark, inbox)
 
     opened = open_files(read_files(spark, inbox))
+    assert physical_plan(sound_records(opened)).count("Exchange") == 1
     loans = load_branch_files(opened, str(tmp_path / "out")).orderBy("file_id")
     assert loans.select("term_months", "lp_net_principal_loss", "other_fields").collect() == [
         (36, None, {}),

@@ -1,7 +1,9 @@
 """Streaming jobs over several deliveries, out of order, with copies, restarts and a lost commit."""
 
+import re
 import shutil
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,12 +17,14 @@ from lossrank.plans.production import train_on_all_resolved
 from lossrank.servicing.store import LoanStore
 from lossrank.servicing.updates import apply_updates
 from lossrank.sources.tables import loan_book, loan_updates
+from lossrank.streaming import ledger
 from lossrank.streaming.csv_ingest import ingest_csv_files
 from lossrank.streaming.merge import merge_feed
 from lossrank.streaming.monitors import maintain_worklist, monitor_feed, monitor_lgd
+from lossrank.streaming.outcomes import monitor_outcomes
 from lossrank.streaming.runner import read_feed, read_output
 from lossrank.streaming.scoring import score_and_retrain, score_feed
-from tests.support import assert_same_rows, spark_settings, write_files
+from tests.support import assert_same_rows, physical_plan, spark_settings, write_files
 
 SCORE_COLUMNS = ("update_id", "listing_key", "pd_pred", "lgd_pred", "ead", "el_pred")
 
@@ -110,6 +114,59 @@ def test_an_account_moves_up_when_one_above_it_resolves(operator):
     assert listed() == [("b", 2), ("c", 3)]
 
 
+def test_a_batch_emits_only_its_changes_and_a_spent_reserve_is_refilled(operator, monkeypatch):
+    monkeypatch.setattr(ledger, "BATCHES_PER_SNAPSHOT", 2)
+
+    def first_after(*rows):
+        operator.deliver(updates(*rows))
+        maintain_worklist(operator.feed, operator.out_dir, k=1).awaitTermination()
+        return [row.listing_key for row in operator.output("worklist").collect()]
+
+    assert first_after(*((n, 1, key, "Current", 0.5) for n, key in enumerate("abcde"))) == ["a"]
+    assert first_after((10, 2, "a", "Current", 0.1)) == ["b"]
+    changes = operator.spark.read.parquet(f"{operator.out_dir}/ledger/changes/batch=1")
+    assert sorted(changes.select("listing_key", "update_id", "sign").collect()) == [("a", 0, -1), ("a", 10, 1)]
+    operator.lose_last_commit(1)
+    assert first_after((11, 2, "b", "Completed", 0.5)) == ["c"]
+
+    Path(operator.out_dir, "worklist", "version=3").mkdir()
+    assert operator.output("worklist").count() == 1
+
+
+def test_outcome_metrics_follow_corrections(spark, operator):
+    accounts = updates((1, 1, "a", "Current", 0.9), (2, 1, "b", "Current", 0.5), (3, 1, "c", "Current", 0.1))
+    book = spark.createDataFrame(accounts).withColumnRenamed("update_id", "row_id")
+
+    def metrics_after(*rows):
+        operator.deliver(updates(*rows))
+        monitor_outcomes(operator.feed, book, operator.out_dir, [1]).awaitTermination()
+        return tuple(operator.output("metrics").first())
+
+    outcomes = (4, 2, "a", "Defaulted", 0.6), (5, 2, "b", "Defaulted", 0.2), (6, 2, "stranger", "Defaulted", 1.0)
+    assert metrics_after(*outcomes) == pytest.approx((1, 2, 2, None, None, 0.13, 1, 600, 0.75, 2.25))
+    operator.lose_last_commit(0)
+    corrections = (7, 3, "b", "Current", 0.2), (8, 3, "c", "Completed", 0.0)
+    assert metrics_after(*corrections) == pytest.approx((1, 2, 1, 1, 1, 0.01, 1, 600, 1, 3))
+
+
+def test_only_new_or_reversed_outcomes_count_and_untouched_loans_are_not_shuffled(spark, tmp_path, like_a_cluster):
+    statuses = {"a": "Current", "b": "Defaulted", "c": "Completed", "d": "Current", "e": "Current"}
+    book = spark.createDataFrame(updates(*((n, 1, *loan, 0.5) for n, loan in enumerate(statuses.items()))))
+    store = LoanStore(spark, str(tmp_path))
+    store.initialize(book.drop("updated_at", "sent_at").withColumnRenamed("update_id", "row_id"))
+    resolved = (1, 2, "a", "Defaulted", 0.5), (2, 3, "a", "Defaulted", 0.4), (3, 2, "new", "Completed", 0.0)
+    recovery, reversal = (4, 2, "b", "Chargedoff", 0.1), (5, 2, "c", "Defaulted", 0.5)
+    reopened = (6, 2, "d", "Defaulted", 0.5), (7, 3, "d", "Current", 0.5)
+    store.upsert(spark.createDataFrame(updates(*resolved, recovery, reversal, *reopened)), 0)
+    assert store.n_new_outcomes(since=0) == 3
+
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        branches = re.split(r"\n   [:+]- ", physical_plan(store.read()))
+    [reads_book] = [branch for branch in branches if "snapshots" in branch]
+    assert "hashpartitioning(listing_key" not in reads_book
+    assert not any("/changes/" in branch for branch in branches)
+
+
 def test_daily_figures_revise_earlier_days_and_count_copies_once(operator):
     on_time = (1, 8, "a", "Completed", 0.0)
     operator.deliver(updates(on_time, (2, 1, "b", None, 0.0)))
