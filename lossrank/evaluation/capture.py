@@ -75,7 +75,8 @@ def metrics_of_totals(totals: DataFrame, n_accounts: int, capacities: Sequence[i
     curve = {"n_resolved": "max(n_rows)"} | {name: f"max({name})" for name in ("n_defaults", "auc", "ap", "brier")}
     figures = as_rows(
         {"capacity": literal(capacity), **curve, "k": literal(min(capacity, n_accounts))}
-        | {"loss_at_k": _sum_of("y_el", f"rank <= {capacity}"), "n_rows": literal(n_accounts), "total_loss": "sum(y_el)"}
+        | {"loss_at_k": _sum_of("y_el", f"rank <= {capacity}")}
+        | {"n_rows": literal(n_accounts), "total_loss": "sum(y_el)"}
         for capacity in capacities
     )
     parts = stacked(curve_metrics(totals, copies="n_rows"), totals.select("rank", "y_el"))

@@ -119,13 +119,11 @@ def fit_default_models(
     with_fold = [fit for fit, problem in enumerate(problems) if problem.held_out != Problem.held_out]
     with Design(train, problems, outcomes.n_rows, kept=["y_pd"]) as design:
         models = solve(design)
-        cards, curves = concurrently(
-            train.sparkSession,
-            [
-                lambda: scorecards(models),
-                lambda: fit_isotonic_by(design.held_out_scores(models), "log_odds", "fit", with_fold) if with_fold else {},
-            ],
-        )
+
+        def calibrate() -> dict[int, IsotonicCurve]:
+            return fit_isotonic_by(design.held_out_scores(models), "log_odds", "fit", with_fold) if with_fold else {}
+
+        cards, curves = concurrently(train.sparkSession, [lambda: scorecards(models), calibrate])
     members = (Member(card, curves.get(fit)) for fit, card in enumerate(cards))
     return [DefaultModel([next(members) for _ in ensemble]) for ensemble in ensembles]
 

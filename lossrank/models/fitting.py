@@ -95,7 +95,9 @@ def _newton(problem: Problem, core: np.ndarray) -> Generator[Request, np.ndarray
     raise RuntimeError(f"The logistic fit did not converge in {MAX_NEWTON_STEPS} steps.")
 
 
-def _newton_step(curvature: _Curvature, gradient: np.ndarray, objective: float) -> Generator[Request, np.ndarray, np.ndarray]:
+def _newton_step(
+    curvature: _Curvature, gradient: np.ndarray, objective: float
+) -> Generator[Request, np.ndarray, np.ndarray]:
     """Solve ``curvature @ step = gradient`` by conjugate gradients."""
     at, ridge, diagonal, core, lower = curvature
     # Features differ in size by many powers of ten; scaling to a unit diagonal keeps the step accurate.

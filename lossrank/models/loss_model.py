@@ -64,7 +64,8 @@ class LossModel:
     def trained_on(
         cls, rows: DataFrame, default_model: DefaultModel | BoostedModel, lgd: float, layout: LoanLayout
     ) -> LossModel:
-        return cls(default_model, lgd, replace(layout, exposures=(layout.exposure_column(rows.columns),)), dict(rows.dtypes))
+        chosen = replace(layout, exposures=(layout.exposure_column(rows.columns),))
+        return cls(default_model, lgd, chosen, dict(rows.dtypes))
 
     @property
     def columns(self) -> list[str]:

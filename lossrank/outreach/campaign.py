@@ -45,10 +45,13 @@ def replay_campaign(
     length = capacity * max(days_between, 1)
     shortlists = scratch_table(replay_worklists(book, updates, length, layout, once_per_listing=True), "shortlists")
     chosen = small_table(
-        book.sparkSession, _contacts(shortlists, capacity, days_between), "work_date date, rank long, listing_key string"
+        book.sparkSession,
+        _contacts(shortlists, capacity, days_between),
+        "work_date date, rank long, listing_key string",
     )
     labelled = with_labels(updates, layout).withColumns(assigned(lost=f"if({in_cohort(layout)}, y_el, 0D)"))
-    hindsight = latest_updates(labelled, ["lost"], layout).select(*named(listing_key=quoted(layout.listing_key)), "lost")
+    latest = latest_updates(labelled, ["lost"], layout)
+    hindsight = latest.select(*named(listing_key=quoted(layout.listing_key)), "lost")
     log = (
         with_expected_loss(shortlists.drop("rank"), lgd)
         .join(F.broadcast(chosen), ["work_date", "listing_key"])

@@ -83,4 +83,5 @@ def daily_worklists(spark: SparkSession, sf_dir: str, out_dir: str | None = None
 def outreach_campaign(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The contact log of a daily campaign that leaves an account alone for 30 days, with the losses that followed."""
     book = loan_book(spark, sf_dir)
-    return replay_campaign(book, loan_updates(spark, sf_dir), portfolio_lgd(book), out_dir or new_folder(spark, "campaign"))
+    out_dir = out_dir or new_folder(spark, "campaign")
+    return replay_campaign(book, loan_updates(spark, sf_dir), portfolio_lgd(book), out_dir)

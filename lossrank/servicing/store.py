@@ -66,7 +66,8 @@ class LoanStore:
 
         def outcomes(rows: DataFrame, is_old: bool) -> DataFrame:
             outcome = f"if({in_cohort(self.layout)}, y_pd, NULL)"
-            return with_labels(rows, self.layout).select(key, *named(version=VERSION, outcome=outcome, is_old=str(is_old)))
+            facts = named(version=VERSION, outcome=outcome, is_old=str(is_old))
+            return with_labels(rows, self.layout).select(key, *facts)
 
         latest = "max_by(outcome, version)"
         listings = outcomes(before, True).union(outcomes(changes, False)).groupBy(key)

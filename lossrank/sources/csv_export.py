@@ -80,7 +80,7 @@ def check_lines(lines: DataFrame, width: int) -> DataFrame:
     split = computed_once(lines.where(IS_DATA_LINE), fields=f"if({is_closed}, {split_fields('line_text')}, NULL)")
     reason = f"CASE WHEN fields IS NULL THEN 'unclosed_quote' WHEN size(fields) > {width} THEN 'too_many_fields' END"
     return split.withColumns(assigned(reason=reason)).withColumns(
-        assigned(fields=f"if(reason IS NULL, {null_missing('fields')}, NULL)", line_text="nvl2(reason, line_text, NULL)")
+        assigned(fields=f"nvl2(reason, NULL, {null_missing('fields')})", line_text="nvl2(reason, line_text, NULL)")
     )
 
 

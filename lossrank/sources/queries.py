@@ -75,7 +75,8 @@ def csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_first_rows(spark: SparkSession, sf_dir: str, limit: int = PREVIEW_RECORDS) -> DataFrame:
     """The first sound records of the export, across its files, for a quick look."""
-    first = top_k(leading_records(read_table(spark, sf_dir, "export_lines"), len(LOAN_FIELDS), limit), ["line_id"], limit)
+    records = leading_records(read_table(spark, sf_dir, "export_lines"), len(LOAN_FIELDS), limit)
+    first = top_k(records, ["line_id"], limit)
     return _with_listed_at(typed_records(first, LOAN_FIELDS, "rank AS record_no", "line_id")).select(
         "record_no", "line_id", "listing_key", "listed_at", "loan_status", "principal_borrowed"
     )

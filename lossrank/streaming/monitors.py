@@ -96,7 +96,8 @@ def maintain_worklist(
     def leaders(candidates: DataFrame, floor: list | None) -> tuple[DataFrame, int, list | None]:
         """The reserve among the candidates, its length, and the amount and key down to which it is complete."""
         reserve = materialize(top_k(candidates.where("contactable").drop("rank", "sign"), order, size))
-        length, *last = reserve.selectExpr("count(*)", f"max_by({AMOUNT_AT_RISK}, rank)", f"max_by({key}, rank)").first()
+        of_last = (f"max_by({value}, rank)" for value in (AMOUNT_AT_RISK, key))
+        length, *last = reserve.selectExpr("count(*)", *of_last).first()
         return reserve, length, last if length == size > 0 else floor
 
     def revise(updates: DataFrame, batch_id: int) -> None:
@@ -108,7 +109,8 @@ def maintain_worklist(
                 above = f"if({AMOUNT_AT_RISK} = {amount}, {key} <= {last_key}, {AMOUNT_AT_RISK} > {amount})"
                 candidates = candidates.where(above)
             kept = spark.read.parquet(batch_path(out_dir, "reserve", batch_id - 1))
-            candidates = candidates.unionByName(kept.join(changes, layout.listing_key, "anti"), allowMissingColumns=True)
+            unchanged = kept.join(changes, layout.listing_key, "anti")
+            candidates = candidates.unionByName(unchanged, allowMissingColumns=True)
         reserve, length, floor = leaders(candidates, floor)
         if floor and length < k:
             reserve, _, floor = leaders(ledger.before(batch_id + 1), None)

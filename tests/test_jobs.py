@@ -110,7 +110,7 @@ def test_a_record_scores_alike_in_a_dirty_file_a_clean_file_and_alone(spark, loa
     model_dir = str(tmp_path / "model")
     rank_csv_files(spark, str(tmp_path / "dirty.csv"), str(tmp_path / "out"), model_dir)
     in_dirty, *in_others = (
-        dict(score_csv_files(spark, f"{tmp_path}/{name}.csv", model_dir, f"{tmp_path}/{name}")["row_id", "pd_pred"].collect())
+        dict(score_csv_files(spark, f"{tmp_path}/{name}.csv", model_dir, str(tmp_path))["row_id", "pd_pred"].collect())
         for name in files
     )
     assert all(scores and scores.items() <= in_dirty.items() for scores in in_others)
@@ -141,7 +141,8 @@ def test_a_variant_run_again_replaces_its_own_row(loans, tmp_path):
 
 @pytest.mark.parametrize("snapshot", [False, True])
 def test_each_side_of_the_training_table_reads_alone(spark, loans, tmp_path, snapshot):
-    split = temporal_split(label_cohort(loans.selectExpr("*", "1D AS amount_delinquent", "'x' AS sent_at", "7 AS Loss")))
+    extended = loans.selectExpr("*", "1D AS amount_delinquent", "'x' AS sent_at", "7 AS Loss")
+    split = temporal_split(label_cohort(extended))
     write_training_table(split, str(tmp_path), snapshot)
     test = spark.read.parquet(str(tmp_path / "training_table" / "side=test"))
     assert test.count() == split.n_test

@@ -56,7 +56,8 @@ def test_the_pair_that_captures_most_before_the_test_period_is_promoted(spark, a
     best = result.loss_at_k.round(2).idxmax()
     assert list(result.index[result.promoted]) == list(result.test_auc.dropna().index) == [best]
     scores = to_frame(LossModel.load(spark, str(tmp_path / "model")).score(loan_book(spark, awkward_dir)))
-    assert result.test_auc[best] == pytest.approx(brute_force.auc(test.y_pd, scores.set_index("row_id").pd_pred[test.row_id]))
+    on_test = scores.set_index("row_id").pd_pred[test.row_id]
+    assert result.test_auc[best] == pytest.approx(brute_force.auc(test.y_pd, on_test))
     assert run_history(spark, str(tmp_path)).groupBy("version").count().collect() == [(1, 9)]
 
 
@@ -85,9 +86,8 @@ def test_early_warning_learns_from_each_day_as_it_was_known(spark, request, fold
 
     result = queries.early_warning_ranking(spark, folder)
     result = to_frame(result.selectExpr("*", "coalesce(string(row_id), 'new ' || listing_key) AS account"))
-    assert list(result.sort_values(["el_pred", "row_id", "listing_key"], ascending=[False, True, True])["rank"]) == list(
-        range(1, len(current) + 1)
-    )
+    in_order = result.sort_values(["el_pred", "row_id", "listing_key"], ascending=[False, True, True])
+    assert list(in_order["rank"]) == list(range(1, len(current) + 1))
     result = result.set_index("account").loc[current.index]
     assert (list(result.y_pd), set(result.n_train)) == (list(current.y_pd), {len(train)})
     np.testing.assert_allclose(result.pd_pred, expected, atol=1e-6)
@@ -96,7 +96,8 @@ def test_early_warning_learns_from_each_day_as_it_was_known(spark, request, fold
 @pytest.mark.parametrize("capacity, days_between", [(3, 7), (500, 30)])
 def test_the_campaign_equals_a_walk_through_every_whole_day(spark, awkward_dir, tmp_path, capacity, days_between):
     candidates = pd.DataFrame(run_sql(awkward_dir, sql_definition(daily_worklists).replace("QUALIFY rank <= 500", "")))
-    latest = "SELECT listing_key, loan_status, principal_borrowed AS ead, lp_net_principal_loss AS loss FROM latest_updates"
+    latest = """SELECT listing_key, loan_status, principal_borrowed AS ead, lp_net_principal_loss AS loss
+        FROM latest_updates"""
     losses = brute_force.labelled(brute_force.frame(awkward_dir, latest)).set_index("listing_key").y_el
     expected, reached = [], {}
     for day, rows in candidates.dropna(subset="listing_key").sort_values("rank").groupby("work_date"):

@@ -54,7 +54,7 @@ def split(loans):
 
 @pytest.fixture(scope="module")
 def scored(spark):
-    schema = "row_id long, member_key string, risk_grade string, term_months long, pd_pred double, ead double, y_pd long"
+    schema = "row_id long, member_key string, risk_grade string, term_months int, pd_pred double, ead double, y_pd long"
     rows = [(1, "m", "A", 36, 0.1, 100, 0), (2, "m", "A", 60, 0.9, 100, 1), (3, "n", None, 36, 1.0, 95, 0)]
     return small_table(spark, rows, schema).selectExpr("*", "pd_pred * ead AS el_pred", "y_pd * ead / 2 AS y_el")
 
@@ -85,7 +85,8 @@ def test_statuses_with_a_misspelt_outcome(loans):
 
 def test_roles_and_the_screen_for_leaks(split):
     roles = role_report(split.train).where("column_name LIKE '%principal%'")
-    assert_rows(roles, ("lp_net_principal_loss", "leakage", 2, False, False), ("principal_borrowed", "numeric", 3, True, True))
+    loss = ("lp_net_principal_loss", "leakage", 2, False, False)
+    assert_rows(roles, loss, ("principal_borrowed", "numeric", 3, True, True))
     assert_rows(
         single_column_auc(split.train),
         ("loan_original_amount", False, 3, 2, 0.5),
@@ -151,7 +152,8 @@ def test_breakdowns_and_totals(scored):
 
 
 def test_roll_rates(spark):
-    book = small_table(spark, [(key, "Current", 10) for key in "abcd"], "listing_key string, loan_status string, principal_borrowed double")
+    accounts = [(key, "Current", 10) for key in "abcd"]
+    book = small_table(spark, accounts, "listing_key string, loan_status string, principal_borrowed double")
     news = [("a", "Defaulted", 2, 1), ("a", "Past Due 1-30", 1, 2), ("z", "Defaulted", 1, 3)]
     updates = small_table(spark, news, "listing_key string, loan_status string, updated_at long, update_id long")
     assert_rows(roll_rates(book, updates), ("Current", "Current", 3, 30, 0.75), ("Current", "Defaulted", 1, 10, 0.25))

@@ -67,17 +67,23 @@ def test_quoted_line_breaks_survive_any_split_of_the_file(spark, tmp_path, split
     rows = [(2**53 + 1 + n, note, note[::-1]) for n, note in enumerate([*notes, "long\n" * 300])]
     text = io.StringIO()
     csv.writer(text).writerows([("row_id", "note", "other"), *rows])
-    files = {"a.csv": f'{text.getvalue()}1,5" nail\n2,"a\nb",c,d\n3,"open\n4,x\n'.encode(), "b.csv": b"\nrow_id,note,other\n5"}
-    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}
+    odd_ending = '1,5" nail\n2,"a\nb",c,d\n3,"open\n4,x\n'
+    files = {"a.csv": (text.getvalue() + odd_ending).encode(), "b.csv": b"\nrow_id,note,other\n5"}
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
+    }
     with spark_settings(spark, settings):
         load = read_csv_loans(spark, write_files(tmp_path, files))
     assert load.loans.orderBy("row_id").collect() == [(1, '5" nail', None), (5, None, None), *rows]
     rejected = load.rejected.orderBy("record_no").selectExpr("record_no", "reason", "left(text, 7)").collect()
-    assert (load.n_rejected, rejected) == (2, [(203, "too_many_fields", '2,"a\nb"'), (204, "unclosed_quote", '3,"open')])
+    assert rejected == [(203, "too_many_fields", '2,"a\nb"'), (204, "unclosed_quote", '3,"open')]
+    assert load.n_rejected == 2
 
 
 def test_leading_records_are_found_through_a_pushed_filter(spark, tmp_path):
-    lines = spark.range(1000).selectExpr("id * 5 AS line_id", "id + 1 AS line_no", "if(id < 30, 'a,b', 'a') AS line_text")
+    text = "if(id < 30, 'a,b', 'a') AS line_text"
+    lines = spark.range(1000).selectExpr("id * 5 AS line_id", "id + 1 AS line_no", text)
     lines.write.parquet(str(tmp_path / "lines"))
     records = leading_records(spark.read.parquet(str(tmp_path / "lines")), 1, 3)
     assert 3 <= records.count() < 100
