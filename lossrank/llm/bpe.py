@@ -88,7 +88,8 @@ def _convert(rows: DataFrame, vocabulary: Vocabulary, id_column: str, column: st
             yield pa.record_batch([batch["id"], *values[1:]], ["id", *(field.split()[0] for field in steps)])
 
     narrow = rows.selectExpr(f"{quoted(id_column)} AS id", f"{quoted(column)} AS value")
-    return narrow.mapInArrow(convert, f"id {narrow.dtypes[0][1]}, {', '.join(steps)}").withColumnRenamed("id", id_column)
+    schema = f"id {narrow.dtypes[0][1]}, {', '.join(steps)}"
+    return narrow.mapInArrow(convert, schema).withColumnRenamed("id", id_column)
 
 
 def _require_supported(definition: dict, path: str) -> None:

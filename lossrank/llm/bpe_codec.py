@@ -109,7 +109,8 @@ class Codec:
         if len(self._memo) > MEMO_WORDS:
             for _ in range(len(self._memo) - MEMO_WORDS * 3 // 4):
                 self._memo.popitem()
-        self._memo.update(entry for entry in zip(new_words, new_ids.to_numpy(False)) if len(entry[0]) <= MEMO_WORD_BYTES)
+        learned = zip(new_words, new_ids.to_numpy(False))
+        self._memo.update(entry for entry in learned if len(entry[0]) <= MEMO_WORD_BYTES)
         return pc.replace_with_mask(known, is_new, new_ids)
 
     def _encode_words(self, words: np.ndarray) -> pa.Array:

@@ -34,7 +34,8 @@ def connected_components(links: DataFrame) -> Lookup:
 
 
 def _stored_links(links: DataFrame) -> DataFrame:
-    return scratch_table(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
+    undirected = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return scratch_table(undirected.distinct(), "links")
 
 
 def _merges(links: DataFrame) -> Lookup:

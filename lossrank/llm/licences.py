@@ -69,7 +69,8 @@ class LicenceModel:
         examples = scratch_table(_examples(docs, max_paragraphs, id_column, text_column), "licence-examples")
         vectors = CountVectorizerModel.from_vocabulary(_NGRAMS, "ngrams", "features", binary=True)
         training = vectors.transform(examples.where("NOT held_out"))
-        fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40).fit(training)
+        regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
+        fitted = regression.fit(training)
         weights = fitted.coefficientMatrix.toArray().T.round(3).tolist()
         raw = cls(_NGRAMS, weights, fitted.interceptVector.toArray().tolist())
 
@@ -161,7 +162,8 @@ def _examples(docs: DataFrame, max_paragraphs: int, id_column: str, text_column:
     )
     ordinary = computed_once(bounded_sample(drawn, "seed", max_paragraphs), context=paragraph).where(f"NOT {is_notice}")
 
-    notices = constant([{"text": text, "label": label} for text, label in _NOTICES], "array<struct<text:string,label:int>>")
+    labelled = [{"text": text, "label": label} for text, label in _NOTICES]
+    notices = constant(labelled, "array<struct<text:string,label:int>>")
     notice = f"{notices}[int(pmod(hash(seed), {len(_NOTICES)}))]"
     in_context = ordinary.selectExpr("seed", "context", f"inline(array({notice}, struct('' AS text, 0 AS label)))")
     alone = constant_table(docs.sparkSession, _EXAMPLES, "text string, label int").selectExpr(

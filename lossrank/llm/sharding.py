@@ -64,7 +64,8 @@ class SlotMap:
             loads[shard] += entry[0]
 
         for slot in sorted(range(len(self.shards)), key=lambda s: (self.shards[s] >= n_shards, -slot_bytes[s])):
-            place((slot_bytes[slot], slot), self.shards[slot] if self.shards[slot] < n_shards else loads.index(min(loads)))
+            shard = self.shards[slot]
+            place((slot_bytes[slot], slot), shard if shard < n_shards else loads.index(min(loads)))
         while max(loads) - min(loads) > tolerance * sum(loads) / n_shards and (move := _best_move(held, loads)):
             entry, source, target = move
             held[source].remove(entry)
@@ -73,7 +74,8 @@ class SlotMap:
 
         shard_of = {slot: shard for shard, entries in enumerate(held) for _, slot in entries}
         shards = tuple(shard_of[slot] for slot in range(len(self.shards)))
-        return self if (shards, n_shards) == (self.shards, self.n_shards) else SlotMap(self.version + 1, n_shards, shards)
+        is_unchanged = (shards, n_shards) == (self.shards, self.n_shards)
+        return self if is_unchanged else SlotMap(self.version + 1, n_shards, shards)
 
 
 def _best_move(held: list[list[tuple[int, int]]], loads: list[int]) -> tuple[tuple[int, int], int, int] | None:

@@ -67,7 +67,7 @@ def near_links(distinct_prints: DataFrame, radius: int = RADIUS, block_size: int
 
     n_cells = max(1, math.ceil(2 * distinct_prints.count() / block_size))
     edges = [64 * band // (radius + 1) for band in range(radius + 2)]
-    bands = (f"shiftrightunsigned(shiftleft(fingerprint, {start}), {64 - end + start})" for start, end in pairwise(edges))
+    bands = (f"shiftrightunsigned(shiftleft(fingerprint, {low}), {64 - high + low})" for low, high in pairwise(edges))
     cells = ", ".join(f"{n * n_cells} + pmod(xxhash64({band}), {n_cells})" for n, band in enumerate(bands))
     placed = distinct_prints.selectExpr("fingerprint", f"explode(array({cells})) AS cell")
 
@@ -99,13 +99,15 @@ def near_duplicate_groups(
     Null and blank texts are linked like any others, and so form one group. Repeated rows pass through. A null id
     names a group only if it has no other. An empty table gives an empty result.
     """
-    prints = scratch_table(fingerprints(docs, shingle_words, id_column, text_column).toDF("id", "fingerprint"), "prints")
+    prints = fingerprints(docs, shingle_words, id_column, text_column)
+    prints = scratch_table(prints.toDF("id", "fingerprint"), "prints")
     distinct = scratch_table(prints.groupBy("fingerprint").agg(*named(first="min(id)", n_rows="count(*)")), "distinct")
     components = connected_components(near_links(distinct.select("fingerprint"), radius))
 
     # Only fingerprints that have company are looked up; every other row is its own group.
     grouped = components.attach(distinct, "fingerprint").where("n_rows > 1 OR component IS NOT NULL")
-    grouped = scratch_table(grouped.selectExpr("fingerprint", "first", "nvl(component, fingerprint) AS root"), "grouped")
+    root = "coalesce(component, fingerprint) AS root"
+    grouped = scratch_table(grouped.selectExpr("fingerprint", "first", root), "grouped")
     leaders = Lookup.store(grouped.groupBy("root").agg(*named(leader="min(first)")), "leaders")
     led = Lookup.store(leaders.attach(grouped, "root").select("fingerprint", "leader"), "led")
     return led.attach(prints, "fingerprint").selectExpr(

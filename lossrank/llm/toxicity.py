@@ -169,7 +169,9 @@ def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
     return [row.feature for row in counts.orderBy(F.expr(gain).desc(), "feature").limit(max_features).collect()]
 
 
-def _counterfactual_changes(examples: DataFrame, features: list[str], groups: tuple[tuple[str, ...], ...]) -> np.ndarray:
+def _counterfactual_changes(
+    examples: DataFrame, features: list[str], groups: tuple[tuple[str, ...], ...]
+) -> np.ndarray:
     """The matrix ``C`` for which ``w @ C @ w`` sums each sentence's mean squared change of log-odds under swaps."""
     substitutes = {
         term: [group[(at + 1 + swap % max(len(group) - 1, 1)) % len(group)] for swap in range(N_SWAPS)]

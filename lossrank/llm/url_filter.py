@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from lossrank.functions.text import named, quoted
 from lossrank.llm.components import connected_components
-from lossrank.llm.expressions import let, url_host, url_path
+from lossrank.llm.expressions import ascii_lower, let, url_host, url_path
 from lossrank.llm.tables import Lookup
 from lossrank.sources.tables import scratch_table
 
@@ -96,7 +96,7 @@ def _resolved(href: str) -> str:
 
 def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url``, ``rule`` and ``verdict`` of the URLs that a rule fits, by a join on each ending of the host."""
-    by_host = rules.select("host", "path", "verdict").dropna().selectExpr("lower(host) AS host", "path AS start", "verdict")
+    by_host = rules.selectExpr(f"{ascii_lower('host')} AS host", "path AS start", "verdict").dropna()
     endings = "transform(labels, (_label, _at) -> concat_ws('.', slice(labels, _at + 1, size(labels))))"
     domains = urls.selectExpr("url", f"{url_path('url')} AS path", f"split({url_host('url')}, '[.]') AS labels")
     return (

@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from lossrank.llm import bpe, bpe_codec, queries
 from tests.llm.support import documents, in_order, odd_documents, odd_rows, prose
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'.,!aésßΣ1\u0301", "  ", "'ll", "aaa", "</w>", "<|endoftext|>", "qzj"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0  　'.,!aésßΣ1́"]
+TRICKY += ["  ", "'ll", "aaa", "</w>", "<|endoftext|>", "qzj"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -41,7 +41,7 @@ def test_every_notice_of_a_long_document_is_located(spark, model):
 
 
 def test_sample_documents(spark, data_dir, model):
-    phrases = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights reserved"}
+    phrases = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
     docs = read_table(spark, data_dir, "documents")
     for row in model.scan(docs).join(docs, "doc_id").collect():
         assert row.licences == [family for family, phrase in phrases.items() if phrase in row.text]

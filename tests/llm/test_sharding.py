@@ -34,7 +34,8 @@ def test_a_giant_record_leaves_the_other_shards_even():
 
 def test_versions_are_kept_and_copies_of_one_text_spread(spark, tmp_path, like_a_cluster):
     folder, docs = str(tmp_path / "map"), spark.range(3000).selectExpr("id AS doc_id", "'same' AS text")
-    first, again, grown = (assign_shards(docs, folder, n).toPandas().set_index("doc_id").sort_index() for n in (4, 4, 5))
+    runs = (assign_shards(docs, folder, n_shards) for n_shards in (4, 4, 5))
+    first, again, grown = (run.toPandas().set_index("doc_id").sort_index() for run in runs)
     assert first.equals(again)
     assert list(grown.shard.value_counts()) == pytest.approx([600] * 5, abs=2)
     assert (first.shard != grown.shard).mean() < 0.22

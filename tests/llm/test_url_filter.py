@@ -45,7 +45,8 @@ def test_blocks_spread_along_links_but_not_over_an_allow(spark):
         ("http://tie.example/", canonical("#self"), "allow"),
         (None, canonical("http://bad.example/x"), "allow"),
     ]
-    result = sorted(judged(spark, [(at, *case[:2]) for at, case in enumerate(cases)], rules, [*redirects, (None, None)]))
+    pages = [(at, *case[:2]) for at, case in enumerate(cases)]
+    result = sorted(judged(spark, pages, rules, [*redirects, (None, None)]))
     assert [row.verdict for row in result] == [case[2] for case in cases]
     assert (result[3].rule, result[3].blocked_alias) == (None, "http://bad.example/x")
 

@@ -38,12 +38,13 @@ def test_ties_go_to_the_rightmost_position(spark):
 
 
 def test_a_passage_of_the_guaranteed_length_is_always_found_and_located(spark):
-    passages = [prose(n, WINNOWING.guaranteed_words) for n in range(60)]
-    pairs = [(n, f"{prose('a', n)} {shared} {prose('b', 9)}", f"{prose('c', 7)} {shared}") for n, shared in enumerate(passages)]
+    shared = [prose(n, WINNOWING.guaranteed_words) for n in range(60)]
+    pairs = [(n, f"{prose('a', n)} {both} {prose('b', 9)}", f"{prose('c', 7)} {both}") for n, both in enumerate(shared)]
     marked = small_table(spark, pairs, "n int, a string, b string").selectExpr(
         "n", f"{WINNOWING.marks('a')} AS a", f"{WINNOWING.marks('b')} AS b"
     )
-    for n, found, alike, same in marked.selectExpr("n", matches("a", "b"), likeness("a", "b"), likeness("a", "a")).collect():
+    compared = marked.selectExpr("n", matches("a", "b"), likeness("a", "b"), likeness("a", "a"))
+    for n, found, alike, same in compared.collect():
         assert {match.position - match.other_position for match in found} == {n - 7}
         assert 0 < alike < same == 1
 
