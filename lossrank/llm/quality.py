@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source, in DataFrame operations alone.
 
 German words are longer than English ones, and a forum has more symbols than a novel, so fixed cutoffs misjudge
-one or the other. Here the quartiles of each signal come from mergeable sketches that tasks build per language and
-source. They are joined back, and a document fails if it lies far outside them. Unlike a cut at a percentile, this
+one or the other. Here the quartiles of each signal come from mergeable sketches per language and source.
+They are joined back, and a document fails if it lies far outside them. Unlike a cut at a percentile, this
 takes nothing from a clean source.
 
 Two base rules hold everywhere: a text needs ten words, and at most a fifth of them may lie in repeated passages.
@@ -10,12 +10,13 @@ Two base rules hold everywhere: a text needs ten words, and at most a fifth of t
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lossrank.functions.text import assigned, named, quoted
+from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.llm.expressions import WHITE_SPACE, let, rolling_hashes, shingles, words
 from lossrank.llm.tables import Lookup, whole_row
 from lossrank.sources.tables import scratch_table
@@ -51,13 +52,13 @@ class Fences:
 
     The allowance is ``spreads`` interquartile ranges, times ``sqrt(1 + noisy_words / n_words)`` because the ratios
     of short texts scatter more. Quartiles of fewer than ``min_documents`` are not trusted: such a source takes
-    those of its language, and such a language those of the corpus. The sketches' rank error is ``1 / accuracy``.
+    those of its language, and such a language those of the corpus. A quartile is off by at most ``relative_error``.
     """
 
     spreads: float = 4.0
     noisy_words: int = 50
     min_documents: int = 50
-    accuracy: int = 1_000
+    relative_error: float = 0.01
 
 
 FENCES = Fences()
@@ -103,23 +104,45 @@ def _judge(docs: DataFrame, carried: str, fences: Fences) -> DataFrame:
 
 
 def _quartiles_by_group(measured: DataFrame, fences: Fences) -> Lookup:
-    """The quartiles that apply to each language and source. Only sketches are shuffled, one per task and group."""
-    sketches = ", ".join(f"approx_percentile({name}, array(0.25, 0.75), {fences.accuracy}) AS {name}" for name in SIGNALS)
+    """The quartiles that apply to each language and source, from sketches (DDSketch; Masson, Rim and Lee, 2019).
+
+    A sketch counts values in buckets of geometrically growing width. Sketches merge by adding counts, across tasks
+    and from sources up to languages. So a large source spreads over its buckets, and the result does not depend on
+    how the table is stored.
+    """
+    log_width = literal(2 * math.log1p(fences.relative_error))
+    rounded = f"if(value > 0, exp(round(ln(value) / {log_width}) * {log_width}), 0D)"
+    keys, bucket = ["corpus", "language", "group"], ["signal", "value"]
+    quartiles = f"struct(signal, array({_quantile(0.25)}, {_quantile(0.75)}) AS pair)"
+    is_trusted = f"max(total) >= {fences.min_documents} OR language IS NULL"
     levels = scratch_table(
-        measured.withColumns(assigned(language="to_json(struct(lang))", corpus="'all'"))
-        .groupingSets([["corpus", "language", "group"], ["corpus", "language"], ["corpus"]], "corpus", "language", "group")
-        .agg(*named(quartiles=f"if(count(*) >= {fences.min_documents} OR language IS NULL, struct({sketches}), NULL)")),
+        measured.selectExpr("lang", "group", f"posexplode(array({', '.join(SIGNALS)})) AS (signal, value)")
+        .groupBy("group", "signal", *named(corpus="'all'", language="to_json(struct(lang))", value=rounded))
+        .agg(*named(n="count(*)"))
+        .groupingSets([[*keys[:depth], *bucket] for depth in (1, 2, 3)], *keys, *bucket)
+        .agg(*named(n="sum(n)"))
+        .groupBy(*keys, "signal")
+        .agg(*named(total="sum(n)", sketch="sort_array(collect_list(struct(value, n)))"))
+        .groupBy(*keys)
+        .agg(*named(quartiles=f"if({is_trusted}, sort_array(collect_list({quartiles})).pair, NULL)")),
         "quartiles",
     )
     groups = levels.where("group IS NOT NULL")
     for key, is_level in (("language", "group IS NULL AND language IS NOT NULL"), ("corpus", "language IS NULL")):
         wider = Lookup.measure(levels.where(is_level).selectExpr(key, f"quartiles AS of_{key}"))
         groups = wider.attach(groups, key)
-    return Lookup.store(groups.selectExpr("group", "coalesce(quartiles, of_language, of_corpus) AS quartiles"), "fences")
+    trusted = groups.selectExpr("group", "coalesce(quartiles, of_language, of_corpus) AS quartiles")
+    return Lookup.store(trusted, "fences")
+
+
+def _quantile(share: float) -> str:
+    """The value of the first bucket of ``sketch`` at which the running count reaches this share of ``total``."""
+    step = f"if(_seen.n < {share} * total, struct(_next.value AS value, _seen.n + _next.n AS n), _seen)"
+    return f"aggregate(sketch, struct(0D AS value, 0L AS n), (_seen, _next) -> {step}).value"
 
 
 def _is_outside(name: str, fences: Fences) -> str:
-    lower, upper = f"quartiles.{name}[0]", f"quartiles.{name}[1]"
+    lower, upper = (f"quartiles[{list(SIGNALS).index(name)}][{side}]" for side in (0, 1))
     spread = f"greatest({upper} - {lower}, {SIGNALS[name].min_spread})"
     allowance = f"{fences.spreads} * {spread} * sqrt(1 + try_divide({fences.noisy_words}, n_words))"
     too_high = f"{name} > {upper} + {allowance}"
