@@ -64,11 +64,15 @@ def select_features(loans: DataFrame, snapshot: bool = False, layout: LoanLayout
     return Features(numeric, tuple(name for name in admitted if name not in numeric))
 
 
+def unused_columns(loans: DataFrame, snapshot: bool = False, layout: LoanLayout = LAYOUT) -> set[str]:
+    """The columns that neither labels, nor a model, nor a worklist reads, such as notes."""
+    used = {layout.row_id, layout.listing_key, layout.status, layout.listing_date, layout.loss, *layout.exposures}
+    return set(loans.columns) - used - set(select_features(loans, snapshot, layout).names)
+
+
 def modelling_cohort(loans: DataFrame, snapshot: bool = False, layout: LoanLayout = LAYOUT) -> DataFrame:
-    """The labelled cohort with only what training and a worklist read, stored so that the source is parsed once."""
-    used = {layout.row_id, layout.listing_key, layout.status, layout.listing_date, *layout.exposures}
-    unused = set(loans.columns) - used - set(select_features(loans, snapshot, layout).names)
-    return scratch_table(label_cohort(loans, layout).drop(*unused), "cohort")
+    """The labelled cohort without its unused columns, stored so that the source is read and parsed once."""
+    return scratch_table(label_cohort(loans.drop(*unused_columns(loans, snapshot, layout)), layout), "cohort")
 
 
 def role_report(train: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:

@@ -11,7 +11,7 @@ from lossrank.cohort.labels import exposure, is_open, label_cohort
 from lossrank.cohort.outcomes import Outcomes, outcomes_of
 from lossrank.config import DAILY_CAPACITY, LAYOUT, LoanLayout
 from lossrank.features.encoder import learn_encoder
-from lossrank.features.roles import select_features
+from lossrank.features.roles import select_features, unused_columns
 from lossrank.models.default_model import fit_default_models
 from lossrank.models.loss_model import LossModel
 from lossrank.outreach.worklists import contact_order, export_worklist
@@ -92,9 +92,7 @@ def refresh_and_rank(
     """Apply the feed, retrain on all resolved loans, and export the ``k`` open accounts to contact."""
     layout.require_label_columns(book.columns)
     spark = book.sparkSession
-    # Only what training and the worklist read is merged; notes and the like stay out of the shuffle.
-    used = {layout.row_id, layout.listing_key, layout.status, layout.loss, *layout.exposures, *VERSION_COLUMNS}
-    unused = set(book.columns) - used - set(select_features(book, layout=layout).names)
+    unused = unused_columns(book, layout=layout)
     loans = scratch_table(apply_updates(book.drop(*unused), updates, layout), "current-loans")
 
     accounts = loans.where(f"{is_open(layout)} AND {exposure(loans, layout)} IS NOT NULL")

@@ -76,6 +76,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def fixed_file_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut files in the same places in all scans of a block. By default that depends on the cores now alive."""
+    setting = "spark.sql.files.minPartitionNum"
+    was_unset = spark.conf.get(setting, None) is None
+    if was_unset:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(setting)
+
+
 def sized_for_passes(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
     """``rows`` in partitions that suit many passes, and their number. Only a small table is shuffled."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossrank.functions.csv_fields import is_well_formed, split_fields
 from lossrank.functions.text import assigned, literal, named
 from lossrank.operators.barrier import computed_once
+from lossrank.runtime import fixed_file_splits
 from lossrank.sources.tables import scratch_table
 
 _SUMMARY_SCHEMA = "file_name string, block long, ends_quoted array<boolean>, n_records array<long>"
@@ -48,12 +49,14 @@ def read_records(
             keeps_quote=f"NOT {quotes} OR NOT {is_well_formed(reopened)}",
         )
     )
-    # One small row per split, as in Spark's own list of the splits.
-    summaries = lines.drop("line").mapInArrow(_summarize, _SUMMARY_SCHEMA).collect()
-    starts = spark.sparkContext.broadcast(_block_starts(sorted(summaries)))
-    pieces = lines.mapInArrow(lambda batches: _cut(starts.value, batches), _PIECE_SCHEMA)
+    with fixed_file_splits(spark):
+        # One small row per split, as in Spark's own list of the splits.
+        summaries = lines.drop("line").mapInArrow(_summarize, _SUMMARY_SCHEMA).collect()
+        starts = spark.sparkContext.broadcast(_block_starts(sorted(summaries)))
+        pieces = lines.mapInArrow(lambda batches: _cut(starts.value, batches), _PIECE_SCHEMA)
+        is_closed = is_well_formed("text") if single_line else "true"
+        stored = scratch_table(_split(pieces, encoding, is_closed), "csv-records")
 
-    stored = scratch_table(_split(pieces, encoding, is_well_formed("text") if single_line else "true"), "csv-records")
     joined = r"concat_ws('\n', sort_array(collect_list(struct(place, text))).text)"
     keys = ["file_name", "line_id", "record_no"]
     stitched = stored.where("kind = 'part'").groupBy(*keys).agg(*named(text=joined, kind="'whole'"))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossrank.cohort.labels import exposure, is_open
 from lossrank.config import LAYOUT, LoanLayout
+from lossrank.features.roles import unused_columns
 from lossrank.functions.text import assigned, literal, quoted
 from lossrank.models.loss_model import LossModel
 from lossrank.plans.production import train_on_all_resolved
@@ -16,7 +17,7 @@ from lossrank.sources.tables import finished_parts, read_document, write_documen
 from lossrank.streaming.runner import batch_path, drop_copies, start
 
 # The model is refitted once the feed has brought new or changed outcomes for this share of its training rows.
-REFIT_SHARE = 0.01
+REFIT_SHARE = 0.005
 
 
 def score_feed(
@@ -77,10 +78,11 @@ def score_and_retrain(
             store.compact()
             release(batch_id + 1)
 
-    store.initialize(book)
+    unused = unused_columns(book, layout=layout)
+    store.initialize(book.drop(*unused))
     if not versions():
         release(0)
-    return start(drop_copies(feed), process, out_dir, interval)
+    return start(drop_copies(feed.drop(*unused)), process, out_dir, interval)
 
 
 def _open_updates(updates: DataFrame, layout: LoanLayout) -> DataFrame:

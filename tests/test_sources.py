@@ -81,6 +81,12 @@ def test_quoted_line_breaks_survive_any_split_of_the_file(spark, tmp_path, split
     assert load.n_rejected == 2
 
 
+def test_in_a_single_line_export_an_open_quote_spoils_only_its_own_line(spark, tmp_path):
+    load = read_csv_loans(spark, write_files(tmp_path, {"x.csv": b'n,note\n1,"cut\n2,"whole"\n'}), single_line=True)
+    assert load.loans.select("n", "note").collect() == [(2, "whole")]
+    assert load.rejected.drop("file_name").collect() == [(1, "unclosed_quote", '1,"cut')]
+
+
 def test_leading_records_are_found_through_a_pushed_filter(spark, tmp_path):
     text = "if(id < 30, 'a,b', 'a') AS line_text"
     lines = spark.range(1000).selectExpr("id * 5 AS line_id", "id + 1 AS line_no", text)
