@@ -12,6 +12,7 @@ from lossrank.cohort.splits import Split
 from lossrank.config import LAYOUT, LoanLayout
 from lossrank.functions.numbers import counts_as_number, finite
 from lossrank.functions.text import as_rows, literal, quoted
+from lossrank.servicing.updates import bookkeeping_columns
 from lossrank.sources.headers import standard_names
 from lossrank.sources.tables import scratch_table, write_table
 
@@ -33,7 +34,8 @@ def column_roles(loans: DataFrame, layout: LoanLayout = LAYOUT) -> dict[str, str
 
     A column that is only another spelling of one with a role stops the job, as it would become a feature.
     """
-    for name, standard in standard_names(loans.drop(*DERIVED_COLUMNS).columns, layout).items():
+    own = [name for name in loans.columns if name not in {*DERIVED_COLUMNS, *bookkeeping_columns(loans)}]
+    for name, standard in standard_names(own, layout).items():
         if name != standard:
             raise ValueError(f"The column {name} looks like {standard}; rename it, or name it in the layout.")
 
@@ -50,7 +52,7 @@ def column_roles(loans: DataFrame, layout: LoanLayout = LAYOUT) -> dict[str, str
             return "snapshot"
         return "numeric" if counts_as_number(loans.schema[name].dataType) else "categorical"
 
-    return {name: role(name) for name in loans.columns if name != layout.row_id and name not in DERIVED_COLUMNS}
+    return {name: role(name) for name in own if name != layout.row_id}
 
 
 def _admitted_roles(snapshot: bool) -> Collection[str]:
@@ -65,9 +67,9 @@ def select_features(loans: DataFrame, snapshot: bool = False, layout: LoanLayout
 
 
 def unused_columns(loans: DataFrame, snapshot: bool = False, layout: LoanLayout = LAYOUT) -> set[str]:
-    """The columns that neither labels, nor a model, nor a worklist reads, such as notes."""
+    """The columns that no merge, label, model or worklist reads, such as notes."""
     used = {layout.row_id, layout.listing_key, layout.status, layout.listing_date, layout.loss, *layout.exposures}
-    return set(loans.columns) - used - set(select_features(loans, snapshot, layout).names)
+    return set(loans.columns) - used - {*select_features(loans, snapshot, layout).names, *bookkeeping_columns(loans)}
 
 
 def modelling_cohort(loans: DataFrame, snapshot: bool = False, layout: LoanLayout = LAYOUT) -> DataFrame:

@@ -20,10 +20,13 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Data
     """Keep the first ``k`` rows in ``order``, overall or for each group of the ``by`` columns.
 
     Each task keeps only K rows per group before anything is shuffled. The tasks' leaders are then merged
-    in a way that does not grow with the number of input partitions, which is huge for a large table.
+    in a way that does not grow with the number of input partitions, which is huge for a large table. Spark does
+    this up to its ``windowGroupLimitThreshold``; a longer overall list is merged in one step.
     """
     if k < 0:
         raise ValueError(f"k must not be negative, but is {k}.")
+    if not by and k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return top_k_of_few(rows.orderBy(*order).limit(k), order, k)
     lanes = rows.withColumn("_lane", F.expr(f"spark_partition_id() % {MERGE_LANES}"))
     return top_k_of_few(top_k_of_few(lanes, order, k, [*by, "_lane"]).drop("_lane"), order, k, by)
 

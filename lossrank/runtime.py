@@ -31,6 +31,8 @@ def build_session(app_name: str = "lossrank", settings: dict[str, str] | None =
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The JVM does not compile longer methods, which wide projections would otherwise produce.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Long worklists, too, are cut to length inside each task.
+        "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
         # The state of a stream grows with the feed, so it is kept off the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -14,6 +14,7 @@ from lossrank.sources.tables import scratch_table
 
 VERSION_COLUMNS = ("updated_at", "update_id")
 VERSION = f"struct({', '.join(VERSION_COLUMNS)})"
+_BOOKKEEPING = {"lossrank": "version"}
 
 
 def is_applicable(layout: LoanLayout = LAYOUT) -> str:
@@ -36,7 +37,18 @@ def with_versions(loans: DataFrame) -> DataFrame:
     """A loan table with the version of each row, which is null until an update is applied to it."""
     if "update_id" in loans.columns:
         return loans
-    return loans.withColumns(assigned(updated_at="timestamp(NULL)", update_id="bigint(NULL)"))
+    return _marked(loans.withColumns(assigned(updated_at="timestamp(NULL)", update_id="bigint(NULL)")))
+
+
+def bookkeeping_columns(loans: DataFrame) -> list[str]:
+    """The version columns that a merge has added. A lender's own columns of the same names are not among them."""
+    return [field.name for field in loans.schema if field.metadata == _BOOKKEEPING]
+
+
+def _marked(loans: DataFrame) -> DataFrame:
+    for name in VERSION_COLUMNS:
+        loans = loans.withMetadata(name, _BOOKKEEPING)
+    return loans
 
 
 def apply_updates(loans: DataFrame, updates: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:
@@ -50,9 +62,10 @@ def apply_updates(loans: DataFrame, updates: DataFrame, layout: LoanLayout = LAY
     latest = latest_updates(updates, [name for name in replaceable if name not in VERSION_COLUMNS], layout)
     revised = with_news(loans, latest.select(key, *named(_version=VERSION, _new="struct(*)")), layout)
     choices = {name: f"if(_replace, _new.{quoted(name)}, {quoted(name)})" for name in replaceable}
-    return revised.withColumns(assigned(_replace=f"_version > {VERSION}")).selectExpr(
+    merged = revised.withColumns(assigned(_replace=f"_version > {VERSION}")).selectExpr(
         *(f"{choices.get(name, quoted(name))} AS {quoted(name)}" for name in loans.columns)
     )
+    return _marked(merged)
 
 
 def with_news(loans: DataFrame, news: DataFrame, layout: LoanLayout = LAYOUT) -> DataFrame:

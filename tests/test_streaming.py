@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lossrank.cohort.labels import is_open
 from lossrank.cohort.queries import book_split
+from lossrank.features.roles import select_features
 from lossrank.models.loss_model import train_loss_model
 from lossrank.plans.production import train_on_all_resolved
 from lossrank.servicing.store import LoanStore
@@ -159,6 +160,7 @@ def test_only_new_or_reversed_outcomes_count_and_untouched_loans_are_not_shuffle
     reopened = (6, 2, "d", "Defaulted", 0.5), (7, 3, "d", "Current", 0.5)
     store.upsert(spark.createDataFrame(updates(*resolved, recovery, reversal, *reopened)), 0)
     assert store.n_new_outcomes(since=0) == 3
+    assert select_features(store.read()).names == ("principal_borrowed", "risk_grade")
 
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         branches = re.split(r"\n   [:+]- ", physical_plan(store.read()))
@@ -192,6 +194,7 @@ def test_the_stored_table_equals_one_merge_of_the_whole_feed(spark, operator, aw
     assert_same_rows(store.read(), apply_updates(book, feed))
     store.compact()
     assert_same_rows(store.read(), apply_updates(store.read(), feed))
+    assert select_features(store.read()) == select_features(book)
     assert_same_rows(store.quarantined(), feed.where("listing_key IS NULL OR updated_at IS NULL").distinct())
 
 
