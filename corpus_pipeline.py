@@ -33,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
-    return packing_manifest(docs, None, "ids")
+    return packing_manifest(docs)
 
 
 STAGES = [
