@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lossrank.functions.text import assigned
 from lossrank.llm.expressions import constant
+from lossrank.llm.tables import bounded_sample
 from lossrank.runtime import full_width
 
-# Keys drawn per range to place its bounds. They decide only how even the ranges are.
-KEYS_PER_RANGE = 20
+# Keys drawn to place the bounds, per range and in all. They decide only how even the ranges are.
+KEYS_PER_RANGE = 200
+MAX_KEYS = 1_000_000
 
 
 def overlapping_ranges(rows: DataFrame, key: str, *ties: str, wrap: bool = False) -> DataFrame:
@@ -27,9 +29,10 @@ def overlapping_ranges(rows: DataFrame, key: str, *ties: str, wrap: bool = False
     n_ranges = max(len(lasts), 1)
     is_first = f"{key} = get({constant(firsts, key_list)}, range_id) AND ({wrap} OR range_id > 0)"
     is_last = f"{key} = get({constant(lasts, key_list)}, range_id) AND ({wrap} OR range_id < {n_ranges - 1})"
+    sides = f"array_compact(array(0, if({is_first}, 1, NULL), if({is_last}, -1, NULL)))"
     return (
         rows.withColumns(assigned(range_id=_n_below(key, lasts, key_list)))
-        .withColumns(assigned(side=f"explode(array_compact(array(0, if({is_first}, 1, NULL), if({is_last}, -1, NULL))))"))
+        .withColumns(assigned(side=f"explode({sides})"))
         .withColumns(assigned(range_id=f"pmod(range_id - side, {n_ranges})"))
         .repartitionById(n_ranges, "range_id")
         .sortWithinPartitions("range_id", "side", key, *ties)
@@ -39,7 +42,7 @@ def overlapping_ranges(rows: DataFrame, key: str, *ties: str, wrap: bool = False
 def _range_ends(keys: DataFrame, key_list: str) -> tuple[list, list]:
     """The first and the last key of ranges of about even size, none of them empty."""
     n_ranges = full_width(keys.sparkSession)
-    drawn = sorted(row.key for row in keys.orderBy(F.xxhash64("key")).limit(n_ranges * KEYS_PER_RANGE).collect())
+    drawn = sorted(row.key for row in bounded_sample(keys, "key", min(n_ranges * KEYS_PER_RANGE, MAX_KEYS)).collect())
     bounds = sorted({drawn[len(drawn) * i // n_ranges] for i in range(1, n_ranges)}) if drawn else []
     ends = keys.groupBy(F.expr(_n_below("key", bounds, key_list)).alias("range_id")).agg(F.min("key"), F.max("key"))
     ranges = sorted(ends.collect())
