@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from lossrank.cohort.splits import HASH_CELL, TIME_CELL, Split
@@ -15,6 +17,12 @@ from lossrank.runtime import cached
 N_FOLDS = 3
 
 
+class _FoldStart(NamedTuple):
+    label: int
+    sequence: str
+    n_tied_before: int
+
+
 def assign_folds(split: Split, layout: LoanLayout = LAYOUT) -> DataFrame:
     """``row_id``, ``sequence``, ``y_pd``, ``class_position`` and ``fold`` of every training row."""
     train = split.rows.where("side = 'train'")
@@ -45,15 +53,17 @@ def training_rows_with_folds(split: Split, layout: LoanLayout = LAYOUT) -> DataF
         series = [f"if(y_pd = {label}, sequence, NULL)" for label in (0, 1)]
         [classes] = order_statistics(keys, series, fold_starts, coarse_cell=TIME_CELL if by_time else HASH_CELL)
         starts = [
-            (label, literal(pick.value), position - pick.n_below)
+            _FoldStart(label, literal(pick.value), position - pick.n_below)
             for label, found in enumerate(classes)
             for position, pick in zip(fold_starts(label, found.n), found.picks, strict=True)
         ]
-        series = [f"if(y_pd = {label} AND sequence = {value}, tie, NULL)" for label, value, _ in starts]
-        [ties] = order_statistics(keys, series, lambda index, _: [starts[index][2]])
+        tied = [start for start in starts if start.n_tied_before]
+        series = [f"if(y_pd = {label} AND sequence = {value}, tie, NULL)" for label, value, _ in tied]
+        [ties] = order_statistics(keys, series, lambda index, _: [tied[index].n_tied_before])
+    in_tie = {start: f"{tie_breaker} >= {literal(found.picks[0].value)}" for start, found in zip(tied, ties)}
     reached = [
-        f"int(y_pd = {label} AND if({sequence} = {value}, {tie_breaker} >= {literal(tied.picks[0].value)}, "
-        f"{sequence} > {value}))"
-        for (label, value, _), tied in zip(starts, ties, strict=True)
+        f"int(y_pd = {start.label} AND "
+        f"if({sequence} = {start.sequence}, {in_tie.get(start, 'true')}, {sequence} > {start.sequence}))"
+        for start in starts
     ]
     return split.rows.where("side = 'train'").withColumns(assigned(calibration_fold=" + ".join(reached)))

@@ -17,7 +17,7 @@ from lossrank.functions.text import assigned, literal, named, quoted
 from lossrank.operators.barrier import computed_once
 from lossrank.operators.lookup import lookup_join, measured_bytes
 from lossrank.operators.running_totals import running_totals
-from lossrank.runtime import concurrently, materialize, small_table
+from lossrank.runtime import cached, concurrently, materialize, small_table
 from lossrank.sources.tables import LOAN_FIELDS, scratch_table, write_table
 
 IS_DATA_LINE = "(line_no != 1 AND line_text != '')"
@@ -150,14 +150,14 @@ def load_export(lines: DataFrame, out_dir: str, types: Mapping[str, str] = LOAN_
 
     ``n_missing`` counts a record's missing fields before conversion, which tells gaps from bad values.
     """
-    checked = scratch_table(check_lines(lines, len(types)), "checked-lines")
     n_missing = f"{len(types)}L - size(array_compact(fields)) AS n_missing"
-    loans = typed_records(accepted_records(checked), types, "line_id", n_missing)
-    stored, _ = concurrently(
-        lines.sparkSession,
-        [
-            lambda: write_table(loans, f"{out_dir}/loans"),
-            lambda: write_table(rejected_lines(checked), f"{out_dir}/rejected_lines"),
-        ],
-    )
+    with cached(check_lines(lines, len(types))) as checked:
+        loans = typed_records(accepted_records(checked), types, "line_id", n_missing)
+        stored, _ = concurrently(
+            lines.sparkSession,
+            [
+                lambda: write_table(loans, f"{out_dir}/loans"),
+                lambda: write_table(rejected_lines(checked), f"{out_dir}/rejected_lines"),
+            ],
+        )
     return stored
