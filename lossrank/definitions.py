@@ -15,6 +15,8 @@ _COMMON_STEPS = ("text_steps.sql", "loan_steps.sql")
 def sql_definition(query: Callable) -> str | None:
     """One DuckDB statement that gives the query's result from views named like the tables."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     definition = files(package) / "sql" / f"{query.__name__}.sql"
     return with_common_steps(definition.read_text(encoding="utf-8")) if definition.is_file() else None
 
