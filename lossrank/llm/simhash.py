@@ -123,9 +123,12 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Exactly one row of each group: that with the lowest id, where null is lowest and ties go by a text hash."""
-    identity = f"struct({quoted(id_column)} AS id, xxhash64({quoted(text_column)}) AS text_hash)"
+    # The type is that of a stored column. Any other would be cast in the join, at the price of another shuffle.
+    stored_type = f"struct<id:{dict(docs.dtypes)[id_column]},text_hash:bigint>"
+    identity = f"cast(struct({quoted(id_column)}, xxhash64({quoted(text_column)})) AS {stored_type})"
     keyed = docs.selectExpr(f"{identity} AS identity", f"{quoted(text_column)} AS text", f"{whole_row(docs)} AS row")
     groups = near_duplicate_groups(keyed, shingle_words, radius, "identity")
-    leading = keyed.join(groups.where("identity = component_id").select("identity"), "identity", "left_semi")
-    first_copy = F.expr("row_number() OVER (PARTITION BY identity ORDER BY identity)")
-    return leading.withColumn("copy", first_copy).where("copy = 1").select("row.*")
+    leaders = groups.where("identity = component_id").select("identity").distinct()
+    # Repeated rows are thinned out before the one shuffle of the texts, and the join reuses that shuffle.
+    numbered = keyed.withColumn("copy", F.expr("row_number() OVER (PARTITION BY identity ORDER BY identity)"))
+    return numbered.where("copy = 1").join(leaders, "identity").select("row.*")

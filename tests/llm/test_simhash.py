@@ -13,6 +13,7 @@ from lossrank.llm import queries, simhash
 from lossrank.llm.simhash_kernels import TILE, near_pairs, spanning_links
 from lossrank.runtime import small_table
 from tests.llm.support import documents, in_order, odd_documents, odd_rows
+from tests.support import physical_plan
 
 
 def fingerprint(text):
@@ -73,14 +74,14 @@ def test_sample_documents_and_edited_copies(spark, tiny_dir, tmp_path):
     assert in_order(queries.simhash_groups(spark, str(tmp_path)).collect()) == in_order(expected)
 
 
-def test_odd_rows(spark):
+def test_odd_rows_and_one_shuffle_for_each_side_of_the_filter(spark, like_a_cluster):
     docs = odd_documents(spark)
     found = [(doc_id, value % 2**64, group) for doc_id, value, group in simhash.near_duplicate_groups(docs).collect()]
     prints = [(doc_id, fingerprint(text)) for doc_id, text, *_ in odd_rows()]
     assert in_order(found) == in_order((doc_id, value, doc_id if value else 0) for doc_id, value in prints)
 
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert (kept.columns, physical_plan(kept).count("Exchange hashpartitioning")) == (docs.columns, 2)
     assert in_order(kept.select("doc_id").collect()) == in_order((n,) for n in [None, None, *range(3, 10), 100])
 
 
