@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.functions.text import quoted
-from lossrank.llm.batches import bounded, ship_with_tasks
+from lossrank.llm.batches import bounded, limit_transfers, ship_with_tasks
 from lossrank.llm.bpe_codec import Codec
 
 # Bytes of text or ids that a task works on at a time.
@@ -47,6 +47,7 @@ class Vocabulary:
         """Read a byte-level BPE ``tokenizer.json`` whose pre-tokens end where white space begins."""
         definition = Path(path).read_text(encoding="utf-8")
         _require_supported(json.loads(definition), path)
+        limit_transfers(spark)
         return cls(spark.sparkContext.broadcast({"definition": definition}))
 
     def codec(self) -> Codec:

@@ -27,7 +27,7 @@ from lossrank.llm.bpe import BATCH_BYTES, Vocabulary
 from lossrank.llm.bpe_codec import ID_TYPE
 
 # A pool is packed when it has this many tokens or pieces. Only its last few sequences are badly filled.
-POOL_TOKENS = 6_000_000
+POOL_TOKENS = 3_000_000
 POOL_PIECES = 16_384
 
 PIECES_PER_BATCH = 1_024

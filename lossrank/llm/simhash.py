@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrank.functions.text import named, quoted
-from lossrank.llm.batches import bounded
+from lossrank.llm.batches import bounded, limit_transfers
 from lossrank.llm.components import connected_components
 from lossrank.llm.expressions import ascii_lower, let, shingles, words
 from lossrank.llm.simhash_kernels import majority_bits, spanning_links
@@ -49,6 +49,7 @@ def fingerprints(
         for batch in bounded(batches, "hashes", HASHES_PER_BATCH):
             yield pa.record_batch([batch["id"], majority_bits(batch["hashes"])], ["id", "fingerprint"])
 
+    limit_transfers(docs.sparkSession)
     hashes = let(shingles("_words", shingle_words, "xxhash64({})"), _words=words(ascii_lower(quoted(text_column))))
     hashed = docs.selectExpr(f"{quoted(id_column)} AS id", f"{hashes} AS hashes")
     return hashed.mapInArrow(vote, f"id {hashed.dtypes[0][1]}, fingerprint long").withColumnRenamed("id", id_column)
