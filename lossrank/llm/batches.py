@@ -32,7 +32,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
     for batch in batches:
         values = batch[column]
         sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-        part = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit
+        sizes = sizes.fill_null(0).to_numpy()
+        part = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
         starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)

@@ -17,13 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lossrank.llm.batches import cut_bytes, flat_bytes, ship_with_tasks
+from lossrank.llm.batches import bounded, cut_bytes, flat_bytes, ship_with_tasks
 
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of this many words, each of at most this many bytes.
 MEMO_WORDS = 600_000
 MEMO_WORD_BYTES = 48
+MEMO_CHUNKS = 256
+
+# Bytes of new words that are merged side by side. Each byte takes about a hundred in working arrays.
+MERGE_BYTES = 64 << 10
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as U+0100 onwards.
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -70,14 +74,14 @@ class Codec:
         self._decodes_bytes = definition["decoder"] is not None
         spelling = {n: self._spell(token) for token, n in (vocabulary | added).items()}
         self._spellings = pa.array([spelling.get(n) for n in range(max(spelling) + 2)], pa.large_binary())
-        self._memo: dict[bytes, bytes] = {}
+        self._memo = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit integers. A null text has none."""
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._word_ids(words.dictionary.to_numpy(False)).take(words.indices))
+        ids, id_offsets = flat_bytes(self._word_ids(words.dictionary).take(words.indices))
         return cut_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
@@ -100,20 +104,26 @@ class Codec:
             return bytes(map(_BYTE_OF_LETTER.get, token))
         return token.encode()
 
-    def _word_ids(self, words: np.ndarray) -> pa.Array:
-        """The packed ids of distinct words. A full memo forgets its newest words, as common ones come early."""
-        known = pa.array(list(map(self._memo.get, words)), pa.large_binary())
-        is_new = known.is_null()
-        new_words = words[is_new.to_numpy(False)]
-        new_ids = self._encode_words(new_words)
-        if len(self._memo) > MEMO_WORDS:
-            for _ in range(len(self._memo) - MEMO_WORDS * 3 // 4):
-                self._memo.popitem()
-        learned = zip(new_words, new_ids.to_numpy(False))
-        self._memo.update(entry for entry in learned if len(entry[0]) <= MEMO_WORD_BYTES)
-        return pc.replace_with_mask(known, is_new, new_ids)
-
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words: remembered, or else encoded now."""
+        places = pc.index_in(self._memo["word"], value_set=words)
+        known_places, known_ids = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new = pa.record_batch({"word": words.take(new_places)})
+        new_ids = [self._encode_words(part["word"].to_pylist()) for part in bounded([new], "word", MERGE_BYTES)]
+        if new_ids:
+            self._remember(pa.table({"word": new["word"], "ids": pa.concat_arrays(new_ids)}))
+        found = pa.chunked_array([*known_ids.chunks, *new_ids], pa.large_binary()).combine_chunks()
+        return found.take(np.argsort(np.concatenate([known_places, new_places])))
+
+    def _remember(self, learned: pa.Table) -> None:
+        """Add to the memo, an Arrow table for its small size. A full one forgets its newest, mostly rare, words."""
+        kept = self._memo if len(self._memo) <= MEMO_WORDS else self._memo.slice(0, MEMO_WORDS * 3 // 4)
+        is_short = pc.less_equal(pc.binary_length(learned["word"]), MEMO_WORD_BYTES)
+        memo = pa.concat_tables([kept, learned.filter(is_short)])
+        self._memo = memo if memo["word"].num_chunks <= MEMO_CHUNKS else memo.combine_chunks()
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         pieces, word_bounds = [], [0]
         for word in words:
             for part in self._split_at_added(word.decode(errors="replace")):
