@@ -108,8 +108,9 @@ def assign_shards(
     changes. ``n_slots`` counts only for the first version; take some hundreds per shard. Only the slots' totals are
     collected, and positions are counted within slots, so no task holds a shard. Equal texts spread by their ids.
 
-    Input columns with the four names are replaced. A null size counts as 0. Rows with the same id, or a null one,
-    share a slot and are ordered by size. An empty table gives an empty result and a round-robin map.
+    Input columns with the four names are replaced. A null size counts as 0. Rows with the same id share a slot and
+    are ordered by size; rows with a null id spread by a hash of their size. An empty table gives an empty result
+    and a round-robin map.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, but is {n_shards}.")
@@ -118,7 +119,8 @@ def assign_shards(
     current = stored or SlotMap.round_robin(n_shards, n_slots)
     n_slots = len(current.shards)
 
-    slotted = records.withColumns(assigned(virtual_slot=f"int(pmod(xxhash64({quoted(id_column)}), {n_slots}))"))
+    hashed = f"if({quoted(id_column)} IS NULL, xxhash64({size}), xxhash64({quoted(id_column)}))"
+    slotted = records.withColumns(assigned(virtual_slot=f"int(pmod({hashed}, {n_slots}))"))
     slot_rows, slot_bytes = [0] * n_slots, [0] * n_slots
     totals = slotted.groupBy("virtual_slot").agg(*named(n_rows="count(*)", n_bytes=f"coalesce(sum({size}), 0)"))
     for slot, n_rows, n_bytes in totals.collect():

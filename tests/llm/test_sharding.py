@@ -45,6 +45,14 @@ def test_versions_are_kept_and_copies_of_one_text_spread(spark, tmp_path, like_a
         stored.save(spark, folder)
 
 
+def test_a_third_of_the_rows_without_an_id_leaves_the_shards_even(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "repeat('x', 100 + id % 400) AS text")
+    placed = assign_shards(docs, str(tmp_path / "map"), 8).toPandas()
+    loads = (placed.text.str.len() + 1).groupby(placed.shard).sum()
+    assert list(loads) == pytest.approx([loads.sum() / 8] * 8, rel=0.01)
+    assert_gapless(placed.groupby("shard").position)
+
+
 def test_odd_rows_are_written_whole_and_an_empty_table_is_fine(spark, tmp_path):
     docs = odd_documents(spark).selectExpr("*", "'old' AS shard", "'old' AS Position")
     write_shards(assign_shards(docs, str(tmp_path / "map"), 3), str(tmp_path / "shards"))
