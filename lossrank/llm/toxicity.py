@@ -142,12 +142,16 @@ def _values(words: str, features: list[str]) -> str:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, id_column: str, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` distinct labelled texts. Ids are drawn first, and texts too if ids are shared."""
     usable = labels.selectExpr(f"{quoted(id_column)} AS id", "int(toxic) AS toxic").where("toxic IN (0, 1)").dropna()
     drawn = F.broadcast(bounded_sample(usable, "id", max_examples))
     labelled = docs.selectExpr(f"{quoted(id_column)} AS id", "text").join(drawn, "id")
     distinct = labelled.groupBy("text").agg(*named(toxic="max(toxic)"))
     spread = distinct.repartition(min(full_width(docs.sparkSession), max_examples // 1_000 + 1))
-    return scratch_table(spread.selectExpr("*", f"{_distinct_terms('text')} AS terms"), "toxicity-examples")
+    examples = scratch_table(spread.selectExpr("*", f"{_distinct_terms('text')} AS terms"), "toxicity-examples")
+    if examples.count() <= max_examples:
+        return examples
+    return scratch_table(bounded_sample(examples, "text", max_examples), "toxicity-examples")
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> list[str]:

@@ -4,7 +4,7 @@ import zlib
 
 import pytest
 
-from lossrank.llm import queries
+from lossrank.llm import queries, toxicity
 from lossrank.llm.toxicity import ToxicityModel, Training
 from lossrank.runtime import small_table
 from lossrank.sources.tables import read_table
@@ -61,6 +61,14 @@ def test_without_toxic_examples_nothing_is_toxic(spark, examples):
     assert max(scores(spark, train(spark, examples), None, "vermin")) < 0.5
 
 
+def test_many_texts_under_one_labelled_id_stay_within_the_bound(spark, monkeypatch):
+    fitted, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda rows, *rest: fitted.append(len(rows)) or fit(rows, *rest))
+    docs = documents(spark, [prose(n, 8) for n in range(300)]).selectExpr("7L AS doc_id", "text")
+    ToxicityModel.train(docs, small_table(spark, [(7, 0)], "doc_id long, toxic int"), Training(max_examples=20))
+    assert fitted == [20]
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     scored = queries.toxicity_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id").toPandas()
     assert list(scored.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
