@@ -66,6 +66,14 @@ def test_a_full_memo_changes_nothing(codec, library, monkeypatch):
         assert codec.encode(pa.array([text]))[0].as_py() == expected(library, text)[0]
 
 
+def test_small_merge_parts_and_a_compacted_memo_change_nothing(codec, library, monkeypatch):
+    monkeypatch.setattr(bpe_codec, "MERGE_BYTES", 50)
+    monkeypatch.setattr(bpe_codec, "MEMO_CHUNKS", 2)
+    for seed in (3, 4, 5, 6, 3, 5):
+        text = f"{prose(seed, 100)} {'long' * 40}"
+        assert codec.encode(pa.array([text]))[0].as_py() == expected(library, text)[0]
+
+
 def test_odd_rows_and_an_empty_table(spark, path, library):
     vocabulary, docs = bpe.Vocabulary.load(spark, path), odd_documents(spark)
     wanted = [(doc_id, *expected(library, text)) for doc_id, text, *_ in odd_rows()]

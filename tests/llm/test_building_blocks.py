@@ -1,10 +1,12 @@
-"""Connected components and overlapping ranges."""
+"""Connected components, overlapping ranges and bounded batches."""
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from lossrank.llm import tables
+from lossrank.llm.batches import bounded
 from lossrank.llm.components import connected_components
 from lossrank.llm.neighbours import overlapping_ranges
 from lossrank.runtime import small_table
@@ -30,3 +32,9 @@ def test_every_row_meets_both_neighbours_in_its_partition(spark, like_a_cluster,
         assert len(part) < 60
     padded = [*keys[-1:], *keys, *keys[:1]] if wrap else [None, *keys, None]
     assert met == [tuple(padded[at : at + 3]) for at in range(n_rows)]
+
+
+def test_a_batch_ends_with_the_row_that_fills_it():
+    batch = pa.record_batch({"text": ["aaa", None, "bbb", "c" * 20, "", "d"]})
+    parts = [part["text"].to_pylist() for part in bounded([batch.slice(0, 0), batch], "text", 5)]
+    assert parts == [["aaa", None, "bbb"], ["c" * 20], ["", "d"]]
