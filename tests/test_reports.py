@@ -13,12 +13,15 @@ from lossrank.cohort.splits import Split, temporal_split
 from lossrank.evaluation import breakdowns
 from lossrank.features.diagnostics import population_stability, single_column_auc
 from lossrank.features.economy import with_economy
+from lossrank.features.fill_reports import category_report, median_fills, mode_fills
 from lossrank.features.roles import Features, role_report
 from lossrank.models.lgd import SegmentLgd, lgd_by_segment
 from lossrank.models.survival import survival_curves
 from lossrank.outreach.portfolio import expected_loss_totals
 from lossrank.outreach.worklists import borrower_worklist, contact_order
+from lossrank.profiling.columns import profile_columns, profile_dates
 from lossrank.profiling.files import inspect_files
+from lossrank.profiling.report import fill_by_kind, keyword_columns, label_fields
 from lossrank.profiling.statuses import status_report
 from lossrank.runtime import small_table
 from lossrank.servicing.roll_rates import roll_rates
@@ -168,3 +171,81 @@ def test_branch_files(spark):
     assert_rows(inspected, (1, 2, "loan_status", "lp_net_principal_loss", True), (2, 1, *["account_status"] * 2, False))
     labelled = label_branch_files(opened).select("file_id", "record_no", "ead_source", "y_lgd")
     assert_rows(labelled, (1, 2, "loan_original_amount", 0.25))
+
+
+@pytest.fixture(scope="module")
+def patchy(spark):
+    schema = "principal_borrowed double, lp_net_principal_loss bigint, closed_date string, verified boolean"
+    rows = [
+        (0.0, 2**53, "2020-01-02T00:00:00+01:00", True),
+        (-5.0, 2**53 + 1, "03/04/2021", True),
+        (math.nan, 0, "", None),
+        (None, 0, None, True),
+    ]
+    return small_table(spark, rows, schema)
+
+
+def test_nan_is_a_gap_but_empty_text_is_a_value_and_large_integers_stay_apart(patchy):
+    assert_rows(
+        profile_columns(patchy),
+        ("closed_date", 3, "text", 1, 0.25, 3, 2),
+        ("lp_net_principal_loss", 2, "numeric", 0, 0.0, 3, 4),
+        ("principal_borrowed", 1, "numeric", 2, 0.5, 2, 1),
+        ("verified", 4, "boolean", 1, 0.25, 1, 3),
+    )
+    assert_rows(fill_by_kind(patchy), ("boolean", 1, 0.75, 0.75), ("numeric", 2, 0.75, 0.5), ("text", 1, 0.75, 0.75))
+
+
+def test_dates_are_profiled_in_utc_with_nulls_apart_from_junk(patchy):
+    earliest, latest = datetime(2020, 1, 1, 23), datetime(2021, 3, 4)
+    assert profile_dates(patchy, ["closed_date"]).collect() == [("closed_date", 1, 1, 0.5, earliest, latest)]
+
+
+def test_keyword_hits_and_label_fields(patchy):
+    assert_rows(
+        keyword_columns(patchy),
+        ("closed", "closed_date", "text", 3, 0.75),
+        ("date", "closed_date", "text", 3, 0.75),
+        ("loss", "lp_net_principal_loss", "numeric", 4, 1.0),
+        ("principal", "lp_net_principal_loss", "numeric", 4, 1.0),
+        ("principal", "principal_borrowed", "numeric", 2, 0.5),
+    )
+    assert_rows(
+        label_fields(patchy),
+        ("loan_original_amount", False, 0, 0, 0),
+        ("lp_net_principal_loss", True, 4, 2, 0),
+        ("principal_borrowed", True, 2, 1, 1),
+    )
+
+
+@pytest.fixture(scope="module")
+def split_with_gaps(spark):
+    """Eight training loans, then two test loans."""
+    incomes = [10.0, 20.0, 40.0, 1000.0, None, math.nan, math.inf, None, 75.0, None]
+    grades = ["B", "B", "A", "A", "C", None, None, None, "Z", None]
+    rows = [(f"2020-01-{day:02}", *values) for day, values in enumerate(zip(incomes, grades), start=1)]
+    loans = small_table(spark, rows, "listing_creation_date string, income double, grade string").selectExpr(
+        "*",
+        "double(NULL) AS score",
+        "string(NULL) AS club",
+        "'Completed' AS loan_status",
+        "100D AS principal_borrowed",
+        "0D AS lp_net_principal_loss",
+    )
+    return temporal_split(label_cohort(loans))
+
+
+def test_medians_come_from_finite_training_values(split_with_gaps):
+    fills = median_fills(split_with_gaps, ["income", "score"])
+    assert_rows(fills, ("income", 30.0, False, 4, 1, 52.5), ("score", None, True, 8, 2, None))
+
+
+def test_the_first_of_tied_modes_takes_the_gaps_and_a_new_category_has_no_position(split_with_gaps):
+    assert_rows(mode_fills(split_with_gaps, ["grade", "club"]), ("club", None, 0, 8, 2), ("grade", "A", 2, 3, 1))
+    assert_rows(
+        category_report(split_with_gaps, ["grade", "club"]),
+        ("grade", "A", 0, 5, 1),
+        ("grade", "B", 1, 2, 0),
+        ("grade", "C", 2, 1, 0),
+        ("grade", "Z", None, 0, 1),
+    )
