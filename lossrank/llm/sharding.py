@@ -13,12 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrank.functions.text import assigned, named, quoted
+from lossrank.functions.text import assigned, is_in, named, quoted
 from lossrank.llm.tables import constant_table
-from lossrank.sources.tables import finished_parts
+from lossrank.sources.tables import finished_parts, scratch_table
 
 N_SLOTS = 4_096
 
+# An id is hot if it has more rows than this many average slots, so there are fewer hot ids than slots.
+HOT_SLOTS = 2
+
 _MAP_SCHEMA = "virtual_slot int, shard int, n_shards int"
 
 
@@ -108,9 +111,9 @@ def assign_shards(
     changes. ``n_slots`` counts only for the first version; take some hundreds per shard. Only the slots' totals are
     collected, and positions are counted within slots, so no task holds a shard. Equal texts spread by their ids.
 
-    Input columns with the four names are replaced. A null size counts as 0. Rows with the same id share a slot and
-    are ordered by size; rows with a null id spread by a hash of their size. An empty table gives an empty result
-    and a round-robin map.
+    Input columns with the four names are replaced. A null size counts as 0, and null is an id like any other. Rows
+    with the same id share a slot and are ordered by size. Only the rows of a hot id, equal or not, are dealt over
+    all slots by their place in the input. An empty table gives an empty result and a round-robin map.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, but is {n_shards}.")
@@ -119,12 +122,15 @@ def assign_shards(
     current = stored or SlotMap.round_robin(n_shards, n_slots)
     n_slots = len(current.shards)
 
-    hashed = f"if({quoted(id_column)} IS NULL, xxhash64({size}), xxhash64({quoted(id_column)}))"
-    slotted = records.withColumns(assigned(virtual_slot=f"int(pmod({hashed}, {n_slots}))"))
-    slot_rows, slot_bytes = [0] * n_slots, [0] * n_slots
-    totals = slotted.groupBy("virtual_slot").agg(*named(n_rows="count(*)", n_bytes=f"coalesce(sum({size}), 0)"))
-    for slot, n_rows, n_bytes in totals.collect():
-        slot_rows[slot], slot_bytes[slot] = n_rows, n_bytes
+    id_hash = f"xxhash64({quoted(id_column)})"
+    slotted = _with_slot(records, id_hash, n_slots)
+    slot_rows, slot_bytes = _slot_totals(slotted, size, n_slots)
+    if hot_hashes := _hot_hashes(slotted, id_hash, slot_rows):
+        is_hot = is_in(id_hash, hot_hashes)
+        # Stored, so that the totals and a recomputed task find each row in the same slot.
+        dealt = _with_slot(records.where(is_hot), "xxhash64(monotonically_increasing_id())", n_slots)
+        slotted = slotted.where(f"NOT ({is_hot})").union(scratch_table(dealt, "hot-ids"))
+        slot_rows, slot_bytes = _slot_totals(slotted, size, n_slots)
 
     slot_map = current.rebalanced(slot_bytes, n_shards)
     if slot_map != stored:
@@ -143,6 +149,29 @@ def assign_shards(
     )
 
 
+def _with_slot(records: DataFrame, hashed: str, n_slots: int) -> DataFrame:
+    return records.withColumns(assigned(virtual_slot=f"int(pmod({hashed}, {n_slots}))"))
+
+
+def _slot_totals(slotted: DataFrame, size: str, n_slots: int) -> tuple[list[int], list[int]]:
+    """The rows and the bytes of each slot."""
+    slot_rows, slot_bytes = [0] * n_slots, [0] * n_slots
+    totals = slotted.groupBy("virtual_slot").agg(*named(n_rows="count(*)", n_bytes=f"coalesce(sum({size}), 0)"))
+    for slot, n_rows, n_bytes in totals.collect():
+        slot_rows[slot], slot_bytes[slot] = n_rows, n_bytes
+    return slot_rows, slot_bytes
+
+
+def _hot_hashes(slotted: DataFrame, id_hash: str, slot_rows: Sequence[int]) -> list[int]:
+    """The hashes of the hot ids. Only a crowded slot can hold one, so only the ids of such slots are counted."""
+    limit = HOT_SLOTS * sum(slot_rows) // len(slot_rows) + 1
+    crowded = [slot for slot, n_rows in enumerate(slot_rows) if n_rows > limit]
+    if not crowded:
+        return []
+    counts = slotted.where(is_in("virtual_slot", crowded)).groupBy(*named(id_hash=id_hash)).count()
+    return [row.id_hash for row in counts.where(f"count > {limit}").collect()]
+
+
 def write_shards(assigned_records: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` as one new Parquet folder per shard, with files in position order."""
     ordered = assigned_records.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")

@@ -8,7 +8,7 @@ import pytest
 
 from lossrank.llm import queries
 from lossrank.llm.sharding import SlotMap, assign_shards, write_shards
-from tests.llm.support import documents, odd_documents, odd_rows
+from tests.llm.support import documents, odd_documents, odd_rows, with_clashes
 
 
 def assert_gapless(positions_by_shard):
@@ -53,6 +53,18 @@ def test_a_third_of_the_rows_without_an_id_leaves_the_shards_even(spark, tmp_pat
     assert_gapless(placed.groupby("shard").position)
 
 
+@pytest.mark.parametrize("hot_id", ["-1L", "NULL"])
+def test_one_row_repeated_in_bulk_spreads_and_the_others_keep_their_slots(spark, tmp_path, hot_id):
+    docs = spark.range(0, 3000, numPartitions=4).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "'same' AS text")
+    placed = assign_shards(with_clashes(docs), str(tmp_path / "map"), 8, n_slots=256).toPandas()
+    assert list(placed.shard.value_counts()) == pytest.approx([375] * 8, abs=5)
+    assert placed.virtual_slot.value_counts().max() < 30
+    assert_gapless(placed.groupby("shard").position)
+
+    alone = assign_shards(docs.where("doc_id > 0"), str(tmp_path / "other"), 8, n_slots=256).toPandas()
+    assert set(zip(alone.doc_id, alone.virtual_slot)) < set(zip(placed.doc_id, placed.virtual_slot))
+
+
 def test_odd_rows_are_written_whole_and_an_empty_table_is_fine(spark, tmp_path):
     docs = odd_documents(spark).selectExpr("*", "'old' AS shard", "'old' AS Position")
     write_shards(assign_shards(docs, str(tmp_path / "map"), 3), str(tmp_path / "shards"))
