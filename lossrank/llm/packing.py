@@ -9,7 +9,7 @@ Each task packs its own rows in pools of bounded size, so nothing is shuffled an
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 from typing import Any, NamedTuple
@@ -89,7 +89,7 @@ def pack_examples(
 
     mask = quoted(mask_column) if mask_column else "binary(NULL)"
     narrow = examples.selectExpr(f"{quoted(id_column)} AS id", f"{quoted(ids_column)} AS ids", f"{mask} AS mask")
-    return _pack(narrow, read, limits).withColumnRenamed("id", id_column)
+    return pack_rows(narrow, read, limits).withColumnRenamed("id", id_column)
 
 
 def pack_documents(
@@ -112,10 +112,13 @@ def pack_documents(
             yield from ((key, ids + end, None) for key, ids in zip(batch["id"].to_pylist(), encoded))
 
     narrow = docs.selectExpr(f"{quoted(id_column)} AS id", f"{quoted(text_column)} AS text")
-    return _pack(narrow, read, limits).withColumnRenamed("id", id_column)
+    return pack_rows(narrow, read, limits).withColumnRenamed("id", id_column)
 
 
-def _pack(rows: DataFrame, read_examples, limits: Limits) -> DataFrame:
+def pack_rows(
+    rows: DataFrame, read_examples: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]], limits: Limits
+) -> DataFrame:
+    """Pack the id, ids and mask that ``read_examples`` makes of each task's rows, whose first column is the id."""
     schema = StructType.fromDDL(f"id {rows.dtypes[0][1]}, {_PLACED_FIELDS}")
     arrow_schema = to_arrow_schema(schema)
 
