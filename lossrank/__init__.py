@@ -11,6 +11,7 @@ from lossrank.plans.ranking import RankingRun, RunReport, rank_csv_files, rank_l
 from lossrank.profiling.report import inspect_loans
 from lossrank.runtime import build_session
 from lossrank.sources.csv_loans import read_csv_loans
+from lossrank.sources.tables import latest_version, read_latest
 
 __all__ = [
     "LoanLayout",
@@ -20,10 +21,12 @@ __all__ = [
     "RunReport",
     "build_session",
     "inspect_loans",
+    "latest_version",
     "rank_csv_files",
     "rank_loans",
     "rank_with_saved_model",
     "read_csv_loans",
+    "read_latest",
     "refresh_and_rank",
     "score_csv_files",
     "score_loans",

@@ -17,6 +17,7 @@ from lossrank.profiling.report import inspect_loans
 from lossrank.runtime import build_session
 from lossrank.sources.csv_loans import read_csv_loans
 from lossrank.sources.headers import with_standard_names
+from lossrank.sources.tables import latest_version
 from lossrank.sources.worklist_files import worklist_path
 
 
@@ -49,14 +50,15 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
         scores = score_loans(spark.read.parquet(arguments.table), arguments.model_dir, arguments.out_dir)
     else:
         scores = score_csv_files(spark, arguments.csv, arguments.model_dir, arguments.out_dir, **_reading(arguments))
-    print(f"Scored {scores.count()} loans into {arguments.out_dir}/scores")
+    table = latest_version(spark, f"{arguments.out_dir}/scores")
+    print(f"Scored {scores.count()} loans into {table}")
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     book = with_row_ids(_read_loans(spark, arguments), arguments.layout)
     updates = with_standard_names(spark.read.parquet(arguments.updates), arguments.layout, also=book.columns)
     run = refresh_and_rank(book, updates, arguments.out_dir, arguments.model_dir, arguments.k, arguments.layout)
-    worklist = worklist_path(arguments.out_dir, arguments.k)
+    worklist = latest_version(spark, worklist_path(arguments.out_dir, arguments.k))
     print(f"Trained on {run.n_train} loans and ranked {run.n_open} open ones into {worklist}")
 
 

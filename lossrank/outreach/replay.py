@@ -20,7 +20,7 @@ from lossrank.operators.top_k import top_k, top_k_of_few
 from lossrank.outreach.worklists import AMOUNT_AT_RISK, contact_order, is_contactable
 from lossrank.runtime import materialize, small_table
 from lossrank.servicing.updates import VERSION, is_applicable
-from lossrank.sources.tables import write_table
+from lossrank.sources.tables import revise_partitions
 
 
 def replay_worklists(
@@ -57,7 +57,7 @@ def replay_worklists(
 
 def write_daily_worklists(worklists: DataFrame, out_dir: str) -> DataFrame:
     """Store ``daily_worklists`` with one partition per day, replacing only the days given; return the table."""
-    return write_table(worklists.repartition("work_date"), f"{out_dir}/daily_worklists", "work_date", keep_others=True)
+    return revise_partitions(worklists.repartition("work_date"), f"{out_dir}/daily_worklists", "work_date")
 
 
 def _terms(loans: DataFrame, layout: LoanLayout, **also: str) -> DataFrame:

@@ -25,7 +25,7 @@ from lossrank.models.loss_model import train_loss_models, with_expected_loss
 from lossrank.operators.barrier import computed_once
 from lossrank.outreach.worklists import contact_order, export_worklist, worklist_columns
 from lossrank.runtime import concurrently, materialize, small_table
-from lossrank.sources.tables import write_table
+from lossrank.sources.tables import revise_partitions
 
 # The name of each pairing of the snapshot switch with the calibration switch.
 VARIANT_NAMES = {
@@ -71,7 +71,7 @@ def compare_variants(
             .join(F.broadcast(settings), "model")
             .select("variant", "snapshot", "calibrated", *facts, "total_loss", *METRICS)
         )
-        return write_table(results, f"{out_dir}/results", "variant", keep_others=True)
+        return revise_partitions(results, f"{out_dir}/results", "variant")
 
     jobs = [record_results]
     for index, (name, model) in enumerate(zip(names, models, strict=True)):

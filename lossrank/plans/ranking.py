@@ -21,7 +21,7 @@ from lossrank.outreach.worklists import contact_order, export_worklist, worklist
 from lossrank.runtime import concurrently, materialize
 from lossrank.sources.csv_loans import CsvLoad, read_csv_loans
 from lossrank.sources.headers import standard_names
-from lossrank.sources.tables import scratch_table, write_document
+from lossrank.sources.tables import new_version, scratch_table, write_document
 
 log = logging.getLogger(__name__)
 
@@ -80,8 +80,8 @@ def rank_loans(
     """Train on the earlier resolved loans, and rank the held-out ones by expected loss.
 
     The layout's columns are recognized in any spelling. The exposure column and the kind of split follow from the
-    columns and dates present. ``out_dir`` receives the CSV worklist and ``run_report``, which a rerun replaces, and
-    ``model_dir`` a new version of the model. The loans are read twice: for the cohort and for the counts.
+    columns and dates present. ``out_dir`` receives a new version of the CSV worklist and of ``run_report``, and
+    ``model_dir`` one of the model. The loans are read twice: for the cohort and for the counts.
     """
     spark = loans.sparkSession
     spelling = {standard: name for name, standard in standard_names(loans.columns, layout).items()}
@@ -123,7 +123,7 @@ def rank_loans(
         metrics=metrics,
         options=options,
     )
-    write_document(spark, asdict(report), f"{out_dir}/run_report")
+    write_document(spark, asdict(report), new_version(spark, f"{out_dir}/run_report"))
     log.info("Ranking finished: %s", report)
     return RankingRun(worklist, model, report)
 

@@ -12,7 +12,7 @@ from lossrank.functions.text import named, quoted
 from lossrank.operators.key_filter import KeyFilter
 from lossrank.runtime import concurrently
 from lossrank.servicing.updates import VERSION, apply_updates, is_applicable, with_versions
-from lossrank.sources.tables import finished_parts, write_table
+from lossrank.sources.tables import latest_parts, read_latest, write_table
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class LoanStore:
 
     An upsert writes only its own batch, so it costs the same for any size of book. Readers apply the
     batches since the last snapshot, and ``compact`` folds them into a new one. A part counts only once
-    it is completely written, and a repeated batch replaces itself, so a job may stop anywhere.
+    it is completely written, and a repeated batch supersedes itself, so a job may stop anywhere.
     Superseded parts are left for the operator's retention policy.
     """
 
@@ -52,17 +52,17 @@ class LoanStore:
     def read(self) -> DataFrame:
         """The current table."""
         snapshot, pending = self._state()
-        loans = self.spark.read.parquet(self._snapshot_path(snapshot))
+        loans = read_latest(self.spark, self._snapshot_path(snapshot))
         return apply_updates(loans, self.changes(since=snapshot), self.layout) if pending else loans
 
     def changes(self, since: int) -> DataFrame:
         """The applicable updates of the batches from ``since`` on, of which there must be one."""
-        return self.spark.read.parquet(*(f"{self.folder}/changes/batch={batch}" for batch in self._batches(since)))
+        return self.spark.read.parquet(*self._batches(since).values())
 
     def n_new_outcomes(self, since: int) -> int:
         """Listings that have been resolved, or resolved the other way, since the snapshot before batch ``since``."""
         key, changes = quoted(self.layout.listing_key), self.changes(since)
-        before, _ = KeyFilter.of(changes, key).split(self.spark.read.parquet(self._snapshot_path(since)), key)
+        before, _ = KeyFilter.of(changes, key).split(read_latest(self.spark, self._snapshot_path(since)), key)
 
         def outcomes(rows: DataFrame, is_old: bool) -> DataFrame:
             outcome = f"if({in_cohort(self.layout)}, y_pd, NULL)"
@@ -82,19 +82,21 @@ class LoanStore:
 
     def quarantined(self) -> DataFrame:
         """The updates that could not be applied, each once."""
-        return self.spark.read.parquet(f"{self.folder}/quarantine").drop("batch").dropDuplicates(["update_id"])
+        batches = latest_parts(self.spark, f"{self.folder}/quarantine", "batch")
+        return self.spark.read.parquet(*batches.values()).dropDuplicates(["update_id"])
 
     def _state(self) -> tuple[int, list[int]]:
         snapshots = self._snapshots()
         if not snapshots:
             raise ValueError(f"{self.folder} holds no loan table; initialize it with a loan book first.")
-        return snapshots[-1], self._batches(since=snapshots[-1])
+        return snapshots[-1], list(self._batches(since=snapshots[-1]))
 
-    def _batches(self, since: int) -> list[int]:
-        return [batch for batch in finished_parts(self.spark, f"{self.folder}/changes", "batch") if batch >= since]
+    def _batches(self, since: int) -> dict[int, str]:
+        batches = latest_parts(self.spark, f"{self.folder}/changes", "batch")
+        return {batch: path for batch, path in batches.items() if batch >= since}
 
     def _snapshots(self) -> list[int]:
-        return finished_parts(self.spark, f"{self.folder}/snapshots", "before_batch")
+        return list(latest_parts(self.spark, f"{self.folder}/snapshots", "before_batch"))
 
     def _snapshot_path(self, before_batch: int) -> str:
         return f"{self.folder}/snapshots/before_batch={before_batch}"

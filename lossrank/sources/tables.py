@@ -1,4 +1,8 @@
-"""Declared schemas, and the reading and writing of Parquet tables and small JSON documents."""
+"""Declared schemas, and the reading and writing of Parquet tables and small JSON documents.
+
+No write removes anything. An output is a folder of versions, and readers take the last one that is complete. So a
+stopped or repeated job never leaves them without a table, nor pulls files from under a running query.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +10,10 @@ import json
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossrank.functions.text import quoted
-from lossrank.runtime import new_folder, small_table
+from lossrank.runtime import materialize, new_folder, small_table
 
 # The fields of a loan record with their types, in export order.
 LOAN_FIELDS = {
@@ -72,18 +77,30 @@ def loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_updates")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None, *, keep_others: bool = False) -> DataFrame:
-    """Write a job's Parquet table in place of its earlier version, and return the stored table.
-
-    With ``keep_others`` only the partitions that ``rows`` has are replaced. Jobs give each table a fixed
-    name inside their output folder, so nothing else in that folder is touched.
-    """
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Add ``rows`` to ``folder`` as the next version of a job's Parquet table, and return the stored rows."""
+    path = new_version(rows.sparkSession, folder)
+    rows.write.parquet(path, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
+def revise_partitions(rows: DataFrame, folder: str, partition_by: str) -> DataFrame:
+    """Write the next version of a small table: ``rows``, and the other partitions of the version before."""
+    spark, key = rows.sparkSession, quoted(partition_by)
+    if finished_parts(spark, folder, "version"):
+        rows = materialize(rows)
+        earlier = spark.read.schema(rows.schema).parquet(latest_version(spark, folder))
+        revised = rows.selectExpr(f"{key} AS _revised").distinct()
+        rows = rows.unionByName(earlier.join(revised, F.expr(f"{key} <=> _revised"), "anti"))
+    return write_table(rows, folder, partition_by)
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The last complete version of a job's Parquet table."""
+    return spark.read.parquet(latest_version(spark, folder))
+
+
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Store wide ``rows`` in the shared folder. Unlike a checkpoint, this can be read column by column."""
     path = new_folder(rows.sparkSession, purpose)
@@ -92,9 +109,9 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def write_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
-    """Store a small document as one line of JSON, on any file system that Spark can write to."""
+    """Store a small document as one line of JSON in a new folder, on any file system that Spark can write to."""
     line = small_table(spark, [(json.dumps(document, default=str),)], "value string")
-    line.coalesce(1).write.mode("overwrite").text(path)
+    line.coalesce(1).write.text(path)
 
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -122,7 +139,23 @@ def latest_version(spark: SparkSession, folder: str, last_part: str | None = Non
     return f"{folder}/version={versions[-1]}"
 
 
+def latest_parts(spark: SparkSession, folder: str, key: str) -> dict[int, str]:
+    """For each subfolder ``key=N`` that has a complete version, in ascending order, the path of its last one."""
+    found = _matching(spark, folder, f"{key}=*", "version=*", "_SUCCESS")
+    numbers = sorted((_number(part), _number(version)) for part, version, _ in found)
+    return {part: f"{folder}/{key}={part}/version={version}" for part, version in numbers}
+
+
 def _numbered_folders(spark: SparkSession, folder: str, key: str, *below: str) -> list[int]:
-    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([folder, f"{key}=*", *below]))
+    return sorted(_number(names[0]) for names in _matching(spark, folder, f"{key}=*", *below))
+
+
+def _matching(spark: SparkSession, folder: str, *patterns: str) -> list[list[str]]:
+    """The names, level by level, of the paths below ``folder`` that fit one pattern per level."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([folder, *patterns]))
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return sorted(int(each.getPath().toString().split("/")[-1 - len(below)].partition("=")[2]) for each in found)
+    return [each.getPath().toString().split("/")[-len(patterns) :] for each in found]
+
+
+def _number(name: str) -> int:
+    return int(name.partition("=")[2])

@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lossrank.functions.text import quoted
+from lossrank.sources.tables import latest_version, new_version
 
 # Standard CSV: quotes are doubled, and white space belongs to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def worklist_path(out_dir: str, k: int) -> str:
-    """Where the worklist for capacity ``k`` goes, even if fewer accounts exist."""
+    """Where the versions of the worklist for capacity ``k`` go, even if fewer accounts exist."""
     return f"{out_dir}/top_{k}_ranked_accounts"
 
 
 def write_worklist(ranked: DataFrame, columns: Sequence[str], out_dir: str, k: int) -> None:
-    """Write the ``columns`` of a top-K table as one file in ``rank`` order, replacing the last export."""
+    """Write the ``columns`` of a top-K table as one file in ``rank`` order, the export's next version."""
     in_order = ranked.coalesce(1).sortWithinPartitions("rank").select(*map(quoted, columns))
-    in_order.write.csv(worklist_path(out_dir, k), mode="overwrite", **_DIALECT)
+    in_order.write.csv(new_version(ranked.sparkSession, worklist_path(out_dir, k)), **_DIALECT)
 
 
-def read_worklist(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A written worklist, with each record's place in the file as ``rank``."""
+def read_worklist(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The last complete version of a worklist, with each record's place in the file as ``rank``."""
     # A null token that never occurs keeps a quoted empty text apart from an empty field.
-    records = spark.read.csv(path, schema, multiLine=True, nullValue="\0", **_DIALECT)
+    records = spark.read.csv(latest_version(spark, folder), schema, multiLine=True, nullValue="\0", **_DIALECT)
     return records.coalesce(1).selectExpr("monotonically_increasing_id() + 1 AS rank", "*")
 
 
@@ -44,6 +45,5 @@ def write_team_worklists(ranked: DataFrame, team: str, out_dir: str) -> None:
         .repartition("team")
         .sortWithinPartitions("team", "rank")
         .write.partitionBy("team")
-        .option("partitionOverwriteMode", "static")
-        .csv(f"{out_dir}/team_worklists", mode="overwrite", **_DIALECT)
+        .csv(new_version(ranked.sparkSession, f"{out_dir}/team_worklists"), **_DIALECT)
     )

@@ -12,7 +12,7 @@ from lossrank.functions.text import assigned, named, quoted
 from lossrank.operators.key_filter import KeyFilter
 from lossrank.runtime import materialize
 from lossrank.servicing.updates import VERSION, VERSION_COLUMNS, latest_updates
-from lossrank.sources.tables import finished_parts, write_table
+from lossrank.sources.tables import latest_parts, latest_version, read_latest, write_table
 
 # The log is folded into a snapshot after this many batches.
 BATCHES_PER_SNAPSHOT = 32
@@ -72,7 +72,7 @@ class Ledger:
         scaled = changes.withColumns(assigned(unit="pow(1e9, floor(log10(1 + abs(y_el)) / 9))"))
         steps = scaled.select(*keys, *named(**signed))
         if batch_id:
-            steps = steps.union(self.spark.read.parquet(f"{self.folder}/totals/batch={batch_id - 1}"))
+            steps = steps.union(read_latest(self.spark, f"{self.folder}/totals/batch={batch_id - 1}"))
         totals = steps.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in signed})).where("n_rows != 0")
         return write_table(totals, f"{self.folder}/totals/batch={batch_id}").withColumns(
             assigned(y_lgd="double(y_lgd)", y_el="double(y_el) * unit")
@@ -80,11 +80,12 @@ class Ledger:
 
     def _log(self, batch_id: int) -> DataFrame:
         first = self._last_snapshot(batch_id)
-        paths = [f"{self.folder}/changes/batch={batch}" for batch in range(first, batch_id)]
-        return self.spark.read.parquet(*paths, *([self._snapshot_path(first)] if first else [])).where("sign = 1")
+        parts = [f"{self.folder}/changes/batch={batch}" for batch in range(first, batch_id)]
+        parts += [self._snapshot_path(first)] if first else []
+        return self.spark.read.parquet(*(latest_version(self.spark, part) for part in parts)).where("sign = 1")
 
     def _last_snapshot(self, batch_id: int) -> int:
-        snapshots = finished_parts(self.spark, f"{self.folder}/snapshots", "before_batch")
+        snapshots = latest_parts(self.spark, f"{self.folder}/snapshots", "before_batch")
         return max((snapshot for snapshot in snapshots if snapshot <= batch_id), default=0)
 
     def _snapshot_path(self, batch_id: int) -> str:

@@ -18,7 +18,7 @@ from lossrank.models.loss_model import with_expected_loss, with_given_pd
 from lossrank.operators.top_k import top_k
 from lossrank.outreach.worklists import AMOUNT_AT_RISK, is_contactable
 from lossrank.runtime import materialize
-from lossrank.sources.tables import read_document, write_document, write_table
+from lossrank.sources.tables import latest_version, new_version, read_document, read_latest, write_document, write_table
 from lossrank.streaming.ledger import Ledger
 from lossrank.streaming.runner import batch_path, drop_copies, publish, start
 
@@ -47,8 +47,7 @@ def monitor_feed(
     )
 
     def show(days: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only when its rows are read, even if they were published before a stop.
-        publish(materialize(days).coalesce(1), out_dir, "daily_figures", batch_id)
+        publish(materialize(days).coalesce(1), out_dir, "daily_figures")
 
     return start(figures, show, out_dir, interval, "complete")
 
@@ -71,7 +70,7 @@ def monitor_lgd(
     def revise(updates: DataFrame, batch_id: int) -> None:
         changes = ledger.apply(updates, batch_id).where("counts")
         totals = ledger.revise_totals(changes, batch_id, [segment])
-        publish(totals.groupBy(quoted(segment)).agg(*figures), out_dir, "lgd", batch_id)
+        publish(totals.groupBy(quoted(segment)).agg(*figures), out_dir, "lgd")
 
     return start(with_labels(feed, layout).withColumns(assigned(counts=in_cohort(layout))), revise, out_dir, interval)
 
@@ -104,20 +103,21 @@ def maintain_worklist(
         changes, floor = ledger.apply(updates, batch_id), None
         candidates = changes.where("sign = 1")
         if batch_id:
-            if floor := read_document(spark, batch_path(out_dir, "floor", batch_id - 1))["floor"]:
+            last_floor = latest_version(spark, batch_path(out_dir, "floor", batch_id - 1))
+            if floor := read_document(spark, last_floor)["floor"]:
                 amount, last_key = map(literal, floor)
                 above = f"if({AMOUNT_AT_RISK} = {amount}, {key} <= {last_key}, {AMOUNT_AT_RISK} > {amount})"
                 candidates = candidates.where(above)
-            kept = spark.read.parquet(batch_path(out_dir, "reserve", batch_id - 1))
+            kept = read_latest(spark, batch_path(out_dir, "reserve", batch_id - 1))
             unchanged = kept.join(changes, layout.listing_key, "anti")
             candidates = candidates.unionByName(unchanged, allowMissingColumns=True)
         reserve, length, floor = leaders(candidates, floor)
         if floor and length < k:
             reserve, _, floor = leaders(ledger.before(batch_id + 1), None)
         write_table(reserve, batch_path(out_dir, "reserve", batch_id))
-        write_document(spark, {"floor": floor}, batch_path(out_dir, "floor", batch_id))
+        write_document(spark, {"floor": floor}, new_version(spark, batch_path(out_dir, "floor", batch_id)))
         worklist = with_expected_loss(reserve.where(f"rank <= {k}"), lgd)
-        publish(worklist.select("rank", key, "update_id", "pd_pred", "ead", "el_pred"), out_dir, "worklist", batch_id)
+        publish(worklist.select("rank", key, "update_id", "pd_pred", "ead", "el_pred"), out_dir, "worklist")
 
     accounts = with_given_pd(feed, layout).withColumns(assigned(contactable=is_contactable(layout)))
     return start(accounts, revise, out_dir, interval)

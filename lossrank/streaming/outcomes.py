@@ -17,7 +17,7 @@ from lossrank.operators.lookup import lookup_join, measured_bytes
 from lossrank.operators.top_k import top_k
 from lossrank.outreach.worklists import AMOUNT_AT_RISK, contact_order, contactable_accounts
 from lossrank.streaming.ledger import Ledger
-from lossrank.streaming.runner import publish, read_output, start
+from lossrank.streaming.runner import is_published, publish, read_output, start
 
 
 def monitor_outcomes(
@@ -37,7 +37,8 @@ def monitor_outcomes(
     open_book = contactable_accounts(book, layout).select(row_id, key, "pd_pred", "ead")
     leaders = top_k(open_book, contact_order(AMOUNT_AT_RISK, layout=layout), max(capacities)).select(row_id, "rank")
     ranked = open_book.join(F.broadcast(leaders), layout.row_id, "left")
-    publish(ranked.selectExpr(f"{key} AS account", "pd_pred", "rank"), out_dir, "accounts", 0)
+    if not is_published(spark, out_dir, "accounts"):
+        publish(ranked.selectExpr(f"{key} AS account", "pd_pred", "rank"), out_dir, "accounts")
     accounts = read_output(spark, out_dir, "accounts")
     n_accounts = accounts.count()
     ledger = Ledger(spark, f"{out_dir}/ledger", ["counts", "y_pd", "y_lgd", "y_el"], layout)
@@ -48,6 +49,6 @@ def monitor_outcomes(
         size = outcomes.selectExpr(measured_bytes(key)).first()[0]
         changes = lookup_join(concerned, "account", outcomes, key, lookup_bytes=size).where("sign IS NOT NULL")
         totals = ledger.revise_totals(changes, batch_id, ["pd_pred", "rank", "y_pd"])
-        publish(metrics_of_totals(totals, n_accounts, capacities), out_dir, "metrics", batch_id)
+        publish(metrics_of_totals(totals, n_accounts, capacities), out_dir, "metrics")
 
     return start(with_labels(feed, layout).withColumns(assigned(counts=in_cohort(layout))), revise, out_dir, interval)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from lossrank.sources.tables import FEED_SCHEMA, finished_parts, write_table
+from lossrank.sources.tables import FEED_SCHEMA, finished_parts, latest_parts, read_latest, write_table
 
 # The tasks that share the copies of one update.
 COPY_LANES = 64
@@ -45,7 +45,7 @@ def start(
     """Run ``handle_batch`` on each batch, every ``interval`` or else until the present input is done.
 
     After a stop Spark hands over the last batch again under the same id, so a handler must write in a
-    way that replaces what that batch wrote before.
+    way that supersedes what that batch wrote before.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -57,13 +57,17 @@ def batch_path(out_dir: str, table: str, batch_id: int) -> str:
     return f"{out_dir}/{table}/batch={batch_id}"
 
 
-def publish(rows: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
+def publish(rows: DataFrame, out_dir: str, table: str) -> None:
     """Make ``rows`` the current version of a table. Readers get the version before until this one is complete."""
-    if batch_id not in finished_parts(rows.sparkSession, f"{out_dir}/{table}", "version"):
-        write_table(rows, f"{out_dir}/{table}/version={batch_id}")
+    write_table(rows, f"{out_dir}/{table}")
+
+
+def is_published(spark: SparkSession, out_dir: str, table: str) -> bool:
+    return bool(finished_parts(spark, f"{out_dir}/{table}", "version"))
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """A table that a streaming job keeps: its current version if it is published, or else all its batches."""
-    versions = finished_parts(spark, f"{out_dir}/{table}", "version")
-    return spark.read.parquet(f"{out_dir}/{table}" + (f"/version={versions[-1]}" if versions else "")).drop("batch")
+    """A table that a streaming job keeps: its current version if it is published, or else each of its batches once."""
+    if is_published(spark, out_dir, table):
+        return read_latest(spark, f"{out_dir}/{table}")
+    return spark.read.parquet(*latest_parts(spark, f"{out_dir}/{table}", "batch").values())

@@ -13,7 +13,7 @@ from lossrank.models.loss_model import LossModel
 from lossrank.plans.production import train_on_all_resolved
 from lossrank.runtime import cached
 from lossrank.servicing.store import LoanStore
-from lossrank.sources.tables import finished_parts, read_document, write_document, write_table
+from lossrank.sources.tables import latest_parts, new_version, read_document, write_document, write_table
 from lossrank.streaming.runner import batch_path, drop_copies, start
 
 # The model is refitted once the feed has brought new or changed outcomes for this share of its training rows.
@@ -52,17 +52,17 @@ def score_and_retrain(
     spark = feed.sparkSession
     store = LoanStore(spark, f"{out_dir}/loans", layout)
 
-    def versions() -> list[int]:
-        return finished_parts(spark, f"{out_dir}/releases", "model_version")
+    def versions() -> dict[int, str]:
+        return latest_parts(spark, f"{out_dir}/releases", "model_version")
 
     def release(version: int) -> None:
         model, outcomes = train_on_all_resolved(store.read(), layout)
         model.save(f"{out_dir}/models/{version}")
         facts = {"n_train": outcomes.n_rows, "n_defaults": outcomes.n_defaults, "lgd": outcomes.lgd}
-        write_document(spark, facts, f"{out_dir}/releases/model_version={version}")
+        write_document(spark, facts, new_version(spark, f"{out_dir}/releases/model_version={version}"))
 
     def is_outdated(version: int) -> bool:
-        n_train = read_document(spark, f"{out_dir}/releases/model_version={version}")["n_train"]
+        n_train = read_document(spark, versions()[version])["n_train"]
         return store.n_new_outcomes(since=version) >= refit_share * n_train
 
     def process(updates: DataFrame, batch_id: int) -> None:

@@ -22,7 +22,7 @@ def sides(data_dir):
 
 
 def only_file(folder):
-    [path] = Path(folder).glob("part-*")
+    [path] = Path(folder).glob("version=*/part-*")
     return path
 
 

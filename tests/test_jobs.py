@@ -116,13 +116,14 @@ def test_a_record_scores_alike_in_a_dirty_file_a_clean_file_and_alone(spark, loa
     assert all(scores and scores.items() <= in_dirty.items() for scores in in_others)
 
 
-def test_a_bare_table_falls_back_and_a_rerun_replaces_only_the_outputs(loans, tmp_path):
+def test_a_bare_table_falls_back_and_a_rerun_only_adds_versions(loans, tmp_path):
     bare = loans.drop("row_id", "listing_key", "listing_creation_date")
     first = run(bare, tmp_path, calibrate=True)
     assert (first.report.split_method, first.worklist.columns[:3]) == ("stratified", ["rank", "row_id", "loan_status"])
     (tmp_path / "out" / "notes.txt").write_text("kept")
     assert_same_rows(run(bare, tmp_path, calibrate=True).worklist, first.worklist)
-    assert len(list(tmp_path.glob("out/top_50_ranked_accounts/*.csv"))) == 1
+    exports = tmp_path.glob("out/top_50_ranked_accounts/*/*.csv")
+    assert sorted(path.parent.name for path in exports) == ["version=1", "version=2"]
     assert len(list(tmp_path.glob("model/version=*"))) == 2
     assert (tmp_path / "out" / "notes.txt").exists()
 
@@ -144,7 +145,7 @@ def test_each_side_of_the_training_table_reads_alone(spark, loans, tmp_path, sna
     extended = loans.selectExpr("*", "1D AS amount_delinquent", "'x' AS sent_at", "7 AS Loss")
     split = temporal_split(label_cohort(extended))
     write_training_table(split, str(tmp_path), snapshot)
-    test = spark.read.parquet(str(tmp_path / "training_table" / "side=test"))
+    test = spark.read.parquet(str(tmp_path / "training_table" / "version=1" / "side=test"))
     assert test.count() == split.n_test
     assert test.select("sent_at", "Loss").distinct().collect() == [("x", 7)]
     assert ("amount_delinquent" in test.columns) == snapshot
@@ -176,7 +177,7 @@ def test_command_line(spark, other_export, tmp_path, capsys):
 def test_refresh_from_the_command_line(spark, tiny_dir, tmp_path):
     tables = ["--table", f"{tiny_dir}/loan_book.parquet", "--updates", f"{tiny_dir}/loan_updates.parquet"]
     main(["refresh", *tables, "--out-dir", str(tmp_path), "--model-dir", str(tmp_path), "--k", "5"])
-    [worklist] = tmp_path.glob("top_5_ranked_accounts/*.csv")
+    [worklist] = tmp_path.glob("top_5_ranked_accounts/version=1/*.csv")
     header, *accounts = worklist.read_text().splitlines()
     assert (header, len(accounts)) == ("listing_key,loan_status,pd_pred,lgd_pred,ead,el_pred", 5)
     assert 0 < LossModel.load(spark, str(tmp_path)).lgd < 1

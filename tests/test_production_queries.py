@@ -111,4 +111,4 @@ def test_the_campaign_equals_a_walk_through_every_whole_day(spark, awkward_dir,
     tables = loan_book(spark, awkward_dir), loan_updates(spark, awkward_dir)
     log = replay_campaign(*tables, lgd, str(tmp_path), capacity, days_between)
     assert_same_rows(log, [dict(zip(log.columns, row)) for row in expected])
-    assert (tmp_path / "contact_log" / f"work_date={expected[0][0]}").is_dir()
+    assert (tmp_path / "contact_log" / "version=1" / f"work_date={expected[0][0]}").is_dir()

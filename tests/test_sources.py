@@ -13,6 +13,7 @@ from lossrank.outreach.worklists import contact_order, export_worklist
 from lossrank.runtime import small_table
 from lossrank.sources.branch_files import load_branch_files, open_files, read_files, sound_records
 from lossrank.sources.csv_export import leading_records, load_export, read_lines
+from lossrank.sources.tables import latest_parts, read_latest, write_table
 from lossrank.sources.worklist_files import read_worklist, worklist_path, write_team_worklists
 from tests.support import assert_same_rows, physical_plan, spark_settings, write_files
 
@@ -31,7 +32,7 @@ def test_broken_lines_are_set_aside_with_a_reason(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"x.csv": b'key,amount\nk1,1d\n\nk2,2,3\n"k3,4\nk4\n'})
     loans = load_export(read_lines(spark, inbox), str(tmp_path / "out"), {"key": "string", "amount": "double"})
     assert loans.orderBy("line_id").collect() == [(2, 0, "k1", None), (6, 1, "k4", None)]
-    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_lines")).orderBy("line_no").drop("file_name")
+    rejected = read_latest(spark, str(tmp_path / "out" / "rejected_lines")).orderBy("line_no").drop("file_name")
     assert rejected.collect() == [(4, "too_many_fields", "k2,2,3"), (5, "unclosed_quote", '"k3,4')]
 
 
@@ -125,12 +126,12 @@ def accounts(spark):
 
 
 @pytest.mark.parametrize("k, dropped", [(20, []), (3, ["listing_key"]), (0, [])])
-def test_a_worklist_reads_back_unchanged_and_replaces_the_last(spark, accounts, tmp_path, k, dropped):
+def test_a_worklist_reads_back_unchanged_and_supersedes_the_last(spark, accounts, tmp_path, k, dropped):
     export_worklist(accounts, contact_order("-el_pred"), str(tmp_path), k)
     ranked = export_worklist(accounts.drop(*dropped), contact_order(), str(tmp_path), k).drop("row_id")
     read_back = read_worklist(spark, worklist_path(str(tmp_path), k), ranked.drop("rank").schema)
     assert_same_rows(read_back, ranked, tolerance=0)
-    [file] = (tmp_path / f"top_{k}_ranked_accounts").glob("*.csv")
+    [file] = (tmp_path / f"top_{k}_ranked_accounts" / "version=2").glob("*.csv")
     assert file.read_text().splitlines()[0] == ",".join(ranked.columns[1:])
 
 
@@ -138,10 +139,28 @@ def test_teams_with_similar_names_get_files_of_their_own(spark, tmp_path):
     teams = [None, "", "Häv", "HÄV", "Häv ", "a/b"]
     ranked = small_table(spark, [(team, rank) for rank in (2, 3, 1) for team in teams], "region string, rank bigint")
     write_team_worklists(ranked, "region", str(tmp_path))
-    files = [list(csv.DictReader(path.read_text().splitlines())) for path in tmp_path.glob("team_worklists/*/*.csv")]
+    paths = tmp_path.glob("team_worklists/version=1/*/*.csv")
+    files = [list(csv.DictReader(path.read_text().splitlines())) for path in paths]
     assert [[record["rank"] for record in file] for file in files] == [["1", "2", "3"]] * len(teams)
 
 
+def test_a_write_removes_nothing_and_a_failed_one_leaves_the_last_version_in_force(spark, tmp_path):
+    folder = write_files(tmp_path / "batch=10", {"notes.txt": b"kept"})
+    first = write_table(spark.range(3), folder)
+    before = set(tmp_path.rglob("*"))
+    for failing in (folder, f"{tmp_path}/batch=11"):
+        with pytest.raises(Exception, match="stopped"):
+            write_table(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"), failing)
+    assert read_latest(spark, folder).count() == 3
+
+    write_table(spark.range(5), folder)
+    write_table(spark.range(0), f"{tmp_path}/batch=9")
+    assert (first.count(), read_latest(spark, folder).count()) == (3, 5)
+    assert before < set(tmp_path.rglob("*"))
+    parts = latest_parts(spark, str(tmp_path), "batch")
+    assert list(parts.items()) == [(9, f"{tmp_path}/batch=9/version=1"), (10, f"{tmp_path}/batch=10/version=3")]
+
+
 def test_one_day_of_worklists_can_be_replaced_alone(spark, tmp_path):
     days = spark.range(3).selectExpr("date_from_unix_date(int(id)) AS work_date", "'old' AS edition")
     write_daily_worklists(days, str(tmp_path))

@@ -17,7 +17,7 @@ from lossrank.models.loss_model import train_loss_model
 from lossrank.plans.production import train_on_all_resolved
 from lossrank.servicing.store import LoanStore
 from lossrank.servicing.updates import apply_updates
-from lossrank.sources.tables import loan_book, loan_updates
+from lossrank.sources.tables import loan_book, loan_updates, new_version, read_latest
 from lossrank.streaming import ledger
 from lossrank.streaming.csv_ingest import ingest_csv_files
 from lossrank.streaming.merge import merge_feed
@@ -125,12 +125,12 @@ def test_a_batch_emits_only_its_changes_and_a_spent_reserve_is_refilled(operator
 
     assert first_after(*((n, 1, key, "Current", 0.5) for n, key in enumerate("abcde"))) == ["a"]
     assert first_after((10, 2, "a", "Current", 0.1)) == ["b"]
-    changes = operator.spark.read.parquet(f"{operator.out_dir}/ledger/changes/batch=1")
+    changes = read_latest(operator.spark, f"{operator.out_dir}/ledger/changes/batch=1")
     assert sorted(changes.select("listing_key", "update_id", "sign").collect()) == [("a", 0, -1), ("a", 10, 1)]
     operator.lose_last_commit(1)
     assert first_after((11, 2, "b", "Completed", 0.5)) == ["c"]
 
-    Path(operator.out_dir, "worklist", "version=3").mkdir()
+    Path(new_version(operator.spark, f"{operator.out_dir}/worklist")).mkdir()
     assert operator.output("worklist").count() == 1
 
 
