@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrank.functions.text import assigned
+from lossrank.functions.text import assigned, is_in, named
 from lossrank.llm.expressions import constant
 from lossrank.llm.tables import bounded_sample
 from lossrank.runtime import full_width
+from lossrank.sources.tables import scratch_table
 
 # Keys drawn to place the bounds, per range and in all. They decide only how even the ranges are.
 KEYS_PER_RANGE = 200
@@ -39,6 +40,21 @@ def overlapping_ranges(rows: DataFrame, key: str, *ties: str, wrap: bool = False
     )
 
 
+def with_hot_keys_numbered(rows: DataFrame, key: str, tie: str) -> DataFrame:
+    """Lengthen each text ``key`` that would fill half a range by ``tie`` and a number, so that bounds can divide it.
+
+    There are fewer such keys than twice the ranges. Their rows are stored, so that every pass sees the same numbers.
+    """
+    limit = rows.count() // (2 * full_width(rows.sparkSession)) + 1
+    counts = rows.groupBy(*named(key_hash=f"xxhash64({key})")).count()
+    hot_hashes = [row.key_hash for row in counts.where(f"count > {limit}").collect()]
+    if not hot_hashes:
+        return rows
+    is_hot = is_in(f"xxhash64({key})", hot_hashes)
+    numbered = rows.where(is_hot).withColumn(key, F.concat_ws(" ", key, tie, F.monotonically_increasing_id()))
+    return rows.where(f"NOT {is_hot}").union(scratch_table(numbered, "hot-keys"))
+
+
 def _range_ends(keys: DataFrame, key_list: str) -> tuple[list, list]:
     """The first and the last key of ranges of about even size, none of them empty."""
     n_ranges = full_width(keys.sparkSession)

@@ -25,7 +25,7 @@ from lossrank.functions.text import quoted
 from lossrank.llm.batches import bounded, ship_with_tasks
 from lossrank.llm.expressions import url_host, url_path
 from lossrank.llm.html_lines import UNMARKED, Line, text_lines
-from lossrank.llm.neighbours import overlapping_ranges
+from lossrank.llm.neighbours import overlapping_ranges, with_hot_keys_numbered
 
 # A neighbour that has this share of a page's text is the same article at another address, and shows no template.
 COPY_SHARE = 0.9
@@ -54,7 +54,7 @@ def extract_main_text(
     an empty table gives an empty result.
 
     The nearest path is always adjacent in sorted order. So pages are shuffled once into even ranges of host and
-    path, however large a host is, and a task holds three parsed pages at a time.
+    path, however large a host is or however often a row repeats, and a task holds three parsed pages at a time.
     """
     located = pages.selectExpr(
         f"{quoted(id_column)} AS id",
@@ -62,7 +62,7 @@ def extract_main_text(
         f"{url_host(quoted(url_column))} AS host",
         f"{url_path(quoted(url_column))} AS path",
         f"{quoted(html_column)} AS html",
-    ).selectExpr("*", "make_valid_utf8(concat_ws(' ', host, path, string(id))) AS place")
+    ).selectExpr("*", "make_valid_utf8(concat_ws(' ', host, path, string(id))) AS place", "hex(xxhash64(html)) AS digest")
     schema = StructType.fromDDL(
         f"id {located.dtypes[0][1]}, url string, text string, partner_url string, n_shared_lines long"
     )
@@ -77,7 +77,8 @@ def extract_main_text(
         while rows := list(islice(results, PAGES_PER_BATCH)):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    in_order = overlapping_ranges(located, "place", "html").select("id", "url", "host", "path", "side", "html")
+    spread = with_hot_keys_numbered(located, "place", "digest")
+    in_order = overlapping_ranges(spread, "place", "digest").select("id", "url", "host", "path", "side", "html")
     return in_order.mapInArrow(extract, schema).withColumnRenamed("id", id_column)
 
 

@@ -129,7 +129,7 @@ def assign_shards(
         is_hot = is_in(id_hash, hot_hashes)
         # Stored, so that the totals and a recomputed task find each row in the same slot.
         dealt = _with_slot(records.where(is_hot), "xxhash64(monotonically_increasing_id())", n_slots)
-        slotted = slotted.where(f"NOT ({is_hot})").union(scratch_table(dealt, "hot-ids"))
+        slotted = slotted.where(f"NOT {is_hot}").union(scratch_table(dealt, "hot-ids"))
         slot_rows, slot_bytes = _slot_totals(slotted, size, n_slots)
 
     slot_map = current.rebalanced(slot_bytes, n_shards)

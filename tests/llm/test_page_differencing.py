@@ -94,3 +94,16 @@ def test_sample_pages_give_their_articles(spark, data_dir):
         blocks = re.split("<[^>]*>", page["html"].partition("<article>")[2].partition("</article>")[0])
         text = "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         assert found[page["page_id"]] == (text, len(text))
+
+
+def test_a_row_repeated_in_bulk_spreads_over_the_tasks(spark, like_a_cluster):
+    numbers = spark.range(0, 2400, numPartitions=4).selectExpr("if(id % 2 = 0, 1200, id) AS page_id")
+    pages = numbers.selectExpr(
+        "page_id",
+        "concat('https://site.example/', page_id) AS url",
+        "concat('<nav>Start</nav><article><p>Story ', page_id, '</p></article>') AS html",
+    )
+    found = extract_main_text(pages).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(found.page_id) == sorted(row.page_id for row in numbers.collect())
+    assert list(found.text) == [f"Story {page_id}" for page_id in found.page_id]
+    assert found.task.value_counts(normalize=True).max() < 0.2
