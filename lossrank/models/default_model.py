@@ -18,6 +18,7 @@ from lossrank.models.design import Design
 from lossrank.models.fitting import solve
 from lossrank.models.isotonic import IsotonicCurve, fit_isotonic_by
 from lossrank.models.logistic import LogisticModel, Problem, Scorecard, scorecards
+from lossrank.operators.barrier import compiled_apart
 from lossrank.runtime import concurrently
 
 _VOCABULARY_SCHEMA = "column_name string, category string, position bigint, weights array<double>"
@@ -93,7 +94,9 @@ def predict(rows: DataFrame, models: Mapping[str, DefaultModel]) -> DataFrame:
         numbers, votes = shared(model.encoder.numbers(rows)), []
         for member in model.members:
             column = f"_log_odds_{len(log_odds)}"
-            log_odds[column] = member.logistic.log_odds(numbers)
+            # The stage of the lookups has room for the sum of one member only.
+            first = map(compiled_apart, numbers[:1]) if len(log_odds) == 1 else numbers[:1]
+            log_odds[column] = member.logistic.log_odds([*first, *numbers[1:]])
             votes.append(member.curve.at(column) if member.curve else sigmoid(column))
         probabilities[name] = f"({' + '.join(votes)}) / {len(votes)}"
 

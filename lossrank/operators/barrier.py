@@ -1,4 +1,4 @@
-"""Columns that are costly to compute, and that several later conditions read."""
+"""Keeping Spark from copying a costly expression, or from fusing a long one into its stage."""
 
 from __future__ import annotations
 
@@ -15,3 +15,12 @@ def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """
     kept = [quoted(name) for name in rows.columns if name not in expressions]
     return rows.selectExpr(*kept, as_rows([expressions]))
+
+
+def compiled_apart(expression: str) -> str:
+    """The same value, but the projection that holds it is compiled by itself, in methods of moderate length.
+
+    A fused stage is one method. If a projection makes that too long for the JVM to compile, the scan and the joins
+    below it lose their fusion too. Spark never fuses a projection that has a lambda.
+    """
+    return f"transform(array({expression}), _value -> _value)[0]"
