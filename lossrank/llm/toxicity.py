@@ -8,6 +8,10 @@ The model is a sparse logistic regression on words and word stems; stems carry w
 inflections. Features can only raise the score, so polite words do not cancel an insult, and a length term allows
 for chance matches in long texts. Spark picks the features and builds the pairs, a bounded sample is fitted in NumPy,
 and scoring is one SQL expression without a shuffle.
+
+Evidence comes from distinct words, so it levels off in a long text while the length term keeps growing. A text
+therefore gets the highest score among its overlapping windows and itself as a whole. The windows keep length from
+hiding abuse, and the whole adds up abuse that lies too far apart for one window.
 """
 
 from __future__ import annotations
@@ -44,6 +48,10 @@ STEM_LENGTHS = range(3, 9)
 # The length term is the logarithm of one plus the distinct words over this number.
 TYPICAL_WORDS = 300
 
+# Windows overlap by half, so every passage of the typical length lies wholly in one of them.
+WINDOW_STEP = TYPICAL_WORDS
+WINDOW_WORDS = 2 * WINDOW_STEP
+
 # Counterfactual copies per sentence.
 N_SWAPS = 3
 
@@ -99,12 +107,14 @@ class ToxicityModel:
         return cls(intercept, length_weight, {name: weight for name, weight in zip(features, weights) if weight})
 
     def probability(self, text: str) -> str:
-        """SQL for the score of a whole text. A null or empty text scores by the intercept alone."""
+        """SQL for the highest score of a text and its windows. A null or empty text scores by the intercept alone."""
         weight = f"{constant(list(self.weights.values()), 'array<double>')}[_entry.key]"
         entries = f"map_entries({_values('_words', list(self.weights))})"
         base = f"{literal(self.intercept)} + {literal(self.length_weight)} * {_length_term('_words')}"
         log_odds = f"aggregate({entries}, {base}, (_sum, _entry) -> _sum + {weight} * _entry.value)"
-        return let(f"1 / (1 + exp(-{log_odds}))", _words=_distinct_terms(text))
+        of_passage = let(log_odds, _words="array_distinct(_passage)")
+        highest = f"array_max(transform({_passages('_terms')}, _passage -> {of_passage}))"
+        return let(f"1 / (1 + exp(-{highest}))", _terms=terms(text))
 
     def score(self, docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         """The id and ``score`` of every row. Repeated rows and null ids pass through; no rows give no rows."""
@@ -119,6 +129,14 @@ def _distinct_terms(text: str) -> str:
     return f"array_distinct({terms(text)})"
 
 
+def _passages(words: str) -> str:
+    """All ``words`` and the windows that cover them. The last is moved back to full length, to face the same bar."""
+    last = f"size({words}) - {WINDOW_WORDS}"
+    starts = f"sequence(0, {last} + {WINDOW_STEP - 1}, {WINDOW_STEP})"
+    windows = f"transform({starts}, _start -> slice({words}, least(_start, {last}) + 1, {WINDOW_WORDS}))"
+    return f"if({last} > 0, concat(array({words}), {windows}), array({words}))"
+
+
 def _length_term(words: str) -> str:
     return f"log1p(size({words}) / {TYPICAL_WORDS})"
 

@@ -1,6 +1,8 @@
 """The toxicity classifier. The abusive sentences here are made up to give it a biased training set."""
 
+import random
 import zlib
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +58,36 @@ def test_a_score_by_hand_and_a_tie_with_the_threshold(spark):
     assert [row.text for row in model.drop_toxic(documents(spark, texts)).collect()] == ["oafish"]
 
 
+def test_length_does_not_hide_abuse_wherever_it_stands(spark):
+    model, filler = ToxicityModel(-2.0, -5.0, {"dim": 5.0, "oaf ": 5.0}), prose(1, 20_001).split()
+    places = 0, 299, 599, 10_000, 19_799, 20_001
+    texts = [" ".join([*filler[:at], "dim oaf", *filler[at:]]) for at in places]
+    assert min(scores(spark, model, *texts)) > 0.5
+    assert scores(spark, model, " ".join([*filler, "oaf"]))[0] < 0.5
+
+
+def test_abuse_far_apart_still_adds_up(spark):
+    model = ToxicityModel(-3.0, 0.0, {"dim": 2.0, "oaf ": 2.0})
+    assert scores(spark, model, f"dim {prose(1, 5_000)} oaf") == pytest.approx([0.7311], abs=1e-4)
+
+
+def test_a_trained_model_tells_very_long_texts_apart_in_each_language(spark, data_dir):
+    # The smaller samples have too few toxic labels to learn all four languages.
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    labelled = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id").toPandas()
+    # The long texts are made up for the test, by joining documents of one language and label.
+    texts = {}
+    for (lang, toxic), group in labelled.groupby(["lang", "toxic"]):
+        for n_words in (20_000, 60_000):
+            draw, parts, words = random.Random(n_words), sorted(group.text), []
+            while len(words) < n_words:
+                words += draw.choice(parts).split()
+            texts[lang, toxic, n_words] = " ".join(words)
+    found = scores(spark, queries.toxicity_model(spark, folder), *texts.values())
+    assert len(found) == 16
+    assert [case for case, score in zip(texts, found) if (score >= toxicity.THRESHOLD) != case[1]] == []
+
+
 @pytest.mark.parametrize("examples", [[], [("fine", 0), ("also fine", 0)]], ids=["no labels", "one class"])
 def test_without_toxic_examples_nothing_is_toxic(spark, examples):
     assert max(scores(spark, train(spark, examples), None, "vermin")) < 0.5
