@@ -9,10 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
-
-# The most that Spark hands to a Python task at once. Each side holds several copies of a batch, off the heap.
-TRANSFER_BYTES = 4 << 20
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -20,13 +16,6 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def limit_transfers(spark: SparkSession) -> None:
-    """Keep the session's Arrow batches small, unless it has a limit of its own. The default suits short rows."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, TRANSFER_BYTES)
-
-
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes or list items in ``column``. No row is cut."""
     for batch in batches:

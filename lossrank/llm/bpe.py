@@ -18,8 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrank.functions.text import quoted
-from lossrank.llm.batches import bounded, limit_transfers, ship_with_tasks
+from lossrank.llm.batches import bounded, ship_with_tasks
 from lossrank.llm.bpe_codec import Codec
+from lossrank.runtime import limit_transfers
 
 # Bytes of text or ids that a task works on at a time.
 BATCH_BYTES = 2 << 20

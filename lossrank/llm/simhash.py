@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrank.functions.text import named, quoted
-from lossrank.llm.batches import bounded, limit_transfers
+from lossrank.llm.batches import bounded
 from lossrank.llm.components import connected_components
 from lossrank.llm.expressions import ascii_lower, let, shingles, words
 from lossrank.llm.simhash_kernels import majority_bits, spanning_links
 from lossrank.llm.tables import Lookup, whole_row
-from lossrank.runtime import full_width
+from lossrank.runtime import full_width, limit_transfers
 from lossrank.sources.tables import scratch_table
 
 SHINGLE_WORDS = 3

@@ -18,7 +18,7 @@ from lossrank.functions.text import quoted
 from lossrank.models import partial_sums
 from lossrank.models.logistic import LogisticModel, Problem
 from lossrank.models.partial_sums import BLOCKS_SCHEMA, GAP, SUMS_SCHEMA, Point, pack, score_held_out, sum_partition
-from lossrank.runtime import full_width, sized_for_passes
+from lossrank.runtime import full_width, limit_transfers, sized_for_passes
 
 # The task code travels with each job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(partial_sums)
@@ -64,6 +64,8 @@ class Design:
         self._blocks = placed.mapInArrow(pack, BLOCKS_SCHEMA)
 
     def __enter__(self) -> Design:
+        # A block is one row to Spark, so a batch that is limited by rows would take in a partition's worth of them.
+        limit_transfers(self.table.sparkSession)
         self._blocks.persist()
         return self
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,21 @@ def test_a_fit_that_does_not_converge_is_an_error(split, calibrated_model, monke
         fit_logistic(split.train, [Problem(calibrated_model.default_model.encoder, 0.3)], split.n_train)
 
 
+def test_a_pass_takes_a_large_partition_in_small_batches(spark, monkeypatch):
+    def batch_sizes(_, batches):
+        for index, batch in enumerate(batches):
+            yield pa.record_batch({"fit": np.int16([0]), "cell": np.int32([index]), "value": [float(batch.nbytes)]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(design, "sum_partition", batch_sizes)
+    names = tuple(f"x{index}" for index in range(10))
+    rows = spark.range(300_000).selectExpr("id % 2 AS y_pd", *(f"double(id % 7) AS {name}" for name in names))
+    with design.Design(rows, [Problem(learn_encoder(rows, Features(names, ())), 0.5)], n_rows=1) as one_partition:
+        sizes = one_partition.sums({0: design.Request(np.zeros(11))})[0]
+    assert sizes.sum() > 24 << 20
+    assert sizes.max() < 6 << 20
+
+
 def test_rare_categories_keep_a_rate_but_no_row_reads_its_own_label(spark):
     rows = small_table(spark, [(0, "once", 1), (0, "twice", 1), (1, "twice", 0)], "fold int, kind string, y_pd long")
     encoder = RateEncoder.learn(rows, Features((), ("kind",)), 0.2, "fold")
