@@ -1,5 +1,6 @@
 """Challengers, model selection, early warning and the campaign, against single-machine runs."""
 
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -7,15 +8,18 @@ import pandas as pd
 import pytest
 
 from lossrank import LossModel, rank_with_saved_model
+from lossrank.cohort.splits import temporal_split
 from lossrank.definitions import sql_definition
+from lossrank.evaluation import curves
+from lossrank.features.roles import modelling_cohort
 from lossrank.outreach.campaign import replay_campaign
 from lossrank.outreach.queries import daily_worklists
 from lossrank.plans import queries
-from lossrank.plans.challengers import run_history
+from lossrank.plans.challengers import learn_candidates, run_history, select_and_promote
 from lossrank.sources.tables import loan_book, loan_updates
 from tests import brute_force
 from tests.brute_force import NUMERIC, SNAPSHOT
-from tests.support import assert_same_rows, run_sql, to_frame
+from tests.support import assert_same_rows, made_up_loans, run_sql, to_frame
 
 
 def test_challengers_rank_from_their_saved_copies(spark, data_dir, tmp_path):
@@ -61,6 +65,29 @@ def test_the_pair_that_captures_most_before_the_test_period_is_promoted(spark, a
     assert run_history(spark, str(tmp_path)).groupBy("version").count().collect() == [(1, 9)]
 
 
+def test_pairs_with_the_same_default_model_share_one_curve(spark, tmp_path, monkeypatch):
+    n_rows, curve_points = [], curves.curve_points
+
+    def counted(scored, *arguments):
+        n_rows.append(scored.count())
+        return curve_points(scored, *arguments)
+
+    monkeypatch.setattr(curves, "curve_points", counted)
+    run = select_and_promote(made_up_loans(spark), str(tmp_path), str(tmp_path / "model"), segment=["risk_grade"])
+    result = to_frame(run)
+    assert n_rows[0] == 3 * result.n_valid[0]
+    assert len(result.dropna(subset=["auc", "brier", "loss_at_k"])) == 9
+    assert list(result.groupby("pd_model").auc.nunique()) == [1, 1, 1]
+
+
+def test_scoring_with_two_models_stays_short_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys):
+    split = temporal_split(modelling_cohort(loan_book(spark, tiny_dir)))
+    scored = learn_candidates(split, ["logistic"], ["loan"])["logistic", "loan"].score(split.test).select("el_pred")
+    scored.collect()
+    scored.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "tiny_dir"])
 def test_early_warning_learns_from_each_day_as_it_was_known(spark, request, folder):
     folder = request.getfixturevalue(folder)
