@@ -6,12 +6,15 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
-from lossrank import LossModel, rank_with_saved_model
+from lossrank import LossModel, rank_with_saved_model, runtime
 from lossrank.cohort.splits import temporal_split
 from lossrank.definitions import sql_definition
 from lossrank.evaluation import curves
 from lossrank.features.roles import modelling_cohort
+from lossrank.models.boosted import BoostedModel
 from lossrank.outreach.campaign import replay_campaign
 from lossrank.outreach.queries import daily_worklists
 from lossrank.plans import queries
@@ -80,6 +83,29 @@ def test_pairs_with_the_same_default_model_share_one_curve(spark, tmp_path, monk
     assert list(result.groupby("pd_model").auc.nunique()) == [1, 1, 1]
 
 
+def test_tasks_share_the_boosting_and_scoring_of_a_book_stored_in_time_order(spark, tmp_path, monkeypatch):
+    most_rows = {}
+
+    def watch(owner, name):
+        method = getattr(owner, name)
+
+        def watched(self, rows, *arguments):
+            sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+            most_rows[name] = max(most_rows.get(name, 0), *sizes.values())
+            return method(self, rows, *arguments)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(GBTClassifier, "fit")
+    watch(BoostedModel, "predict")
+    watch(LossModel, "score")
+    monkeypatch.setattr(runtime, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(runtime, "MAX_ROWS_PER_TASK", 84)
+    select_and_promote(made_up_loans(spark), str(tmp_path), str(tmp_path / "model"), segment=["risk_grade"])
+    assert set(most_rows) == {"fit", "predict", "score"}
+    assert max(most_rows.values()) <= 84
+
+
 def test_scoring_with_two_models_stays_short_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys):
     split = temporal_split(modelling_cohort(loan_book(spark, tiny_dir)))
     scored = learn_candidates(split, ["logistic"], ["loan"])["logistic", "loan"].score(split.test).select("el_pred")
